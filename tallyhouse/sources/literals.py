@@ -1,0 +1,19 @@
+"""A handful of computed values as a DataFrame."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """``rows`` with the columns of ``schema``; missing keys give nulls.
+
+    The values are part of the plan, so unlike ``createDataFrame`` reading them starts no Python workers.
+    """
+    parsed = F.from_json(F.lit(json.dumps(rows, default=str)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
