@@ -60,6 +60,12 @@ def on_dates(first: date | None, last: date | None) -> Column:
     return condition
 
 
+def in_months(first: date | None, last: date | None) -> Column:
+    """Whether ``MONTH_PARTITIONS`` name a month that holds a date from ``first`` to ``last``."""
+    month = F.make_date(*MONTH_PARTITIONS, F.lit(1))
+    return month.between((first or date.min).replace(day=1), last or date.max)
+
+
 def whole_days(first: Column, last: Column) -> Column:
     """The number of complete 24-hour periods between two times."""
     return F.timestamp_diff("DAY", first, last).cast("int")

@@ -19,7 +19,7 @@ from tallyhouse.operators.cleaning import as_processed
 from tallyhouse.operators.features import BASIC_FEATURES
 from tallyhouse.session import concurrently
 from tallyhouse.sources import files
-from tallyhouse.sources.literals import literal_rows
+from tallyhouse.functions.literals import literal_rows
 from tallyhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)

@@ -22,7 +22,7 @@ from tallyhouse.operators.reports import REPORT_NAME_FORMAT, SUSPICIOUS_ANOMALY_
 from tallyhouse.operators.series import daily_series
 from tallyhouse.operators.trends import HORIZON_DAYS
 from tallyhouse.session import concurrently, materialize
-from tallyhouse.sources.literals import literal_rows
+from tallyhouse.functions.literals import literal_rows
 
 log = logging.getLogger(__name__)
 

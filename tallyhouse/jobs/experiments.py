@@ -31,7 +31,7 @@ from tallyhouse.operators.series import daily_series
 from tallyhouse.operators.stores import dataset_profile
 from tallyhouse.session import concurrently, materialize
 from tallyhouse.sources import files
-from tallyhouse.sources.literals import literal_rows
+from tallyhouse.functions.literals import literal_rows
 
 log = logging.getLogger(__name__)
 

@@ -34,7 +34,7 @@ def quarantine_invalid_rows(feed: DataFrame, accepted: Table, quarantine: Table)
     """
     judged, delivered = concurrently(
         feed.sparkSession,
-        lambda: materialize(with_reasons(feed.dropDuplicates(["row_id"]), admission_rules(feed))),
+        lambda: materialize(with_reasons(feed.distinct(), admission_rules(feed))),
         feed.select("row_id").distinct().count,
     )
     good, bad = split_by_reasons(judged)

@@ -17,7 +17,7 @@ from tallyhouse.models.scaling import FeatureScaling
 from tallyhouse.models.store import ModelStore
 from tallyhouse.operators.features import ANOMALY_FEATURES, FEATURE_SETS
 from tallyhouse.operators.runs import TARGET_ANOMALY_RATE
-from tallyhouse.session import concurrently, materialize
+from tallyhouse.session import concurrently, materialize, measure
 
 SWEPT_CONTAMINATIONS = (0.05, 0.1, 0.15, 0.2)
 
@@ -32,13 +32,12 @@ def train_category_classifier(
     distinct = materialize(rows.select(id_column, "description", "mcc").distinct())
     examples = labelled_examples(distinct, id_column)
     classifier = MemoClassifier.fit(examples.where("data_split = 'train'"))
-    results, version = concurrently(
+    is_right = F.when(F.col("data_split") == "test", F.col("predicted") == F.col("label"))
+    (results, accuracy), version = concurrently(
         store.spark,
-        lambda: materialize(classifier.predict(examples).drop("description")),
+        lambda: measure(classifier.predict(examples).drop("description"), F.avg(is_right.cast("int"))),
         lambda: store.save(name, classifier),
     )
-    is_right = (F.col("predicted") == F.col("label")).cast("int")
-    (accuracy,) = results.where("data_split = 'test'").agg(F.avg(is_right)).first()
     parameters = {
         "version": version,
         "trees": memo_classifier.TREES,

@@ -25,7 +25,7 @@ from tallyhouse.models.arma_estimation import fit_arma, level_wanders, one_step_
 from tallyhouse.models.base import SavedModel
 from tallyhouse.operators.series import account_series
 from tallyhouse.operators.trends import Z_95_PERCENT
-from tallyhouse.sources.literals import literal_rows
+from tallyhouse.functions.literals import literal_rows
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -38,7 +38,8 @@ class LinearAutoencoder(Detector):
             return cls(scaling, np.eye(width).tolist(), encoding_dim)
         vectors = rows.select(array_to_vector(F.array(*scaling.min_max())).alias("features"))
         components = PCA(k=width, inputCol="features").fit(vectors).pc.toArray().T
-        return cls(scaling, components.tolist(), encoding_dim)
+        # The last digits depend on the order in which tasks finish; without them the model is repeatable.
+        return cls(scaling, components.round(6).tolist(), encoding_dim)
 
     def anomaly_score(self) -> Column:
         """The mean squared difference between the scaled features and their restored values."""

@@ -12,7 +12,7 @@ from tallyhouse.models.arima import ArimaModel
 from tallyhouse.models.seasonal import SeasonalModel
 from tallyhouse.operators.series import daily_series, dates_after
 from tallyhouse.operators.trends import HORIZON_DAYS
-from tallyhouse.session import concurrently, materialize
+from tallyhouse.session import concurrently, measure
 
 
 def forecast_backtest(transactions: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -21,8 +21,7 @@ def forecast_backtest(transactions: DataFrame, horizon: int = HORIZON_DAYS) -> D
     The mean and a straight line are the yardsticks for the seasonal model and ARIMA.
     """
     spark = transactions.sparkSession
-    series = materialize(daily_series(transactions))
-    days, last = series.agg(F.count("*"), F.max("ds")).first()
+    series, days, last = measure(daily_series(transactions), F.count("*"), F.max("ds"))
     if days < 3 * horizon:
         raise NotEnoughDataError(f"The series has {days} days, but {3 * horizon} are needed")
     last_seen = last - timedelta(days=horizon)

@@ -19,7 +19,7 @@ from tallyhouse.models.least_squares import fit_least_squares
 from tallyhouse.operators.series import dates_after
 from tallyhouse.operators.spending import daily_totals
 from tallyhouse.operators.trends import HORIZON_DAYS
-from tallyhouse.session import concurrently, materialize
+from tallyhouse.session import concurrently, measure
 
 FEATURES = ("day_of_week", "month_no", "day_of_month", "rolling_3d", "rolling_7d", "transaction_count")
 TRAIN_PERCENT = 80
@@ -75,8 +75,8 @@ def ensemble_forecast(transactions: DataFrame, horizon: int = HORIZON_DAYS) -> D
     The band is the mean error that a forest makes on the latest fifth of the days, which it has not seen.
     """
     spark = transactions.sparkSession
-    days = materialize(training_days(transactions).select("tx_date", "total_amount", "data_split"))
-    count, first, last = days.agg(F.count("*"), F.min("tx_date"), F.max("tx_date")).first()
+    days = training_days(transactions).select("tx_date", "total_amount", "data_split")
+    days, count, first, last = measure(days, F.count("*"), F.min("tx_date"), F.max("tx_date"))
     if count < ENSEMBLE_MIN_DAYS:
         raise NotEnoughDataError(f"There are {count} days with spending, but {ENSEMBLE_MIN_DAYS} are needed")
     history = _with_calendar_terms(days, "tx_date", first)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import NotEnoughDataError
 from tallyhouse.functions.categories import MODEL_LABELS
 from tallyhouse.models.base import SavedModel
-from tallyhouse.plans.quantiles import exact_quantiles
-from tallyhouse.session import cores, materialize
+from tallyhouse.plans.balance import task_count
+from tallyhouse.session import materialize, measure
 
 TREES = 100
 MAX_DEPTH = 12
@@ -27,6 +27,9 @@ MISSING_MEMO = "transaction"
 
 LABELS = list(MODEL_LABELS.categories)
 
+# Ids are hashed to this many values, which bounds what the exact percentile of the split holds.
+_DRAWS = 2**14
+
 
 def labelled_examples(rows: DataFrame, id_column: str, test_share: float = TEST_SHARE) -> DataFrame:
     """Each row's id, ``description``, ``label`` by its code, and ``data_split``.
@@ -34,9 +37,9 @@ def labelled_examples(rows: DataFrame, id_column: str, test_share: float = TEST_
     The rows with the lowest hashes of their id are held out, so the split is repeatable, and it is made
     within each label, so rare labels are tested too.
     """
-    draw = F.shiftright(F.xxhash64(F.lit(SEED), id_column), 12).alias("draw")
+    draw = F.pmod(F.xxhash64(F.lit(SEED), id_column), _DRAWS).alias("draw")
     examples = rows.select(id_column, "description", MODEL_LABELS.category().alias("label"), draw)
-    cut_of_each_label = exact_quantiles(examples, ["label"], "draw", {"cut": test_share}).collect()
+    cut_of_each_label = examples.groupBy("label").agg(F.percentile("draw", test_share)).collect()
     is_test = F.lit(False)
     for label, cut in cut_of_each_label:
         is_test |= (F.col("label") == label) & (F.col("draw") < cut)
@@ -58,18 +61,19 @@ class MemoClassifier(SavedModel):
         Memos repeat a lot, and more so once they are reduced to the vocabulary. Each distinct example is
         therefore given to the forest once, weighted by how often it occurs.
         """
-        memos = materialize(examples.groupBy(_words().alias("words"), "label").count())
-        vocabulary, idf = _frequent_words(memos)
+        memos, documents = measure(examples.groupBy(_words().alias("words"), "label").count(), F.sum("count"))
+        if not documents:
+            raise NotEnoughDataError("There are no memos to learn from")
+        vocabulary, idf = _frequent_words(memos, documents)
         known_words = F.sort_array(F.filter("words", lambda word: word.isin(vocabulary)))
-        distinct = (
-            memos.groupBy(known_words.alias("words"), "label")
-            .agg(F.sum("count").alias("weight"))
-            .repartition(cores(examples.sparkSession), "words", "label")
-            .sortWithinPartitions("words", "label")
-        )
+        weighted = memos.groupBy(known_words.alias("words"), "label").agg(F.sum("count").alias("weight"))
+        weighted, size = measure(weighted, F.count("*"))
+        # The trees draw their samples by position, so a fixed order makes the forest repeatable.
+        tasks = task_count(examples.sparkSession, size)
+        ordered = weighted.repartition(tasks, "words", "label").sortWithinPartitions("words", "label")
         label_no = (F.array_position(F.lit(LABELS), F.col("label")) - 1).cast("double")
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
-        training = _with_features(distinct, vocabulary, idf).select(
+        training = _with_features(ordered, vocabulary, idf).select(
             "features", "weight", label_no.alias("label", metadata=nominal)
         )
         forest = RandomForestClassifier(numTrees=TREES, maxDepth=MAX_DEPTH, weightCol="weight", seed=SEED)
@@ -95,11 +99,8 @@ def _words() -> Column:
     return F.regexp_extract_all(memo, F.lit(r"(?U)\w\w+"), 0)
 
 
-def _frequent_words(memos: DataFrame) -> tuple[list[str], list[float]]:
+def _frequent_words(memos: DataFrame, documents: int) -> tuple[list[str], list[float]]:
     """The vocabulary and its smoothed inverse document frequencies, from counted memos."""
-    (documents,) = memos.agg(F.sum("count")).first()
-    if not documents:
-        raise NotEnoughDataError("There are no memos to learn from")
     is_first_use = F.array_position("words", F.col("word")) == F.col("position") + 1
     frequent = (
         memos.select("*", F.posexplode("words").alias("position", "word"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.categories import CURATION_RULES
-from tallyhouse.session import materialize
+from tallyhouse.session import measure
 
 # Merchants are hashed into slots instead of being listed, which bounds the size of the model.
 MAX_SLOTS = 2**20
@@ -27,10 +27,11 @@ def with_learned_category(transactions: DataFrame) -> DataFrame:
     # Steps of amount on a log scale let equal examples be counted instead of repeated.
     sized = rows.withColumn("size", F.signum("amount") * F.round(F.log1p(F.abs("amount"))))
     known = sized.where(~is_open)
-    examples = materialize(known.groupBy("normalized_merchant", "size", "rule_category").count())
-    labels, merchants = examples.agg(
-        F.sort_array(F.collect_set("rule_category")), F.approx_count_distinct("normalized_merchant")
-    ).first()
+    examples, labels, merchants = measure(
+        known.groupBy("normalized_merchant", "size", "rule_category").count(),
+        F.sort_array(F.collect_set("rule_category")),
+        F.approx_count_distinct("normalized_merchant"),
+    )
     if len(labels) < 2:
         return rows.withColumn("category", F.lit(labels[0] if labels else CURATION_RULES.fallback))
 

@@ -17,6 +17,7 @@ from tallyhouse.functions.vectors import dot
 from tallyhouse.models.base import SavedModel
 from tallyhouse.models.least_squares import fit_least_squares
 from tallyhouse.operators.series import dates_after
+from tallyhouse.functions.literals import literal
 
 # The period in days and the number of harmonics of the yearly, monthly and weekly wave.
 WAVES = ((365.25, 10), (30.5, 5), (7.0, 3))
@@ -74,7 +75,7 @@ class SeasonalModel(SavedModel):
 
     def predict(self, dates: DataFrame) -> DataFrame:
         """Add ``yhat``, ``yhat_lower`` and ``yhat_upper`` for each date ``ds``."""
-        waves = dot(self._wave_terms(), F.lit(self.wave_weights).cast("array<double>"))
+        waves = dot(self._wave_terms(), literal(self.wave_weights))
         value = self._trend() + waves if self.mode == "additive" else self._trend() * (1 + waves)
         return dates.withColumn("yhat", value).withColumns(
             {"yhat_lower": F.col("yhat") - self.margin, "yhat_upper": F.col("yhat") + self.margin}
@@ -89,7 +90,7 @@ class SeasonalModel(SavedModel):
         return F.datediff("ds", F.lit(self.first_date).cast("date"))
 
     def _trend(self) -> Column:
-        return dot(self._trend_terms(), F.lit(self.trend_weights))
+        return dot(self._trend_terms(), literal(self.trend_weights))
 
     def _trend_terms(self) -> Column:
         time = self._day_no() / self.days
@@ -109,6 +110,5 @@ class SeasonalModel(SavedModel):
         ]
 
     def _wave_terms(self) -> Column:
-        frequencies = F.lit(self._frequencies()).cast("array<double>")
-        angles = F.transform(frequencies, lambda frequency: frequency * self._day_no())
+        angles = F.transform(literal(self._frequencies()), lambda frequency: frequency * self._day_no())
         return F.flatten(F.transform(angles, lambda angle: F.array(F.sin(angle), F.cos(angle))))

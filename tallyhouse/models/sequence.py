@@ -13,6 +13,7 @@ from tallyhouse.functions.vectors import dot, roll_forward
 from tallyhouse.models.base import SavedModel
 from tallyhouse.models.least_squares import fit_least_squares
 from tallyhouse.operators.series import LOOKBACK_DAYS
+from tallyhouse.functions.literals import literal
 
 # Keeps the weights small on short series, so that feeding predictions back does not blow up.
 LAG_PENALTY = 0.1
@@ -49,13 +50,13 @@ class SequenceModel(SavedModel):
 
     def predict(self, series: DataFrame) -> DataFrame:
         """The dates that have a full window before them, with ``yhat`` predicted from its actual values."""
-        scaled = dot(F.col("lookback"), F.lit(self.weights)) + self.intercept
+        scaled = dot(F.col("lookback"), literal(self.weights)) + self.intercept
         return self._with_lookback(series).select(*series.columns, self._unscaled(scaled).alias("yhat"))
 
     def forecast(self, spark: SparkSession, horizon: int) -> DataFrame:
         """``yhat`` for the ``horizon`` dates after the training series."""
         inputs = F.array_repeat(F.lit(self.intercept), horizon)
-        path = roll_forward(F.lit(self.weights), F.lit(self.recent), inputs, horizon)
+        path = roll_forward(literal(self.weights), literal(self.recent), inputs, horizon)
         steps = spark.range(1, numPartitions=1).select(F.posexplode(path).alias("step", "scaled"))
         return steps.select(
             F.date_add(F.lit(date.fromisoformat(self.last_date)), F.col("step") + 1).alias("ds"),

@@ -34,27 +34,23 @@ def latest_transactions(transactions: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def amount_profile(transactions: DataFrame) -> DataFrame:
-    """Level and spread of each account's amounts, and how its weekends differ from its weekdays."""
+def amount_figures() -> list[Column]:
+    """Aggregates: level and spread of the amounts, and how weekends differ from weekdays."""
     weekend = is_weekend()
     weekend_total, weekend_count = total(where=weekend), F.count_if(weekend)
     weekday_total, weekday_count = total() - weekend_total, F.count("*") - weekend_count
     premium = percent(
         weekend_total * weekday_count - weekday_total * weekend_count, weekday_total * weekend_count
     )
-    return (
-        usable(transactions, "account_id")
-        .groupBy("account_id")
-        .agg(
-            total().alias("total_amount"),
-            F.count("*").alias("transaction_count"),
-            mean().alias("avg_transaction"),
-            sample_std().alias("std_dev"),
-            _volatility("amount").alias("volatility"),
-            ratio(weekday_total, weekday_count).alias("weekday_mean"),
-            or_zero(premium).alias("weekend_premium"),
-        )
-    )
+    return [
+        total().alias("total_amount"),
+        F.count("*").alias("transaction_count"),
+        mean().alias("avg_transaction"),
+        sample_std().alias("std_dev"),
+        _volatility("amount").alias("volatility"),
+        ratio(weekday_total, weekday_count).alias("weekday_mean"),
+        or_zero(premium).alias("weekend_premium"),
+    ]
 
 
 def _volatility(amount: str) -> Column:
@@ -102,14 +98,11 @@ def _concentration() -> Column:
 
 
 def account_profile(transactions: DataFrame) -> DataFrame:
-    """All indicators of each account and its health score. Joins whose columns go unused are optimized away."""
-    medians = exact_quantiles(
-        usable(transactions, "account_id"), ["account_id"], "amount", {"median_transaction": 0.5}
-    )
+    """All indicators of each account and its health score. Spark skips the joins whose columns go unused."""
+    rows = usable(transactions, "account_id")
     spent, days = F.col("total_amount"), F.col("active_days")
     indicators = (
-        amount_profile(transactions)
-        .join(medians, "account_id", "left")
+        exact_quantiles(rows, ["account_id"], "amount", {"median_transaction": 0.5}, *amount_figures())
         .join(leader_profile(transactions, "category"), "account_id", "left")
         .join(_day_profile(transactions), "account_id", "left")
         .withColumns(
@@ -165,13 +158,13 @@ def health_score(transactions: DataFrame) -> DataFrame:
 
 def risk_profile(transactions: DataFrame) -> DataFrame:
     """Each account's risk figures. They need a second pass, which holds every row against its account."""
-    standards = amount_profile(transactions).drop("volatility")
+    rows = usable(transactions, "account_id")
+    standards = rows.groupBy("account_id").agg(*amount_figures()).drop("volatility")
     amount, count = F.col("amount"), F.col("transaction_count")
     is_large = amount * count > F.col("total_amount") * LARGE_MULTIPLE
     is_unusual = F.abs(z_score(amount, F.col("avg_transaction"), F.col("std_dev"))) > Z_LIMIT
-    rows = usable(transactions, "account_id").select("account_id", "tx_id", "amount")
     outliers = (
-        attach(rows, standards, ["account_id"], "tx_id")
+        attach(rows.select("account_id", "tx_id", "amount"), standards, ["account_id"], "tx_id")
         .groupBy("account_id")
         .agg(
             *[F.first(name).alias(name) for name in standards.columns if name != "account_id"],

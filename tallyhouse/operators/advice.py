@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.formatting import dollars, or_not_available, whole_number
 from tallyhouse.operators import accounts
-from tallyhouse.operators.budgets import budget_usage
+from tallyhouse.operators.budgets import spent_this_month, with_budget_usage
 from tallyhouse.operators.categories import category_growth
+from tallyhouse.operators.selection import usable
 
 # The values that a figure must exceed to be worth a message.
 PROJECTED_BUDGET_PCT = 100
@@ -37,9 +38,10 @@ def spending_alerts(transactions: DataFrame, budgets: DataFrame, today: date) ->
         )
         return F.when(F.col(figure) > above, message)
 
-    usage = budget_usage(transactions, budgets, today)
+    by_account = usable(transactions, "account_id").groupBy("account_id")
+    spending = by_account.agg(spent_this_month(today), *accounts.amount_figures())
     return _rows_that_apply(
-        usage.join(accounts.amount_profile(transactions), "account_id", "left"),
+        with_budget_usage(spending, budgets, today),
         F.coalesce(
             alert("budget_used", "danger", "used_pct", F.col("alert_threshold")),
             alert("projected_overspend", "warning", "projected_pct", PROJECTED_BUDGET_PCT),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.stats import mean, or_zero, ratio, sample_std
 from tallyhouse.operators.features import daily_features
 from tallyhouse.operators.selection import having, usable
-from tallyhouse.plans.ranking import with_rank
+from tallyhouse.plans.ranking import with_ranks
 
 Z_LIMIT = 2.5
 
@@ -39,7 +39,7 @@ def zscore_anomalies(transactions: DataFrame, limit: float = Z_LIMIT) -> DataFra
         .where(F.abs("z_score") > limit)
         .select("tx_id", "tx_time", "merchant", "amount", "category", "z_score")
     )
-    return with_rank(unusual, [F.desc("tx_time"), "tx_id"], "recency_rank")
+    return with_ranks(unusual, recency_rank=[F.desc("tx_time"), "tx_id"])
 
 
 def daily_anomaly_monitor(transactions: DataFrame, limit: float = Z_LIMIT) -> DataFrame:

@@ -27,30 +27,38 @@ def _with_defaults(rows: DataFrame) -> DataFrame:
     )
 
 
-def budget_usage(transactions: DataFrame, budgets: DataFrame, today: date) -> DataFrame:
-    """The columns of :func:`budget_status`, and each account's ``alert_threshold``."""
-    spending = (
-        having(transactions, "account_id")
-        .groupBy("account_id")
-        .agg(total(where=on_dates(today.replace(day=1), today)).alias("monthly_spend"))
-    )
+def spent_this_month(today: date) -> Column:
+    """Aggregate: ``monthly_spend``, the total from the first of the month up to ``today``."""
+    return total(where=on_dates(today.replace(day=1), today)).alias("monthly_spend")
+
+
+def with_budget_usage(spending: DataFrame, budgets: DataFrame, today: date) -> DataFrame:
+    """Set each account's ``monthly_spend`` against its budget. Accounts on either side alone are kept."""
     budget, spent = F.col("monthly_budget"), or_zero(F.col("monthly_spend"))
     month_of_spending = spent * calendar.monthrange(today.year, today.month)[1]
-    return _with_defaults(spending.join(budgets, "account_id", "full")).select(
-        "account_id",
-        "monthly_budget",
-        spent.alias("monthly_spend"),
-        ratio(month_of_spending, F.lit(today.day)).alias("projected_monthly"),
-        or_zero(F.when(budget > 0, percent(spent, budget))).alias("used_pct"),
-        or_zero(F.when(budget > 0, percent(month_of_spending, budget * today.day))).alias("projected_pct"),
-        (budget - spent).alias("remaining"),
-        "alert_threshold",
+    return _with_defaults(spending.join(budgets, "account_id", "full")).withColumns(
+        {
+            "monthly_spend": spent,
+            "projected_monthly": ratio(month_of_spending, F.lit(today.day)),
+            "used_pct": or_zero(F.when(budget > 0, percent(spent, budget))),
+            "projected_pct": or_zero(F.when(budget > 0, percent(month_of_spending, budget * today.day))),
+            "remaining": budget - spent,
+        }
     )
 
 
 def budget_status(transactions: DataFrame, budgets: DataFrame, today: date) -> DataFrame:
     """Every known account's spending in the month so far, projected to its end and set against its budget."""
-    return budget_usage(transactions, budgets, today).drop("alert_threshold")
+    spending = having(transactions, "account_id").groupBy("account_id").agg(spent_this_month(today))
+    return with_budget_usage(spending, budgets, today).select(
+        "account_id",
+        "monthly_budget",
+        "monthly_spend",
+        "projected_monthly",
+        "used_pct",
+        "projected_pct",
+        "remaining",
+    )
 
 
 def monthly_charges(transactions: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ def monthly_charges(transactions: DataFrame) -> DataFrame:
 def budget_crossings(charges: DataFrame, budgets: DataFrame) -> DataFrame:
     """For each account and month of :func:`monthly_charges`, the charge that first passes the alert limit."""
     month = ["account_id", "month_start"]
-    running = Slices(charges, [*month, "tx_time", "tx_id"]).running_sums(month, {"spent": F.col("amount")})
+    running = Slices(charges, month, ["tx_time", "tx_id"]).running_sums({"spent": F.col("amount")})
     limit = (F.col("monthly_budget") * F.col("alert_threshold") / 100).cast("decimal(25,4)")
     charge = F.struct("tx_time", "tx_id", F.col("spent").cast("decimal(25,2)").alias("spend_at_alert"))
     return (

@@ -12,7 +12,8 @@ from tallyhouse.functions.dates import on_dates, period_start
 from tallyhouse.functions.stats import mean, or_zero, percent, ratio, sample_std, total
 from tallyhouse.operators.selection import having, usable
 from tallyhouse.plans.quantiles import exact_quantiles
-from tallyhouse.plans.ranking import with_rank
+from tallyhouse.plans.ranking import with_ranks
+from tallyhouse.session import measure
 
 # Shares of all spending, in percent, above which a category is shown as a warning.
 RED_ABOVE_PCT = 30
@@ -47,9 +48,11 @@ def category_statistics(transactions: DataFrame) -> DataFrame:
         sample_std().alias("std_amount"),
         F.count_distinct("merchant").alias("merchant_count"),
     )
-    ranked = with_rank(amounts, [F.desc("total_amount"), "category"], "rank_by_total")
-    ranked = with_rank(ranked, [F.desc("transaction_count"), "category"], "rank_by_count")
-    return ranked.join(exact_quantiles(rows, ["category"], "amount", {"median_amount": 0.5}), "category").select(
+    return with_ranks(
+        amounts.join(exact_quantiles(rows, ["category"], "amount", {"median_amount": 0.5}), "category"),
+        rank_by_total=[F.desc("total_amount"), "category"],
+        rank_by_count=[F.desc("transaction_count"), "category"],
+    ).select(
         "category",
         "transaction_count",
         "total_amount",
@@ -67,10 +70,11 @@ def category_statistics(transactions: DataFrame) -> DataFrame:
 
 def top_categories(transactions: DataFrame, limit: int = 5) -> DataFrame:
     """The largest categories with their share of all spending, uncategorized included, and a band."""
-    totals = (
+    totals, all_spent = measure(
         having(transactions, "amount")
         .groupBy("category")
-        .agg(F.count("*").alias("transaction_count"), F.sum("amount").alias("total_amount"))
+        .agg(F.count("*").alias("transaction_count"), F.sum("amount").alias("total_amount")),
+        total("total_amount"),
     )
     order = [F.desc("total_amount"), "category"]
     share = F.col("share_pct")
@@ -84,7 +88,7 @@ def top_categories(transactions: DataFrame, limit: int = 5) -> DataFrame:
             F.row_number().over(Window.orderBy(*order)).alias("spend_rank"),
             "transaction_count",
             "total_amount",
-            percent(F.col("total_amount"), transactions.agg(total()).scalar()).alias("share_pct"),
+            percent(F.col("total_amount"), F.lit(all_spent)).alias("share_pct"),
         )
         .withColumn("band", band)
     )
@@ -103,7 +107,8 @@ def month_category_matrix(transactions: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("month_start", "amount"))).alias("by_month"))
         .withColumn("months", months)
         .withColumn("month_start", F.explode("months"))
-        .select("month_start", "category", or_zero(F.col("by_month")[F.col("month_start")]).alias("total_amount"))
+        .withColumn("total_amount", or_zero(F.col("by_month")[F.col("month_start")]))
+        .select("month_start", "category", "total_amount")
     )
 
 
@@ -118,7 +123,8 @@ def category_growth(transactions: DataFrame) -> DataFrame:
     two_months = (
         monthly.withColumn("age", F.dense_rank().over(account.orderBy(F.desc("month"))))
         .where("age <= 2")
-        .withColumns({"last_month": F.max("month").over(account), "previous_month": F.min("month").over(account)})
+        .withColumn("last_month", F.max("month").over(account))
+        .withColumn("previous_month", F.min("month").over(account))
         .where("previous_month < last_month")
     )
     last, previous = F.col("last_total"), F.col("previous_total")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.categories import CURATION_RULES, MODEL_LABELS
 from tallyhouse.operators.selection import having
 from tallyhouse.plans.lookups import attach
-from tallyhouse.plans.ranking import last_row
+from tallyhouse.plans.ranking import first_row
 
 UNLISTED_MERCHANT_CATEGORY = "other"
 
@@ -36,7 +36,7 @@ def overlay_predicted_categories(transactions: DataFrame, predictions: DataFrame
     candidates = having(predictions, "transaction_id", "predicted_category").select(
         "transaction_id", "predicted_category", "prediction_timestamp", "id"
     )
-    latest = last_row(candidates, ["transaction_id"], ["prediction_timestamp", "id"])
+    latest = first_row(candidates, ["transaction_id"], [F.desc("prediction_timestamp"), F.desc("id")])
     labelled = transactions.select("tx_id", MODEL_LABELS.category().alias("base_category"))
     applies = (F.col("tx_id") == F.col("transaction_id")) & (F.col("base_category") == MODEL_LABELS.fallback)
     return labelled.join(latest, applies, "left").select(

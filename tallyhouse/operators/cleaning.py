@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyhouse.functions.dates import DAY_PARTITIONS, partition_columns
 from tallyhouse.functions.parsing import normalize_merchant, parse_amount, parse_time
 from tallyhouse.operators.selection import usable
-from tallyhouse.plans.ranking import first_row, last_row
+from tallyhouse.plans.ranking import first_row
 
 FEED_VALUES = ("tx_time", "amount", "currency", "merchant", "mcc", "account_id")
 
@@ -28,11 +29,10 @@ def as_processed(rows: DataFrame) -> DataFrame:
 
 
 def valid_rows(feed: DataFrame) -> DataFrame:
-    """The rows that have an id and whose time and amount can be read, with those two typed."""
-    typed = feed.withColumns(
-        {"tx_time": parse_time(F.col("tx_time")), "amount": parse_amount(F.col("amount"))}
-    )
-    return usable(typed, "tx_id")
+    """The feed or processed rows that have an id and a readable time and amount, with those two typed."""
+    if isinstance(feed.schema["tx_time"].dataType, StringType):
+        feed = feed.withColumn("tx_time", parse_time(F.col("tx_time")))
+    return usable(feed.withColumn("amount", parse_amount(F.col("amount"))), "tx_id")
 
 
 def clean_transactions(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,4 +56,4 @@ def clean_transactions(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def latest_versions(feed: DataFrame, values: Sequence[str] = FEED_VALUES) -> DataFrame:
     """Each transaction's last valid delivery, which corrects all earlier ones."""
-    return last_row(valid_rows(feed).select("tx_id", "row_id", *values), ["tx_id"], ["row_id"])
+    return first_row(valid_rows(feed).select("tx_id", "row_id", *values), ["tx_id"], [F.desc("row_id")])

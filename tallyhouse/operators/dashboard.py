@@ -11,7 +11,7 @@ from tallyhouse.functions.stats import highest, or_zero, ratio, total
 from tallyhouse.operators.selection import TransactionFilter, having, usable
 
 
-def dashboard_overview(transactions: DataFrame, filters: TransactionFilter, merchants: int = 10) -> DataFrame:
+def dashboard_overview(transactions: DataFrame, filters: TransactionFilter, top: int = 10) -> DataFrame:
     """All overview panels for one choice of filters: total, categories, top merchants, days and months."""
     rows = filters.apply(usable(transactions))
 
@@ -20,7 +20,7 @@ def dashboard_overview(transactions: DataFrame, filters: TransactionFilter, merc
             F.count("*").alias("rows"), F.sum("amount").alias("amount")
         )
 
-    def panels(labelled_days: DataFrame) -> DataFrame:
+    def panels(labelled_days: DataFrame, days: Column) -> DataFrame:
         return (
             having(labelled_days, "label")
             .groupBy("panel", "label")
@@ -28,7 +28,7 @@ def dashboard_overview(transactions: DataFrame, filters: TransactionFilter, merc
                 or_zero(F.sum("rows")).alias("transaction_count"),
                 total().alias("total_amount"),
                 or_zero(ratio(total(), F.sum("rows"))).alias("avg_transaction"),
-                or_zero(ratio(total(), F.size(F.collect_set("tx_date")))).alias("avg_daily"),
+                or_zero(ratio(total(), days)).alias("avg_daily"),
             )
         )
 
@@ -43,10 +43,10 @@ def dashboard_overview(transactions: DataFrame, filters: TransactionFilter, merc
         .unpivot(["tx_date", "rows", "amount"], ["category", *labels], "panel", "label")
     )
     total_without_rows = rows.sparkSession.sql("SELECT 'total' AS panel, 'all' AS label")
+    rolled_up = rolled_up.unionByName(total_without_rows, allowMissingColumns=True)
     by_merchant = by_day_and("merchant").withColumns({"panel": F.lit("merchant"), "label": F.col("merchant")})
-    return panels(rolled_up.unionByName(total_without_rows, allowMissingColumns=True)).unionByName(
-        panels(by_merchant).orderBy(F.desc("total_amount"), "label").limit(merchants)
-    )
+    top_merchants = panels(by_merchant, F.count("*")).orderBy(F.desc("total_amount"), "label").limit(top)
+    return panels(rolled_up, F.size(F.collect_set("tx_date"))).unionByName(top_merchants)
 
 
 def executive_summary(transactions: DataFrame) -> DataFrame:

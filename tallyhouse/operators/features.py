@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.categories import MODEL_LABELS
-from tallyhouse.functions.dates import MICROS_PER_DAY, is_weekend, period_start
+from tallyhouse.functions.dates import is_weekend, period_start
 from tallyhouse.functions.stats import mean, or_zero, ratio, sample_std
 from tallyhouse.operators.selection import having, usable
 from tallyhouse.plans.lookups import attach
 from tallyhouse.plans.slices import Slices
-from tallyhouse.plans.time_windows import with_sums_nearby
+from tallyhouse.plans.time_windows import MICROSECOND, with_sums_nearby
 
 ROLLING_ROWS = 7
 ROLLING_DAYS = 7
@@ -56,9 +57,9 @@ def transaction_features(transactions: DataFrame) -> DataFrame:
     Weekdays count from Sunday as 0 here, as SQL users of this view expect.
     """
     rows = usable(transactions).select(period_start("day").alias("tx_date"), "tx_time", "tx_id", "amount")
-    slices = Slices(rows, ["tx_date", "tx_time", "tx_id"])
-    with_previous = slices.sliding([], 1, lambda order: {"previous": F.lag("amount").over(order)})
-    ranked = slices.running_sums(["tx_date"], {"daily_transaction_rank": F.lit(1)}, onto=with_previous)
+    slices = Slices(rows, [], ["tx_date", "tx_time", "tx_id"], lookback=1)
+    with_previous = slices.sliding({"previous": F.lag("amount").over(slices.window())})
+    ranked = slices.running_sums({"daily_transaction_rank": F.lit(1)}, ["tx_date"], onto=with_previous)
     return ranked.select(
         "tx_id",
         "tx_time",
@@ -82,18 +83,17 @@ def anomaly_features(transactions: DataFrame) -> DataFrame:
     rows = usable(transactions).select(
         "tx_time", "tx_id", "amount", "merchant", MODEL_LABELS.category().alias("label")
     )
-
-    def recent_amounts(order: WindowSpec) -> dict[str, Column]:
-        recent = order.rowsBetween(1 - ROLLING_ROWS, 0)
-        cents = (F.col("amount") * 100).cast("double")
-        return {
+    slices = Slices(rows, [], ["tx_time", "tx_id"], lookback=ROLLING_ROWS - 1)
+    recent = slices.window().rowsBetween(1 - ROLLING_ROWS, 0)
+    cents = (F.col("amount") * 100).cast("double")
+    rolled = slices.sliding(
+        {
             "amount_7d_mean": F.avg(cents).over(recent) / 100,
             "amount_7d_std": or_zero(F.stddev_samp(cents).over(recent)) / 100,
             "amount_7d_max": F.max("amount").over(recent),
             "amount_7d_min": F.min("amount").over(recent),
         }
-
-    rolled = Slices(rows, ["tx_time", "tx_id"]).sliding([], ROLLING_ROWS - 1, recent_amounts)
+    )
     indicators = {f"category_{name}": (F.col("label") == name).cast("int") for name in MODEL_LABELS.categories}
     return (
         _with_frequency(rolled, rows, "merchant")
@@ -120,8 +120,8 @@ def account_rolling_features(transactions: DataFrame) -> DataFrame:
         rows,
         ["account_id"],
         {"rows_7d": F.lit(1), "amount_7d": F.col("amount")},
-        micros_before=ROLLING_DAYS * MICROS_PER_DAY - 1,
-        micros_after=0,
+        before=timedelta(days=ROLLING_DAYS) - MICROSECOND,
+        after=timedelta(0),
     )
     return _with_frequency(rolled, rows, "category").select(
         "tx_id",

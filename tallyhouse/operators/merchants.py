@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import whole_days
 from tallyhouse.functions.stats import mean, sample_std
 from tallyhouse.operators.selection import having, usable
-from tallyhouse.plans.ranking import top_rows, with_rank
+from tallyhouse.plans.ranking import top_rows, with_ranks
 
 
 def top_merchants(transactions: DataFrame, limit: int = 10) -> DataFrame:
@@ -39,4 +39,4 @@ def merchant_analysis(transactions: DataFrame) -> DataFrame:
         .withColumn("days_active", whole_days(F.col("first_visit"), F.col("last_visit")) + 1)
         .withColumn("frequency", F.col("transaction_count") / F.col("days_active"))
     )
-    return with_rank(merchants, [F.desc("total_spent"), "merchant"], "spend_rank")
+    return with_ranks(merchants, spend_rank=[F.desc("total_spent"), "merchant"])

@@ -1,5 +1,7 @@
 """Charges that come back: the same merchant and amount again within a month."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ RECURS_WITHIN_DAYS = 30
 def with_recurrence(transactions: DataFrame, within_days: int = RECURS_WITHIN_DAYS) -> DataFrame:
     """Add ``transaction_count``, the rows of equal ``normalized_merchant`` and amount at most
     ``within_days`` away, the row itself included, and ``is_recurring`` if there are others."""
-    span = within_days * MICROS_PER_DAY
+    span = timedelta(days=within_days)
     counted = with_sums_nearby(
         transactions, ["amount", "normalized_merchant"], {"transaction_count": F.lit(1)}, span, span
     )
@@ -30,7 +32,7 @@ def detect_recurring(transactions: DataFrame, within_days: int = RECURS_WITHIN_D
     charges = usable(transactions).select(
         "tx_id", "tx_time", "amount", normalize_merchant(F.col("merchant")).alias("normalized_merchant")
     )
-    return with_recurrence(charges, within_days).drop("tx_time", "amount")
+    return with_recurrence(materialize(charges), within_days).drop("tx_time", "amount")
 
 
 def account_recurring_charges(transactions: DataFrame, within_days: int = RECURS_WITHIN_DAYS) -> DataFrame:
@@ -42,8 +44,9 @@ def account_recurring_charges(transactions: DataFrame, within_days: int = RECURS
         .withColumn("normalized_merchant", normalize_merchant(F.col("merchant")))
         .select(*charge, F.unix_micros("tx_time").alias("at"), "tx_id")
     )
-    sequenced = Slices(charges, [*charge, "at", "tx_id"]).sliding(
-        charge, 2, lambda order: {"previous": F.lag("at").over(order), "earlier": F.lag("at", 2).over(order)}
+    slices = Slices(charges, charge, ["at", "tx_id"], lookback=2)
+    sequenced = slices.sliding(
+        {"previous": F.lag("at").over(slices.window()), "earlier": F.lag("at", 2).over(slices.window())}
     )
     # Most purchases are one of a kind, so the gaps are far fewer than the transactions.
     gaps = materialize(
@@ -55,7 +58,11 @@ def account_recurring_charges(transactions: DataFrame, within_days: int = RECURS
     # A short gap makes both of its rows recur; the earlier one may be counted by the gap before already.
     span = within_days * MICROS_PER_DAY
     newly_recurring = F.when(F.col("gap") > span, 0).when(F.col("gap_before") <= span, 1).otherwise(2)
-    summary = gaps.groupBy(*charge).agg(
+    summary = exact_quantiles(
+        gaps,
+        charge,
+        "gap",
+        {"median_gap": 0.5},
         (F.count("*") + 1).alias("charge_count"),
         F.sum(newly_recurring).alias("recurring_count"),
         (F.col("amount") * (F.count("*") + 1)).cast(TOTAL).alias("total_amount"),
@@ -64,7 +71,6 @@ def account_recurring_charges(transactions: DataFrame, within_days: int = RECURS
     )
     return (
         summary.where("recurring_count > 0")
-        .join(exact_quantiles(gaps, charge, "gap", {"median_gap": 0.5}), charge)
         .withColumn("median_gap_days", F.col("median_gap") / MICROS_PER_DAY)
         .drop("median_gap")
     )

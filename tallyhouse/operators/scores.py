@@ -1,9 +1,10 @@
-"""Distributions of stored anomaly scores."""
+"""Distributions of anomaly scores and of forecast errors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.stats import is_finite, or_zero, population_std
+from tallyhouse.plans.lookups import attach
 from tallyhouse.plans.quantiles import exact_quantiles
 
 
@@ -13,7 +14,11 @@ def score_summary(predictions: DataFrame) -> DataFrame:
     scores = predictions.where(is_finite("anomaly_score")).select(
         F.explode(F.array(day, F.lit("all"))).alias("run_day"), "anomaly_score", "is_anomaly"
     )
-    summary = scores.groupBy("run_day").agg(
+    return exact_quantiles(
+        scores,
+        ["run_day"],
+        "anomaly_score",
+        {"p95_score": 0.95},
         F.count("*").alias("score_count"),
         F.count_if("is_anomaly").alias("anomalies_detected"),
         (F.count_if("is_anomaly") / F.count("*")).alias("anomaly_ratio"),
@@ -22,40 +27,43 @@ def score_summary(predictions: DataFrame) -> DataFrame:
         F.min("anomaly_score").alias("min_score"),
         F.max("anomaly_score").alias("max_score"),
     )
-    return summary.join(exact_quantiles(scores, ["run_day"], "anomaly_score", {"p95_score": 0.95}), "run_day")
 
 
 def score_histogram(predictions: DataFrame, bins_overall: int = 50, bins_per_class: int = 30) -> DataFrame:
-    """Equal-width histograms of ``all`` finite scores and of the ``normal`` and ``anomaly`` ones."""
-    score, flag = F.col("anomaly_score"), F.col("is_anomaly")
+    """Histograms of ``all`` finite scores and of the ``normal`` and ``anomaly`` ones."""
+    flag = F.col("is_anomaly")
     groups = F.array(F.lit("all"), F.when(flag, "anomaly").when(~flag, "normal"))
-    scores = (
-        predictions.where(is_finite("anomaly_score"))
-        .select(F.explode(groups).alias("score_group"), score)
-        .where("score_group IS NOT NULL")
-    )
-    margin = F.when(F.min(score) == F.max(score), 0.5).otherwise(0)
-    three_ranges = scores.groupBy("score_group").agg(
-        (F.min(score) - margin).alias("low"),
-        (F.max(score) + margin).alias("high"),
-        F.when(F.col("score_group") == "all", bins_overall).otherwise(bins_per_class).alias("bins"),
+    scores = predictions.select(F.explode(groups).alias("score_group"), "anomaly_score")
+    bins = F.when(F.col("score_group") == "all", bins_overall).otherwise(bins_per_class)
+    return histograms(scores, "score_group", "anomaly_score", bins, "score_count")
+
+
+def histograms(rows: DataFrame, group: str, value: str, bin_count: Column, count_name: str) -> DataFrame:
+    """Each non-null group's finite values in bins of equal width over its own range, empty bins included.
+
+    A group whose values are all equal gets a range of width 1 around them.
+    """
+    values = rows.select(group, value).where(F.col(group).isNotNull() & is_finite(value))
+    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0)
+    ranges = values.groupBy(group).agg(
+        (F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high"), bin_count.alias("bins")
     )
 
     low, bins, bin_no = F.col("low"), F.col("bins"), F.col("bin_no")
     width = F.col("high") - low
-    own_bin = F.least(F.floor(F.try_divide(score - low, width) * bins).cast("int"), bins - 1)
+    own_bin = F.least(F.floor(F.try_divide(F.col(value) - low, width) * bins).cast("int"), bins - 1)
     return (
-        scores.join(F.broadcast(three_ranges), "score_group")
-        .groupBy(*three_ranges.columns, own_bin.alias("bin_no"))
+        attach(values, ranges, [group], value, "inner")
+        .groupBy(*ranges.columns, own_bin.alias("bin_no"))
         .count()
-        .groupBy(*three_ranges.columns)
+        .groupBy(*ranges.columns)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"))
         .withColumn("bin_no", F.explode(F.sequence(F.lit(0), bins - 1)))
         .select(
-            "score_group",
+            group,
             "bin_no",
             (low + width * bin_no / bins).alias("bin_low"),
             (low + width * (bin_no + 1) / bins).alias("bin_high"),
-            or_zero(F.col("counts")[bin_no]).alias("score_count"),
+            or_zero(F.col("counts")[bin_no]).alias(count_name),
         )
     )

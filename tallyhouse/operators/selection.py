@@ -11,8 +11,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import on_dates
-from tallyhouse.plans.ranking import with_rank
+from tallyhouse.functions.dates import MONTH_PARTITIONS, in_months, on_dates
+from tallyhouse.plans.ranking import with_ranks
 
 ALL_CATEGORIES = "All"
 
@@ -28,8 +28,8 @@ def usable(transactions: DataFrame, *also: str) -> DataFrame:
 
 
 def as_one_account(transactions: DataFrame, account_id: str = "all") -> DataFrame:
-    """Book everything to one account, so that any per-account operator describes the whole portfolio."""
-    return transactions.withColumn("account_id", F.lit(account_id))
+    """Book every amount to one account, so that any per-account operator describes the whole portfolio."""
+    return transactions.withColumn("account_id", F.when(F.col("amount").isNotNull(), account_id))
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,11 @@ class TransactionFilter:
     max_amount: Decimal | None = None
 
     def apply(self, transactions: DataFrame) -> DataFrame:
-        condition = on_dates(self.first_date, self.last_date)
+        """The rows that pass. Of a table partitioned by month, only the months in range are read."""
+        dates = (self.first_date, self.last_date)
+        condition = on_dates(*dates)
+        if any(dates) and set(MONTH_PARTITIONS) <= set(transactions.columns):
+            condition &= in_months(*dates)
         if self.category != ALL_CATEGORIES:
             condition &= F.col("category") == self.category
         if self.min_amount is not None:
@@ -68,7 +72,7 @@ def filter_domains(transactions: DataFrame) -> DataFrame:
         F.lit(ALL_CATEGORIES).alias("category"), F.col("id").alias("choice_no")
     )
     return (
-        everything.unionByName(with_rank(categories, ["category"], "choice_no"))
+        everything.unionByName(with_ranks(categories, choice_no=["category"]))
         .withColumn("bounds", bounds.scalar())
         .select(F.col("choice_no").cast("int"), "category", "bounds.*")
     )

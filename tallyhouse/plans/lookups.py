@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tallyhouse.session import broadcast_limit, materialize, rows_per_task
+from tallyhouse.plans.balance import MAX_TASKS, large_groups, rows_per_task
+from tallyhouse.session import materialize, measure
 
-# A key that is not among these holds under a ten-thousandth of the rows, and is joined without salt.
-MAX_SALTED_KEYS = 10_000
-SAMPLED_ROWS_PER_TASK = 100
-_BYTES_PER_FIELD = 16
+BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
+
+_BYTES_PER_FIELD = 24
 
 
 def attach(
@@ -23,14 +24,14 @@ def attach(
     how: str = "left",
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup``, which has one row per key. ``how`` is left, inner, semi or anti.
+    """Join ``rows`` to ``lookup``, which has one flat row per key. ``how`` is left, inner, semi or anti.
 
     The lookup is computed once and measured. A small one is broadcast, and the rows are not shuffled at
     all. A large one is joined with salt: the rows of a frequent key are spread over several tasks by the
     column ``spread_by``. A stream cannot be sampled, so it names a table that is ``skewed_like`` it.
     """
-    lookup = materialize(lookup)
-    if _size_in_bytes(lookup) <= broadcast_limit(rows.sparkSession):
+    lookup, size = measure(lookup, F.sum(_row_bytes(lookup)))
+    if (size or 0) <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     frequent = F.broadcast(_frequent_keys(rows if skewed_like is None else skewed_like, keys))
@@ -45,15 +46,20 @@ def attach(
     return rows.drop("_tasks").join(lookup.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    row_size = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
-    return table.agg(F.sum(row_size)).first()[0] or 0
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    return F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(table.columns)
 
 
 def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that need more than one task, and how many. Frozen, as both sides of the join must agree."""
+    """The keys that need more than one task, and how many. Frozen, as both sides of the join must agree.
+
+    A key beyond the ``MAX_TASKS`` largest holds a negligible share of the rows, and is joined without salt.
+    """
     task_size = rows_per_task(rows.sparkSession)
-    fraction = min(1.0, SAMPLED_ROWS_PER_TASK / task_size)
-    tasks = F.ceil(F.count("*") / (fraction * task_size)).alias("_tasks")
-    counted = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(tasks)
-    return materialize(counted.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(MAX_SALTED_KEYS))
+    largest = large_groups(rows, keys, task_size).orderBy(F.desc("estimated_rows")).limit(MAX_TASKS)
+    return materialize(largest.select(*keys, F.ceil(F.col("estimated_rows") / task_size).alias("_tasks")))

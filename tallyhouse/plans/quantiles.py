@@ -1,57 +1,70 @@
-"""Exact quantiles of groups of any size."""
+"""Exact quantiles of groups of any size.
+
+Spark's ``percentile`` holds all distinct values of a group in one task's memory. So for each large group a
+sketch first finds a narrow bracket around the quantile. Moving the values outside the bracket to its ends
+leaves the quantile as it is, and leaves few distinct values.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.slices import SLICE, Slices
+from tallyhouse.plans.balance import few_rows, large_groups
+from tallyhouse.plans.lookups import attach
+from tallyhouse.session import measure
+from tallyhouse.functions.literals import literal
+
+# A sketch gives this many evenly spaced quantiles, each within half a step of its rank.
+_STEPS = 1000
+_SAFETY_STEPS = 2
+_NARROWING = _STEPS / (2 * _SAFETY_STEPS + 2)
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], *others: Column
 ) -> DataFrame:
-    """One row per group with the linearly interpolated ``quantiles`` of its non-null values, as doubles.
+    """One row per group with the aggregates ``others`` and the linearly interpolated ``quantiles``.
 
-    Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here a large group
-    is counted slice by slice, and only the slices in which a wanted position falls are sorted.
+    The values must be finite or null, and nulls are skipped.
     """
-    slices = Slices(rows.select(*keys, value).where(F.col(value).isNotNull()), [*keys, value])
-    size, skipped, reached = F.col("_size"), F.col("_skipped"), F.col("_reached")
-    positions = {name: (size - 1) * share for name, share in quantiles.items()}
+    number, limit = F.col(value).cast("double"), few_rows(rows.sparkSession)
+    large, size = measure(large_groups(rows, keys, limit), F.max("estimated_rows"))
 
-    def covers(position: Column) -> Column:
-        return (skipped <= position) & (position < reached)
+    def with_brackets(brackets: DataFrame, how: str) -> DataFrame:
+        if keys:
+            return attach(rows, brackets, keys, value, how)
+        return rows.withColumns({name: F.lit(ends) for name, ends in brackets.first().asDict().items()})
 
-    needed = reduce(or_, [covers(F.floor(at)) | covers(F.ceil(at)) for at in positions.values()])
+    bracketed, inputs = rows, dict.fromkeys(quantiles, number)
+    if size is not None:
+        brackets = large.select(*keys, *[F.lit([-math.inf, math.inf]).alias(name) for name in quantiles])
+        narrower = [_narrower(F.col(name), number, share).alias(name) for name, share in quantiles.items()]
+        while size > limit:
+            brackets = with_brackets(brackets, "inner").groupBy(*keys).agg(*narrower)
+            size /= _NARROWING
+        bracketed = with_brackets(brackets, "left")
+        inputs = {name: _moved_into(F.col(name), number) for name in quantiles}
+    exact = [F.percentile(inputs[name], share).alias(name) for name, share in quantiles.items()]
+    return bracketed.groupBy(*keys).agg(*others, *exact)
 
-    located = slices.with_outside_sums(slices.rows, keys, {"n": F.lit(1)}).withColumns(
-        {
-            "_skipped": F.col("_before.n"),
-            "_reached": F.col("_through.n"),
-            "_size": F.col("_overall.n"),
-        }
-    )
-    counts = (
-        located.where(size.isNull() | needed).groupBy(SLICE, *keys, value, "_skipped", "_size").count()
-    )
 
-    in_slice = slices.window(keys)
-    so_far = F.sum("count").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole = F.sum("count").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ranked = counts.withColumns(
-        {"_reached": F.coalesce(skipped, F.lit(0)) + so_far, "_size": F.coalesce(size, whole)}
-    ).withColumn("_skipped", reached - F.col("count"))
+def _narrower(bracket: Column, number: Column, share: float) -> Column:
+    """Aggregate: a bracket within ``bracket`` that still holds both values next to the quantile."""
+    inside = F.when((bracket[0] < number) & (number < bracket[1]), number)
+    steps = F.percentile_approx(inside, literal([step / _STEPS for step in range(_STEPS + 1)]), 2 * _STEPS)
+    wanted = (F.count(number) - 1) * share - F.count_if(number <= bracket[0])
+    first = F.floor(F.try_divide((wanted - 1) * _STEPS, F.count(inside))) - _SAFETY_STEPS
+    last = F.ceil(F.try_divide((wanted + 2) * _STEPS, F.count(inside))) + _SAFETY_STEPS
+    return F.array(
+        F.coalesce(F.get(steps, first.try_cast("int")), F.first(bracket[0])),
+        F.coalesce(F.get(steps, last.try_cast("int")), F.first(bracket[1])),
+    )
 
-    def interpolated(at: Column) -> Column:
-        below = F.max(F.when(covers(F.floor(at)), F.col(value))).cast("double")
-        above = F.max(F.when(covers(F.ceil(at)), F.col(value))).cast("double")
-        return below + (above - below) * F.max(at - F.floor(at))
 
-    return ranked.where(needed).groupBy(*keys).agg(
-        *[interpolated(at).alias(name) for name, at in positions.items()]
-    )
+def _moved_into(bracket: Column, number: Column) -> Column:
+    low, high = bracket[0], bracket[1]
+    return F.when(number < low, low).when(number > high, high).otherwise(number)

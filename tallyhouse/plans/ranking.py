@@ -1,4 +1,4 @@
-"""Ranks and best rows, without sending a table or a group through one task."""
+"""Ranks and best rows, without sending a large table or group through one task."""
 
 from __future__ import annotations
 
@@ -7,56 +7,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import materialize
+from tallyhouse.plans.balance import few_rows
+from tallyhouse.session import materialize, measure
+
+Order = Sequence[str | Column]
 
 # monotonically_increasing_id() holds the partition number above this many bits of row number.
 _ROW_BITS = 33
 
 
-def with_rank(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Number all rows from 1 in ``order``.
+def with_ranks(rows: DataFrame, **orders: Order) -> DataFrame:
+    """Add a column for each of ``orders`` that numbers all rows from 1. Only a few rows share one task."""
+    rows, size = measure(rows, F.count("*"))
+    for name, order in orders.items():
+        if size <= few_rows(rows.sparkSession):
+            rows = rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+        else:
+            rows = _with_rank_by_ranges(rows, order, name)
+    return rows
+
+
+def _with_rank_by_ranges(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """A range sort numbers the rows within each partition, and the partitions' sizes give the offsets.
 
-    A range sort numbers the rows within each partition, and the sizes of the partitions, one row each,
-    give the offsets. The sorted rows are materialized so that both steps see the same partitions.
+    The sorted rows are materialized so that both steps see the same partitions.
     """
     numbered = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("_partition", F.shiftright("_id", _ROW_BITS))
-    offsets = (
-        numbered.groupBy("_partition")
-        .count()
-        .select(
-            "_partition", (F.sum("count").over(Window.orderBy("_partition")) - F.col("count")).alias("_offset")
-        )
-    )
+    offset = F.sum("count").over(Window.orderBy("_partition")) - F.col("count")
+    offset_per_partition = numbered.groupBy("_partition").count().select("_partition", offset.alias("_offset"))
     rank = F.col("_offset") + F.col("_id") % 2**_ROW_BITS + 1
-    return numbered.join(F.broadcast(offsets), "_partition").select(*rows.columns, rank.alias(name))
+    return numbered.join(F.broadcast(offset_per_partition), "_partition").select(*rows.columns, rank.alias(name))
 
 
-def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], limit: int, rank: str
-) -> DataFrame:
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark plans this shape with a partial group limit below the shuffle (for limits of up to 1000), so a
     group sends at most ``limit`` rows from each input partition, however large it is.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= limit)
-
-
-def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each group's first row in ``order``, combined before the shuffle."""
-    return _one_row(rows, keys, F.min_by(_rest(rows, keys), F.struct(*order)))
-
-
-def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each group's last row in ``order``, combined before the shuffle. Nulls sort first."""
-    return _one_row(rows, keys, F.max_by(_rest(rows, keys), F.struct(*order)))
-
-
-def _rest(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*[name for name in rows.columns if name not in keys])
+    # Sorting compares the first eight bytes of the first column fastest, and ids tend to share those.
+    group = Window.partitionBy("_hash", *keys).orderBy(*order)
+    ranked = rows.withColumn("_hash", F.xxhash64(*keys)).withColumn(rank, F.row_number().over(group))
+    return ranked.where(F.col(rank) <= limit).drop("_hash")
 
 
-def _one_row(rows: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(choice.alias("_row")).select(*keys, "_row.*").select(*rows.columns)
+def first_row(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Each group's first row in ``order``."""
+    return top_rows(rows, keys, order, 1, "_place").drop("_place")

@@ -1,155 +1,138 @@
 """Ordered windows over groups of any size.
 
-The rows are cut into ranges of their sort order, called slices, of about equal size. A large group, or
-a whole table in one sequence, simply covers several slices. Windows run inside the slices, and a small
-side table tells each slice what lies before it. The cuts come from a sample and affect only the balance
-of the tasks, never the result.
+A group that is too large for one task, or a whole table in one sequence, is cut into ranges of its order,
+called slices. Ordinary windows then run inside the slices. The cuts are rows of a sample, and affect only
+the balance of the tasks, never the result.
 """
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
-from tallyhouse.session import cores, rows_per_task
-
-SLICE = "_slice"
-
-# Bounds the sample, the list of cuts and every side table, whatever the size of the input.
-MAX_SLICES = 2**16
-SAMPLED_ROWS_PER_SLICE = 32
-MIN_SAMPLED_ROWS = 2048
+from tallyhouse.plans.balance import SAMPLED_ROWS, task_count
 
+_SLICE = "_slice"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 class Slices:
-    """``rows`` cut into ranges of ``order``. Creating it runs two scans: a count and a sample.
+    """The groups of ``keys`` in ``rows``, each sorted by ``order``. Creating it counts and samples the rows.
 
-    Groups are identified by a leading part of ``order``. Rows that are equal in all of ``order`` stay
-    together, so it should end in a column that tells rows apart. The rows are read more than once:
-    materialize them first if they are costly to compute.
+    Rows that are equal in ``order`` stay together, so it should end in a column that tells rows apart.
+    The rows are read more than once: materialize them first if they are costly to compute.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0):
+        self._rows = rows
+        self._keys = list(keys)
         self._order = list(order)
-        self._schema = rows.schema
-        self._cuts = _sample_cuts(rows.select(*order))
-        self.count = len(self._cuts) + 1
-        self.rows = self._with_slice_numbers(rows)
-
-    def window(self, keys: Sequence[str]) -> WindowSpec:
-        """The part of each group that lies in one slice, in order."""
-        if list(keys) != self._order[: len(keys)]:
-            raise ValueError(f"keys {list(keys)} must be a leading part of the order {self._order}")
-        return Window.partitionBy(SLICE, *keys).orderBy(*self._order[len(keys) :])
-
-    def sliding(
-        self, keys: Sequence[str], lookback: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
-    ) -> DataFrame:
-        """Add window ``columns`` that look at no more than ``lookback`` earlier rows of the group.
-
-        Each slice borrows the ``lookback`` rows before it, so every frame is complete.
+        self._position = F.struct(*keys, *order)
+        self._position_type = rows.select(*keys, *order).schema.toNullable()
+        size = rows.count()
+        self._tasks = task_count(rows.sparkSession, size)
+        self._cuts = self._sample_cuts(size / self._tasks, lookback) if self._tasks > 1 else []
+
+    @property
+    def has_cuts(self) -> bool:
+        return bool(self._cuts)
+
+    def in_cut_group(self) -> Column:
+        """Whether a row's group lies in several slices."""
+        return self._group_hash().isin(sorted({cut.group_hash for cut in self._cuts}))
+
+    def window(self, restart_at: Sequence[str] = ()) -> WindowSpec:
+        """Each group in order, starting anew wherever the leading order columns ``restart_at`` change."""
+        if list(restart_at) != self._order[: len(restart_at)]:
+            raise ValueError(f"{list(restart_at)} must be a leading part of the order {self._order}")
+        return Window.partitionBy(_SLICE, *self._keys, *restart_at).orderBy(*self._order[len(restart_at) :])
+
+    def sliding(self, columns: Mapping[str, Column]) -> DataFrame:
+        """Add ``columns`` over :meth:`window` that look at no more than ``lookback`` earlier rows.
+
+        The slices overlap: each also gets the rows from the sampled row ``lookback`` places before its
+        cut. Those are at least ``lookback`` rows, so every frame is complete.
         """
-        from_the_end = Window.partitionBy(SLICE).orderBy(*map(F.desc, self._order))
-        tails = self.rows.withColumn("_place", F.row_number().over(from_the_end))
-        tails = tails.where(F.col("_place") <= lookback).drop("_place")
-        # There are at most MAX_SLICES * lookback tails. A short slice passes on rows it borrowed itself.
-        next_slices = F.collect_set(SLICE).over(Window.orderBy(*self._order).rowsBetween(1, lookback))
-        borrowed = (
-            tails.withColumn("_borrowers", F.array_remove(next_slices, F.col(SLICE)))
-            .withColumn(SLICE, F.explode("_borrowers"))
-            .drop("_borrowers")
-        )
+        own = F.col("_own")
+        is_lent = self._reaches([cut.overlap_from for cut in self._cuts], F.col("_cuts_passed"))
         return (
-            self.rows.withColumn("_own", F.lit(True))
-            .unionByName(borrowed.withColumn("_own", F.lit(False)))
-            .repartitionById(self.count, SLICE)
-            .withColumns(dict(columns(self.window(keys))))
-            .where("_own")
-            .drop("_own")
+            self._located(self._rows)
+            .withColumnRenamed(_SLICE, "_own")
+            .withColumn(_SLICE, F.explode(F.sequence(own, own + is_lent)))
+            .repartitionById(self._tasks, _SLICE)
+            .withColumns(dict(columns))
+            .where(F.col(_SLICE) == own)
+            .drop("_own", "_cuts_passed")
         )
 
     def running_sums(
-        self, keys: Sequence[str], values: Mapping[str, Column], onto: DataFrame | None = None
+        self, values: Mapping[str, Column], restart_at: Sequence[str] = (), onto: DataFrame | None = None
     ) -> DataFrame:
-        """Add each value's sum from the start of the group up to and including the row.
+        """Add each value's sum over :meth:`window`, up to and including the row.
 
-        Pass the result of :meth:`sliding` as ``onto`` to get both from a single shuffle.
+        A side table with one row per slice of a cut group carries the sums across the cuts. Pass the
+        result of :meth:`sliding` as ``onto`` to get both from a single shuffle.
         """
-        rows = self.rows.repartitionById(self.count, SLICE) if onto is None else onto
-        so_far = self.window(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
-        return (
-            self.with_outside_sums(rows, keys, values)
-            .withColumns({name: F.col(name) + F.coalesce(f"_before.{name}", F.lit(0)) for name in values})
-            .drop("_before", "_through", "_overall")
+        rows = self._located(self._rows).repartitionById(self._tasks, _SLICE) if onto is None else onto
+        so_far = self.window(restart_at).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        summed = rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
+        if not self.has_cuts:
+            return summed
+
+        run = [*self._keys, *restart_at]
+        earlier = Window.partitionBy(*run).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            self._located(self._rows.where(self.in_cut_group()))
+            .groupBy(_SLICE, *run)
+            .agg(*[F.sum(value).alias(name) for name, value in values.items()])
+            .select(
+                F.struct(_SLICE, *run).alias("_into"),
+                F.struct(*[F.sum(name).over(earlier).alias(name) for name in values]).alias("_carried"),
+            )
+        )
+        same_slice = [F.col(name).eqNullSafe(F.col("_into")[name]) for name in (_SLICE, *run)]
+        return summed.join(F.broadcast(carried), same_slice, "left").withColumns(
+            {name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in values}
         )
 
-    def with_outside_sums(
-        self, rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column]
-    ) -> DataFrame:
-        """Add the group's sums as structs: ``_before`` the row's slice, ``_through`` it, and ``_overall``.
-
-        They are null for groups that touch no cut. At most two groups per slice do, which bounds the
-        side table that is broadcast.
-        """
-        at_a_cut = self.rows
-        if keys:
-            group, cuts = F.struct(*keys), self._literal(self._cuts, keys)
-            at_a_cut = at_a_cut.where(
-                (group == F.get(cuts, F.col(SLICE) - 1)) | (group == F.get(cuts, F.col(SLICE)))
+    def _sample_cuts(self, slice_rows: float, lookback: int) -> list[Row]:
+        """Evenly spaced rows of each group's sample, as JSON: about one per task, none in small groups."""
+        fraction = min(1.0, SAMPLED_ROWS / slice_rows)
+        spacing = max(math.ceil(slice_rows * fraction), lookback + 1)
+        in_group = Window.partitionBy(*self._keys).orderBy(*self._order)
+        return (
+            self._rows.sample(fraction, seed=0)
+            .select(
+                self._position.alias("cut"),
+                F.lag(self._position, lookback).over(in_group).alias("overlap_from"),
+                F.row_number().over(in_group).alias("place"),
+                self._group_hash().alias("group_hash"),
             )
-        sums = at_a_cut.groupBy(SLICE, *keys).agg(
-            *[F.sum(value).alias(name) for name, value in values.items()]
-        )
-        by_slice = Window.partitionBy(*keys).orderBy(SLICE)
-        through = by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        overall = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        outside = sums.select(
-            F.struct(SLICE, *keys).alias("_at"),
-            F.struct(*[(F.sum(n).over(through) - F.col(n)).alias(n) for n in values]).alias("_before"),
-            F.struct(*[F.sum(n).over(through).alias(n) for n in values]).alias("_through"),
-            F.struct(*[F.sum(n).over(overall).alias(n) for n in values]).alias("_overall"),
+            .where(F.col("place") % spacing == 0)
+            .coalesce(1)
+            .sortWithinPartitions("cut")
+            .withColumns({name: F.to_json(name, _EXACT_TIMES) for name in ("cut", "overlap_from")})
+            .collect()
         )
-        same_place = [F.col(name).eqNullSafe(F.col("_at")[name]) for name in (SLICE, *keys)]
-        return rows.join(F.broadcast(outside), same_place, "left").drop("_at")
-
-    def _with_slice_numbers(self, rows: DataFrame) -> DataFrame:
-        """Binary search among the cuts, one projection for each halving, so that it stays in codegen."""
-        rows = rows.withColumn(SLICE, F.lit(0))
-        position = F.struct(*self._order)
-        width = self.count
-        while width > 1:
-            middles = self._literal(self._cuts[width // 2 - 1 :: width], self._order)
-            upper_half = position >= F.get(middles, F.col(SLICE))
-            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + upper_half.cast("int"))
-            width //= 2
-        return rows
-
-    def _literal(self, cuts: list[str], columns: Sequence[str]) -> Column:
-        element = StructType([self._schema[name] for name in columns]).toNullable()
-        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(element), _EXACT_TIMES)
-
-
-def _sample_cuts(positions: DataFrame) -> list[str]:
-    """Evenly spaced rows of a sorted sample, as JSON objects: one less than a power of two of them."""
-    spark = positions.sparkSession
-    size = positions.count()
-    wanted = min(max(cores(spark), size / rows_per_task(spark)), max(size, 1), MAX_SLICES)
-    slices = 2 ** math.ceil(math.log2(wanted))
-    if slices == 1:
-        return []
-    fraction = min(1.0, max(MIN_SAMPLED_ROWS, slices * SAMPLED_ROWS_PER_SLICE) / size)
-    sample = F.col("sample")
-    cuts = F.transform(
-        F.sequence(F.lit(1), F.lit(slices - 1)),
-        lambda cut: F.to_json(sample[(cut / slices * F.size(sample)).cast("int")], _EXACT_TIMES),
-    )
-    ordered = F.sort_array(F.collect_list(F.struct("*"))).alias("sample")
-    return json.loads(positions.sample(fraction, seed=0).agg(ordered).select(F.to_json(cuts)).first()[0])
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        """Find each row's slice by halving the cuts, in one projection per step to stay in codegen."""
+        passed = F.col("_cuts_passed")
+        rows = rows.withColumn("_cuts_passed", F.lit(0))
+        for level in reversed(range(len(self._cuts).bit_length())):
+            middles = [row.cut for row in self._cuts[2**level - 1 :: 2 ** (level + 1)]]
+            rows = rows.withColumn("_cuts_passed", passed * 2 + self._reaches(middles, passed))
+        # The hash scatters the groups over the tasks, and a group's slices take the tasks that follow.
+        return rows.withColumn(_SLICE, F.shiftright(self._group_hash(), 33).cast("int") + passed)
+
+    def _reaches(self, positions: list[str], index: Column) -> Column:
+        """1 if the row lies at or after the position with this index, otherwise 0."""
+        listed = F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(self._position_type), _EXACT_TIMES)
+        return F.when(self._position >= F.get(listed, index), 1).otherwise(0)
+
+    def _group_hash(self) -> Column:
+        return F.xxhash64(F.struct(*self._keys))

@@ -1,47 +1,71 @@
-"""Sums over a span of time around each row."""
+"""Sums over a span of time around each row.
+
+A sliding range frame would add up all neighbours again for every row. Both ways used here take one pass
+over the sorted rows instead. The values must be exact numbers, so that subtracting leaves nothing behind.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.stats import or_zero
 from tallyhouse.plans.slices import Slices
 
+MICROSECOND = timedelta(microseconds=1)
+
 # Events at the same instant apply in this order, which makes both ends of the span inclusive.
 _ENTERS, _IS_READ, _LEAVES = range(3)
 
 
 def with_sums_nearby(
-    rows: DataFrame,
-    keys: Sequence[str],
-    values: Mapping[str, Column],
-    micros_before: int,
-    micros_after: int,
+    rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], before: timedelta, after: timedelta
+) -> DataFrame:
+    """Add each value's sum over the group's transactions from ``before`` to ``after`` the row's time."""
+    span = (before // MICROSECOND, after // MICROSECOND)
+    groups = Slices(rows, keys, ["tx_time"])
+    if not groups.has_cuts:
+        return _by_differences(rows, keys, values, *span)
+    is_large = groups.in_cut_group()
+    return _by_differences(rows.where(~is_large), keys, values, *span).unionByName(
+        _by_events(rows.where(is_large), keys, values, *span)
+    )
+
+
+def _by_differences(
+    rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], before: int, after: int
+) -> DataFrame:
+    """For groups that fit a task: the sum up to the span's end less the sum before its start."""
+    in_time = Window.partitionBy(*keys).orderBy("_instant")
+    to_end = in_time.rangeBetween(Window.unboundedPreceding, after)
+    to_start = in_time.rangeBetween(Window.unboundedPreceding, -before - 1)
+    sums = {name: F.sum(v).over(to_end) - or_zero(F.sum(v).over(to_start)) for name, v in values.items()}
+    return rows.withColumn("_instant", F.unix_micros("tx_time")).withColumns(sums).drop("_instant")
+
+
+def _by_events(
+    rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], before: int, after: int
 ) -> DataFrame:
-    """Add each value's sum over the group's transactions whose ``tx_time`` lies in the span around the row.
+    """For larger groups, whose spans reach into other tasks.
 
-    A range frame would add up the whole frame again for every row, in one task per group. Instead, each
-    row adds its values at the instant from which other rows see it and takes them away at the instant
-    after which they no longer do. A running sum of these changes, read at each row's own time, is the
-    answer. That is one sort whatever the number of neighbours, and it is sliced like any other.
-    The values must be exact numbers, so that taking them away leaves nothing behind.
+    Each row adds its values at the instant from which other rows see it, and takes them away at the
+    instant after which they no longer do. The running sum of these changes can be sliced like any other,
+    and is read at each row's own time.
     """
-    at = F.unix_micros("tx_time")
+    time, step = F.unix_micros("tx_time"), F.col("_step")
+    instant = F.when(step == _ENTERS, time - after).when(step == _LEAVES, time + before).otherwise(time)
     others = [name for name in rows.columns if name not in keys]
-    step = F.col("_step")
     events = rows.withColumn("_step", F.explode(F.lit([_ENTERS, _IS_READ, _LEAVES]))).select(
         *keys,
-        F.when(step == _ENTERS, at - micros_after)
-        .when(step == _LEAVES, at + micros_before)
-        .otherwise(at)
-        .alias("_instant"),
+        instant.alias("_instant"),
         "_step",
         F.hash("tx_id").alias("_spread"),
         F.when(step == _IS_READ, F.struct(*others)).alias("_row"),
         *[(value * (_IS_READ - step)).alias(name) for name, value in values.items()],
     )
-    slices = Slices(events, [*keys, "_instant", "_step", "_spread"])
-    summed = slices.running_sums(keys, {name: F.col(name) for name in values})
-    return summed.where(step == _IS_READ).select(*keys, "_row.*", *values).select(*rows.columns, *values)
+    slices = Slices(events, keys, ["_instant", "_step", "_spread"])
+    summed = slices.running_sums({name: F.col(name) for name in values})
+    return summed.where(step == _IS_READ).select(*keys, "_row.*", *values)

@@ -15,7 +15,7 @@ from tallyhouse.models.store import ModelStore
 from tallyhouse.schemas import column_names
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.inputs import read_table
-from tallyhouse.sources.literals import literal_rows
+from tallyhouse.functions.literals import literal_rows
 from tallyhouse.sources.tables import Table
 
 Query = Callable[[SparkSession, str], DataFrame]

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,9 +23,6 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
-ROWS_PER_TASK = "spark.tallyhouse.rowsPerTask"
-BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
-
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. The master comes from spark-submit or ``settings``."""
@@ -38,16 +35,6 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows above which a group is split over several tasks."""
-    return int(spark.conf.get(ROWS_PER_TASK, "2000000"))
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The measured size in bytes up to which a lookup table is broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
-
-
 def cores(spark: SparkSession) -> int:
     """The number of tasks that the application can run at once."""
     return spark.sparkContext.defaultParallelism
@@ -83,6 +70,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """:func:`materialize` the rows, and return them followed by ``aggregates`` taken in the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(f"figure_{index}") for index, aggregate in enumerate(aggregates)]
+    stored = materialize(rows.observe(observation, *named))
+    figures = observation.get
+    return stored, *[figures[f"figure_{index}"] for index in range(len(aggregates))]
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block."""

@@ -16,6 +16,7 @@ MAX_BYTES_PER_BATCH = 4 * 1024**3
 
 def read_location(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """The table that a job published at ``location``, or the plain Parquet there, read as ``schema``."""
+    use_utc(spark)
     published = Table(spark, location)
     if published.exists():
         return published.read()

@@ -14,11 +14,12 @@ from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.plans.lookups import attach
-from tallyhouse.plans.ranking import last_row
+from tallyhouse.plans.ranking import first_row
 from tallyhouse.session import use_utc
 from tallyhouse.sources import files
 
@@ -168,10 +169,21 @@ class KeyedTable(Table):
         versions = self._read_published(commits)
         return versions.drop(COMMIT) if len(commits) == 1 else self._current(versions)
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``, which holds each key at most once."""
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal one of the distinct rows of ``wanted`` in all of its columns.
+
+        The table is scanned, but while ``wanted`` is small only the matching versions are shuffled.
+        """
+
+        def among(rows: DataFrame, choice: DataFrame) -> DataFrame:
+            return attach(rows, choice, choice.columns, self._keys[0], "semi")
+
         versions = self._read_published(self._live())
-        return self._current(attach(versions, wanted.select(*self._keys), self._keys, COMMIT, "semi"))
+        if set(wanted.columns) <= set(self._keys):
+            return self._current(among(versions, wanted))
+        # An earlier version may match where the current one no longer does.
+        candidates = among(versions, wanted).select(*self._keys).distinct()
+        return among(self._current(among(versions, candidates)), wanted)
 
     def _current(self, versions: DataFrame) -> DataFrame:
-        return last_row(versions, self._keys, [COMMIT]).drop(COMMIT)
+        return first_row(versions, self._keys, [F.desc(COMMIT)]).drop(COMMIT)

@@ -104,6 +104,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def read_records(spark: SparkSession, landing: str) -> DataFrame:
     """The accepted records in the landing folder, numbered from 1 within their file in ``record_no``."""
     parsed = materialize(parse_lines(number_lines(read_upload_text(spark, landing))).drop("line_text"))
-    slices = Slices(parsed.where("reason IS NULL"), ["file_name", "line_no"])
-    numbered = slices.running_sums(["file_name"], {"record_no": F.lit(1)})
+    slices = Slices(parsed.where("reason IS NULL"), ["file_name"], ["line_no"])
+    numbered = slices.running_sums({"record_no": F.lit(1)})
     return numbered.select("file_name", "line_no", "record_no", "record")

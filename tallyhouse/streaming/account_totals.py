@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.stats import total
 from tallyhouse.operators.cleaning import latest_versions
 from tallyhouse.operators.selection import having
-from tallyhouse.session import materialize
+from tallyhouse.schemas import column_names
+from tallyhouse.session import materialize, measure
 from tallyhouse.sources.tables import KeyedTable
 from tallyhouse.streaming.runner import each_batch, result_location
 
@@ -50,7 +51,7 @@ class AccountTotals:
     def _newer_versions(self, batch: DataFrame) -> DataFrame:
         arrived = materialize(latest_versions(batch, _VALUES))
         replaced = F.struct("row_id", *_VALUES).alias("replaced")
-        stored = self.transactions.read_keys(arrived).select("tx_id", replaced)
+        stored = self.transactions.read_matching(arrived.select("tx_id")).select("tx_id", replaced)
         return arrived.join(stored, "tx_id", "left").where("replaced IS NULL OR row_id > replaced.row_id")
 
     def _changed_totals(self, versions: DataFrame) -> DataFrame:
@@ -60,15 +61,19 @@ class AccountTotals:
         withdrawn = versions.select("replaced.*").selectExpr(
             "account_id", "-1L AS transaction_count", "-amount AS total_amount", "tx_time AS withdrawn_time"
         )
-        changes = _combine(added, withdrawn)
-        totals = materialize(_combine(changes, self._totals.read_keys(changes)))
+        changes = materialize(_combine(added, withdrawn))
+        stored = self._totals.read_matching(changes.select("account_id"))
 
         # Counts and sums can be corrected by a difference. The latest time must be looked up again, but only
-        # when the version that held it was withdrawn.
-        if not totals.where("withdrawn_time = last_time").isEmpty():
-            latest = self.transactions.read().groupBy("account_id").agg(F.max("tx_time").alias("last_time"))
-            totals = totals.drop("last_time").join(latest, "account_id", "left")
-        return totals.select("account_id", "transaction_count", "total_amount", "last_time")
+        # for the accounts from which the version that held it was withdrawn.
+        is_stale = F.col("withdrawn_time") == F.col("last_time")
+        totals, stale = measure(_combine(changes, stored), F.count_if(is_stale))
+        if stale:
+            remaining = self.transactions.read_matching(totals.where(is_stale).select("account_id"))
+            latest = remaining.groupBy("account_id").agg(F.max("tx_time").alias("latest"))
+            last_time = F.when(is_stale, F.col("latest")).otherwise(F.col("last_time"))
+            totals = totals.join(latest, "account_id", "left").withColumn("last_time", last_time)
+        return totals.select(*column_names(TOTALS_SCHEMA))
 
 
 def _combine(some: DataFrame, more: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.budgets import budget_crossings, monthly_charges
 from tallyhouse.plans.lookups import attach
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, measure
 from tallyhouse.sources.tables import KeyedTable, Table
 from tallyhouse.streaming.runner import each_batch, result_location
 
@@ -44,8 +44,7 @@ class BudgetAlerts:
 
     def apply(self, charges: DataFrame, label: str) -> None:
         self._charges.append(charges, label)
-        touched = materialize(charges.select(*_ACCOUNT_MONTH).distinct())
-        (months,) = touched.agg(F.collect_set("month_start")).first()
+        touched, months = measure(charges.select(*_ACCOUNT_MONTH).distinct(), F.collect_set("month_start"))
         in_months = self._charges.read().where(F.col("month_start").isin(months))
         affected = materialize(attach(in_months, touched, _ACCOUNT_MONTH, "tx_id", "semi"))
         # A month without a crossing is stored as a row of nulls, which withdraws any earlier alert.

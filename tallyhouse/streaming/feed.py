@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,7 +45,7 @@ def arrivals_by_file(processed: DataFrame) -> DataFrame:
 def deduplicate_feed(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Pass on the first valid row of each transaction. The ids seen so far are the stream's state."""
     rows = valid_rows(feed).select(*column_names(DEDUPLICATED_SCHEMA))
-    return append_to_files(rows.dropDuplicates(["tx_id"]), output, interval)
+    return append_to_files(_once_per(rows, "tx_id"), output, interval)
 
 
 def score_feed(
@@ -60,4 +64,18 @@ def score_feed(
         .select(*rows.columns, score.alias("z_score"))
         .where(F.abs("z_score") > limit)
     )
-    return append_to_files(alerts.dropDuplicates(["row_id"]), output, interval)
+    return append_to_files(_once_per(alerts, "row_id"), output, interval)
+
+
+def _once_per(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each value of ``key``.
+
+    Unlike its batch form, a streaming ``dropDuplicates`` shuffles every copy. So copies are thinned out
+    where they are read, and a flood of one id does not end up in the task that holds its state.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
