@@ -9,8 +9,12 @@ class MissingInputError(TallyhouseError):
     """A table or folder that a job needs does not exist."""
 
 
+class LocationInUseError(TallyhouseError):
+    """An output location holds other files, which a job never replaces."""
+
+
 class VerificationError(TallyhouseError):
-    """Written data failed its check and was not published."""
+    """Data failed a check. If it had just been written, it was not published."""
 
 
 class QueryError(TallyhouseError):

@@ -42,9 +42,9 @@ def sync_store(warehouse: DataFrame, store: Table) -> None:
     store.replace(warehouse, check=has_row_count(warehouse.count()))
 
 
-def validate_store(warehouse: DataFrame, store: Table) -> None:
+def validate_store(warehouse: DataFrame, store: DataFrame) -> None:
     """Raise unless the store has as many rows as the warehouse."""
-    has_row_count(warehouse.count())(store.read())
+    has_row_count(warehouse.count())(store)
 
 
 def build_analytics_views(transactions: DataFrame, table: Table) -> None:

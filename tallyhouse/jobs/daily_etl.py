@@ -6,17 +6,19 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import NotEnoughDataError
 from tallyhouse.functions.dates import DAY_PARTITIONS
 from tallyhouse.jobs import analytics_store, forecasting, predictions, training
 from tallyhouse.jobs.curate import curate_transactions
 from tallyhouse.jobs.warehouse import merge_into_warehouse
 from tallyhouse.models.store import ModelStore
 from tallyhouse.operators.cleaning import as_processed
-from tallyhouse.operators.features import BASIC_FEATURES
+from tallyhouse.operators.features import FEATURE_SETS
 from tallyhouse.session import concurrently
 from tallyhouse.sources import files
 from tallyhouse.functions.literals import literal_rows
@@ -32,8 +34,9 @@ Stage = Callable[[], None]
 
 
 class DailyEtl:
-    """One day's run over ``feed``, with all outputs under ``root``.
+    """One day's run over the newly landed rows ``feed``, with all outputs under ``root``.
 
+    The whole processed zone is curated, because repeats and recurring charges span the deliveries.
     ``run_time`` identifies the run. Starting it again skips the stages that have finished, and any stage
     can be repeated without doubling its output. A new warehouse starts as ``seed``, or empty.
     """
@@ -55,10 +58,9 @@ class DailyEtl:
         """Run the stages in order, side by side where they are independent, and return the outputs' sizes."""
         self._stages(self.land)
         self._stages(self.curate)
-        self._stages(self.load_warehouse)
         # Views live in the session, so every start publishes them.
         self._with_one_retry(self.publish_views)
-        self._stages(self.train_classifier, self.train_detector, self.train_regression)
+        self._stages(self.load_warehouse, self.train_classifier, self.train_detector, self.train_regression)
         self._stages(self.predict)
         return self.output_counts()
 
@@ -66,7 +68,7 @@ class DailyEtl:
         self.processed.append(as_processed(self._feed), self._run)
 
     def curate(self) -> None:
-        curate_transactions(self._feed, self.curated.path, keep=("description",))
+        curate_transactions(self.processed.read(), self.curated.path, keep=("description",))
 
     def load_warehouse(self) -> None:
         merge_into_warehouse(self.curated.read(), self.warehouse, self._seed)
@@ -75,17 +77,21 @@ class DailyEtl:
         analytics_store.publish_views(self.curated.read())
 
     def train_classifier(self) -> None:
-        training.train_category_classifier(self.curated.read(), self.models, "tx_id", CLASSIFIER)
+        self._train(training.train_category_classifier, CLASSIFIER, id_column="tx_id")
 
     def train_detector(self) -> None:
-        training.train_isolation_forest(self.curated.read(), self.models, DETECTOR, BASIC_FEATURES, keep=())
+        self._train(training.train_isolation_forest, DETECTOR, features=FEATURE_SETS["basic"], keep=())
 
     def train_regression(self) -> None:
-        forecasting.train_daily_regression(self.curated.read(), self.models, REGRESSION)
+        self._train(forecasting.train_daily_regression, REGRESSION)
 
     def predict(self) -> None:
-        classifier, detector = self.models.load(CLASSIFIER), self.models.load(DETECTOR)
-        predicted = predictions.model_predictions(self.curated.read(), classifier, detector)
+        """Apply the saved classifier and detector, or the plain rules until both could be trained."""
+        curated = self.curated.read()
+        if {CLASSIFIER, DETECTOR} <= set(self.models.names()):
+            predicted = predictions.model_predictions(curated, *map(self.models.load, (CLASSIFIER, DETECTOR)))
+        else:
+            predicted = predictions.rule_predictions(curated)
         predictions.store_predictions(predicted, self.predictions, self._run_time)
 
     def output_counts(self) -> DataFrame:
@@ -96,7 +102,7 @@ class DailyEtl:
             "curated": self.curated.read(),
             "warehouse": self.warehouse.read(),
             **{name: self.spark.table(name) for name in analytics_store.VIEWS},
-            "predictions": self.predictions.read(),
+            "predictions": predictions.predictions_of_run(self.predictions, self._run_time),
             "models": literal_rows(self.spark, saved_models, "name string"),
         }
         counts = [
@@ -105,6 +111,14 @@ class DailyEtl:
         ]
         return reduce(DataFrame.unionByName, counts)
 
+    def _train(self, job: Callable[..., DataFrame], name: str, **settings: Any) -> None:
+        """Too little data, as on the first day, is recorded as a failed run and does not stop the chain."""
+        try:
+            job(self.curated.read(), self.models, name=name, **settings)
+        except NotEnoughDataError as error:
+            log.warning("The model %s is not trained in %s: %s", name, self._run, error)
+            self.models.record_run(name, {}, {}, error=str(error))
+
     def _stages(self, *stages: Stage) -> None:
         concurrently(self.spark, *[partial(self._once, stage) for stage in stages])
 

@@ -38,9 +38,8 @@ def store_predictions(predictions: DataFrame, table: Table, run_time: datetime)
 
     Ids continue above the highest stored one. Each task numbers its own rows, so they have gaps.
     """
-    label = f"run-{run_time:%Y%m%dT%H%M%S.%f}"
     table.create(schemas.STORED_PREDICTIONS)
-    if not table.has_label(label):
+    if not table.has_label(_label(run_time)):
         highest = table.read().agg(F.max("id")).first()[0] or 0
         rows = predictions.select(
             (F.monotonically_increasing_id() + highest + 1).alias("id"),
@@ -50,5 +49,14 @@ def store_predictions(predictions: DataFrame, table: Table, run_time: datetime)
             "is_anomaly",
             F.lit(run_time.isoformat()).cast("timestamp").alias("prediction_timestamp"),
         )
-        table.append(rows, label)
-    return table.read_label(label)
+        table.append(rows, _label(run_time))
+    return predictions_of_run(table, run_time)
+
+
+def predictions_of_run(table: Table, run_time: datetime) -> DataFrame:
+    """The stored rows of one run, read without scanning those of the others."""
+    return table.read_label(_label(run_time))
+
+
+def _label(run_time: datetime) -> str:
+    return f"run-{run_time:%Y%m%dT%H%M%S.%f}"

@@ -15,7 +15,7 @@ from tallyhouse.models.isolation_forest import IsolationForest
 from tallyhouse.models.memo_classifier import MemoClassifier, labelled_examples
 from tallyhouse.models.scaling import FeatureScaling
 from tallyhouse.models.store import ModelStore
-from tallyhouse.operators.features import ANOMALY_FEATURES, FEATURE_SETS
+from tallyhouse.operators.features import FEATURE_SETS, FeatureSet
 from tallyhouse.operators.runs import TARGET_ANOMALY_RATE
 from tallyhouse.session import concurrently, materialize, measure
 
@@ -49,11 +49,11 @@ def train_category_classifier(
 
 
 def prepare_features(
-    transactions: DataFrame, features: Sequence[str] = ANOMALY_FEATURES
+    transactions: DataFrame, features: FeatureSet = FEATURE_SETS["full"]
 ) -> tuple[DataFrame, FeatureScaling]:
-    """One of the ``FEATURE_SETS``, computed once for the several passes of training, and its statistics."""
-    rows = materialize(FEATURE_SETS[tuple(features)](transactions))
-    scaling = FeatureScaling.fit(rows, features)
+    """The features, computed once for the several passes of training, and their statistics."""
+    rows = materialize(features.compute(transactions))
+    scaling = FeatureScaling.fit(rows, features.columns)
     if not scaling.row_count:
         raise NotEnoughDataError("There are no transactions with a time and an amount")
     return rows, scaling
@@ -74,7 +74,7 @@ def train_isolation_forest(
     transactions: DataFrame,
     store: ModelStore,
     name: str = "isolation_forest",
-    features: Sequence[str] = ANOMALY_FEATURES,
+    features: FeatureSet = FEATURE_SETS["full"],
     contamination: float = isolation_forest.CONTAMINATION,
     keep: Sequence[str] = ("tx_id", "amount"),
 ) -> DataFrame:
@@ -130,5 +130,6 @@ def score_transactions(transactions: DataFrame, store: ModelStore, name: str) ->
     detector = store.load(name)
     if not isinstance(detector, Detector):
         raise UnknownModelError(f"The model {name!r} is a {type(detector).__name__}, not a detector")
-    rows = FEATURE_SETS[tuple(detector.scaling.features)](transactions).withColumn("model_name", F.lit(name))
+    (features,) = [known for known in FEATURE_SETS.values() if list(known.columns) == detector.scaling.features]
+    rows = features.compute(transactions).withColumn("model_name", F.lit(name))
     return detector.flag(detector.scores(rows, keep=["tx_id", "amount", "model_name"]))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import NotEnoughDataError
 from tallyhouse.functions.vectors import dot, roll_forward
-from tallyhouse.models.arma_estimation import fit_arma, level_wanders, one_step_errors
+from tallyhouse.models.arma_estimation import fit_arma
 from tallyhouse.models.base import SavedModel
 from tallyhouse.operators.series import account_series
 from tallyhouse.operators.trends import Z_95_PERCENT
@@ -34,7 +34,10 @@ MIN_DAYS = 30
 SEASON_DAYS = 7
 
 # Days times series in one estimation, which keeps its arrays at some tens of megabytes.
-CELLS_PER_BATCH = 100_000
+CELLS_PER_BATCH = 200_000
+
+# The 5% critical value of the KPSS test for a constant level.
+KPSS_LIMIT = 0.463
 
 # ``weights`` act on the ``recent`` totals less ``level``, newest first, with the differencing multiplied in.
 # ``pending`` is what the last errors still add to each of the next days.
@@ -96,24 +99,31 @@ def fit_series(series: DataFrame, orders: Orders) -> DataFrame:
     return models.withColumns({"aic": misfit + 2 * parameters, "bic": misfit + parameters * F.log(count)})
 
 
+def _wanders(totals: np.ndarray) -> bool:
+    """Whether the KPSS test finds that a series has no constant level, and so needs differencing."""
+    centered = totals - totals.mean()
+    window = int(4 * (len(totals) / 100) ** 0.25) + 1
+    long_run_variance = np.sum(np.convolve(centered, np.ones(window)) ** 2) / (window * len(totals))
+    return bool(np.sum(np.cumsum(centered) ** 2) > KPSS_LIMIT * len(totals) ** 2 * long_run_variance)
+
+
 def _fit_batch(batch: pd.DataFrame, orders: Orders) -> pd.DataFrame:
     choices = [(p, seasonal) for seasonal in orders.seasonal for p in orders.p]
     lags = [[*range(1, p + 1), *([SEASON_DAYS] if seasonal else [])] for p, seasonal in choices]
-    differenced = [level_wanders(totals) if len(orders.d) > 1 else orders.d[0] for totals in batch["totals"]]
+    differenced = [_wanders(totals) if len(orders.d) > 1 else orders.d[0] for totals in batch["totals"]]
     stationary = [np.diff(t) if d else t - t.mean() for t, d in zip(batch["totals"], differenced)]
     lengths = np.array([len(values) for values in stationary])
-    padded_length = lengths.max() + SEASON_DAYS + max(*orders.p, *orders.q)
+    padded_length = lengths.max() + max(orders.q)
     series = np.column_stack([np.pad(values, (padded_length - len(values), 0)) for values in stationary])
 
     fit = fit_arma(series, lengths, lags, orders.q)
-    errors = one_step_errors(series, fit)
 
     def describe(index: int, account_id: str, last_date: Any, totals: np.ndarray) -> dict[str, Any]:
         (p, seasonal), d, q = choices[fit.choice[index]], int(differenced[index]), fit.ma_order[index]
-        ar, ma = fit.ar[index, : max(lags[fit.choice[index]], default=0)], fit.ma[index, :q]
+        ar, ma = fit.ar[: max(lags[fit.choice[index]], default=0), index], fit.ma[:q, index]
         level = 0.0 if d else totals.mean()
         weights = -np.convolve([1.0, *-ar], [1, -1] if d else [1])[1:]
-        newest_errors = errors[::-1, index]
+        newest_errors = fit.errors[::-1, index]
         return {
             "account_id": account_id,
             "last_date": last_date,
@@ -125,7 +135,7 @@ def _fit_batch(batch: pd.DataFrame, orders: Orders) -> pd.DataFrame:
             "ma": ma,
             "level": level,
             "observations": lengths[index],
-            "sse": math.fsum(newest_errors**2),
+            "sse": np.sum(newest_errors[: lengths[index]] ** 2),
             "weights": weights,
             "recent": totals[::-1][: len(weights)] - level,
             "pending": [ma[ahead:] @ newest_errors[: q - ahead] for ahead in range(q)],

@@ -1,145 +1,122 @@
 """Conditional least squares for ARMA models, on the batch of series that one task holds.
 
-For given MA coefficients the errors are linear in the AR coefficients, which therefore have a closed
-form. Only the MA coefficients are searched, on shrinking grids. Time is the first axis of every series
-array, and shorter series are padded with zeros in front, which is what the model assumes there anyway.
+For given MA coefficients the errors are linear in the AR coefficients, which therefore have a closed form.
+Only the MA coefficients are searched: the first on a grid, then all of them by Gauss-Newton steps.
+
+The last axis of every array runs over the series, and the first over time or lags. Shorter series are
+padded with zeros in front, which is what the model assumes there anyway.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Keeping reflection coefficients within this bound makes the AR part stable and the MA part invertible.
+# No effect may fade more slowly than this from day to day, which keeps the models stable and invertible.
 BOUND = 0.99
 
-# Half-width and points of each grid. They are angles, so the points lie densest near the bound.
-GRIDS = ((np.pi / 2, 21), (np.pi / 26, 7), (np.pi / 104, 7))
-
-# The 5% critical value of the KPSS test for a constant level.
-KPSS_LIMIT = 0.463
-
-LagSets = Sequence[Sequence[int]]
+# The starting points lie densest near the bound, where the errors change fastest.
+FIRST_MA_GRID = BOUND * np.sin(np.linspace(-np.pi / 2, np.pi / 2, 25))
+NEWTON_STEPS = 6
 
 
 class ArmaFit(NamedTuple):
-    """One entry per series. ``choice`` tells which of the offered sets of AR lags it uses."""
+    """``choice`` tells which of the offered sets of AR lags a series uses. ``aic`` lacks a constant."""
 
     ar: np.ndarray
     ma: np.ndarray
+    errors: np.ndarray
     choice: np.ndarray
     ma_order: np.ndarray
-    score: np.ndarray
-
-
-def level_wanders(series: np.ndarray) -> bool:
-    """Whether the KPSS test finds that one series needs differencing."""
-    centered = series - series.mean()
-    window = int(4 * (len(series) / 100) ** 0.25) + 1
-    long_run_variance = np.sum(np.convolve(centered, np.ones(window)) ** 2) / (window * len(series))
-    return bool(np.sum(np.cumsum(centered) ** 2) > KPSS_LIMIT * len(series) ** 2 * long_run_variance)
+    aic: np.ndarray
 
 
 def fit_arma(
-    series: np.ndarray, lengths: np.ndarray, ar_choices: LagSets, ma_orders: Sequence[int]
+    series: np.ndarray, lengths: np.ndarray, ar_choices: Sequence[Sequence[int]], ma_orders: Sequence[int]
 ) -> ArmaFit:
     """For each series, the model with the lowest AIC among the sets of AR lags and the MA orders."""
-    angles = np.zeros((len(lengths), 1, max(ma_orders)))
-    fit = _evaluate(series, lengths, angles, 0, ar_choices)
-    finalists = [fit] if 0 in ma_orders else []
+    lags = np.array(sorted(set().union(*ar_choices)), dtype=int)
+    offered = np.array([np.isin(lags, choice) for choice in ar_choices])
+
+    def with_best_ar(ma: np.ndarray, order: int) -> ArmaFit:
+        filtered = _undo_ma(series, ma[:order])
+        earlier = _lagged(filtered, lags)
+        weights, sse = _regress(earlier, filtered, offered[:, None])
+        choice = _aic(sse, lengths, offered.sum(axis=1)[:, None]).argmin(axis=0)
+        ar = np.zeros((lags.max(initial=0), len(lengths)))
+        ar[lags - 1] = weights[choice, np.arange(len(lengths))].T
+        ar = _fading(ar)
+        errors = filtered - np.einsum("ks,kts->ts", ar[lags - 1], earlier)
+        aic = _aic(np.sum(errors**2, axis=0), lengths, offered[choice].sum(axis=1) + order)
+        return ArmaFit(ar, ma, errors, choice, np.full(len(lengths), order), aic)
+
+    def refined(fit: ArmaFit, order: int) -> ArmaFit:
+        stride = np.ones(len(lengths))
+        for _ in range(NEWTON_STEPS):
+            by_ma = _lagged(_undo_ma(fit.errors, fit.ma[:order]), range(1, order + 1))
+            slopes = np.concatenate([by_ma, _lagged(_undo_ma(series, fit.ma[:order]), lags)])
+            is_free = np.hstack([np.ones((len(lengths), order), dtype=bool), offered[fit.choice]])
+            ma = fit.ma.copy()
+            ma[:order] += stride * _regress(slopes, fit.errors, is_free)[0].T[:order]
+            trial = with_best_ar(-_fading(-ma), order)
+            stride = np.where(trial.aic < fit.aic, stride, stride / 4)
+            fit = _better(fit, trial)
+        return fit
+
+    no_ma = np.zeros((max(ma_orders), len(lengths)))
+    fits = [with_best_ar(no_ma, 0)]
     for order in range(1, max(ma_orders) + 1):
-        for position in reversed(range(order)):
-            angles[..., position] = 0
-            for reach, points in GRIDS:
-                trials = np.repeat(angles, points, axis=1)
-                trials[..., position] += np.linspace(-reach, reach, points)
-                fits = _evaluate(series, lengths, trials, order, ar_choices)
-                angles, *fit = _keep_best(fits.score, trials, *fits)
-        if order in ma_orders:
-            finalists.append(fit)
-    fits = ArmaFit(*(np.concatenate(part, axis=1) for part in zip(*finalists)))
-    return ArmaFit(*(part[:, 0] for part in _keep_best(fits.score, *fits)))
-
-
-def one_step_errors(series: np.ndarray, fit: ArmaFit) -> np.ndarray:
-    filtered = _undo_ma(series, fit.ma[:, None])[..., 0]
-    errors = filtered.copy()
-    for lag in range(1, fit.ar.shape[1] + 1):
-        errors[lag:] -= fit.ar[:, lag - 1] * filtered[:-lag]
-    return errors
-
-
-def _keep_best(scores: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
-    """Of arrays by series and candidate, each series' candidate with the lowest score."""
-    return [array[np.arange(len(scores)), scores.argmin(axis=1), None] for array in arrays]
-
-
-def _evaluate(
-    series: np.ndarray, lengths: np.ndarray, angles: np.ndarray, order: int, ar_choices: LagSets
-) -> ArmaFit:
-    """The best AR part for each series and each candidate MA part."""
-    ma = -_from_reflections(BOUND * np.sin(angles))
-    max_lag = max(max(lags, default=0) for lags in ar_choices)
-    products = _lag_products(_undo_ma(series, ma[..., :order]), max_lag)
-
-    ar = np.zeros((len(ar_choices), *angles.shape[:2], max_lag))
-    for choice, lags in enumerate(map(np.array, ar_choices)):
-        if lags.size:
-            jitter = (1e-12 * products[..., :1, :1] + 1e-30) * np.eye(lags.size)
-            solved = np.linalg.solve(products[..., lags[:, None], lags] + jitter, products[..., lags, :1])
-            ar[choice][..., lags - 1] = solved[..., 0]
-    ar = _from_reflections(_bounded_reflections(ar))
-
-    polynomial = np.concatenate([np.ones((*ar.shape[:-1], 1)), -ar], axis=-1)
-    sse = np.sum((polynomial[..., None, :] @ products)[..., 0, :] * polynomial, axis=-1)
-    sizes = np.array([len(lags) + order for lags in ar_choices])[:, None, None]
-    scores = lengths[:, None] * np.log(np.maximum(sse, 1e-30)) + 2 * sizes
-    choice = scores.argmin(axis=0)
-    best_ar = np.take_along_axis(ar, choice[None, ..., None], axis=0)[0]
-    return ArmaFit(best_ar, ma, choice, np.full(choice.shape, order), scores.min(axis=0))
+        starts = [fits[-1].ma] if order > 1 else [no_ma + np.eye(len(no_ma), 1) * at for at in FIRST_MA_GRID]
+        fits.append(refined(reduce(_better, (with_best_ar(ma, order) for ma in starts)), order))
+    return reduce(_better, [fits[order] for order in ma_orders])
+
+
+def _better(fit: ArmaFit, other: ArmaFit) -> ArmaFit:
+    return ArmaFit(*(np.where(other.aic < fit.aic, theirs, ours) for ours, theirs in zip(fit, other)))
+
+
+def _aic(sse: np.ndarray, lengths: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    return lengths * np.log(np.maximum(sse, sys.float_info.min)) + 2 * coefficients
 
 
 def _undo_ma(series: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Each series divided by each of its candidate MA polynomials."""
-    filtered = np.repeat(series[..., None], ma.shape[1], axis=-1)
-    weights = np.ascontiguousarray(np.moveaxis(ma, -1, 0))
-    for time in range(1, len(filtered)):
+    """Each series divided by its MA polynomial."""
+    filtered = series.copy()
+    days, weights = list(filtered), list(ma)
+    for time, day in enumerate(days):
         for lag, weight in enumerate(weights[:time], start=1):
-            filtered[time] -= weight * filtered[time - lag]
+            day -= weight * days[time - lag]
     return filtered
 
 
-def _lag_products(series: np.ndarray, max_lag: int) -> np.ndarray:
-    """The sums over time of ``series[t - i] * series[t - j]``: autocovariances less what runs off the end."""
-    lags = np.arange(max_lag + 1)
-    covariances = [np.einsum("t...,t...->...", series[lag:], series[: len(series) - lag]) for lag in lags]
-    tail = series[len(series) - max_lag :]
-    padded = np.concatenate([tail, np.zeros((max_lag + 1, *series.shape[1:]))])
-    beyond = np.moveaxis(sliding_window_view(padded, max_lag + 1, axis=0)[..., ::-1], 0, -1).copy()
-    return np.stack(covariances, axis=-1)[..., abs(lags[:, None] - lags)] - beyond @ beyond.swapaxes(-1, -2)
-
-
-def _from_reflections(reflections: np.ndarray) -> np.ndarray:
-    """The Levinson recursion from reflection coefficients to lag weights."""
-    weights = reflections.copy()
-    for last in range(1, reflections.shape[-1]):
-        weights[..., :last] -= reflections[..., last, None] * weights[..., last - 1 :: -1]
-    return weights
-
-
-def _bounded_reflections(weights: np.ndarray) -> np.ndarray:
-    """The recursion in reverse. Clipping changes only the models that would be unstable."""
-    reflections = weights.copy()
-    for last in reversed(range(weights.shape[-1])):
-        reflection = reflections[..., last, None] = np.clip(reflections[..., last, None], -BOUND, BOUND)
-        earlier = reflections[..., :last]
-        reflections[..., :last] = (earlier + reflection * earlier[..., ::-1]) / (1 - reflection**2)
-    return reflections
+def _lagged(series: np.ndarray, lags: Sequence[int]) -> np.ndarray:
+    shifted = np.zeros((len(lags), *series.shape))
+    for copy, lag in zip(shifted, lags):
+        copy[lag:] = series[:-lag]
+    return shifted
+
+
+def _regress(terms: np.ndarray, target: np.ndarray, is_free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each series' least-squares weights, terms last and 0 unless ``is_free``, and its squared error."""
+    products = np.einsum("its,jts->sij", terms, terms) * is_free[..., None] * is_free[..., None, :]
+    moments = np.einsum("its,ts->si", terms, target) * is_free
+    keep_solvable = (1e-10 * products + 1e-30) * np.eye(len(terms))
+    weights = np.linalg.solve(products + keep_solvable, moments[..., None])[..., 0]
+    return weights, np.einsum("ts,ts->s", target, target) - np.sum(weights * moments, axis=-1)
+
+
+def _fading(weights: np.ndarray) -> np.ndarray:
+    """The weights of a recurrence, with its roots pulled in to ``BOUND`` where they lie beyond it."""
+    size, count = weights.shape
+    companion = np.tile(np.eye(size, k=-1), (count, 1, 1))
+    companion[:, :1] = weights.T[:, None]
+    radius = np.abs(np.linalg.eigvals(companion)).max(axis=1, initial=BOUND)
+    return weights * (BOUND / radius) ** np.arange(1, size + 1)[:, None]

@@ -19,8 +19,8 @@ from tallyhouse.models.least_squares import fit_least_squares
 from tallyhouse.operators.series import dates_after
 from tallyhouse.functions.literals import literal
 
-# The period in days and the number of harmonics of the yearly, monthly and weekly wave.
-WAVES = ((365.25, 10), (30.5, 5), (7.0, 3))
+# The period in days and the number of harmonics of each wave.
+WAVES = {"yearly": (365.25, 10), "monthly": (30.5, 5), "weekly": (7.0, 3)}
 MODES = ("additive", "multiplicative")
 INTERVAL_WIDTH = 0.8
 
@@ -29,6 +29,7 @@ BENDS = 25
 BENDS_WITHIN = 0.8
 BEND_PENALTY = 2.0
 WAVE_PENALTY = 0.1
+MULTIPLICATIVE_STEPS = 2
 
 
 @dataclass(frozen=True)
@@ -51,23 +52,12 @@ class SeasonalModel(SavedModel):
         first, days, mean_square = series.agg(F.min("ds"), F.count("*"), F.avg(actual**2)).first()
         if not days:
             raise NotEnoughDataError("The series is empty")
-        model = cls(first.isoformat(), days, mode, [], [], 0.0)
-
-        trend_penalties = [0.0, 0.0] + [BEND_PENALTY] * BENDS
-        wave_penalties = [WAVE_PENALTY] * 2 * len(model._frequencies())
-        terms = F.concat(model._trend_terms(), model._wave_terms())
-        weights = fit_least_squares(series, terms, actual, trend_penalties + wave_penalties)
-        split = len(trend_penalties)
-        model = replace(model, trend_weights=weights[:split], wave_weights=weights[split:])
-
-        if mode == "multiplicative" and wave_penalties:
-            shares = fit_least_squares(
-                series.withColumn("trend", model._trend()),
-                F.transform(model._wave_terms(), lambda term: term * F.col("trend")),
-                actual - F.col("trend"),
-                [penalty * mean_square for penalty in wave_penalties],
-            )
-            model = replace(model, wave_weights=shares)
+        model = cls(first.isoformat(), days, "additive", [], [], 0.0)
+        model = model._refit(series, model._trend_terms(), model._wave_terms(), actual, WAVE_PENALTY)
+        if mode == "multiplicative":
+            model = replace(model, mode=mode, wave_weights=[])
+            for _ in range(MULTIPLICATIVE_STEPS):
+                model = model._closer_product(series, WAVE_PENALTY * mean_square)
 
         # Spending has spikes, so the interval is a quantile of the errors and not a multiple of their spread.
         miss = F.abs(actual - F.col("yhat"))
@@ -75,8 +65,8 @@ class SeasonalModel(SavedModel):
 
     def predict(self, dates: DataFrame) -> DataFrame:
         """Add ``yhat``, ``yhat_lower`` and ``yhat_upper`` for each date ``ds``."""
-        waves = dot(self._wave_terms(), literal(self.wave_weights))
-        value = self._trend() + waves if self.mode == "additive" else self._trend() * (1 + waves)
+        trend, waves = self._trend(), self._waves()
+        value = trend + waves if self.mode == "additive" else trend * (1 + waves)
         return dates.withColumn("yhat", value).withColumns(
             {"yhat_lower": F.col("yhat") - self.margin, "yhat_upper": F.col("yhat") + self.margin}
         )
@@ -86,12 +76,43 @@ class SeasonalModel(SavedModel):
         last = date.fromisoformat(self.first_date) + timedelta(days=self.days - 1)
         return self.predict(dates_after(spark, last, horizon))
 
+    def components(self, dates: DataFrame) -> DataFrame:
+        """Add the ``trend`` and each of the ``WAVES`` on its own, for each date ``ds``."""
+        owners = [name for name, _ in self._harmonics() for _ in ("sine", "cosine")]
+
+        def wave(name: str) -> Column:
+            weights = [weight * (owner == name) for weight, owner in zip(self.wave_weights, owners)]
+            return dot(self._wave_terms(), literal(weights))
+
+        return dates.withColumns({"trend": self._trend(), **{name: wave(name) for name in WAVES}})
+
+    def _refit(
+        self, series: DataFrame, trend_terms: Column, wave_terms: Column, target: Column, wave_penalty: float
+    ) -> SeasonalModel:
+        penalties = [0.0, 0.0] + [BEND_PENALTY] * BENDS + [wave_penalty] * 2 * len(self._harmonics())
+        weights = fit_least_squares(series, F.concat(trend_terms, wave_terms), target, penalties)
+        return replace(self, trend_weights=weights[: 2 + BENDS], wave_weights=weights[2 + BENDS :])
+
+    def _closer_product(self, series: DataFrame, wave_penalty: float) -> SeasonalModel:
+        """A Gauss-Newton step: trend times waves is linearized around their present values and fitted."""
+        trend, waves = F.col("trend"), F.col("waves")
+        return self._refit(
+            series.withColumns({"trend": self._trend(), "waves": self._waves()}),
+            F.transform(self._trend_terms(), lambda term: term * (1 + waves)),
+            F.transform(self._wave_terms(), lambda term: term * trend),
+            F.col("actual") + trend * waves,
+            wave_penalty,
+        )
+
     def _day_no(self) -> Column:
         return F.datediff("ds", F.lit(self.first_date).cast("date"))
 
     def _trend(self) -> Column:
         return dot(self._trend_terms(), literal(self.trend_weights))
 
+    def _waves(self) -> Column:
+        return dot(self._wave_terms(), literal(self.wave_weights))
+
     def _trend_terms(self) -> Column:
         time = self._day_no() / self.days
         bends = F.transform(
@@ -100,15 +121,22 @@ class SeasonalModel(SavedModel):
         )
         return F.concat(F.array(F.lit(1.0), time), bends)
 
-    def _frequencies(self) -> list[float]:
-        """Radians per day of each harmonic. A wave longer than the history cannot be told from the trend."""
+    def _harmonics(self) -> list[tuple[str, float]]:
+        """Each harmonic's wave and radians per day. A wave longer than the history would pass for trend."""
         return [
-            2 * math.pi * harmonic / period
-            for period, harmonics in WAVES
+            (name, 2 * math.pi * harmonic / period)
+            for name, (period, harmonics) in WAVES.items()
             if period <= self.days
             for harmonic in range(1, harmonics + 1)
         ]
 
     def _wave_terms(self) -> Column:
-        angles = F.transform(literal(self._frequencies()), lambda frequency: frequency * self._day_no())
+        frequencies = literal([frequency for _, frequency in self._harmonics()])
+        angles = F.transform(frequencies, lambda frequency: frequency * self._day_no())
         return F.flatten(F.transform(angles, lambda angle: F.array(F.sin(angle), F.cos(angle))))
+
+
+def decompose(series: DataFrame) -> DataFrame:
+    """Split each day's ``actual`` into the ``trend``, the ``WAVES`` and the ``residual`` that they leave."""
+    parts = SeasonalModel.fit(series).components(series)
+    return parts.withColumn("residual", F.col("actual") - sum(map(F.col, ("trend", *WAVES))))

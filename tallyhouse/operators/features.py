@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ ROLLING_ROWS = 7
 ROLLING_DAYS = 7
 
 BASIC_FEATURES = ("amount", "amount_log", "hour_of_day", "day_of_week")
+CONTEXT_FEATURES = ("rolling_avg_7d", "category_frequency")
 
 ANOMALY_FEATURES = (
     "amount",
@@ -115,6 +117,17 @@ def anomaly_features(transactions: DataFrame) -> DataFrame:
 
 def account_rolling_features(transactions: DataFrame) -> DataFrame:
     """The log amount, the account's mean amount over the past seven days and the category's frequency."""
+    return _with_context(transactions).select(
+        "tx_id", "account_id", F.log1p("amount").alias("log_amount"), "rows_7d", *CONTEXT_FEATURES
+    )
+
+
+def context_features(transactions: DataFrame) -> DataFrame:
+    """``BASIC_FEATURES`` and ``CONTEXT_FEATURES`` of the transactions that belong to an account."""
+    return basic_features(_with_context(transactions), keep=CONTEXT_FEATURES)
+
+
+def _with_context(transactions: DataFrame) -> DataFrame:
     rows = usable(transactions, "account_id").select("tx_id", "account_id", "tx_time", "amount", "category")
     rolled = with_sums_nearby(
         rows,
@@ -123,14 +136,8 @@ def account_rolling_features(transactions: DataFrame) -> DataFrame:
         before=timedelta(days=ROLLING_DAYS) - MICROSECOND,
         after=timedelta(0),
     )
-    return _with_frequency(rolled, rows, "category").select(
-        "tx_id",
-        "account_id",
-        F.log1p("amount").alias("log_amount"),
-        "rows_7d",
-        ratio(F.col("amount_7d"), F.col("rows_7d")).alias("rolling_avg_7d"),
-        "category_frequency",
-    )
+    average = ratio(F.col("amount_7d"), F.col("rows_7d"))
+    return _with_frequency(rolled, rows, "category").withColumn("rolling_avg_7d", average)
 
 
 def _with_frequency(rows: DataFrame, population: DataFrame, column: str) -> DataFrame:
@@ -157,5 +164,15 @@ def daily_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-# How to compute the features that a saved detector names.
-FEATURE_SETS = {BASIC_FEATURES: basic_features, ANOMALY_FEATURES: anomaly_features}
+class FeatureSet(NamedTuple):
+    """The columns that a detector learns from, and how to compute them from transactions."""
+
+    columns: tuple[str, ...]
+    compute: Callable[[DataFrame], DataFrame]
+
+
+FEATURE_SETS = {
+    "basic": FeatureSet(BASIC_FEATURES, basic_features),
+    "context": FeatureSet((*BASIC_FEATURES, *CONTEXT_FEATURES), context_features),
+    "full": FeatureSet(ANOMALY_FEATURES, anomaly_features),
+}

@@ -23,7 +23,7 @@ SAMPLED_ROWS = 64
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows that one task should sort or join at most."""
+    """About how many rows one task should sort or join."""
     return int(spark.conf.get(ROWS_PER_TASK, "2000000"))
 
 

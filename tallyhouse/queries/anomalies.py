@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import on_dates
 from tallyhouse.jobs import training
 from tallyhouse.operators import anomalies, scores
-from tallyhouse.operators.features import BASIC_FEATURES
+from tallyhouse.operators.features import CONTEXT_FEATURES, FEATURE_SETS
 from tallyhouse.queries.support import ledger, model_result, scratch_models
 from tallyhouse.sources.inputs import read_table
 
@@ -49,9 +49,17 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def train_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction as the daily chain's detector, a forest on amount and time, scores it."""
-    return training.train_isolation_forest(
-        ledger(spark, data_dir), scratch_models(spark), features=BASIC_FEATURES, keep=["tx_id", *BASIC_FEATURES]
-    )
+    rows, store, basic = ledger(spark, data_dir), scratch_models(spark), FEATURE_SETS["basic"]
+    return training.train_isolation_forest(rows, store, features=basic, keep=["tx_id", *basic.columns])
+
+
+@model_result(
+    f"tx_id string, amount decimal(15,2), rolling_avg_7d double, category_frequency bigint, {_VERDICT}"
+)
+def account_context_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's transactions as a forest scores them that also sees the account's past week."""
+    rows, store, shown = ledger(spark, data_dir), scratch_models(spark), ["tx_id", "amount", *CONTEXT_FEATURES]
+    return training.train_isolation_forest(rows, store, features=FEATURE_SETS["context"], keep=shown)
 
 
 @model_result(f"tx_id string, amount decimal(15,2), {_VERDICT}")
@@ -81,5 +89,5 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, store = ledger(spark, data_dir), scratch_models(spark)
     earlier = rows.where(on_dates(None, LAST_TRAINING_DAY))
     later = rows.where(on_dates(LAST_TRAINING_DAY + timedelta(days=1), None))
-    training.train_isolation_forest(earlier, store, PRODUCTION_DETECTOR, BASIC_FEATURES, keep=())
+    training.train_isolation_forest(earlier, store, PRODUCTION_DETECTOR, FEATURE_SETS["basic"], keep=())
     return training.score_transactions(later, store, PRODUCTION_DETECTOR)

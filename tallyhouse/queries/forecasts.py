@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import forecasting
-from tallyhouse.models import backtest, daily_regression
+from tallyhouse.models import backtest, daily_regression, seasonal
 from tallyhouse.models.arima import SEARCHED_ORDERS
-from tallyhouse.operators import trends
+from tallyhouse.operators import scores, trends
+from tallyhouse.operators.series import daily_series
 from tallyhouse.queries.support import ledger, model_result, scratch_models
+from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import read_table
 
+RESIDUAL_BINS = 30
+
 
 def linear_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's daily history with a thirty-day straight-line forecast and the change it implies."""
@@ -50,6 +54,21 @@ def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.train_seasonal_model(ledger(spark, data_dir), scratch_models(spark))
 
 
+@model_result(
+    "ds date, actual decimal(25,2), trend double, yearly double, monthly double, weekly double, "
+    "residual double"
+)
+def seasonal_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total daily spending split into its trend, its yearly, monthly and weekly waves, and the rest."""
+    return seasonal.decompose(materialize(daily_series(ledger(spark, data_dir))))
+
+
+def forecast_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the seasonal model's errors are distributed over the days that it was fitted to."""
+    errors = seasonal_components(spark, data_dir).withColumn("model_name", F.lit("seasonal"))
+    return scores.histograms(materialize(errors), "model_name", "residual", F.lit(RESIDUAL_BINS), "day_count")
+
+
 @model_result("ds date, actual decimal(25,2), predicted_amount double")
 def sequence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily total predicted from the thirty before it, and rolled forward thirty days."""

@@ -8,6 +8,8 @@ UNPIVOT (
            count(DISTINCT date_trunc('month', tx_time)) AS monthly_spending,
            count(DISTINCT CASE WHEN mcc IN ('5411', '5912') THEN 'grocery'
                                WHEN mcc IN ('4121', '5812') THEN mcc ELSE 'other' END) AS category_analytics,
-           count(*) AS transaction_features, count(*) AS predictions, 3::BIGINT AS models
+           count(*) AS transaction_features, count(*) AS predictions,
+           -- The classifier and the detector need one row, and the regression needs two days.
+           (CASE daily_spending WHEN 0 THEN 0 WHEN 1 THEN 2 ELSE 3 END)::BIGINT AS models
     FROM curated
 ) ON COLUMNS(*) INTO NAME output_name VALUE row_count

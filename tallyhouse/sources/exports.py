@@ -5,6 +5,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.errors import LocationInUseError
+from tallyhouse.sources import files
+
 _DIALECT = {
     "header": "true",
     "escape": '"',
@@ -16,8 +19,10 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write to a new folder, one file per partition. Null is an empty field, and empty text is ``""``."""
-    rows.write.options(**_DIALECT).csv(folder)
+    """Write to an empty folder, one file per partition. Null is an empty field, and empty text is ``""``."""
+    if files.has_content(rows.sparkSession, folder):
+        raise LocationInUseError(f"{folder} is not empty")
+    rows.write.mode("append").options(**_DIALECT).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -23,6 +23,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder that is not empty."""
+    return is_file(spark, path) or bool(list_names(spark, path))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

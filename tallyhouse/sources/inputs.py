@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import MissingInputError
-from tallyhouse.schemas import TABLES
+from tallyhouse.schemas import LEDGER, RAW_TRANSACTIONS, TABLES
 from tallyhouse.session import use_utc
 from tallyhouse.sources import files
 from tallyhouse.sources.tables import Table
@@ -25,6 +25,14 @@ def read_location(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(location)
 
 
+def read_transactions(spark: SparkSession, location: str) -> DataFrame:
+    return read_location(spark, location, LEDGER)
+
+
+def read_feed(spark: SparkSession, location: str) -> DataFrame:
+    return read_location(spark, location, RAW_TRANSACTIONS)
+
+
 def read_if_present(spark: SparkSession, location: str, schema: str) -> DataFrame | None:
     """Like :func:`read_location`, but a missing table gives None."""
     try:
@@ -56,6 +64,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_location(spark, table_location(data_dir, name), TABLES[name])
 
 
+def read_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The standard tables that the folder holds, by name."""
+    present = [name for name in TABLES if files.exists(spark, table_location(data_dir, name))]
+    return {name: read_table(spark, data_dir, name) for name in present}
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the standard tables as a stream."""
     return stream_location(spark, table_location(data_dir, name), TABLES[name])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.errors import MissingInputError
+from tallyhouse.errors import LocationInUseError, MissingInputError
 from tallyhouse.plans.lookups import attach
 from tallyhouse.plans.ranking import first_row
 from tallyhouse.session import use_utc
@@ -140,7 +140,10 @@ class Table:
         return sorted(int(name.partition("=")[2]) for name in names)
 
     def _next_number(self) -> int:
-        return max(self._numbers(), default=0) + 1
+        numbers = self._numbers()
+        if not numbers and files.has_content(self.spark, self.path):
+            raise LocationInUseError(f"{self.path} holds plain files; import them into a new table first")
+        return max(numbers, default=0) + 1
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{COMMIT}={number}"
