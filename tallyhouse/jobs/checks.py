@@ -1,6 +1,7 @@
 """Checks that written rows must pass before their table publishes them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import VerificationError
 from tallyhouse.sources.tables import Check
@@ -17,8 +18,8 @@ def has_row_count(expected: int) -> Check:
 
 def has_unique(key: str) -> Check:
     def check(stored: DataFrame) -> None:
-        repeated = stored.groupBy(key).count().where("count > 1").first()
-        if repeated is not None:
-            raise VerificationError(f"{key} {repeated[key]!r} would be stored {repeated['count']} times")
+        repeated, example = stored.groupBy(key).count().where("count > 1").agg(F.count("*"), F.min(key)).first()
+        if repeated:
+            raise VerificationError(f"{repeated} values of {key} would be repeated, such as {example!r}")
 
     return check

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import NotEnoughDataError
-from tallyhouse.functions.dates import DAY_PARTITIONS
+from tallyhouse.functions.literals import literal_rows
 from tallyhouse.jobs import analytics_store, forecasting, predictions, training
 from tallyhouse.jobs.curate import curate_transactions
 from tallyhouse.jobs.warehouse import merge_into_warehouse
@@ -21,8 +21,7 @@ from tallyhouse.operators.cleaning import as_processed
 from tallyhouse.operators.features import FEATURE_SETS
 from tallyhouse.session import concurrently
 from tallyhouse.sources import files
-from tallyhouse.functions.literals import literal_rows
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, processed_zone
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +47,7 @@ class DailyEtl:
         self._run_time = run_time
         self._run = f"run-{run_time:%Y%m%dT%H%M%S}"
         self._finished = f"{root}/finished_stages/{self._run}"
-        self.processed = Table(self.spark, f"{root}/processed", DAY_PARTITIONS)
+        self.processed = processed_zone(self.spark, f"{root}/processed")
         self.curated = Table(self.spark, f"{root}/curated")
         self.warehouse = Table(self.spark, f"{root}/warehouse")
         self.predictions = Table(self.spark, f"{root}/predictions")

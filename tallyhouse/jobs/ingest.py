@@ -8,19 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import DAY_PARTITIONS
 from tallyhouse.operators.cleaning import as_processed
-from tallyhouse.operators.conform import conform_records
-from tallyhouse.session import concurrently
+from tallyhouse.operators.conform import UPLOADED_FIELDS, conform_records
+from tallyhouse.session import concurrently, materialize
+from tallyhouse.sources import uploads
 from tallyhouse.sources.inputs import read_if_present
-from tallyhouse.sources.tables import Table
-from tallyhouse.sources.uploads import number_lines, parse_lines, read_records, read_upload_text
+from tallyhouse.sources.tables import Table, processed_zone
 from tallyhouse.streaming.runner import each_batch
 
 log = logging.getLogger(__name__)
 
 # The columns of the processed zone, and the names under which uploads deliver them.
-UPLOAD_FIELDS = {
+PROCESSED_FIELDS = {
     "tx_id": "tx_id",
     "tx_time": "timestamp",
     "amount": "amount",
@@ -37,22 +36,23 @@ def ingest_uploads(spark: SparkSession, landing: str, output: str) -> Table:
     Lines that are no proper records go to ``output/rejected`` with a reason. Spark's file source remembers
     which files were taken, so neither a retry nor a later run adds a line twice.
     """
-    text = read_upload_text(spark, landing, streaming=True)
-    processed = Table(spark, f"{output}/processed", DAY_PARTITIONS)
+    processed = processed_zone(spark, f"{output}/processed")
     rejected = Table(spark, f"{output}/rejected")
-    processed.create(schemas.PROCESSED_UPLOADS)
 
     def store(new_text: DataFrame, label: str) -> None:
-        lines = parse_lines(number_lines(new_text))
-        fields = [F.col("record")[field].alias(name) for name, field in UPLOAD_FIELDS.items()]
+        lines = materialize(uploads.parse_lines(uploads.number_lines(new_text), [*PROCESSED_FIELDS.values()]))
+        fields = [F.col("record")[field].alias(name) for name, field in PROCESSED_FIELDS.items()]
         records = as_processed(lines.where("reason IS NULL").select("file_name", *fields))
         concurrently(
             new_text.sparkSession,
             lambda: processed.append(records, label),
-            lambda: rejected.append(lines.where("reason IS NOT NULL").drop("record"), label),
+            lambda: rejected.append(lines.where("reason IS NOT NULL").drop("record", "has"), label),
         )
 
-    each_batch(text, store, output).awaitTermination()
+    with uploads.few_listing_tasks(spark):
+        text = uploads.read_upload_text(spark, landing, streaming=True)
+        processed.create(schemas.PROCESSED_UPLOADS)
+        each_batch(text, store, output).awaitTermination()
     return processed
 
 
@@ -72,5 +72,5 @@ def load_first_available(
         if rows is not None and not rows.isEmpty():
             return rows.withColumn("source_name", F.lit(name))
         log.info("Passing over the %s store, which is %s", name, "missing" if rows is None else "empty")
-    uploaded = conform_records(read_records(spark, landing), merchant_categories)
-    return uploaded.withColumn("source_name", F.lit("files"))
+    records = uploads.read_records(spark, landing, UPLOADED_FIELDS)
+    return conform_records(records, merchant_categories).withColumn("source_name", F.lit("files"))

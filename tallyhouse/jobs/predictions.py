@@ -28,7 +28,7 @@ def rule_predictions(transactions: DataFrame) -> DataFrame:
 
 def model_predictions(transactions: DataFrame, classifier: MemoClassifier, detector: Detector) -> DataFrame:
     """Predictions of trained models: the label by memo, and the detector's verdict on the basic features."""
-    labelled = classifier.predict(basic_features(transactions, keep=["description"]))
+    labelled = classifier.predict(basic_features(transactions, keep=["description"]), "tx_id")
     scores = detector.scores(labelled, keep=["tx_id", "predicted"])
     return detector.flag(scores).withColumnRenamed("predicted", "predicted_category").drop("threshold")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import NotEnoughDataError, UnknownModelError
+from tallyhouse.errors import UnknownModelError
 from tallyhouse.models import autoencoder, isolation_forest, memo_classifier
 from tallyhouse.models.autoencoder import LinearAutoencoder
 from tallyhouse.models.detector import Detector, contamination_outcomes, detection_metrics
@@ -35,7 +35,7 @@ def train_category_classifier(
     is_right = F.when(F.col("data_split") == "test", F.col("predicted") == F.col("label"))
     (results, accuracy), version = concurrently(
         store.spark,
-        lambda: measure(classifier.predict(examples).drop("description"), F.avg(is_right.cast("int"))),
+        lambda: measure(classifier.predict(examples, id_column), F.avg(is_right.cast("int"))),
         lambda: store.save(name, classifier),
     )
     parameters = {
@@ -53,10 +53,7 @@ def prepare_features(
 ) -> tuple[DataFrame, FeatureScaling]:
     """The features, computed once for the several passes of training, and their statistics."""
     rows = materialize(features.compute(transactions))
-    scaling = FeatureScaling.fit(rows, features.columns)
-    if not scaling.row_count:
-        raise NotEnoughDataError("There are no transactions with a time and an amount")
-    return rows, scaling
+    return rows, FeatureScaling.fit(rows, features.columns)
 
 
 def scale_features(transactions: DataFrame, store: ModelStore, name: str = "feature_scaling") -> DataFrame:

@@ -16,6 +16,7 @@ from tallyhouse.models.scaling import FeatureScaling
 
 ENCODING_DIM = 10
 CONTAMINATION = 0.05
+NEGLIGIBLE_VARIANCE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -24,9 +25,13 @@ class LinearAutoencoder(Detector):
 
     No linear encoder and decoder have a lower squared error, and the components come from one covariance
     matrix instead of many epochs. All of them are kept, so other sizes need no new fit.
+
+    The training rows vary in ``rank`` directions. An encoding that wide would restore every row and find
+    nothing, so the weakest of several directions is always left out.
     """
 
     components: list[list[float]]
+    rank: int
     encoding_dim: int
 
     @classmethod
@@ -35,16 +40,17 @@ class LinearAutoencoder(Detector):
     ) -> LinearAutoencoder:
         width = len(scaling.features)
         if scaling.lows == scaling.highs:
-            return cls(scaling, np.eye(width).tolist(), encoding_dim)
+            return cls(scaling, np.eye(width).tolist(), 0, encoding_dim)
         vectors = rows.select(array_to_vector(F.array(*scaling.min_max())).alias("features"))
-        components = PCA(k=width, inputCol="features").fit(vectors).pc.toArray().T
+        analysis = PCA(k=width, inputCol="features").fit(vectors)
+        rank = int(np.sum(analysis.explainedVariance.toArray() > NEGLIGIBLE_VARIANCE))
         # The last digits depend on the order in which tasks finish; without them the model is repeatable.
-        return cls(scaling, components.round(6).tolist(), encoding_dim)
+        return cls(scaling, analysis.pc.toArray().T.round(6).tolist(), rank, encoding_dim)
 
     def anomaly_score(self) -> Column:
         """The mean squared difference between the scaled features and their restored values."""
         width = len(self.scaling.features)
-        discarded = np.array(self.components)[self.encoding_dim :]
+        discarded = np.array(self.components)[min(self.encoding_dim, max(self.rank - 1, 1)) :]
 
         def reconstruction_error(*features: pd.Series) -> pd.Series:
             # Summed feature by feature: a matrix product may treat equal rows differently in the last bit.

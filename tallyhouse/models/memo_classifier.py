@@ -16,6 +16,7 @@ from tallyhouse.errors import NotEnoughDataError
 from tallyhouse.functions.categories import MODEL_LABELS
 from tallyhouse.models.base import SavedModel
 from tallyhouse.plans.balance import task_count
+from tallyhouse.plans.lookups import attach
 from tallyhouse.session import materialize, measure
 
 TREES = 100
@@ -61,12 +62,11 @@ class MemoClassifier(SavedModel):
         Memos repeat a lot, and more so once they are reduced to the vocabulary. Each distinct example is
         therefore given to the forest once, weighted by how often it occurs.
         """
-        memos, documents = measure(examples.groupBy(_words().alias("words"), "label").count(), F.sum("count"))
+        memos, documents = measure(examples.groupBy("description", "label").count(), F.sum("count"))
         if not documents:
             raise NotEnoughDataError("There are no memos to learn from")
         vocabulary, idf = _frequent_words(memos, documents)
-        known_words = F.sort_array(F.filter("words", lambda word: word.isin(vocabulary)))
-        weighted = memos.groupBy(known_words.alias("words"), "label").agg(F.sum("count").alias("weight"))
+        weighted = memos.groupBy(_known_words(vocabulary), "label").agg(F.sum("count").alias("weight"))
         weighted, size = measure(weighted, F.count("*"))
         # The trees draw their samples by position, so a fixed order makes the forest repeatable.
         tasks = task_count(examples.sparkSession, size)
@@ -79,11 +79,16 @@ class MemoClassifier(SavedModel):
         forest = RandomForestClassifier(numTrees=TREES, maxDepth=MAX_DEPTH, weightCol="weight", seed=SEED)
         return cls(vocabulary, idf, forest.fit(materialize(training)))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted``, the label for each row's ``description``."""
-        features = _with_features(rows.withColumn("words", _words()), self.vocabulary, self.idf)
-        predicted = F.get(F.lit(LABELS), F.col("prediction").cast("int"))
-        return self.forest.transform(features).select(*rows.columns, predicted.alias("predicted"))
+    def predict(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """The rows with the ``predicted`` label in place of their ``description``.
+
+        Walking the trees costs far more than a lookup, so the forest judges each set of words only once.
+        """
+        worded = materialize(rows.withColumn("words", _known_words(self.vocabulary)).drop("description"))
+        distinct = worded.select("words").distinct()
+        predicted = F.get(F.lit(LABELS), F.col("prediction").cast("int")).alias("predicted")
+        verdicts = self.forest.transform(_with_features(distinct, self.vocabulary, self.idf))
+        return attach(worded, verdicts.select("words", predicted), ["words"], id_column).drop("words")
 
     def to_document(self, folder: str) -> dict[str, Any]:
         self.forest.save(f"{folder}/forest")
@@ -99,11 +104,18 @@ def _words() -> Column:
     return F.regexp_extract_all(memo, F.lit(r"(?U)\w\w+"), 0)
 
 
+def _known_words(vocabulary: list[str]) -> Column:
+    """All that the model sees of a memo, as one text: its words that are in the vocabulary, sorted."""
+    is_known = F.filter(_words(), lambda word: word.isin(vocabulary))
+    return F.array_join(F.sort_array(is_known), " ").alias("words")
+
+
 def _frequent_words(memos: DataFrame, documents: int) -> tuple[list[str], list[float]]:
     """The vocabulary and its smoothed inverse document frequencies, from counted memos."""
     is_first_use = F.array_position("words", F.col("word")) == F.col("position") + 1
     frequent = (
-        memos.select("*", F.posexplode("words").alias("position", "word"))
+        memos.withColumn("words", _words())
+        .select("*", F.posexplode("words").alias("position", "word"))
         .groupBy("word")
         .agg(F.sum("count").alias("uses"), F.sum(F.when(is_first_use, F.col("count"))).alias("documents"))
         .orderBy(F.desc("uses"), "word")
@@ -118,6 +130,6 @@ def _frequent_words(memos: DataFrame, documents: int) -> tuple[list[str], list[f
 
 
 def _with_features(rows: DataFrame, vocabulary: list[str], idf: list[float]) -> DataFrame:
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="word_counts")
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="word_list", outputCol="word_counts")
     weigher = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="word_counts", outputCol="features")
-    return weigher.transform(counter.transform(rows))
+    return weigher.transform(counter.transform(rows.withColumn("word_list", F.split("words", " "))))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import NotEnoughDataError
 from tallyhouse.models.base import SavedModel
 
 
@@ -24,11 +25,14 @@ class FeatureScaling(SavedModel):
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> FeatureScaling:
-        def of_each_feature(statistic: str) -> str:
-            return f"array({', '.join(f'{statistic}(double({name}))' for name in features)})"
-
-        statistics = map(of_each_feature, ("avg", "stddev_pop", "min", "max"))
-        return cls(list(features), *rows.selectExpr("count(*)", *statistics).first())
+        # One group per feature keeps the aggregate narrow enough for whole-stage code generation.
+        cells = rows.select(F.posexplode(F.array(*[F.col(name).cast("double") for name in features])))
+        statistics = [statistic("col") for statistic in (F.count, F.avg, F.stddev_pop, F.min, F.max)]
+        by_feature = sorted(cells.groupBy("pos").agg(*statistics).collect())
+        if not by_feature:
+            raise NotEnoughDataError("There are no transactions with a time and an amount")
+        _, counts, *figures = map(list, zip(*by_feature))
+        return cls(list(features), counts[0], *figures)
 
     def standardized(self) -> list[Column]:
         """Each feature less its mean, in population standard deviations."""

@@ -23,6 +23,12 @@ COLUMN_DEFAULTS = {
 DEFAULT_MERCHANT = "Unknown"
 DEFAULT_CURRENCY = "USD"
 
+# The names under which uploads may deliver the warehouse's columns.
+UPLOADED_FIELDS = (
+    *"tx_id timestamp amount currency merchant mcc account_id category normalized_amount".split(),
+    *COLUMN_DEFAULTS,
+)
+
 # Widths of the text columns in characters, in the standard and in the strict warehouse schema.
 STANDARD_WIDTHS = {"tx_id": 50, "currency": 3, "merchant": 255, "mcc": 4, "account_id": 50}
 STRICT_WIDTHS = {"tx_id": 255, "currency": 3, "merchant": 255, "account_id": 255}
@@ -77,7 +83,7 @@ def conform_records(records: DataFrame, merchant_categories: DataFrame) -> DataF
     record = F.col("record")
 
     def field(name: str, default: Column, read=lambda text: text) -> Column:
-        return F.when(F.map_contains_key(record, name), read(record[name])).otherwise(default).alias(name)
+        return F.when(F.col("has")[name], read(record[name])).otherwise(default).alias(name)
 
     def defaulted(name: str, read=lambda text: text) -> Column:
         return field(name, F.lit(COLUMN_DEFAULTS[name]), read)

@@ -13,10 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.literals import literal
 from tallyhouse.plans.balance import few_rows, large_groups
 from tallyhouse.plans.lookups import attach
 from tallyhouse.session import measure
-from tallyhouse.functions.literals import literal
 
 # A sketch gives this many evenly spaced quantiles, each within half a step of its rank.
 _STEPS = 1000
@@ -31,7 +31,7 @@ def exact_quantiles(
 
     The values must be finite or null, and nulls are skipped.
     """
-    number, limit = F.col(value).cast("double"), few_rows(rows.sparkSession)
+    rows, limit = rows.withColumn("_number", F.col(value).cast("double")), few_rows(rows.sparkSession)
     large, size = measure(large_groups(rows, keys, limit), F.max("estimated_rows"))
 
     def with_brackets(brackets: DataFrame, how: str) -> DataFrame:
@@ -39,32 +39,33 @@ def exact_quantiles(
             return attach(rows, brackets, keys, value, how)
         return rows.withColumns({name: F.lit(ends) for name, ends in brackets.first().asDict().items()})
 
-    bracketed, inputs = rows, dict.fromkeys(quantiles, number)
-    if size is not None:
+    if size is None:
+        moved = rows.withColumns(dict.fromkeys(quantiles, F.col("_number")))
+    else:
         brackets = large.select(*keys, *[F.lit([-math.inf, math.inf]).alias(name) for name in quantiles])
-        narrower = [_narrower(F.col(name), number, share).alias(name) for name, share in quantiles.items()]
+        narrower = [_narrower(F.col(name), share).alias(name) for name, share in quantiles.items()]
         while size > limit:
             brackets = with_brackets(brackets, "inner").groupBy(*keys).agg(*narrower)
             size /= _NARROWING
-        bracketed = with_brackets(brackets, "left")
-        inputs = {name: _moved_into(F.col(name), number) for name in quantiles}
-    exact = [F.percentile(inputs[name], share).alias(name) for name, share in quantiles.items()]
-    return bracketed.groupBy(*keys).agg(*others, *exact)
+        moved = with_brackets(brackets, "left").withColumns({n: _moved_into(F.col(n)) for n in quantiles})
+    exact = [F.percentile(name, share).alias(name) for name, share in quantiles.items()]
+    return moved.groupBy(*keys).agg(*others, *exact)
 
 
-def _narrower(bracket: Column, number: Column, share: float) -> Column:
+def _narrower(bracket: Column, share: float) -> Column:
     """Aggregate: a bracket within ``bracket`` that still holds both values next to the quantile."""
-    inside = F.when((bracket[0] < number) & (number < bracket[1]), number)
+    number, low, high = F.col("_number"), bracket[0], bracket[1]
+    inside = F.when((low < number) & (number < high), number)
     steps = F.percentile_approx(inside, literal([step / _STEPS for step in range(_STEPS + 1)]), 2 * _STEPS)
-    wanted = (F.count(number) - 1) * share - F.count_if(number <= bracket[0])
+    wanted = (F.count(number) - 1) * share - F.count_if(number <= low)
     first = F.floor(F.try_divide((wanted - 1) * _STEPS, F.count(inside))) - _SAFETY_STEPS
     last = F.ceil(F.try_divide((wanted + 2) * _STEPS, F.count(inside))) + _SAFETY_STEPS
     return F.array(
-        F.coalesce(F.get(steps, first.try_cast("int")), F.first(bracket[0])),
-        F.coalesce(F.get(steps, last.try_cast("int")), F.first(bracket[1])),
+        F.coalesce(F.get(steps, first.try_cast("int")), F.first(low)),
+        F.coalesce(F.get(steps, last.try_cast("int")), F.first(high)),
     )
 
 
-def _moved_into(bracket: Column, number: Column) -> Column:
-    low, high = bracket[0], bracket[1]
+def _moved_into(bracket: Column) -> Column:
+    number, low, high = F.col("_number"), bracket[0], bracket[1]
     return F.when(number < low, low).when(number > high, high).otherwise(number)

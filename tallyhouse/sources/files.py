@@ -8,8 +8,12 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -38,8 +42,8 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "[!.]*") -> list
     file_system, location = _locate(spark, folder)
     if not file_system.isDirectory(location):
         return []
-    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location, matching))
+    statuses = file_system.listStatus(location, _hadoop(spark, "fs.GlobFilter")(pattern))
+    return sorted(status.getPath().getName() for status in statuses)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import LocationInUseError, MissingInputError
+from tallyhouse.functions.dates import DAY_PARTITIONS
 from tallyhouse.plans.lookups import attach
 from tallyhouse.plans.ranking import first_row
 from tallyhouse.session import use_utc
@@ -35,12 +36,12 @@ class _Commit(NamedTuple):
 
     @classmethod
     def from_name(cls, name: str) -> _Commit:
-        number, mode, label = name.split("-", 2)
+        number, mode, label = name.split("@")
         return cls(int(number), mode, unquote(label))
 
     @property
     def name(self) -> str:
-        return f"{self.number:010d}-{self.mode}-{quote(self.label, safe='')}"
+        return f"{self.number:010d}@{self.mode}@{quote(self.label, safe='')}"
 
 
 class Table:
@@ -49,15 +50,23 @@ class Table:
     A write may carry a ``label``, such as a run date or a batch number. A write whose label the table has
     seen before is skipped, which is what makes retries harmless. It may also carry a ``check`` that gets
     the rows as they were stored, and raises to keep them from being published.
+
+    With ``gather``, a write shuffles each partition into few files; adaptive execution splits large ones.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        gather: bool = False,
+        file_format: str = "parquet",
     ):
         use_utc(spark)
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = list(partition_by)
+        self._gather = gather
         self._format = file_format
 
     def exists(self) -> bool:
@@ -71,7 +80,7 @@ class Table:
         return self.exists() and not self.read().isEmpty()
 
     def has_label(self, label: str) -> bool:
-        return any(commit.label == label for commit in self._log())
+        return bool(self._log(label))
 
     def create(self, schema: str) -> None:
         """Create the table without rows, unless it exists."""
@@ -93,7 +102,7 @@ class Table:
 
     def read_label(self, label: str) -> DataFrame:
         """The rows that the write with this label stored."""
-        return self._read_published([c for c in self._log() if c.label == label]).drop(COMMIT)
+        return self._read_published(self._log(label)).drop(COMMIT)
 
     def superseded(self) -> list[str]:
         """Folders of replaced commits and of abandoned writes, which the table no longer reads."""
@@ -104,8 +113,7 @@ class Table:
         if label and self.has_label(label):
             return False
         commit = _Commit(self._next_number(), mode, label)
-        if self._partition_by:
-            # Gathers each partition into few files, while adaptive execution splits the large ones.
+        if self._gather:
             rows = rows.hint("rebalance", *self._partition_by)
         rows.write.format(self._format).partitionBy(self._partition_by).save(self._folder(commit.number))
         if check is not None:
@@ -127,8 +135,9 @@ class Table:
         reader = self.spark.read.format(self._format).schema(stored).option("basePath", self.path)
         return reader.load([self._folder(commit.number) for commit in commits]).select(*stored.names)
 
-    def _log(self) -> list[_Commit]:
-        return [_Commit.from_name(name) for name in files.list_names(self.spark, f"{self.path}/_log")]
+    def _log(self, label: str | None = None) -> list[_Commit]:
+        pattern = "[0-9]*" if label is None else f"[0-9]*@{quote(label, safe='')}"
+        return [_Commit.from_name(name) for name in files.list_names(self.spark, f"{self.path}/_log", pattern)]
 
     def _live(self) -> list[_Commit]:
         log = self._log()
@@ -149,6 +158,11 @@ class Table:
         return f"{self.path}/{COMMIT}={number}"
 
 
+def processed_zone(spark: SparkSession, path: str) -> Table:
+    """A table partitioned by day. It is gathered, as late rows would leave a tiny file per task and day."""
+    return Table(spark, path, DAY_PARTITIONS, gather=True)
+
+
 class KeyedTable(Table):
     """A table with one current row per key, whose updates cost as much as the rows that change.
 

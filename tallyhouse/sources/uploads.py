@@ -6,20 +6,28 @@ the landing folder, or a folder ``file_name=NAME`` of consecutive parts as Spark
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingInputError
-from tallyhouse.functions.parsing import csv_fields
+from tallyhouse.functions.parsing import csv_fields, unquoted
 from tallyhouse.plans.lookups import attach
 from tallyhouse.plans.slices import Slices
-from tallyhouse.session import materialize, use_utc
+from tallyhouse.session import configured, cores, materialize, use_utc
 from tallyhouse.sources import files
 
 LINE_SCHEMA = "value string"
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """List the folders of uploads with one task per core. By default each folder gets a task of its own."""
+    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))})
+
+
 def read_upload_text(spark: SparkSession, landing: str, streaming: bool = False) -> DataFrame:
     """Every line in the landing folder, with the file split that it comes from."""
     use_utc(spark)
@@ -60,7 +68,7 @@ def number_lines(text: DataFrame) -> DataFrame:
             (F.sum("lines").over(in_file) - F.col("lines") - F.col("first_id") + 1).alias("shift"),
             F.first("first_line").over(in_file).alias("header"),
         )
-        .withColumn("columns", csv_fields(F.col("header")))
+        .withColumn("columns", F.transform(csv_fields(F.col("header")), unquoted))
     )
     return attach(lines, splits, split, "line_id").selectExpr(
         "file_name", "line_id + shift AS line_no", "line_text", "header", "columns"
@@ -72,38 +80,51 @@ def _upload_name(path: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     name = unescape(F.substring_index(path, "/", -1))
-    return F.when(name.startswith("file_name="), unescape(F.substring_index(name, "=", -1))).otherwise(name)
+    partition_value = F.regexp_extract(name, r"=(?:__HIVE_DEFAULT_PARTITION__\z)?([^/]*)", 1)
+    return F.when(name.startswith("file_name="), unescape(partition_value)).otherwise(name)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """The data lines of :func:`number_lines`, each with a ``record`` from column name to field or a ``reason``
-    for its rejection. Empty lines and repeats of the header are no data."""
+def parse_lines(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """The data lines of :func:`number_lines`, each with a ``reason`` for its rejection or with a ``record``.
+
+    A record is a struct of the ``wanted`` fields, and the struct ``has`` tells which of them its file has.
+    Empty lines and repeats of the header are no data.
+    """
     columns, fields = F.col("columns"), F.col("fields")
     reason = (
         F.when((F.col("header") == "") | columns.isNull(), "no_header")
         .when(fields.isNull(), "broken_quoting")
         .when(F.size(fields) != F.size(columns), "field_count")
     )
-    # A map takes no empty or repeated names; of columns with the same name, the first counts.
-    names = F.array_distinct(F.array_compact(columns))
-    values = F.transform(names, lambda name: F.get(fields, F.array_position(columns, name).cast("int") - 1))
+
+    def each_wanted(value: Callable[[str], Column]) -> Column:
+        return F.struct(*[value(name).alias(name) for name in wanted])
+
     return (
         lines.where("line_text != '' AND line_text != header")
         .withColumn("fields", csv_fields(F.col("line_text")))
-        .withColumn("reason", reason)
+        .withColumn("place", each_wanted(lambda name: F.array_position(columns, name).cast("int") - 1))
+        .withColumn("quoted", each_wanted(lambda name: F.get(fields, F.col("place")[name])))
         .select(
             "file_name",
             "line_no",
-            "line_text",
-            "reason",
-            F.when(F.col("reason").isNull(), F.map_from_arrays(names, values)).alias("record"),
+            F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
+            reason.alias("reason"),
+            each_wanted(lambda name: unquoted(F.col("quoted")[name])).alias("record"),
+            each_wanted(lambda name: F.col("place")[name] >= 0).alias("has"),
         )
     )
 
 
-def read_records(spark: SparkSession, landing: str) -> DataFrame:
-    """The accepted records in the landing folder, numbered from 1 within their file in ``record_no``."""
-    parsed = materialize(parse_lines(number_lines(read_upload_text(spark, landing))).drop("line_text"))
-    slices = Slices(parsed.where("reason IS NULL"), ["file_name"], ["line_no"])
-    numbered = slices.running_sums({"record_no": F.lit(1)})
-    return numbered.select("file_name", "line_no", "record_no", "record")
+def read_records(spark: SparkSession, landing: str, wanted: Sequence[str]) -> DataFrame:
+    """The accepted records in the landing folder, with the fields ``wanted``, which include ``tx_id``.
+
+    In files without ids, and only there, ``record_no`` numbers the records from 1.
+    """
+    with few_listing_tasks(spark):
+        text = read_upload_text(spark, landing)
+    parsed = materialize(parse_lines(number_lines(text), wanted))
+    records = parsed.where("reason IS NULL").drop("line_text", "reason")
+    slices = Slices(records.where("NOT has.tx_id"), ["file_name"], ["line_no"])
+    numbered = slices.running_sums({"record_no": F.lit(1)}).select(*records.columns, "record_no")
+    return numbered.unionByName(records.where("has.tx_id"), allowMissingColumns=True)

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.dates import DAY_PARTITIONS, period_start
+from tallyhouse.functions.dates import period_start
 from tallyhouse.functions.parsing import parse_amount
 from tallyhouse.operators.anomalies import Z_LIMIT, account_baselines, z_score
 from tallyhouse.operators.cleaning import as_processed, valid_rows
 from tallyhouse.operators.selection import having
 from tallyhouse.plans.lookups import attach
 from tallyhouse.schemas import column_names
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import processed_zone
 from tallyhouse.streaming.runner import append_to_files, each_batch, result_location
 
 LATE_AFTER_HOURS = 48
@@ -30,7 +30,7 @@ ALERTS_SCHEMA = "row_id bigint, tx_id string, account_id string, amount decimal(
 
 def ingest_feed(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append every feed row once to a processed table that is partitioned by day."""
-    processed = Table(feed.sparkSession, result_location(output), DAY_PARTITIONS)
+    processed = processed_zone(feed.sparkSession, result_location(output))
     return each_batch(as_processed(feed), processed.append, output, interval)
 
 

@@ -87,6 +87,7 @@ def test_the_intervals_hold_most_held_out_days(spark, store):
     seen = accounts(spark, {name: totals[:300] for name, totals in series.items()})
     forecasts = train_account_arima(seen, store, orders=SEARCHED_ORDERS)
 
-    *_, lower, upper = map(np.array, zip(*values(forecasts, "account_id", "forecast_date", "lower_bound", "upper_bound")))
+    bounds = forecasts.orderBy("account_id", "forecast_date").select("lower_bound", "upper_bound")
+    lower, upper = np.array(bounds.collect()).T
     held_out = np.concatenate([totals[300:] for totals in series.values()])
     assert 0.9 < np.mean((lower <= held_out) & (held_out <= upper)) < 0.99

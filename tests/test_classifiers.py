@@ -40,7 +40,8 @@ def test_telling_words_are_learned_and_the_saved_model_knows_them(spark, memos,
     assert {row.accuracy for row in results.values()} == {store.runs().first().metrics["accuracy"]} == {1.0}
 
     texts = ["CARD taxi THANKS", "card " + "filler " * 3000 + "MILK thanks"]
-    predicted = store.load("category_classifier").predict(feed(spark, [delivery("x", description=t) for t in texts]))
+    unseen = feed(spark, [delivery("x", description=text) for text in texts])
+    predicted = store.load("category_classifier").predict(unseen, "row_id")
     assert [label for _, label in values(predicted, "row_id", "predicted")] == ["transport", "grocery"]
 
 

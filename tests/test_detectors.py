@@ -1,6 +1,5 @@
 """Anomaly detectors find planted outliers, agree with plain recomputation, and are repeatable."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 from random import Random
 
@@ -112,9 +111,8 @@ def test_the_autoencoder_loses_what_the_best_linear_compression_loses(spark, rec
 
 def test_more_contamination_lowers_the_threshold(spark, records):
     sweep = training.contamination_sweep(ledger(spark, records))
-    pcts, thresholds, counts, best = zip(*values(sweep, "contamination_pct", "threshold", "anomalies_detected", "is_best"))
-    assert (pcts, counts, best) == ((5, 10, 15, 20), (50, 100, 150, 200), (False, True, False, False))
-    assert list(thresholds) == sorted(thresholds, reverse=True)
+    by_threshold = values(sweep, "threshold", "contamination_pct", "anomalies_detected", "is_best")
+    assert [row[1:] for row in by_threshold] == [(20, 200, False), (15, 150, False), (10, 100, True), (5, 50, False)]
 
 
 def test_a_saved_detector_scores_a_row_alone_as_it_did_in_training(spark, records, store):

@@ -75,7 +75,7 @@ def test_a_large_file_is_numbered_right_across_its_splits(spark, tmp_path):
     lines = [f"{n},x" if n % 10 else "broken" for n in range(2, 300)]
     (tmp_path / "large.csv").write_text("\n".join(["line,other", *lines]))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        records = read_records(spark, str(tmp_path)).selectExpr("record_no", "line_no", "int(record.line) AS line")
+        records = read_records(spark, str(tmp_path), ["tx_id", "line"]).selectExpr("*", "int(record.line) line")
 
     accepted = [n for n in range(2, 300) if n % 10]
     assert values(records, "record_no", "line_no", "line") == [(i, n, n) for i, n in enumerate(accepted, 1)]

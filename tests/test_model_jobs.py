@@ -55,7 +55,7 @@ def test_a_sweep_records_every_run_and_promotes_models_that_work(transactions, s
         assert not any(run.is_best or run.promoted for run in others)
 
     assert values(store.table(REGISTRY_TABLE).read(), "model_name") == store.names()
-    for name, flagged in (("isolation_forest_production", 20), ("autoencoder_production", 0)):
+    for name, flagged in (("isolation_forest_production", 20), ("autoencoder_production", 10)):
         assert sum(values(training.score_transactions(transactions, store, name), "is_anomaly")) == flagged
     assert forecasting.forecast_with_saved_model(store, "seasonal_production", 3).count() == 3
     (comparison,) = Path(store.root).glob("comparisons/*.json")
@@ -87,8 +87,9 @@ def test_a_winner_is_registered_once_however_often_it_is_promoted(spark, store):
 
 
 def test_retention_removes_only_dated_reports_that_are_too_old(spark, store):
-    kept = ["a/ml_evaluation_20250318_000000.json", "a/ml_evaluation_20250101.json", "ml_evaluation_20250101_000000.json/x"]
-    paths = [*kept, "b/ml_evaluation_20250317_235959.json"]
+    expired = "b/ml_evaluation_20250317_235959.json"
+    kept = ["a/ml_evaluation_20250318_000000.json", "a/ml_evaluation_20250101.json", f"{expired}/notes"]
+    paths = [*kept, expired]
     reports = store.table("reports")
     reports.replace(frame(spark, schemas.EVALUATION_REPORTS, [{"file_path": p, "body": p} for p in paths]))
     for _ in range(2):

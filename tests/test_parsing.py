@@ -19,6 +19,10 @@ def apply(spark, function, texts) -> dict:
     return dict(rows.select("text", function(F.col("text"))).collect())
 
 
+def csv_record(line):
+    return F.transform(parsing.csv_fields(line), parsing.unquoted)
+
+
 def test_amounts_are_rounded_half_away_from_zero(spark):
     cases = {"12": "12.00", " $1,234.5 ": "1234.50", "-$8.00": "-8.00", "12.505": "12.51", "-0.005": "-0.01"}
     cases |= {"+007": "7.00", "9999999999999.994": "9999999999999.99", "0.00" + "4" * 60: "0.00"}
@@ -75,13 +79,13 @@ def test_csv_fields_read_what_a_csv_writer_wrote(spark, records):
         return text.getvalue()
 
     expected = {line(fields): [field or None for field in fields] for fields in records}
-    assert apply(spark, parsing.csv_fields, expected) == expected
+    assert apply(spark, csv_record, expected) == expected
 
 
 def test_broken_quoting_is_noticed_however_long_the_line(spark):
     long_field = 'x""' * 50_000
     broken = ['a,"cut', 'a"b,c', '"a"b,c', '"a"",c', f'a,"{long_field}']
-    found = apply(spark, parsing.csv_fields, [*broken, f'a,"{long_field}"'])
+    found = apply(spark, csv_record, [*broken, f'a,"{long_field}"'])
     assert [found.pop(line) for line in broken] == [None] * len(broken)
     assert list(found.values()) == [["a", 'x"' * 50_000]]
 
