@@ -8,6 +8,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import ArithmeticException, DateTimeException, NumberFormatException
+
 from tallyhouse.cli import analytics, etl, models, streams
 from tallyhouse.cli.options import add_options, read_options
 from tallyhouse.errors import TallyhouseError
@@ -16,6 +18,9 @@ from tallyhouse.sources.tables import Table
 
 COMMANDS = (*etl.COMMANDS, *analytics.COMMANDS, *models.COMMANDS, *streams.COMMANDS)
 
+# Failures whose message says all. Spark raises the last three when an analyst's SQL meets a bad value.
+EXPLAINED_ERRORS = (TallyhouseError, ArithmeticException, DateTimeException, NumberFormatException)
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Transaction analytics on Spark.")
@@ -43,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             Table(spark, arguments.save_to).replace(result)
         elif result is not None:
             result.show(arguments.show, truncate=False)
-    except TallyhouseError as error:
+    except EXPLAINED_ERRORS as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from tallyhouse.models.seasonal import SeasonalModel
 from tallyhouse.models.sequence import SequenceModel
 from tallyhouse.models.store import ModelStore
 from tallyhouse.operators.series import daily_series
-from tallyhouse.operators.trends import HORIZON_DAYS, forecast_accuracy
+from tallyhouse.operators.trends import HORIZON_DAYS, accuracy_figures
 from tallyhouse.session import concurrently, materialize
 from tallyhouse.sources.exports import write_csv
+from tallyhouse.sources.tables import Table
 
 
 def train_daily_regression(
@@ -25,8 +28,9 @@ def train_daily_regression(
     days = materialize(training_days(transactions))
     model = DailyRegression.fit(days.where("data_split = 'train'"))
     fitted = days.withColumn("predicted", model.prediction())
-    errors = forecast_accuracy(fitted.where("data_split = 'test'"), actual="total_amount").first()
-    metrics = {"mse": errors.rmse**2, "rmse": errors.rmse, "r2": errors.r2}
+    errors = accuracy_figures("total_amount", "predicted")
+    rmse, r2 = fitted.where("data_split = 'test'").agg(errors["rmse"], errors["r2"]).first()
+    metrics = {"mse": rmse**2, "rmse": rmse, "r2": r2}
     parameters = {"version": store.save(name, model), "features": daily_regression.FEATURES}
     store.record_run(name, parameters, metrics)
     return fitted.select(
@@ -79,14 +83,15 @@ def train_sequence_model(
 
 def _history_metrics(history: DataFrame) -> dict[str, float | None]:
     """Statistics of the series that a model was fitted to, and its errors on that series."""
-    statistics = history.agg(
+    errors = accuracy_figures("actual", "yhat")
+    figures = history.agg(
         mean("actual").alias("series_mean"),
         sample_std("actual").alias("series_std"),
         F.min("actual").cast("double").alias("series_min"),
         F.max("actual").cast("double").alias("series_max"),
+        *[figure.alias(f"train_{name}") for name, figure in errors.items()],
     )
-    errors = forecast_accuracy(history, predicted="yhat").drop("skipped_count").first().asDict()
-    return {**statistics.first().asDict(), **{f"train_{name}": value for name, value in errors.items()}}
+    return figures.first().asDict()
 
 
 def train_account_arima(
@@ -97,20 +102,21 @@ def train_account_arima(
     orders: arima.Orders = arima.DEFAULT_ORDERS,
 ) -> DataFrame:
     """Fit an ARIMA model to every account, store the models as a table and forecast from that table."""
-    models = store.table(name)
-    models.replace(arima.fit_account_models(transactions, orders))
+    store.table(name).replace(arima.fit_account_models(transactions, orders))
+    store.record_run(name, {**asdict(orders), "horizon": horizon}, {})
+    return _forecast_accounts(store.table(name), horizon)
+
+
+def _forecast_accounts(models: Table, horizon: int) -> DataFrame:
     return arima.forecast_series(models.read(), horizon).withColumnsRenamed(
-        {
-            "ds": "forecast_date",
-            "yhat": "predicted_amount",
-            "yhat_lower": "lower_bound",
-            "yhat_upper": "upper_bound",
-        }
+        {"ds": "forecast_date", "yhat": "predicted_amount", "yhat_lower": "lower_bound", "yhat_upper": "upper_bound"}
     )
 
 
 def forecast_with_saved_model(store: ModelStore, name: str, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """The next ``horizon`` days by the saved forecaster ``name``, without its training data."""
+    """The next ``horizon`` days by the saved forecaster or table of account models ``name``."""
+    if store.table(name).exists():
+        return _forecast_accounts(store.table(name), horizon)
     model = store.load(name)
     if not hasattr(model, "forecast"):
         raise UnknownModelError(f"The model {name!r} is a {type(model).__name__}, not a forecaster")

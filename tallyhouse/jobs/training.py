@@ -102,7 +102,8 @@ def _save(detector: Detector, flagged: DataFrame, store: ModelStore, name: str,
         store.spark, lambda: store.save(name, detector), lambda: detection_metrics(flagged)
     )
     parameters = {"version": version, "features": detector.scaling.features, **settings}
-    store.record_run(name, parameters, {**metrics, "threshold": detector.threshold})
+    loss = {"loss": metrics["mean_score"]} if isinstance(detector, LinearAutoencoder) else {}
+    store.record_run(name, parameters, {**metrics, **loss, "threshold": detector.threshold})
 
 
 def contamination_sweep(

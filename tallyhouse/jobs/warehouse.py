@@ -56,8 +56,11 @@ def upsert_warehouse(feed: DataFrame, warehouse: Table, seed: DataFrame | None =
 
 
 def merge_into_warehouse(updates: DataFrame, warehouse: Table, seed: DataFrame | None = None) -> None:
-    """Merge typed rows, one per ``tx_id``. A warehouse that does not exist starts as ``seed``, or empty."""
+    """Merge typed rows, one per ``tx_id``, and store the result in the standard schema.
+
+    A warehouse that does not exist starts as ``seed``, or empty.
+    """
     if seed is None:
         warehouse.create(schemas.LEDGER)
-    stored = warehouse.read() if warehouse.exists() else seed
+    stored = schemas.as_ledger(warehouse.read()) if warehouse.exists() else seed
     warehouse.replace(conform.merge_transactions(stored, updates), check=has_unique("tx_id"))

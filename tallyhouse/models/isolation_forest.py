@@ -75,7 +75,7 @@ class IsolationForest(Detector):
         trees = list(zip(*map(np.array, (self.split_features, self.split_values, self.path_lengths))))
 
         def isolation_score(*features: pd.Series) -> pd.Series:
-            return pd.Series(2.0 ** -_mean_path_length(np.column_stack(features), trees))
+            return pd.Series(2.0 ** -_mean_path_length(np.stack(features), trees))
 
         return F.pandas_udf(isolation_score, "double")(*self.scaling.standardized())
 
@@ -114,14 +114,14 @@ def _grow_tree(points: np.ndarray, random: np.random.Generator) -> tuple[np.ndar
     return features, values, lengths
 
 
-def _mean_path_length(points: np.ndarray, trees: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
-    """Walk all points down each tree together, one level at a time."""
-    cells, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
-    summed = np.zeros(len(points))
+def _mean_path_length(columns: np.ndarray, trees: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """Walk all points, given feature by feature, down each tree together, one level at a time."""
+    size = columns.shape[1]
+    cells, points, summed = columns.ravel(), np.arange(size), np.zeros(size)
     for features, values, lengths in trees:
-        nodes = np.ones(len(points), dtype=np.intp)
+        nodes, column_starts = np.ones(size, dtype=np.intp), features * size
         for _ in range(DEPTH):
-            above = cells.take(row_starts + features.take(nodes)) > values.take(nodes)
+            above = cells.take(column_starts.take(nodes) + points) > values.take(nodes)
             nodes += nodes + above
         summed += lengths.take(nodes - 2**DEPTH)
     return summed / len(trees)

@@ -43,8 +43,8 @@ class FeatureScaling(SavedModel):
         return self._scaled(self.lows, self._ranges())
 
     def min_max_centered(self) -> list[Column]:
-        """:meth:`min_max` less its mean."""
-        return self._scaled(self.means, self._ranges())
+        """:meth:`min_max` less its mean, without the last digits, which depend on the order of summing."""
+        return self._scaled([float(f"{mean:.8g}") for mean in self.means], self._ranges())
 
     def _ranges(self) -> list[float]:
         return [high - low for low, high in zip(self.lows, self.highs)]

@@ -34,9 +34,14 @@ def latest_transactions(transactions: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
+def account_rows(transactions: DataFrame) -> DataFrame:
+    """The usable transactions that belong to an account, and whether they are ``on_weekend``."""
+    return usable(transactions, "account_id").withColumn("on_weekend", is_weekend())
+
+
 def amount_figures() -> list[Column]:
-    """Aggregates: level and spread of the amounts, and how weekends differ from weekdays."""
-    weekend = is_weekend()
+    """Aggregates of :func:`account_rows`: level and spread of the amounts, and the weekend's premium."""
+    weekend = F.col("on_weekend")
     weekend_total, weekend_count = total(where=weekend), F.count_if(weekend)
     weekday_total, weekday_count = total() - weekend_total, F.count("*") - weekend_count
     premium = percent(
@@ -99,7 +104,7 @@ def _concentration() -> Column:
 
 def account_profile(transactions: DataFrame) -> DataFrame:
     """All indicators of each account and its health score. Spark skips the joins whose columns go unused."""
-    rows = usable(transactions, "account_id")
+    rows = account_rows(transactions)
     spent, days = F.col("total_amount"), F.col("active_days")
     indicators = (
         exact_quantiles(rows, ["account_id"], "amount", {"median_transaction": 0.5}, *amount_figures())
@@ -158,7 +163,7 @@ def health_score(transactions: DataFrame) -> DataFrame:
 
 def risk_profile(transactions: DataFrame) -> DataFrame:
     """Each account's risk figures. They need a second pass, which holds every row against its account."""
-    rows = usable(transactions, "account_id")
+    rows = account_rows(transactions)
     standards = rows.groupBy("account_id").agg(*amount_figures()).drop("volatility")
     amount, count = F.col("amount"), F.col("transaction_count")
     is_large = amount * count > F.col("total_amount") * LARGE_MULTIPLE

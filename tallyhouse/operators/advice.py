@@ -11,7 +11,6 @@ from tallyhouse.functions.formatting import dollars, or_not_available, whole_num
 from tallyhouse.operators import accounts
 from tallyhouse.operators.budgets import spent_this_month, with_budget_usage
 from tallyhouse.operators.categories import category_growth
-from tallyhouse.operators.selection import usable
 
 # The values that a figure must exceed to be worth a message.
 PROJECTED_BUDGET_PCT = 100
@@ -38,7 +37,7 @@ def spending_alerts(transactions: DataFrame, budgets: DataFrame, today: date) ->
         )
         return F.when(F.col(figure) > above, message)
 
-    by_account = usable(transactions, "account_id").groupBy("account_id")
+    by_account = accounts.account_rows(transactions).groupBy("account_id")
     spending = by_account.agg(spent_this_month(today), *accounts.amount_figures())
     return _rows_that_apply(
         with_budget_usage(spending, budgets, today),

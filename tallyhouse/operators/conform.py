@@ -112,30 +112,26 @@ def conform_records(records: DataFrame, merchant_categories: DataFrame) -> DataF
 
 
 def merge_transactions(warehouse: DataFrame, updates: DataFrame) -> DataFrame:
-    """The warehouse with ``updates``, one row per ``tx_id``, inserted or written over the stored values.
+    """The warehouse with ``updates``, one row per ``tx_id``, inserted or written over the ``FEED_VALUES``.
 
-    Columns that the feed does not deliver are kept. ``change_type`` tells what this merge did to a row:
-    ``inserted``, ``updated`` or ``unchanged``.
+    Other columns of the updates, such as a derived category, only fill what the warehouse lacks.
+    ``change_type`` tells what this merge did to the feed values: ``inserted``, ``updated`` or ``unchanged``.
     """
-    new = F.col("_new")
-    is_insert = F.col("_stored").isNull()
-    follows_feed = {
+    stored = warehouse.drop("change_type")
+    derived = [name for name in updates.columns if name in stored.columns and name not in ("tx_id", *FEED_VALUES)]
+    new, is_insert = F.col("_new"), F.col("_stored").isNull()
+    replacements = {
         "normalized_amount": F.when(new.isNotNull() & ~new.amount.eqNullSafe(F.col("amount")), new.amount),
         "created_at": F.when(is_insert, F.current_timestamp()),
         **{name: F.when(new.isNotNull(), new[name]) for name in FEED_VALUES},
+        **{name: F.when(F.col(name).isNull(), F.col("_derived")[name]) for name in derived},
     }
-    change_type = (
-        F.when(is_insert, "inserted").when(new != F.struct(*FEED_VALUES), "updated").otherwise("unchanged")
-    )
-    stored = warehouse.drop("change_type")
+    change_type = F.when(is_insert, "inserted").when(new != F.struct(*FEED_VALUES), "updated").otherwise("unchanged")
+    arriving = updates.select("tx_id", F.struct(*FEED_VALUES).alias("_new"), F.struct(*derived).alias("_derived"))
     return (
         stored.withColumn("_stored", F.lit(True))
-        .join(updates.select("tx_id", F.struct(*FEED_VALUES).alias("_new")), "tx_id", "full")
-        .select(
-            *[
-                follows_feed[name].otherwise(F.col(name)).alias(name) if name in follows_feed else name
-                for name in stored.columns
-            ],
-            change_type.alias("change_type"),
-        )
+        .join(arriving, "tx_id", "full")
+        .withColumn("change_type", change_type)
+        .withColumns({name: value.otherwise(F.col(name)) for name, value in replacements.items()})
+        .select(*stored.columns, "change_type")
     )

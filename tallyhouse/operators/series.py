@@ -13,7 +13,7 @@ from tallyhouse.functions.stats import mean, or_zero, population_std, ratio, tot
 from tallyhouse.operators.selection import usable
 from tallyhouse.operators.spending import daily_totals
 from tallyhouse.schemas import TOTAL
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import fixed_partitions
 
 LOOKBACK_DAYS = 30
 RECENT_DAYS = (14, 30)
@@ -63,7 +63,7 @@ def account_series(transactions: DataFrame) -> DataFrame:
 
 def _account_days(transactions: DataFrame) -> DataFrame:
     # Filling gaps multiplies these rows, so adaptive execution must not merge partitions by their size.
-    partitions = shuffle_partitions(transactions.sparkSession)
+    partitions = fixed_partitions(transactions.sparkSession)
     return daily_totals(transactions, ["account_id"]).repartition(partitions, "account_id")
 
 

@@ -138,7 +138,7 @@ def sync_statistics(warehouse: DataFrame, before: DataFrame, after: DataFrame) -
 
 def dataset_profile(transactions: DataFrame) -> DataFrame:
     """One row per numeric column, ``mcc`` included, with its statistics and the table's size and span."""
-    rows = transactions.withColumn("mcc", parse_code(F.col("mcc").cast("string")))
+    rows = transactions.withColumn("mcc", parse_code(F.col("mcc").cast("string")).cast("decimal(9,0)"))
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -75,21 +75,22 @@ def cash_flow_forecast(transactions: DataFrame, horizon: int = HORIZON_DAYS, rec
     )
 
 
-def forecast_accuracy(
-    points: DataFrame, keys: Sequence[str] = (), actual: str = "actual", predicted: str = "predicted"
-) -> DataFrame:
-    """MAPE, RMSE, MAE and R² of each group, over the points at which both values are finite."""
-    is_usable = is_finite(actual) & is_finite(predicted)
-    truth, error = F.col("truth"), F.col("error")
-    errors = points.withColumn("truth", F.when(is_usable, F.col(actual).cast("double"))).withColumn(
-        "error", truth - F.col(predicted)
-    )
+def forecast_accuracy(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The :func:`accuracy_figures` of each group of points with an ``actual`` and a ``predicted`` value."""
+    figures = accuracy_figures("actual", "predicted")
+    return points.groupBy(*keys).agg(*[figure.alias(name) for name, figure in figures.items()])
+
+
+def accuracy_figures(actual: str, predicted: str) -> dict[str, Column]:
+    """Aggregates: MAPE, RMSE, MAE and R² over the points at which both values are finite."""
+    truth = F.when(is_finite(actual) & is_finite(predicted), F.col(actual).cast("double"))
+    error = truth - F.col(predicted)
     mse = F.avg(error**2)
-    return errors.groupBy(*keys).agg(
-        F.count(error).alias("point_count"),
-        (F.count("*") - F.count(error)).alias("skipped_count"),
-        (100 * F.avg(F.abs(error) / F.greatest(F.abs(truth), F.lit(sys.float_info.epsilon)))).alias("mape"),
-        F.sqrt(mse).alias("rmse"),
-        F.avg(F.abs(error)).alias("mae"),
-        (1 - F.try_divide(mse, population_std(truth) ** 2)).alias("r2"),
-    )
+    return {
+        "point_count": F.count(error),
+        "skipped_count": F.count("*") - F.count(error),
+        "mape": 100 * F.avg(F.abs(error) / F.greatest(F.abs(truth), F.lit(sys.float_info.epsilon))),
+        "rmse": F.sqrt(mse),
+        "mae": F.avg(F.abs(error)),
+        "r2": 1 - F.try_divide(mse, population_std(truth) ** 2),
+    }

@@ -1,6 +1,8 @@
 """Declared schemas of the stored tables. Nothing in the library infers types from data."""
 
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 MONEY = "decimal(15,2)"
 TOTAL = "decimal(25,2)"
@@ -67,3 +69,22 @@ TABLES = {
 
 def column_names(schema: str) -> list[str]:
     return StructType.fromDDL(schema).names
+
+
+def as_ledger(transactions: DataFrame) -> DataFrame:
+    """Transactions of any store with the columns and types of ``LEDGER``, followed by their other columns.
+
+    Stores may lack columns, hold amounts as doubles and codes as numbers, or call the time ``timestamp``.
+    """
+    rows = transactions.withColumnRenamed("timestamp", "tx_time")
+    standard = StructType.fromDDL(LEDGER)
+
+    def stored(name: str) -> Column:
+        if name not in rows.columns:
+            return F.lit(None)
+        if name == "mcc" and isinstance(rows.schema[name].dataType, IntegralType):
+            return F.when(F.col(name).isNotNull(), F.format_string("%04d", name))
+        return F.col(name)
+
+    others = [name for name in rows.columns if name not in standard.names]
+    return rows.select(*[stored(f.name).try_cast(f.dataType).alias(f.name) for f in standard], *others)

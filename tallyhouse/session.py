@@ -18,6 +18,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -40,9 +41,17 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The configured width of a shuffle, for the few that adaptive execution should leave alone."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def fixed_partitions(spark: SparkSession) -> int:
+    """The width of the few shuffles that adaptive execution cannot size.
+
+    A cluster may grow, so its configured width counts. A local session has no use for more than its cores.
+    """
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(width, cores(spark)) if _is_local(spark) else width
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()

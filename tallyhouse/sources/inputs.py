@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import MissingInputError
-from tallyhouse.schemas import LEDGER, RAW_TRANSACTIONS, TABLES
+from tallyhouse.schemas import LEDGER, RAW_TRANSACTIONS, TABLES, as_ledger
 from tallyhouse.session import use_utc
 from tallyhouse.sources import files
 from tallyhouse.sources.tables import Table
@@ -26,7 +26,8 @@ def read_location(spark: SparkSession, location: str, schema: str) -> DataFrame:
 
 
 def read_transactions(spark: SparkSession, location: str) -> DataFrame:
-    return read_location(spark, location, LEDGER)
+    """The typed transactions of the warehouse, the analytics store or the curated zone."""
+    return as_ledger(read_location(spark, location, LEDGER))
 
 
 def read_feed(spark: SparkSession, location: str) -> DataFrame:
@@ -48,6 +49,8 @@ def stream_location(
     use_utc(spark)
     if not files.exists(spark, location):
         raise MissingInputError(f"No files to stream at {location}")
+    if Table(spark, location).was_started():
+        raise MissingInputError(f"{location} is a published table; only a folder of plain files can be streamed")
     if files.is_file(spark, location):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = location.rpartition("/")

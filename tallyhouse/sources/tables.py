@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from dataclasses import dataclass
+from typing import Any, NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,45 +30,40 @@ COMMIT = "commit"
 Check = Callable[[DataFrame], None]
 
 
-class _Commit(NamedTuple):
+class _Entry(NamedTuple):
+    """A file in the log. Its name holds these fields, and its text tells readers the table's layout."""
+
     number: int
     mode: str
-    label: str
-
-    @classmethod
-    def from_name(cls, name: str) -> _Commit:
-        number, mode, label = name.split("@")
-        return cls(int(number), mode, unquote(label))
+    quoted_label: str
 
     @property
     def name(self) -> str:
-        return f"{self.number:010d}@{self.mode}@{quote(self.label, safe='')}"
+        return f"{self.number:010d}@{self.mode}@{self.quoted_label}"
 
 
+@dataclass
 class Table:
-    """A folder of published commits.
+    """A folder of published commits. Reading it needs only the ``path``.
 
     A write may carry a ``label``, such as a run date or a batch number. A write whose label the table has
     seen before is skipped, which is what makes retries harmless. It may also carry a ``check`` that gets
     the rows as they were stored, and raises to keep them from being published.
 
     With ``gather``, a write shuffles each partition into few files; adaptive execution splits large ones.
+    With ``keys``, an appended row takes the place of any earlier one with the same keys.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        gather: bool = False,
-        file_format: str = "parquet",
-    ):
-        use_utc(spark)
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._partition_by = list(partition_by)
-        self._gather = gather
-        self._format = file_format
+    spark: SparkSession
+    path: str
+    partition_by: Sequence[str] = ()
+    gather: bool = False
+    keys: Sequence[str] = ()
+    file_format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        use_utc(self.spark)
+        self.path = self.path.rstrip("/")
 
     def exists(self) -> bool:
         return bool(self._log())
@@ -85,9 +81,9 @@ class Table:
     def create(self, schema: str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            commit = _Commit(self._next_number(), "replace", "")
-            files.make_folder(self.spark, self._folder(commit.number))
-            self._publish(commit, StructType.fromDDL(schema))
+            entry = _Entry(self._next_number(), "replace", "")
+            files.make_folder(self.spark, self._folder(entry.number))
+            self._publish(entry, self._layout(StructType.fromDDL(schema)))
 
     def append(self, rows: DataFrame, label: str, check: Check | None = None) -> bool:
         """Add ``rows``. Returns whether anything was written."""
@@ -97,52 +93,86 @@ class Table:
         """Make ``rows`` the whole content. Returns whether anything was written."""
         return self._write(rows, "replace", label, check)
 
+    def upsert(self, rows: DataFrame, label: str, compact_after: int = 24) -> None:
+        """Insert or replace ``rows``, which hold each of the ``keys`` at most once.
+
+        Only these rows are written. Now and then all current rows are, so that reads stay cheap.
+        """
+        self.append(rows, label)
+        if len(self._live()) > compact_after:
+            self.replace(self.read())
+
     def read(self) -> DataFrame:
-        return self._read_published(self._live()).drop(COMMIT)
+        entries = self._live()
+        layout = self._published_layout(entries)
+        versions = self._read(entries, layout)
+        return _latest(versions, layout["keys"]) if layout["keys"] and len(entries) > 1 else versions.drop(COMMIT)
 
     def read_label(self, label: str) -> DataFrame:
         """The rows that the write with this label stored."""
-        return self._read_published(self._log(label)).drop(COMMIT)
+        entries = self._log(label)
+        return self._read(entries, self._published_layout(entries)).drop(COMMIT)
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """Of a table with ``keys``, the rows that equal one of the distinct rows ``wanted`` in its columns.
+
+        The table is scanned, but while ``wanted`` is small only the matching versions are shuffled.
+        """
+
+        def among(rows: DataFrame, choice: DataFrame) -> DataFrame:
+            return attach(rows, choice, choice.columns, self.keys[0], "semi")
+
+        entries = self._live()
+        versions = self._read(entries, self._published_layout(entries))
+        if set(wanted.columns) <= set(self.keys):
+            return _latest(among(versions, wanted), self.keys)
+        # An earlier version may match where the current one no longer does.
+        candidates = among(versions, wanted).select(*self.keys).distinct()
+        return among(_latest(among(versions, candidates), self.keys), wanted)
 
     def superseded(self) -> list[str]:
         """Folders of replaced commits and of abandoned writes, which the table no longer reads."""
-        live = {commit.number for commit in self._live()}
-        return [self._folder(n) for n in self._numbers() if n not in live and n < max(live, default=0)]
+        live = {entry.number for entry in self._live()}
+        newest = max(live, default=0)
+        return [self._folder(number) for number in self._numbers() if number not in live and number < newest]
 
     def _write(self, rows: DataFrame, mode: str, label: str, check: Check | None) -> bool:
         if label and self.has_label(label):
             return False
-        commit = _Commit(self._next_number(), mode, label)
-        if self._gather:
-            rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.format(self._format).partitionBy(self._partition_by).save(self._folder(commit.number))
+        entry, layout = _Entry(self._next_number(), mode, quote(label, safe="")), self._layout(rows.schema)
+        if self.gather:
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.format(self.file_format).partitionBy(*self.partition_by).save(self._folder(entry.number))
         if check is not None:
-            check(self._read([commit], rows.schema).drop(COMMIT))
-        self._publish(commit, rows.schema)
+            check(self._read([entry], layout).drop(COMMIT))
+        self._publish(entry, layout)
         return True
 
-    def _publish(self, commit: _Commit, schema: StructType) -> None:
-        files.write_text(self.spark, f"{self.path}/_log/{commit.name}", schema.json())
+    def _layout(self, schema: StructType) -> dict[str, Any]:
+        return {"format": self.file_format, "keys": list(self.keys), "schema": schema.jsonValue()}
+
+    def _publish(self, entry: _Entry, layout: dict[str, Any]) -> None:
+        files.write_text(self.spark, f"{self.path}/_log/{entry.name}", json.dumps(layout))
 
-    def _read_published(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
+    def _published_layout(self, entries: list[_Entry]) -> dict[str, Any]:
+        if not entries:
             raise MissingInputError(f"Nothing has been published at {self.path}")
-        entry = files.read_text(self.spark, f"{self.path}/_log/{commits[-1].name}")
-        return self._read(commits, StructType.fromJson(json.loads(entry)))
+        return json.loads(files.read_text(self.spark, f"{self.path}/_log/{entries[-1].name}"))
 
-    def _read(self, commits: list[_Commit], schema: StructType) -> DataFrame:
-        stored = StructType(list(schema.fields)).add(COMMIT, "long")
-        reader = self.spark.read.format(self._format).schema(stored).option("basePath", self.path)
-        return reader.load([self._folder(commit.number) for commit in commits]).select(*stored.names)
+    def _read(self, entries: list[_Entry], layout: dict[str, Any]) -> DataFrame:
+        schema = StructType.fromJson(layout["schema"]).add(COMMIT, "long")
+        reader = self.spark.read.format(layout["format"]).schema(schema).option("basePath", self.path)
+        return reader.load([self._folder(entry.number) for entry in entries]).select(*schema.names)
 
-    def _log(self, label: str | None = None) -> list[_Commit]:
+    def _log(self, label: str | None = None) -> list[_Entry]:
         pattern = "[0-9]*" if label is None else f"[0-9]*@{quote(label, safe='')}"
-        return [_Commit.from_name(name) for name in files.list_names(self.spark, f"{self.path}/_log", pattern)]
+        names = [name.split("@") for name in files.list_names(self.spark, f"{self.path}/_log", pattern)]
+        return [_Entry(int(number), mode, quoted_label) for number, mode, quoted_label in names]
 
-    def _live(self) -> list[_Commit]:
+    def _live(self) -> list[_Entry]:
         log = self._log()
-        start = max((commit.number for commit in log if commit.mode == "replace"), default=0)
-        return [commit for commit in log if commit.number >= start]
+        start = max((entry.number for entry in log if entry.mode == "replace"), default=0)
+        return [entry for entry in log if entry.number >= start]
 
     def _numbers(self) -> list[int]:
         names = files.list_names(self.spark, self.path, f"{COMMIT}=*")
@@ -163,44 +193,5 @@ def processed_zone(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, DAY_PARTITIONS, gather=True)
 
 
-class KeyedTable(Table):
-    """A table with one current row per key, whose updates cost as much as the rows that change.
-
-    An upsert appends the new versions, and readers take each key's latest. After ``compact_after``
-    upserts the current rows are written out again, so that reads stay cheap.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 24):
-        super().__init__(spark, path)
-        self._keys = list(keys)
-        self._compact_after = compact_after
-
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
-        self.append(rows, label)
-        if len(self._live()) > self._compact_after:
-            self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        commits = self._live()
-        versions = self._read_published(commits)
-        return versions.drop(COMMIT) if len(commits) == 1 else self._current(versions)
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal one of the distinct rows of ``wanted`` in all of its columns.
-
-        The table is scanned, but while ``wanted`` is small only the matching versions are shuffled.
-        """
-
-        def among(rows: DataFrame, choice: DataFrame) -> DataFrame:
-            return attach(rows, choice, choice.columns, self._keys[0], "semi")
-
-        versions = self._read_published(self._live())
-        if set(wanted.columns) <= set(self._keys):
-            return self._current(among(versions, wanted))
-        # An earlier version may match where the current one no longer does.
-        candidates = among(versions, wanted).select(*self._keys).distinct()
-        return among(self._current(among(versions, candidates)), wanted)
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        return first_row(versions, self._keys, [F.desc(COMMIT)]).drop(COMMIT)
+def _latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return first_row(versions, keys, [F.desc(COMMIT)]).drop(COMMIT)

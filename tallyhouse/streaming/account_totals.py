@@ -11,7 +11,7 @@ from tallyhouse.operators.cleaning import latest_versions
 from tallyhouse.operators.selection import having
 from tallyhouse.schemas import column_names
 from tallyhouse.session import materialize, measure
-from tallyhouse.sources.tables import KeyedTable
+from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.runner import each_batch, result_location
 
 _VALUES = ("account_id", "tx_time", "amount")
@@ -30,8 +30,8 @@ class AccountTotals:
 
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
-        self.transactions = KeyedTable(spark, f"{output}/transactions", ["tx_id"])
-        self._totals = KeyedTable(spark, result_location(output), ["account_id"])
+        self.transactions = Table(spark, f"{output}/transactions", keys=["tx_id"])
+        self._totals = Table(spark, result_location(output), keys=["account_id"])
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         self.transactions.create(TRANSACTIONS_SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.budgets import budget_crossings, monthly_charges
 from tallyhouse.plans.lookups import attach
 from tallyhouse.session import materialize, measure
-from tallyhouse.sources.tables import KeyedTable, Table
+from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.runner import each_batch, result_location
 
 _ACCOUNT_MONTH = ["account_id", "month_start"]
@@ -32,7 +32,7 @@ class BudgetAlerts:
         self._budgets = budgets
         self._output = output
         self._charges = Table(spark, f"{output}/charges", ["month_start"])
-        self._alerts = KeyedTable(spark, result_location(output), _ACCOUNT_MONTH)
+        self._alerts = Table(spark, result_location(output), keys=_ACCOUNT_MONTH)
 
     def start(self, transactions: DataFrame, interval: str | None = None) -> StreamingQuery:
         self._alerts.create(ALERTS_SCHEMA)

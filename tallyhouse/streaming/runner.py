@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.session import configured, cores
+from tallyhouse.session import configured, fixed_partitions
 
 # State that grows with the feed is kept in RocksDB, off the heap, and only its changes are checkpointed.
 LARGE_STATE = {
@@ -15,6 +15,7 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # State with one row per calendar day is combined before the shuffle and needs few partitions.
@@ -43,10 +44,10 @@ def each_result(
 def append_to_files(stream: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append the stream exactly once to the Parquet files at :func:`result_location`.
 
-    Its state gets one partition for each core that the application has when the stream first starts.
+    The number of partitions of its state is fixed when the stream first starts.
     """
     writer = stream.writeStream.format("parquet").option("path", result_location(output))
-    settings = {**LARGE_STATE, "spark.sql.shuffle.partitions": str(cores(stream.sparkSession))}
+    settings = {**LARGE_STATE, "spark.sql.shuffle.partitions": str(fixed_partitions(stream.sparkSession))}
     return _start(stream, writer, output, interval, settings)
 
 

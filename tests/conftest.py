@@ -22,6 +22,8 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
+        # The tests run many short plans, for which quick compilation beats thorough optimization.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

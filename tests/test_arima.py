@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tallyhouse.jobs.forecasting import train_account_arima
+from tallyhouse.jobs.forecasting import forecast_with_saved_model, train_account_arima
 from tallyhouse.models.arima import SEARCHED_ORDERS, Orders, fit_account_models
 from tests.support.rows import by_key, ledger, one_per_day, values
 
@@ -48,6 +48,7 @@ def test_every_fit_is_near_the_best_on_a_fine_grid_and_is_continued_by_its_defin
     predicted = values(forecasts, "account_id", "forecast_date", "predicted_amount")
 
     assert set(models) == set(series)
+    assert forecast_with_saved_model(store, "account_arima", horizon=45).count() == 45 * len(series)
     grid = np.linspace(-0.99, 0.99, 199)
     for name, totals in series.items():
         model, days = models[name], len(totals) - 1

@@ -73,6 +73,7 @@ def test_sql_sees_tables_and_views_and_explains_its_faults(run):
     assert "|41 |" in run("sql --data-dir @ --text 'SELECT count(*) n FROM ledger'")
     assert "|40 |" in run("sql --transactions @ledger.parquet --text 'SELECT count(*) n FROM daily_spending'")
     assert "nothing" in run("sql --data-dir @ --text 'SELECT nothing FROM ledger'", exit_code=1)
+    assert "DIVIDE_BY_ZERO" in run("sql --data-dir @ --text 'SELECT amount / 0 FROM ledger'", exit_code=1)
 
 
 def test_a_model_trained_by_one_command_is_used_by_another(run):

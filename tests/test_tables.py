@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import LocationInUseError, MissingInputError, VerificationError
 from tallyhouse.jobs.checks import has_row_count, has_unique
-from tallyhouse.sources.inputs import read_if_present, read_location
+from tallyhouse.sources.inputs import read_if_present, read_location, stream_location
 from tallyhouse.sources.jdbc import JdbcTable
-from tallyhouse.sources.tables import KeyedTable, Table
+from tallyhouse.sources.tables import Table
 from tests.support.rows import frame, values
 
 
@@ -74,17 +74,23 @@ def test_plain_files_can_be_read_but_are_never_written_over(spark, table):
     assert values(read_location(spark, table.path, "id long"), "id") == [0, 1, 2]
 
 
+def test_a_published_table_is_not_streamed_with_its_superseded_files(spark, table):
+    table.replace(spark.range(1))
+    with pytest.raises(MissingInputError, match="published table"):
+        stream_location(spark, table.path, "id long")
+
+
 @pytest.mark.parametrize("compact_after", [1, 24])
 def test_a_keyed_table_shows_the_latest_version_of_each_key(spark, tmp_path, compact_after):
     def owners(*pairs):
         return frame(spark, "id int, owner string", [{"id": key, "owner": owner} for key, owner in pairs])
 
-    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after)
-    table.upsert(owners((1, "a"), (2, "a"), (3, "b")), "first")
-    table.upsert(owners((2, "b"), (3, "a"), (4, "c")), "second")
-    table.upsert(owners((1, "a"), (2, "a"), (3, "b")), "first")
+    table = Table(spark, str(tmp_path), keys=["id"])
+    table.upsert(owners((1, "a"), (2, "a"), (3, "b")), "first", compact_after)
+    table.upsert(owners((2, "b"), (3, "a"), (4, "c")), "second", compact_after)
+    table.upsert(owners((1, "a"), (2, "a"), (3, "b")), "first", compact_after)
 
-    assert values(table.read(), "id", "owner") == [(1, "a"), (2, "b"), (3, "a"), (4, "c")]
+    assert values(Table(spark, table.path).read(), "id", "owner") == [(1, "a"), (2, "b"), (3, "a"), (4, "c")]
     assert values(table.read_matching(owners((2, "")).select("id")), "owner") == ["b"]
     assert values(table.read_matching(owners((0, "a")).select("owner")), "id") == [1, 3]
 

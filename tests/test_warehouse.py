@@ -11,6 +11,7 @@ from tallyhouse.jobs.predictions import rule_predictions, store_predictions
 from tallyhouse.jobs.warehouse import init_warehouse, merge_into_warehouse, reload_warehouse, upsert_warehouse
 from tallyhouse.operators.cleaning import clean_transactions
 from tallyhouse.operators.stores import store_status
+from tallyhouse.sources.inputs import read_transactions
 from tallyhouse.sources.tables import Table
 from tests.support.faults import Stopped, failing_publication
 from tests.support.rows import by_key, delivery, feed, frame, ledger, money, transaction, values
@@ -88,6 +89,24 @@ def test_an_upsert_applies_the_last_valid_delivery_and_survives_a_stop(spark, wa
     assert values(warehouse.read(), *columns) == values(merged, *columns)
 
 
+def test_a_strict_warehouse_is_read_and_updated_in_the_standard_schema(spark, warehouse, aside):
+    rows = [delivery("a", merchant="x", mcc="0742"), delivery("b", merchant="x")]
+    reload_warehouse(feed(spark, rows), warehouse, aside)
+    assert read_transactions(spark, warehouse.path).dtypes == ledger(spark, []).dtypes
+
+    upsert_warehouse(feed(spark, [delivery("c", mcc="ab")]), warehouse)
+    assert values(warehouse.read(), "tx_id", "mcc") == [("a", "0742"), ("b", None), ("c", "ab")]
+
+
+def test_a_derived_category_fills_gaps_but_does_not_replace_the_banks(spark, warehouse):
+    def rows(**categories):
+        built = [transaction("2025-03-01", 1, tx_id=name, category=kind) for name, kind in categories.items()]
+        return ledger(spark, built)
+
+    merge_into_warehouse(rows(a="derived", b="derived", c="derived"), warehouse, seed=rows(a="bank", b=None))
+    assert values(warehouse.read(), "tx_id", "category") == [("a", "bank"), ("b", "derived"), ("c", "derived")]
+
+
 def test_a_merge_that_would_repeat_an_id_is_refused(spark, warehouse):
     with pytest.raises(VerificationError, match="twin"):
         merge_into_warehouse(ledger(spark, [transaction("2025-03-01", 1, tx_id="twin")] * 2), warehouse)
