@@ -53,17 +53,16 @@ def normalize_merchant(merchant: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of one CSV record, still to be :func:`unquoted`; null if the quoting is broken.
+    """The fields of one CSV record, with null for empty ones; null if the quoting is broken.
 
     ``from_csv`` would repair broken quotes and needs one layout for all rows, while uploads bring their
     own layouts and a cut-off line has to be noticed.
     """
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"))
-    well_quoted = line.rlike(rf"\A(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, fields)
 
+    def unquote(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
-def unquoted(field: Column) -> Column:
-    """The text of one of the :func:`csv_fields`; null if it is empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"))
+    well_quoted = line.rlike(rf"\A(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+\z")
+    return F.transform(F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, matched), unquote)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.operators.cleaning import as_processed
 from tallyhouse.operators.conform import UPLOADED_FIELDS, conform_records
-from tallyhouse.session import concurrently, materialize
+from tallyhouse.session import concurrently
 from tallyhouse.sources import uploads
 from tallyhouse.sources.inputs import read_if_present
 from tallyhouse.sources.tables import Table, processed_zone
@@ -40,7 +40,7 @@ def ingest_uploads(spark: SparkSession, landing: str, output: str) -> Table:
     rejected = Table(spark, f"{output}/rejected")
 
     def store(new_text: DataFrame, label: str) -> None:
-        lines = materialize(uploads.parse_lines(uploads.number_lines(new_text), [*PROCESSED_FIELDS.values()]))
+        lines = uploads.parse_uploads(new_text, list(PROCESSED_FIELDS.values()))
         fields = [F.col("record")[field].alias(name) for name, field in PROCESSED_FIELDS.items()]
         records = as_processed(lines.where("reason IS NULL").select("file_name", *fields))
         concurrently(

@@ -17,7 +17,7 @@ from tallyhouse.functions.categories import MODEL_LABELS
 from tallyhouse.models.base import SavedModel
 from tallyhouse.plans.balance import task_count
 from tallyhouse.plans.lookups import attach
-from tallyhouse.session import materialize, measure
+from tallyhouse.session import fixed_partitions, materialize, measure
 
 TREES = 100
 MAX_DEPTH = 12
@@ -68,8 +68,8 @@ class MemoClassifier(SavedModel):
         vocabulary, idf = _frequent_words(memos, documents)
         weighted = memos.groupBy(_known_words(vocabulary), "label").agg(F.sum("count").alias("weight"))
         weighted, size = measure(weighted, F.count("*"))
-        # The trees draw their samples by position, so a fixed order makes the forest repeatable.
-        tasks = task_count(examples.sparkSession, size)
+        # Every tree visits every example. They sample by position, so a fixed order makes them repeatable.
+        tasks = task_count(examples.sparkSession, size * TREES)
         ordered = weighted.repartition(tasks, "words", "label").sortWithinPartitions("words", "label")
         label_no = (F.array_position(F.lit(LABELS), F.col("label")) - 1).cast("double")
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
@@ -85,7 +85,7 @@ class MemoClassifier(SavedModel):
         Walking the trees costs far more than a lookup, so the forest judges each set of words only once.
         """
         worded = materialize(rows.withColumn("words", _known_words(self.vocabulary)).drop("description"))
-        distinct = worded.select("words").distinct()
+        distinct = worded.select("words").distinct().repartition(fixed_partitions(rows.sparkSession), "words")
         predicted = F.get(F.lit(LABELS), F.col("prediction").cast("int")).alias("predicted")
         verdicts = self.forest.transform(_with_features(distinct, self.vocabulary, self.idf))
         return attach(worded, verdicts.select("words", predicted), ["words"], id_column).drop("words")

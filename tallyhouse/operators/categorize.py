@@ -38,8 +38,9 @@ def overlay_predicted_categories(transactions: DataFrame, predictions: DataFrame
     )
     latest = first_row(candidates, ["transaction_id"], [F.desc("prediction_timestamp"), F.desc("id")])
     labelled = transactions.select("tx_id", MODEL_LABELS.category().alias("base_category"))
-    applies = (F.col("tx_id") == F.col("transaction_id")) & (F.col("base_category") == MODEL_LABELS.fallback)
-    return labelled.join(latest, applies, "left").select(
+    is_open = F.col("base_category") == MODEL_LABELS.fallback
+    predicted = labelled.where(is_open).join(latest, F.col("tx_id") == F.col("transaction_id"), "left")
+    return predicted.unionByName(labelled.where(~is_open), allowMissingColumns=True).select(
         "tx_id",
         "base_category",
         F.coalesce("predicted_category", "base_category").alias("category"),

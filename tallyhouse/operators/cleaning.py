@@ -30,9 +30,13 @@ def as_processed(rows: DataFrame) -> DataFrame:
 
 def valid_rows(feed: DataFrame) -> DataFrame:
     """The feed or processed rows that have an id and a readable time and amount, with those two typed."""
+    time = F.col("tx_time")
     if isinstance(feed.schema["tx_time"].dataType, StringType):
-        feed = feed.withColumn("tx_time", parse_time(F.col("tx_time")))
-    return usable(feed.withColumn("amount", parse_amount(F.col("amount"))), "tx_id")
+        time = parse_time(time)
+    # Filters stay above a generator. Pushed below a projection, they would parse every text a second time.
+    typed = F.inline(F.array(F.struct(time.alias("tx_time"), parse_amount(F.col("amount")).alias("amount"))))
+    others = [name for name in feed.columns if name not in ("tx_time", "amount")]
+    return usable(feed.select(*others, typed), "tx_id")
 
 
 def clean_transactions(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyhouse.functions.parsing import parse_amount, parse_code, parse_flag, p
 from tallyhouse.operators.categorize import with_merchant_category
 from tallyhouse.operators.cleaning import FEED_VALUES
 from tallyhouse.operators.quality import Rule, present, values_meet
+from tallyhouse.plans.lookups import weigh
 
 # The values of warehouse columns that a source does not have.
 COLUMN_DEFAULTS = {
@@ -116,9 +117,19 @@ def merge_transactions(warehouse: DataFrame, updates: DataFrame) -> DataFrame:
 
     Other columns of the updates, such as a derived category, only fill what the warehouse lacks.
     ``change_type`` tells what this merge did to the feed values: ``inserted``, ``updated`` or ``unchanged``.
+    While the updated ids are few enough to broadcast, the rest of the warehouse is not shuffled.
     """
     stored = warehouse.drop("change_type")
-    derived = [name for name in updates.columns if name in stored.columns and name not in ("tx_id", *FEED_VALUES)]
+    updates, are_few = weigh(updates.select(*[name for name in updates.columns if name in stored.columns]), ["tx_id"])
+    if not are_few:
+        return _merged(stored, updates)
+    ids = F.broadcast(updates.select("tx_id"))
+    untouched = stored.join(ids, "tx_id", "anti").withColumn("change_type", F.lit("unchanged"))
+    return _merged(stored.join(ids, "tx_id", "semi"), updates).unionByName(untouched)
+
+
+def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    derived = [name for name in updates.columns if name not in ("tx_id", *FEED_VALUES)]
     new, is_insert = F.col("_new"), F.col("_stored").isNull()
     replacements = {
         "normalized_amount": F.when(new.isNotNull() & ~new.amount.eqNullSafe(F.col("amount")), new.amount),

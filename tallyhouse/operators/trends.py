@@ -19,20 +19,20 @@ Z_95_PERCENT = 1.96
 def linear_trend_forecast(transactions: DataFrame, horizon: int = HORIZON_DAYS, min_days: int = 7) -> DataFrame:
     """Each account's daily totals followed by their least-squares line, which stops at 0, and the change."""
 
-    def point(day: Column, row_type: str, amount: Column) -> Column:
-        return F.struct(day.alias("series_date"), F.lit(row_type).alias("row_type"), amount.alias("amount"))
+    def point(day: Column, amount: Column) -> Column:
+        return F.struct(day.alias("series_date"), amount.alias("amount"))
 
     def prediction(ahead: Column) -> Column:
         day = F.date_add("last_date", ahead)
         on_line = F.col("level") + F.col("slope") * (F.unix_date(day) - F.col("middle_day"))
-        return point(day, "Predicted", F.greatest(on_line, F.lit(0.0)))
+        return point(day, F.greatest(on_line, F.lit(0.0)))
 
     amount, day_no = F.col("total_amount").cast("double"), F.unix_date("tx_date")
     lines = (
         daily_totals(transactions, ["account_id"])
         .groupBy("account_id")
         .agg(
-            F.collect_list(point(F.col("tx_date"), "Historical", amount)).alias("history"),
+            F.collect_list(point(F.col("tx_date"), amount)).alias("history"),
             F.max("tx_date").alias("last_date"),
             F.avg(day_no).alias("middle_day"),
             mean("total_amount").alias("level"),
@@ -43,9 +43,12 @@ def linear_trend_forecast(transactions: DataFrame, horizon: int = HORIZON_DAYS,
     )
     level = F.col("level")
     future_level = F.aggregate("future", F.lit(0.0), lambda so_far, day: so_far + day.amount) / horizon
-    return lines.withColumn(
-        "trend_change_pct", or_zero(F.when(level > 0, 100 * (future_level - level) / level))
-    ).select("account_id", F.inline(F.concat("history", "future")), "trend_change_pct")
+    row_type = F.when(F.col("series_date") > F.col("last_date"), "Predicted").otherwise("Historical")
+    return (
+        lines.withColumn("trend_change_pct", or_zero(F.when(level > 0, 100 * (future_level - level) / level)))
+        .select("*", F.inline(F.concat("history", "future")))
+        .select("account_id", "series_date", row_type.alias("row_type"), "amount", "trend_change_pct")
+    )
 
 
 def cash_flow_forecast(transactions: DataFrame, horizon: int = HORIZON_DAYS, recent_days: int = 30) -> DataFrame:

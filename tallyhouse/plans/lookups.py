@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, NumericType, TimestampType
 
 from tallyhouse.plans.balance import MAX_TASKS, large_groups, rows_per_task
 from tallyhouse.session import materialize, measure
 
 BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
 
-_BYTES_PER_FIELD = 24
+# What a row takes in a broadcast hash table, besides its text.
+_BYTES_PER_ROW = 56
+_BYTES_PER_FIELD = 16
 
 
 def attach(
@@ -24,14 +26,14 @@ def attach(
     how: str = "left",
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup``, which has one flat row per key. ``how`` is left, inner, semi or anti.
+    """Join ``rows`` to ``lookup``, which has one row per key. ``how`` is left, inner, semi or anti.
 
     The lookup is computed once and measured. A small one is broadcast, and the rows are not shuffled at
     all. A large one is joined with salt: the rows of a frequent key are spread over several tasks by the
     column ``spread_by``. A stream cannot be sampled, so it names a table that is ``skewed_like`` it.
     """
-    lookup, size = measure(lookup, F.sum(_row_bytes(lookup)))
-    if (size or 0) <= _broadcast_limit(rows.sparkSession):
+    lookup, is_small = weigh(lookup, lookup.columns)
+    if is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     frequent = F.broadcast(_frequent_keys(rows if skewed_like is None else skewed_like, keys))
@@ -46,13 +48,13 @@ def attach(
     return rows.drop("_tasks").join(lookup.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))
-
-
-def _row_bytes(table: DataFrame) -> Column:
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    return F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(table.columns)
+def weigh(table: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Materialize ``table``, and tell whether these ``columns`` of it are small enough to broadcast."""
+    fixed_width = (NumericType, DateType, TimestampType)
+    texts = [F.col(name).cast("string") for name in columns if not isinstance(table.schema[name].dataType, fixed_width)]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + (_BYTES_PER_ROW + _BYTES_PER_FIELD * len(columns))
+    table, size = measure(table, F.sum(row_bytes))
+    return table, (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))
 
 
 def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -81,7 +81,7 @@ class Table:
     def create(self, schema: str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            entry = _Entry(self._next_number(), "replace", "")
+            entry = _Entry(self._next_number(), "create", "")
             files.make_folder(self.spark, self._folder(entry.number))
             self._publish(entry, self._layout(StructType.fromDDL(schema)))
 
@@ -124,6 +124,8 @@ class Table:
 
         entries = self._live()
         versions = self._read(entries, self._published_layout(entries))
+        if entries[0].mode == "create":
+            return versions.drop(COMMIT)
         if set(wanted.columns) <= set(self.keys):
             return _latest(among(versions, wanted), self.keys)
         # An earlier version may match where the current one no longer does.
@@ -172,7 +174,7 @@ class Table:
     def _live(self) -> list[_Entry]:
         log = self._log()
         start = max((entry.number for entry in log if entry.mode == "replace"), default=0)
-        return [entry for entry in log if entry.number >= start]
+        return [entry for entry in log if entry.number >= start and entry.mode != "create"] or log
 
     def _numbers(self) -> list[int]:
         names = files.list_names(self.spark, self.path, f"{COMMIT}=*")

@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingInputError
-from tallyhouse.functions.parsing import csv_fields, unquoted
+from tallyhouse.functions.parsing import csv_fields
 from tallyhouse.plans.lookups import attach
 from tallyhouse.plans.slices import Slices
 from tallyhouse.session import configured, cores, materialize, use_utc
 from tallyhouse.sources import files
 
 LINE_SCHEMA = "value string"
+
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_SPLIT = ["file_path", "file_block_start"]
 
 
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
@@ -34,48 +36,75 @@ def read_upload_text(spark: SparkSession, landing: str, streaming: bool = False)
     if not files.exists(spark, landing):
         raise MissingInputError(f"No landing folder at {landing}")
     reader = spark.readStream if streaming else spark.read
-    return (
-        reader.format("text")
-        .schema(LINE_SCHEMA)
-        .options(**_OPTIONS)
-        .load(landing)
-        .select("_metadata.file_path", "_metadata.file_block_start", "value")
-    )
+    text = reader.format("text").schema(LINE_SCHEMA).options(**_OPTIONS).load(landing)
+    line_text = F.rtrim("value", F.lit("\r")).alias("line_text")
+    return text.select("_metadata.file_path", "_metadata.file_block_start", line_text)
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """``file_name``, ``line_no``, ``line_text`` and the file's ``header`` for :func:`read_upload_text`.
+def parse_uploads(text: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """The data lines of :func:`read_upload_text` by ``file_name`` and ``line_no``, materialized.
 
-    The lines of a split get consecutive ids as they are read. One summary row per split then gives the
-    number of lines before it, and the header from the file's first split.
+    A rejected line has a ``reason`` and its ``line_text``. Any other has a ``record``, the struct of the
+    ``wanted`` fields, and the struct ``has``, which tells which of them its file has. Empty lines and
+    repeats of the header are no data.
     """
-    split = ["file_path", "file_block_start"]
-    line_text = F.regexp_replace("value", r"\r\z", "").alias("line_text")
-    lines = materialize(text.select(*split, line_text, F.monotonically_increasing_id().alias("line_id")))
+    lines = materialize(text.withColumn("line_id", F.monotonically_increasing_id()))
+    fields, width = F.col("fields"), F.col("width")
+    reason = (
+        F.when(width.isNull(), "no_header")
+        .when(fields.isNull(), "broken_quoting")
+        .when(F.size(fields) != width, "field_count")
+    )
+
+    def by_place(value: Callable[[Column], Column]) -> Column:
+        return F.struct(*[value(F.col("places")[index]).alias(name) for index, name in enumerate(wanted)])
 
-    in_file = Window.partitionBy("upload").orderBy(*split)
-    splits = (
-        lines.groupBy(*split)
+    return materialize(
+        attach(lines, _describe_splits(lines, wanted), _SPLIT, "line_id")
+        .where("line_text != '' AND line_text != header")
+        .withColumn("fields", csv_fields(F.col("line_text")))
+        .select(
+            "file_name",
+            (F.col("line_id") + F.col("shift")).alias("line_no"),
+            F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
+            reason.alias("reason"),
+            by_place(lambda place: F.get(fields, place)).alias("record"),
+            by_place(lambda place: place >= 0).alias("has"),
+        )
+    )
+
+
+def _describe_splits(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """One row per split: its file's header, where the wanted fields are in it, and a ``shift``.
+
+    The lines of a split got consecutive ids as they were read. The shift turns these into line numbers.
+    """
+    in_file = Window.partitionBy("upload").orderBy(*_SPLIT)
+    names = F.col("names")
+    return (
+        lines.groupBy(*_SPLIT)
         .agg(
             F.count("*").alias("lines"),
             F.min("line_id").alias("first_id"),
             F.min_by("line_text", "line_id").alias("first_line"),
         )
         .withColumn("upload", F.regexp_replace("file_path", r"(/file_name=[^/]*)/[^/]*\z", "$1"))
+        .withColumn("header", F.first("first_line").over(in_file))
+        .withColumn("names", csv_fields(F.col("header")))
         .select(
-            *split,
+            *_SPLIT,
             _upload_name(F.col("upload")).alias("file_name"),
             (F.sum("lines").over(in_file) - F.col("lines") - F.col("first_id") + 1).alias("shift"),
-            F.first("first_line").over(in_file).alias("header"),
+            "header",
+            F.when(F.col("header") != "", F.array_size(names)).alias("width"),
+            F.transform(F.lit([*wanted]), lambda name: F.array_position(names, name).cast("int") - 1).alias("places"),
         )
-        .withColumn("columns", F.transform(csv_fields(F.col("header")), unquoted))
-    )
-    return attach(lines, splits, split, "line_id").selectExpr(
-        "file_name", "line_id + shift AS line_no", "line_text", "header", "columns"
     )
 
 
 def _upload_name(path: Column) -> Column:
+    """The name of the file, or the value of the partition folder. Spark gives an empty value a special name."""
+
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
@@ -84,38 +113,6 @@ def _upload_name(path: Column) -> Column:
     return F.when(name.startswith("file_name="), unescape(partition_value)).otherwise(name)
 
 
-def parse_lines(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """The data lines of :func:`number_lines`, each with a ``reason`` for its rejection or with a ``record``.
-
-    A record is a struct of the ``wanted`` fields, and the struct ``has`` tells which of them its file has.
-    Empty lines and repeats of the header are no data.
-    """
-    columns, fields = F.col("columns"), F.col("fields")
-    reason = (
-        F.when((F.col("header") == "") | columns.isNull(), "no_header")
-        .when(fields.isNull(), "broken_quoting")
-        .when(F.size(fields) != F.size(columns), "field_count")
-    )
-
-    def each_wanted(value: Callable[[str], Column]) -> Column:
-        return F.struct(*[value(name).alias(name) for name in wanted])
-
-    return (
-        lines.where("line_text != '' AND line_text != header")
-        .withColumn("fields", csv_fields(F.col("line_text")))
-        .withColumn("place", each_wanted(lambda name: F.array_position(columns, name).cast("int") - 1))
-        .withColumn("quoted", each_wanted(lambda name: F.get(fields, F.col("place")[name])))
-        .select(
-            "file_name",
-            "line_no",
-            F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
-            reason.alias("reason"),
-            each_wanted(lambda name: unquoted(F.col("quoted")[name])).alias("record"),
-            each_wanted(lambda name: F.col("place")[name] >= 0).alias("has"),
-        )
-    )
-
-
 def read_records(spark: SparkSession, landing: str, wanted: Sequence[str]) -> DataFrame:
     """The accepted records in the landing folder, with the fields ``wanted``, which include ``tx_id``.
 
@@ -123,8 +120,7 @@ def read_records(spark: SparkSession, landing: str, wanted: Sequence[str]) -> Da
     """
     with few_listing_tasks(spark):
         text = read_upload_text(spark, landing)
-    parsed = materialize(parse_lines(number_lines(text), wanted))
-    records = parsed.where("reason IS NULL").drop("line_text", "reason")
+    records = parse_uploads(text, wanted).where("reason IS NULL").drop("line_text", "reason")
     slices = Slices(records.where("NOT has.tx_id"), ["file_name"], ["line_no"])
     numbered = slices.running_sums({"record_no": F.lit(1)}).select(*records.columns, "record_no")
     return numbered.unionByName(records.where("has.tx_id"), allowMissingColumns=True)

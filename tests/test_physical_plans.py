@@ -6,8 +6,10 @@ from datetime import date
 import pytest
 
 from tallyhouse.functions.dates import MONTH_PARTITIONS, partition_columns
+from tallyhouse.operators.conform import merge_transactions
 from tallyhouse.operators.selection import TransactionFilter
 from tallyhouse.queries.catalog import QUERIES
+from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.tables import Table
 from tests.support.comparison import physical_plan
 from tests.support.rows import ledger, transaction, values
@@ -45,6 +47,13 @@ def test_a_lookup_over_the_limit_is_joined_with_salt(plan_of):
     assert re.search(r"SortMergeJoin \[merchant#\d+, _salt", plan_of("categorize_transactions"))
 
 
+def test_a_few_updates_leave_the_other_rows_of_the_warehouse_unshuffled(spark, data_root):
+    warehouse = read_table(spark, str(data_root / "sf0.001"), "ledger")
+    plan = physical_plan(merge_transactions(warehouse, ledger(spark, [transaction("2025-03-01", 1)])))
+    untouched = plan[plan.index("LeftAnti") :]
+    assert "BroadcastExchange" in untouched and "Exchange hashpartitioning" not in untouched
+
+
 def test_a_date_filter_skips_the_other_months_of_a_partitioned_table(spark, tmp_path):
     days = ["2024-11-30", "2024-12-15", "2025-01-10", "2025-02-01"]
     rows = ledger(spark, [transaction(day, 1, tx_id=day) for day in days])
