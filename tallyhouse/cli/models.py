@@ -105,11 +105,14 @@ def train_arima(
     models: Models,
     name: ModelName = "account_arima",
     horizon: Horizon = HORIZON_DAYS,
-    search: Annotated[bool, "search each account's orders instead of using (1,1,1)"] = False,
+    ar_terms: Annotated[int, "the order p"] = 1,
+    differences: Annotated[Literal[0, 1], "the order d"] = 1,
+    ma_terms: Annotated[int, "the order q"] = 1,
+    search: Annotated[bool, "search each account's orders instead"] = False,
 ) -> DataFrame:
     """Fit an ARIMA model to every account and forecast with it."""
     rows, store = read_transactions(spark, transactions), ModelStore(spark, models)
-    orders = arima.SEARCHED_ORDERS if search else arima.DEFAULT_ORDERS
+    orders = arima.SEARCHED_ORDERS if search else arima.Orders.fixed(ar_terms, differences, ma_terms)
     return forecasting.train_account_arima(rows, store, name, horizon, orders)
 
 

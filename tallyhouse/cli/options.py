@@ -10,7 +10,7 @@ from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 from typing import Annotated, Any, Literal, get_args, get_origin
 
-Feed = Annotated[str, "location of the raw feed rows"]
+Feed = Annotated[str, "location of raw feed rows, or of a processed zone"]
 Transactions = Annotated[str, "location of typed transactions, such as the warehouse"]
 Warehouse = Annotated[str, "location of the warehouse table"]
 Store = Annotated[str, "location of the analytics store"]
@@ -74,6 +74,6 @@ def _how_to_read(kind: Any) -> dict[str, Any]:
     if kind is bool:
         return {"action": "store_true"}
     if get_origin(kind) is Literal:
-        return {"choices": get_args(kind)}
+        return {"choices": get_args(kind), "type": type(get_args(kind)[0])}
     unless_none, *_ = get_args(kind) or [kind]
     return {"type": _READERS.get(unless_none, unless_none)}

@@ -18,35 +18,31 @@ from tallyhouse.streaming.runner import each_batch
 
 log = logging.getLogger(__name__)
 
-# The columns of the processed zone, and the names under which uploads deliver them.
-PROCESSED_FIELDS = {
-    "tx_id": "tx_id",
-    "tx_time": "timestamp",
-    "amount": "amount",
-    "currency": "currency",
-    "merchant": "merchant",
-    "mcc": "mcc",
-    "account_id": "account_id",
-}
+# The fields that the processed zone takes from an upload.
+PROCESSED_FIELDS = ("tx_id", "timestamp", "amount", "currency", "merchant", "mcc", "account_id", "description")
+
+_IDS_PER_BATCH = 2**40
 
 
 def ingest_uploads(spark: SparkSession, landing: str, output: str) -> Table:
     """Append the records of new files in ``landing`` to ``output/processed``, partitioned by day.
 
     Lines that are no proper records go to ``output/rejected`` with a reason. Spark's file source remembers
-    which files were taken, so neither a retry nor a later run adds a line twice.
+    which files were taken, so neither a retry nor a later run adds a line twice. Later records get a higher
+    ``row_id``, so the table can serve other jobs as their feed.
     """
     processed = processed_zone(spark, f"{output}/processed")
     rejected = Table(spark, f"{output}/rejected")
 
-    def store(new_text: DataFrame, label: str) -> None:
-        lines = uploads.parse_uploads(new_text, list(PROCESSED_FIELDS.values()))
-        fields = [F.col("record")[field].alias(name) for name, field in PROCESSED_FIELDS.items()]
-        records = as_processed(lines.where("reason IS NULL").select("file_name", *fields))
+    def store(new_text: DataFrame, batch_no: int) -> None:
+        lines = uploads.parse_uploads(new_text, PROCESSED_FIELDS)
+        row_id = (F.col("position") + batch_no * _IDS_PER_BATCH).alias("row_id")
+        records = lines.where("reason IS NULL").select(row_id, "file_name", "record.*")
+        refused = lines.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason")
         concurrently(
             new_text.sparkSession,
-            lambda: processed.append(records, label),
-            lambda: rejected.append(lines.where("reason IS NOT NULL").drop("record", "has"), label),
+            lambda: processed.append(as_processed(records.withColumnRenamed("timestamp", "tx_time")), batch_no),
+            lambda: rejected.append(refused, batch_no),
         )
 
     with uploads.few_listing_tasks(spark):

@@ -22,7 +22,7 @@ def as_processed(rows: DataFrame) -> DataFrame:
     No row is dropped. One whose time cannot be read goes to the partition of null dates.
     """
     return (
-        rows.withColumn("tx_time", parse_time(F.col("tx_time")))
+        rows.withColumn("tx_time", _time_of(rows))
         .withColumn("ingested_at", F.current_timestamp())
         .withColumns(partition_columns(DAY_PARTITIONS))
     )
@@ -30,13 +30,16 @@ def as_processed(rows: DataFrame) -> DataFrame:
 
 def valid_rows(feed: DataFrame) -> DataFrame:
     """The feed or processed rows that have an id and a readable time and amount, with those two typed."""
-    time = F.col("tx_time")
-    if isinstance(feed.schema["tx_time"].dataType, StringType):
-        time = parse_time(time)
     # Filters stay above a generator. Pushed below a projection, they would parse every text a second time.
-    typed = F.inline(F.array(F.struct(time.alias("tx_time"), parse_amount(F.col("amount")).alias("amount"))))
+    typed = F.struct(_time_of(feed).alias("tx_time"), parse_amount(F.col("amount")).alias("amount"))
     others = [name for name in feed.columns if name not in ("tx_time", "amount")]
-    return usable(feed.select(*others, typed), "tx_id")
+    return usable(feed.select(*others, F.inline(F.array(typed))), "tx_id")
+
+
+def _time_of(rows: DataFrame) -> Column:
+    """``tx_time`` is text as delivered, but has been read already in the processed zone."""
+    time = F.col("tx_time")
+    return parse_time(time) if isinstance(rows.schema["tx_time"].dataType, StringType) else time
 
 
 def clean_transactions(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -27,8 +27,9 @@ RAW_TRANSACTIONS = """
 INCOMING_LINES = "file_name string, line_no bigint, line_text string, landed_at timestamp"
 
 PROCESSED_UPLOADS = """
-    file_name string, tx_id string, tx_time timestamp, amount string, currency string, merchant string,
-    mcc string, account_id string, ingested_at timestamp, tx_year int, tx_month int, tx_day int
+    row_id bigint, file_name string, tx_id string, tx_time timestamp, amount string, currency string,
+    merchant string, mcc string, account_id string, description string,
+    ingested_at timestamp, tx_year int, tx_month int, tx_day int
 """
 
 MERCHANT_CATEGORIES = "merchant string, category string"

@@ -28,6 +28,7 @@ from tallyhouse.sources import files
 COMMIT = "commit"
 
 Check = Callable[[DataFrame], None]
+Label = str | int
 
 
 class _Entry(NamedTuple):
@@ -46,9 +47,9 @@ class _Entry(NamedTuple):
 class Table:
     """A folder of published commits. Reading it needs only the ``path``.
 
-    A write may carry a ``label``, such as a run date or a batch number. A write whose label the table has
-    seen before is skipped, which is what makes retries harmless. It may also carry a ``check`` that gets
-    the rows as they were stored, and raises to keep them from being published.
+    An append carries a ``label``, such as a run date or a batch number. One whose label the table has seen
+    before is skipped, which is what makes retries harmless. Any write may carry a ``check`` that gets the
+    rows as they were stored, and raises to keep them from being published.
 
     With ``gather``, a write shuffles each partition into few files; adaptive execution splits large ones.
     With ``keys``, an appended row takes the place of any earlier one with the same keys.
@@ -75,7 +76,7 @@ class Table:
     def has_rows(self) -> bool:
         return self.exists() and not self.read().isEmpty()
 
-    def has_label(self, label: str) -> bool:
+    def has_label(self, label: Label) -> bool:
         return bool(self._log(label))
 
     def create(self, schema: str) -> None:
@@ -85,15 +86,18 @@ class Table:
             files.make_folder(self.spark, self._folder(entry.number))
             self._publish(entry, self._layout(StructType.fromDDL(schema)))
 
-    def append(self, rows: DataFrame, label: str, check: Check | None = None) -> bool:
-        """Add ``rows``. Returns whether anything was written."""
-        return self._write(rows, "append", label, check)
+    def append(self, rows: DataFrame, label: Label, check: Check | None = None) -> bool:
+        """Add ``rows``, unless rows with this label were added before. Returns whether they were written."""
+        is_new = not self.has_label(label)
+        if is_new:
+            self._write(rows, "append", label, check)
+        return is_new
 
-    def replace(self, rows: DataFrame, label: str = "", check: Check | None = None) -> bool:
-        """Make ``rows`` the whole content. Returns whether anything was written."""
-        return self._write(rows, "replace", label, check)
+    def replace(self, rows: DataFrame, check: Check | None = None) -> None:
+        """Make ``rows`` the whole content."""
+        self._write(rows, "replace", "", check)
 
-    def upsert(self, rows: DataFrame, label: str, compact_after: int = 24) -> None:
+    def upsert(self, rows: DataFrame, label: Label, compact_after: int = 24) -> None:
         """Insert or replace ``rows``, which hold each of the ``keys`` at most once.
 
         Only these rows are written. Now and then all current rows are, so that reads stay cheap.
@@ -108,7 +112,7 @@ class Table:
         versions = self._read(entries, layout)
         return _latest(versions, layout["keys"]) if layout["keys"] and len(entries) > 1 else versions.drop(COMMIT)
 
-    def read_label(self, label: str) -> DataFrame:
+    def read_label(self, label: Label) -> DataFrame:
         """The rows that the write with this label stored."""
         entries = self._log(label)
         return self._read(entries, self._published_layout(entries)).drop(COMMIT)
@@ -138,17 +142,14 @@ class Table:
         newest = max(live, default=0)
         return [self._folder(number) for number in self._numbers() if number not in live and number < newest]
 
-    def _write(self, rows: DataFrame, mode: str, label: str, check: Check | None) -> bool:
-        if label and self.has_label(label):
-            return False
-        entry, layout = _Entry(self._next_number(), mode, quote(label, safe="")), self._layout(rows.schema)
+    def _write(self, rows: DataFrame, mode: str, label: Label, check: Check | None) -> None:
+        entry, layout = _Entry(self._next_number(), mode, _quoted(label)), self._layout(rows.schema)
         if self.gather:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.format(self.file_format).partitionBy(*self.partition_by).save(self._folder(entry.number))
         if check is not None:
             check(self._read([entry], layout).drop(COMMIT))
         self._publish(entry, layout)
-        return True
 
     def _layout(self, schema: StructType) -> dict[str, Any]:
         return {"format": self.file_format, "keys": list(self.keys), "schema": schema.jsonValue()}
@@ -166,8 +167,8 @@ class Table:
         reader = self.spark.read.format(layout["format"]).schema(schema).option("basePath", self.path)
         return reader.load([self._folder(entry.number) for entry in entries]).select(*schema.names)
 
-    def _log(self, label: str | None = None) -> list[_Entry]:
-        pattern = "[0-9]*" if label is None else f"[0-9]*@{quote(label, safe='')}"
+    def _log(self, label: Label | None = None) -> list[_Entry]:
+        pattern = "[0-9]*" if label is None else f"[0-9]*@{_quoted(label)}"
         names = [name.split("@") for name in files.list_names(self.spark, f"{self.path}/_log", pattern)]
         return [_Entry(int(number), mode, quoted_label) for number, mode, quoted_label in names]
 
@@ -195,5 +196,9 @@ def processed_zone(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, DAY_PARTITIONS, gather=True)
 
 
+def _quoted(label: Label) -> str:
+    return quote(str(label), safe="")
+
+
 def _latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_row(versions, keys, [F.desc(COMMIT)]).drop(COMMIT)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingInputError
@@ -42,8 +42,9 @@ def read_upload_text(spark: SparkSession, landing: str, streaming: bool = False)
 
 
 def parse_uploads(text: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """The data lines of :func:`read_upload_text` by ``file_name`` and ``line_no``, materialized.
+    """The data lines of :func:`read_upload_text`, materialized.
 
+    Each has its ``file_name``, its ``line_no``, and its ``position`` in all files taken in name order.
     A rejected line has a ``reason`` and its ``line_text``. Any other has a ``record``, the struct of the
     ``wanted`` fields, and the struct ``has``, which tells which of them its file has. Empty lines and
     repeats of the header are no data.
@@ -65,7 +66,8 @@ def parse_uploads(text: DataFrame, wanted: Sequence[str]) -> DataFrame:
         .withColumn("fields", csv_fields(F.col("line_text")))
         .select(
             "file_name",
-            (F.col("line_id") + F.col("shift")).alias("line_no"),
+            (F.col("line_id") + F.col("to_line_no")).alias("line_no"),
+            (F.col("line_id") + F.col("to_position")).alias("position"),
             F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
             reason.alias("reason"),
             by_place(lambda place: F.get(fields, place)).alias("record"),
@@ -75,12 +77,15 @@ def parse_uploads(text: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
 
 def _describe_splits(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """One row per split: its file's header, where the wanted fields are in it, and a ``shift``.
+    """One row per split: its file's header, where the wanted fields are in it, and how to number its lines.
 
-    The lines of a split got consecutive ids as they were read. The shift turns these into line numbers.
+    The lines of a split got consecutive ids as they were read, so adding a constant numbers them.
     """
-    in_file = Window.partitionBy("upload").orderBy(*_SPLIT)
-    names = F.col("names")
+
+    def shift(splits: WindowSpec) -> Column:
+        return F.sum("lines").over(splits) - F.col("lines") - F.col("first_id") + 1
+
+    in_file, names = Window.partitionBy("upload").orderBy(*_SPLIT), F.col("names")
     return (
         lines.groupBy(*_SPLIT)
         .agg(
@@ -94,7 +99,8 @@ def _describe_splits(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
         .select(
             *_SPLIT,
             _upload_name(F.col("upload")).alias("file_name"),
-            (F.sum("lines").over(in_file) - F.col("lines") - F.col("first_id") + 1).alias("shift"),
+            shift(in_file).alias("to_line_no"),
+            shift(Window.orderBy(*_SPLIT)).alias("to_position"),
             "header",
             F.when(F.col("header") != "", F.array_size(names)).alias("width"),
             F.transform(F.lit([*wanted]), lambda name: F.array_position(names, name).cast("int") - 1).alias("places"),
@@ -120,7 +126,7 @@ def read_records(spark: SparkSession, landing: str, wanted: Sequence[str]) -> Da
     """
     with few_listing_tasks(spark):
         text = read_upload_text(spark, landing)
-    records = parse_uploads(text, wanted).where("reason IS NULL").drop("line_text", "reason")
+    records = parse_uploads(text, wanted).where("reason IS NULL").drop("position", "line_text", "reason")
     slices = Slices(records.where("NOT has.tx_id"), ["file_name"], ["line_no"])
     numbered = slices.running_sums({"record_no": F.lit(1)}).select(*records.columns, "record_no")
     return numbered.unionByName(records.where("has.tx_id"), allowMissingColumns=True)

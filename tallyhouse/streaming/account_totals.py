@@ -42,11 +42,11 @@ class AccountTotals:
         """The totals of the accounts that have transactions."""
         return self._totals.read().where("transaction_count > 0")
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        if not self.transactions.has_label(label):
-            self.transactions.upsert(self._newer_versions(batch), label)
-        if not self._totals.has_label(label):
-            self._totals.upsert(self._changed_totals(self.transactions.read_label(label)), label)
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        if not self.transactions.has_label(batch_no):
+            self.transactions.upsert(self._newer_versions(batch), batch_no)
+        if not self._totals.has_label(batch_no):
+            self._totals.upsert(self._changed_totals(self.transactions.read_label(batch_no)), batch_no)
 
     def _newer_versions(self, batch: DataFrame) -> DataFrame:
         arrived = materialize(latest_versions(batch, _VALUES))

@@ -42,11 +42,11 @@ class BudgetAlerts:
         """The current alerts."""
         return self._alerts.read().where("spend_at_alert IS NOT NULL")
 
-    def apply(self, charges: DataFrame, label: str) -> None:
-        self._charges.append(charges, label)
+    def apply(self, charges: DataFrame, batch_no: int) -> None:
+        self._charges.append(charges, batch_no)
         touched, months = measure(charges.select(*_ACCOUNT_MONTH).distinct(), F.collect_set("month_start"))
         in_months = self._charges.read().where(F.col("month_start").isin(months))
         affected = materialize(attach(in_months, touched, _ACCOUNT_MONTH, "tx_id", "semi"))
         # A month without a crossing is stored as a row of nulls, which withdraws any earlier alert.
         verdicts = touched.join(budget_crossings(affected, self._budgets), _ACCOUNT_MONTH, "left")
-        self._alerts.upsert(verdicts, label)
+        self._alerts.upsert(verdicts, batch_no)

@@ -23,11 +23,10 @@ CALENDAR_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 
 def each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, str], object], output: str, interval: str | None = None
+    stream: DataFrame, apply: Callable[[DataFrame, int], object], output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Call ``apply`` with each micro-batch and a label that is the same whenever the batch is replayed."""
-    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
-    return _start(stream, writer, output, interval, {})
+    """Call ``apply`` with each micro-batch and its number, which is the same whenever the batch is replayed."""
+    return _start(stream, stream.writeStream.foreachBatch(apply), output, interval, {})
 
 
 def each_result(

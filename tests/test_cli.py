@@ -84,6 +84,11 @@ def test_a_model_trained_by_one_command_is_used_by_another(run):
     assert "not a detector" in run(scoring, exit_code=1)
 
 
+def test_account_models_of_a_chosen_order_are_saved_and_used(run):
+    run("train-arima --transactions @ledger.parquet --models @models --ar-terms 2 --differences 0 --ma-terms 0")
+    assert "|2  |0  |0  |" in run("forecast --models @models --name account_arima --horizon 1")
+
+
 def test_a_missing_input_stops_the_daily_model_job(run):
     line = "daily-models --transactions @nowhere --models @models --run-time 2025-03-20"
     assert "No table at" in run(line, exit_code=1)

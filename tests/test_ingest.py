@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse import schemas
 from tallyhouse.errors import MissingInputError
 from tallyhouse.jobs.ingest import ingest_uploads, load_first_available
+from tallyhouse.operators.cleaning import clean_transactions, latest_versions
 from tallyhouse.session import configured
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.uploads import read_records
@@ -70,6 +71,22 @@ def test_no_line_is_added_twice_by_retries_and_later_runs(spark, landing, tmp_pa
     assert Table(spark, str(tmp_path / "out/rejected")).read().count() == 4
 
 
+def test_the_processed_zone_is_a_feed_in_which_later_lines_correct_earlier_ones(spark, tmp_path):
+    def upload(name: str, *records: str) -> None:
+        lines = ["tx_id,amount,timestamp", *[f"{record},2025-03-01" for record in records]]
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+
+    (tmp_path / "in").mkdir()
+    upload("b.csv", "by line,1", "by line,2", "by file,1", "by run,1")
+    upload("c.csv", "by file,2")
+    ingest_uploads(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    upload("a.csv", "by run,2")
+    processed = ingest_uploads(spark, str(tmp_path / "in"), str(tmp_path / "out")).read()
+
+    assert values(clean_transactions(processed), "amount") == [1, 1, 1]
+    assert values(latest_versions(processed), "amount") == [2, 2, 2]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_file_is_numbered_right_across_its_splits(spark, tmp_path):
     lines = [f"{n},x" if n % 10 else "broken" for n in range(2, 300)]
