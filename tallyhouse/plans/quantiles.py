@@ -44,14 +44,18 @@ def exact_quantiles(
     else:
         brackets = large.select(*keys, *[F.lit([-math.inf, math.inf]).alias(name) for name in quantiles])
         narrower = [_narrower(F.col(name), share).alias(name) for name, share in quantiles.items()]
-        while size > limit:
+        for _ in range(_passes(size, limit)):
             brackets = with_brackets(brackets, "inner").groupBy(*keys).agg(*narrower)
-            size /= _NARROWING
         moved = with_brackets(brackets, "left").withColumns({n: _moved_into(F.col(n)) for n in quantiles})
     exact = [F.percentile(name, share).alias(name) for name, share in quantiles.items()]
     return moved.groupBy(*keys).agg(*others, *exact)
 
 
+def _passes(size: float, limit: int) -> int:
+    """How often to narrow. Every pass is a scan, so a bracket of up to ten times ``limit`` values will do."""
+    return max(1, math.ceil(math.log(size / (10 * limit), _NARROWING)))
+
+
 def _narrower(bracket: Column, share: float) -> Column:
     """Aggregate: a bracket within ``bracket`` that still holds both values next to the quantile."""
     number, low, high = F.col("_number"), bracket[0], bracket[1]

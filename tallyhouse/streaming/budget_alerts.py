@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.budgets import budget_crossings, monthly_charges
-from tallyhouse.plans.lookups import attach
-from tallyhouse.session import materialize, measure
+from tallyhouse.plans.lookups import weigh
+from tallyhouse.session import materialize
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.runner import each_batch, result_location
 
@@ -24,7 +24,7 @@ class BudgetAlerts:
     """Keeps, for each account and month, the transaction that first took it over its alert limit.
 
     A late refund can move or withdraw an alert, so the charges are stored, partitioned by month. A batch
-    reads only the months that it touches, and recomputes only the accounts that it touches in them.
+    reads only the months that it touches, and rewrites only the accounts that it touches in them.
     """
 
     def __init__(self, budgets: DataFrame, output: str):
@@ -44,9 +44,12 @@ class BudgetAlerts:
 
     def apply(self, charges: DataFrame, batch_no: int) -> None:
         self._charges.append(charges, batch_no)
-        touched, months = measure(charges.select(*_ACCOUNT_MONTH).distinct(), F.collect_set("month_start"))
-        in_months = self._charges.read().where(F.col("month_start").isin(months))
-        affected = materialize(attach(in_months, touched, _ACCOUNT_MONTH, "tx_id", "semi"))
+        touched, are_few = weigh(charges.select(*_ACCOUNT_MONTH).distinct(), _ACCOUNT_MONTH)
+        (months,) = touched.agg(F.collect_set("month_start")).first()
+        affected = self._charges.read().where(F.col("month_start").isin(months))
+        # Picking out many accounts would take a shuffle of its own, which costs as much as recomputing all.
+        if are_few:
+            affected = materialize(affected.join(F.broadcast(touched), _ACCOUNT_MONTH, "semi"))
         # A month without a crossing is stored as a row of nulls, which withdraws any earlier alert.
         verdicts = touched.join(budget_crossings(affected, self._budgets), _ACCOUNT_MONTH, "left")
         self._alerts.upsert(verdicts, batch_no)

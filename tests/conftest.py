@@ -20,7 +20,8 @@ def spark(tmp_path_factory) -> SparkSession:
     os.environ["TZ"] = "UTC"
     time.tzset()
     settings = {
-        "spark.master": "local[4]",
+        # Four cores, and a second attempt for a task that fails.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         # The tests run many short plans, for which quick compilation beats thorough optimization.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

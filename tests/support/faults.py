@@ -1,9 +1,12 @@
-"""Stopping a job at a chosen point."""
+"""Stopping a job at a chosen point, and losing its tasks."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from tallyhouse.sources import files
 
 
@@ -23,3 +26,16 @@ def failing_publication(table_name: str, times: int = 1000) -> Iterator[None]:
 
     with patch.object(files, "write_text", write_or_stop):
         yield
+
+
+def with_lost_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads them dies on its first attempt, after handing on some."""
+
+    def die_once(batches):
+        for batch in batches:
+            yield batch.slice(0, len(batch) // 2)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("This loss of an executor is made up for the test")
+            yield batch.slice(len(batch) // 2)
+
+    return rows.mapInArrow(die_once, rows.schema)

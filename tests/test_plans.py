@@ -146,7 +146,7 @@ def test_quantiles_are_exact(rows, records, keys):
 @pytest.mark.parametrize("value", ["exp(randn(1) * 5)", "if(id % 3 = 0, 0.5, rand(2))", "nullif(id, id % 7 * id)"])
 def test_quantiles_stay_exact_through_several_narrowings(spark, value):
     numbers = spark.range(60_000).selectExpr("id % 2 AS key", f"double({value}) AS value")
-    with configured(spark, {ROWS_PER_TASK: "100"}):
+    with configured(spark, {ROWS_PER_TASK: "10"}):
         found = by_key(exact_quantiles(numbers, ["key"], "value", {"median": 0.5, "tail": 0.9}), "key")
     for key, group in numbers.toArrow().to_pandas().groupby("key"):
         assert [found[key].median, found[key].tail] == pytest.approx(list(group.value.quantile([0.5, 0.9])), 1e-12)

@@ -52,6 +52,12 @@ def job(spark, tmp_path) -> Callable[..., Job]:
     return lambda schema, start: Job(spark, tmp_path / "arrivals", schema, start)
 
 
+@pytest.fixture(params=["small", "large"])
+def any_batch_size(request) -> None:
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 def forget_last_commit(output: str) -> None:
     """Leave the progress as after a stop between writing a batch and noting that it was written."""
     last = max(Path(output, "progress/commits").glob("[0-9]*"))
@@ -117,6 +123,7 @@ def test_rule_failures_add_up_over_the_batches_of_a_day(spark, job, output):
     assert counters() == [(3, 2, False)]
 
 
+@pytest.mark.usefixtures("any_batch_size")
 def test_a_correction_withdraws_the_earlier_version_even_from_another_account(spark, job, output):
     totals = AccountTotals(spark, output)
     upsert = job(RAW_TRANSACTIONS, totals.start)
@@ -138,6 +145,7 @@ def test_a_correction_withdraws_the_earlier_version_even_from_another_account(sp
     ]
 
 
+@pytest.mark.usefixtures("any_batch_size")
 def test_a_late_row_moves_or_withdraws_a_budget_alert(spark, job, output):
     settings = [{"account_id": "a", "monthly_budget": money(100), "alert_threshold": 50}]
     alerts = BudgetAlerts(frame(spark, BUDGETS, settings), output)
