@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from tallyhouse.functions.parsing import parse_amount, parse_code, parse_flag, p
 from tallyhouse.operators.categorize import with_merchant_category
 from tallyhouse.operators.cleaning import FEED_VALUES
 from tallyhouse.operators.quality import Rule, present, values_meet
-from tallyhouse.plans.lookups import weigh
+from tallyhouse.plans.lookups import outer_join
 
 # The values of warehouse columns that a source does not have.
 COLUMN_DEFAULTS = {
@@ -117,32 +119,24 @@ def merge_transactions(warehouse: DataFrame, updates: DataFrame) -> DataFrame:
 
     Other columns of the updates, such as a derived category, only fill what the warehouse lacks.
     ``change_type`` tells what this merge did to the feed values: ``inserted``, ``updated`` or ``unchanged``.
-    While the updated ids are few enough to broadcast, the rest of the warehouse is not shuffled.
     """
     stored = warehouse.drop("change_type")
-    updates, are_few = weigh(updates.select(*[name for name in updates.columns if name in stored.columns]), ["tx_id"])
-    if not are_few:
-        return _merged(stored, updates)
-    ids = F.broadcast(updates.select("tx_id"))
-    untouched = stored.join(ids, "tx_id", "anti").withColumn("change_type", F.lit("unchanged"))
-    return _merged(stored.join(ids, "tx_id", "semi"), updates).unionByName(untouched)
+    new = {name: F.col(f"_new_{name}") for name in updates.columns if name in stored.columns and name != "tx_id"}
+    arriving = updates.select("tx_id", F.lit(True).alias("_arrived"), *[F.col(n).alias(f"_new_{n}") for n in new])
+    has_arrived, is_insert = F.col("_arrived").isNotNull(), F.col("_stored").isNull()
 
+    def changes(name: str) -> Column:
+        return has_arrived & ~new[name].eqNullSafe(F.col(name))
 
-def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    derived = [name for name in updates.columns if name not in ("tx_id", *FEED_VALUES)]
-    new, is_insert = F.col("_new"), F.col("_stored").isNull()
     replacements = {
-        "normalized_amount": F.when(new.isNotNull() & ~new.amount.eqNullSafe(F.col("amount")), new.amount),
+        "normalized_amount": F.when(changes("amount"), new["amount"]),
         "created_at": F.when(is_insert, F.current_timestamp()),
-        **{name: F.when(new.isNotNull(), new[name]) for name in FEED_VALUES},
-        **{name: F.when(F.col(name).isNull(), F.col("_derived")[name]) for name in derived},
+        **{name: F.when(has_arrived if name in FEED_VALUES else F.col(name).isNull(), new[name]) for name in new},
     }
-    change_type = F.when(is_insert, "inserted").when(new != F.struct(*FEED_VALUES), "updated").otherwise("unchanged")
-    arriving = updates.select("tx_id", F.struct(*FEED_VALUES).alias("_new"), F.struct(*derived).alias("_derived"))
+    is_update = reduce(or_, map(changes, FEED_VALUES))
     return (
-        stored.withColumn("_stored", F.lit(True))
-        .join(arriving, "tx_id", "full")
-        .withColumn("change_type", change_type)
+        outer_join(stored.withColumn("_stored", F.lit(True)), arriving, "tx_id")
+        .withColumn("change_type", F.when(is_insert, "inserted").when(is_update, "updated").otherwise("unchanged"))
         .withColumns({name: value.otherwise(F.col(name)) for name, value in replacements.items()})
         .select(*stored.columns, "change_type")
     )

@@ -5,12 +5,11 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.stats import is_finite, mean, or_zero, population_std
 from tallyhouse.operators.spending import daily_totals
-from tallyhouse.plans.ranking import top_rows
 
 HORIZON_DAYS = 30
 Z_95_PERCENT = 1.96
@@ -53,10 +52,12 @@ def linear_trend_forecast(transactions: DataFrame, horizon: int = HORIZON_DAYS,
 
 def cash_flow_forecast(transactions: DataFrame, horizon: int = HORIZON_DAYS, recent_days: int = 30) -> DataFrame:
     """Each account's last daily total, continued with the slope of its recent active days, in a 95% band."""
-    days = daily_totals(transactions, ["account_id"])
+    newest_first = Window.partitionBy("account_id").orderBy(F.desc("tx_date"))
     amount = F.col("total_amount").cast("double")
     trends = (
-        top_rows(days, ["account_id"], [F.desc("tx_date")], recent_days, "age")
+        daily_totals(transactions, ["account_id"])
+        .withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") <= recent_days)
         .groupBy("account_id")
         .agg(
             F.count("*").alias("days"),

@@ -1,4 +1,4 @@
-"""Joins of many rows to a lookup table whose size is not known beforehand."""
+"""Joins of many rows to a smaller table whose size is not known beforehand."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def attach(
     all. A large one is joined with salt: the rows of a frequent key are spread over several tasks by the
     column ``spread_by``. A stream cannot be sampled, so it names a table that is ``skewed_like`` it.
     """
-    lookup, is_small = weigh(lookup, lookup.columns)
+    lookup, is_small = weigh(lookup)
     if is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
@@ -48,11 +48,25 @@ def attach(
     return rows.drop("_tasks").join(lookup.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
 
 
-def weigh(table: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Materialize ``table``, and tell whether these ``columns`` of it are small enough to broadcast."""
+def outer_join(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The full outer join of two tables that each have one row per ``key``.
+
+    Spark always shuffles both sides of such a join. Few ``changes`` are broadcast instead, and so are those
+    of their keys that ``rows`` has, to find the rest.
+    """
+    changes, are_few = weigh(changes)
+    if not are_few:
+        return rows.join(changes, key, "full")
+    known = rows.select(key).join(F.broadcast(changes), key, "semi")
+    unknown = changes.join(F.broadcast(known), key, "anti")
+    return rows.join(F.broadcast(changes), key, "left").unionByName(unknown, allowMissingColumns=True)
+
+
+def weigh(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize ``table``, and tell whether it is small enough to broadcast."""
     fixed_width = (NumericType, DateType, TimestampType)
-    texts = [F.col(name).cast("string") for name in columns if not isinstance(table.schema[name].dataType, fixed_width)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + (_BYTES_PER_ROW + _BYTES_PER_FIELD * len(columns))
+    texts = [F.col(field.name).cast("string") for field in table.schema if not isinstance(field.dataType, fixed_width)]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + (_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
     table, size = measure(table, F.sum(row_bytes))
     return table, (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))
 

@@ -44,7 +44,7 @@ class BudgetAlerts:
 
     def apply(self, charges: DataFrame, batch_no: int) -> None:
         self._charges.append(charges, batch_no)
-        touched, are_few = weigh(charges.select(*_ACCOUNT_MONTH).distinct(), _ACCOUNT_MONTH)
+        touched, are_few = weigh(charges.select(*_ACCOUNT_MONTH).distinct())
         (months,) = touched.agg(F.collect_set("month_start")).first()
         affected = self._charges.read().where(F.col("month_start").isin(months))
         # Picking out many accounts would take a shuffle of its own, which costs as much as recomputing all.

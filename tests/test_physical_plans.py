@@ -38,6 +38,11 @@ def test_a_hot_key_is_cut_down_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["cash_flow_forecast", "resample_spending", "sequence_windows", "category_growth"])
+def test_account_series_take_one_shuffle_to_combine_and_one_to_gather(plan_of, name):
+    assert plan_of(name).count("Exchange") == 2
+
+
 def test_a_small_lookup_needs_no_shuffle(plan_of):
     assert "Exchange hashpartitioning" not in plan_of("categorize_transactions")
 
@@ -47,11 +52,10 @@ def test_a_lookup_over_the_limit_is_joined_with_salt(plan_of):
     assert re.search(r"SortMergeJoin \[merchant#\d+, _salt", plan_of("categorize_transactions"))
 
 
-def test_a_few_updates_leave_the_other_rows_of_the_warehouse_unshuffled(spark, data_root):
+def test_a_few_updates_are_merged_without_shuffling_the_warehouse(spark, data_root):
     warehouse = read_table(spark, str(data_root / "sf0.001"), "ledger")
     plan = physical_plan(merge_transactions(warehouse, ledger(spark, [transaction("2025-03-01", 1)])))
-    untouched = plan[plan.index("LeftAnti") :]
-    assert "BroadcastExchange" in untouched and "Exchange hashpartitioning" not in untouched
+    assert "Exchange hashpartitioning" not in plan
 
 
 def test_a_date_filter_skips_the_other_months_of_a_partitioned_table(spark, tmp_path):
