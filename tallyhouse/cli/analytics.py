@@ -75,14 +75,20 @@ def sql(
     return analytics_store.run_sql(spark, text, tables)
 
 
+def list_queries(spark: SparkSession) -> None:
+    """Name the ready-made queries and say what each returns."""
+    for name, function in QUERIES.items():
+        print(f"{name:30}{function.__doc__}")
+
+
 def query(
     spark: SparkSession,
-    name: Annotated[str, f"one of: {', '.join(QUERIES)}"],
+    name: Annotated[str, "one of those that list-queries shows"],
     data_dir: Annotated[str, "folder that holds the standard tables as NAME.parquet"],
 ) -> DataFrame:
     """Run a ready-made query."""
     if name not in QUERIES:
-        raise QueryError(f"There is no query {name!r}; --help lists them")
+        raise QueryError(f"There is no query {name!r}; list-queries shows them")
     return QUERIES[name](spark, data_dir)
 
 
@@ -124,4 +130,17 @@ def export_summary(
     exports.export_summary(filters.apply(read_transactions(spark, transactions)), output)
 
 
-COMMANDS = (sync, status, reconcile, build_views, sql, query, load, overview, report, export, export_summary)
+COMMANDS = (
+    sync,
+    status,
+    reconcile,
+    build_views,
+    sql,
+    list_queries,
+    query,
+    load,
+    overview,
+    report,
+    export,
+    export_summary,
+)

@@ -42,7 +42,7 @@ def add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     for parameter in _parameters(command):
         kind, description = parameter.annotation, ""
         if is_dataclass(kind):
-            add_options(parser, kind)
+            add_options(parser.add_argument_group(parameter.name, inspect.getdoc(kind)), kind)
             continue
         if get_origin(kind) is Annotated:
             kind, description = get_args(kind)

@@ -108,40 +108,41 @@ def _wanders(totals: np.ndarray) -> bool:
 
 
 def _fit_batch(batch: pd.DataFrame, orders: Orders) -> pd.DataFrame:
-    choices = [(p, seasonal) for seasonal in orders.seasonal for p in orders.p]
-    lags = [[*range(1, p + 1), *([SEASON_DAYS] if seasonal else [])] for p, seasonal in choices]
-    differenced = [_wanders(totals) if len(orders.d) > 1 else orders.d[0] for totals in batch["totals"]]
-    stationary = [np.diff(t) if d else t - t.mean() for t, d in zip(batch["totals"], differenced)]
+    """Make each series stationary, estimate them all together, and describe each one's model."""
+    differences = [int(_wanders(totals)) if len(orders.d) > 1 else orders.d[0] for totals in batch["totals"]]
+    stationary = [np.diff(totals) if d else totals - totals.mean() for totals, d in zip(batch["totals"], differences)]
     lengths = np.array([len(values) for values in stationary])
-    padded_length = lengths.max() + max(orders.q)
-    series = np.column_stack([np.pad(values, (padded_length - len(values), 0)) for values in stationary])
-
-    fit = fit_arma(series, lengths, lags, orders.q)
-
-    def describe(index: int, account_id: str, last_date: Any, totals: np.ndarray) -> dict[str, Any]:
-        (p, seasonal), d, q = choices[fit.choice[index]], int(differenced[index]), fit.ma_order[index]
-        ar, ma = fit.ar[: max(lags[fit.choice[index]], default=0), index], fit.ma[:q, index]
-        level = 0.0 if d else totals.mean()
-        weights = -np.convolve([1.0, *-ar], [1, -1] if d else [1])[1:]
-        newest_errors = fit.errors[::-1, index]
-        return {
-            "account_id": account_id,
-            "last_date": last_date,
-            "p": p,
-            "d": d,
-            "q": q,
-            "seasonal": seasonal,
-            "ar": ar,
-            "ma": ma,
-            "level": level,
-            "observations": lengths[index],
-            "sse": np.sum(newest_errors[: lengths[index]] ** 2),
-            "weights": weights,
-            "recent": totals[::-1][: len(weights)] - level,
-            "pending": [ma[ahead:] @ newest_errors[: q - ahead] for ahead in range(q)],
-        }
-
-    return pd.DataFrame([describe(index, *row) for index, row in enumerate(batch.itertuples(index=False))])
+    padded = np.column_stack([np.pad(values, (lengths.max() - len(values), 0)) for values in stationary])
+
+    ar_choices = [(p, seasonal) for seasonal in orders.seasonal for p in orders.p]
+    lags = [[*range(1, p + 1), *([SEASON_DAYS] if seasonal else [])] for p, seasonal in ar_choices]
+    fit = fit_arma(padded, lengths, lags, orders.q)
+
+    models = []
+    for index, (account_id, last_date, totals) in enumerate(batch.itertuples(index=False)):
+        choice, d, q = fit.choice[index], differences[index], fit.ma_order[index]
+        p, seasonal = ar_choices[choice]
+        ar, ma = fit.ar[: max(lags[choice], default=0), index], fit.ma[:q, index]
+        described = {"account_id": account_id, "last_date": last_date, "p": p, "d": d, "q": q, "seasonal": seasonal}
+        models.append(described | _state(totals, d, ar, ma, fit.errors[-lengths[index] :, index]))
+    return pd.DataFrame(models)
+
+
+def _state(totals: np.ndarray, d: int, ar: np.ndarray, ma: np.ndarray, errors: np.ndarray) -> dict[str, Any]:
+    """The coefficients, the fit, and what :func:`forecast_series` needs to go on from the last day."""
+    level = 0.0 if d else totals.mean()
+    weights = -np.convolve([1.0, *-ar], [1, -1] if d else [1])[1:]
+    newest_errors = np.pad(errors[::-1], (0, len(ma)))
+    return {
+        "ar": ar,
+        "ma": ma,
+        "level": level,
+        "observations": len(errors),
+        "sse": np.sum(errors**2),
+        "weights": weights,
+        "recent": totals[::-1][: len(weights)] - level,
+        "pending": [ma[ahead:] @ newest_errors[: len(ma) - ahead] for ahead in range(len(ma))],
+    }
 
 
 def forecast_series(models: DataFrame, horizon: int) -> DataFrame:

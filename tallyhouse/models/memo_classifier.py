@@ -20,7 +20,7 @@ from tallyhouse.plans.lookups import attach
 from tallyhouse.session import fixed_partitions, materialize, measure
 
 TREES = 100
-MAX_DEPTH = 12
+MAX_DEPTH = 16
 VOCABULARY_SIZE = 100
 TEST_SHARE = 0.2
 SEED = 42
@@ -112,12 +112,15 @@ def _known_words(vocabulary: list[str]) -> Column:
 
 def _frequent_words(memos: DataFrame, documents: int) -> tuple[list[str], list[float]]:
     """The vocabulary and its smoothed inverse document frequencies, from counted memos."""
-    is_first_use = F.array_position("words", F.col("word")) == F.col("position") + 1
+    # Each memo's words are followed by its distinct words, so one pass counts both uses and documents.
+    twice = F.posexplode(F.concat("words", F.array_distinct("words"))).alias("position", "word")
+    is_use, count = F.col("position") < F.col("length"), F.col("count")
     frequent = (
         memos.withColumn("words", _words())
-        .select("*", F.posexplode("words").alias("position", "word"))
+        .withColumn("length", F.size("words"))
+        .select("count", "length", twice)
         .groupBy("word")
-        .agg(F.sum("count").alias("uses"), F.sum(F.when(is_first_use, F.col("count"))).alias("documents"))
+        .agg(F.sum(F.when(is_use, count)).alias("uses"), F.sum(F.when(~is_use, count)).alias("documents"))
         .orderBy(F.desc("uses"), "word")
         .take(VOCABULARY_SIZE)
     )

@@ -43,7 +43,12 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "[!.]*") -> list
     if not file_system.isDirectory(location):
         return []
     statuses = file_system.listStatus(location, _hadoop(spark, "fs.GlobFilter")(pattern))
-    return sorted(status.getPath().getName() for status in statuses)
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(statuses)
+    if not len(paths):
+        return []
+    # A stream's table gathers many thousands of entries, so they leave the JVM as one text: {path,path}.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
 
 
 def read_text(spark: SparkSession, path: str) -> str:

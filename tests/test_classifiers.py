@@ -1,13 +1,15 @@
 """The two classifiers are right on rows that they were not trained on. Memos and shops are made up."""
 
+import math
 from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs.curate import curate_transactions
 from tallyhouse.jobs.training import train_category_classifier
-from tallyhouse.models.memo_classifier import labelled_examples
+from tallyhouse.models.memo_classifier import MemoClassifier, labelled_examples
 from tallyhouse.queries import etl, model_runs
 from tallyhouse.queries.support import sql_definition
 from tests.support.comparison import assert_same_rows, run_duckdb
@@ -45,6 +47,17 @@ def test_telling_words_are_learned_and_the_saved_model_knows_them(spark, memos,
     assert [label for _, label in values(predicted, "row_id", "predicted")] == ["transport", "grocery"]
 
 
+def test_the_vocabulary_ranks_words_by_uses_and_weighs_them_by_memos(spark):
+    long_memo = " ".join(f"w{number:06d}" for number in range(100_000))
+    texts = ["tea tea tea cake", "tea tea tea cake", "cake a", "CAKE", f"{long_memo} last last"]
+    rows = feed(spark, [delivery("x", description=text) for text in texts])
+    classifier = MemoClassifier.fit(rows.withColumn("label", F.lit("other")))
+
+    assert len(classifier.vocabulary) == 100
+    assert classifier.vocabulary[:4] == ["tea", "cake", "last", "w000000"]
+    assert classifier.idf[:3] == pytest.approx([1 + math.log(6 / (1 + memos)) for memos in (2, 4, 1)])
+
+
 def test_held_out_sample_memos_are_classified_far_better_than_by_guessing(spark, data_root):
     results = model_runs.train_category_classifier(spark, str(data_root / "sf0.01"))
     tested = results.where("data_split = 'test'").collect()

@@ -76,6 +76,12 @@ def test_sql_sees_tables_and_views_and_explains_its_faults(run):
     assert "DIVIDE_BY_ZERO" in run("sql --data-dir @ --text 'SELECT amount / 0 FROM ledger'", exit_code=1)
 
 
+def test_ready_made_queries_are_listed_and_run_by_name(run):
+    assert "top_categories                The five largest categories" in run("list-queries")
+    assert "|food " in run("query --name top_categories --data-dir @")
+    assert "no query 'other'" in run("query --name other --data-dir @", exit_code=1)
+
+
 def test_a_model_trained_by_one_command_is_used_by_another(run):
     run("train-seasonal --transactions @ledger.parquet --models @models")
     assert "2023-02-12" in run("forecast --models @models --name seasonal --horizon 2")

@@ -15,7 +15,7 @@ from tallyhouse.plans.quantiles import exact_quantiles
 from tallyhouse.plans.ranking import top_rows, with_ranks
 from tallyhouse.plans.slices import Slices
 from tallyhouse.plans.time_windows import MICROSECOND, with_sums_nearby
-from tallyhouse.session import configured
+from tallyhouse.session import configured, cores
 from tests.support.rows import by_key, frame, values
 
 SCHEMA = "tx_id string, key string, tx_time timestamp, value int"
@@ -191,4 +191,5 @@ def test_large_groups_are_found_from_a_sample(spark):
 
 
 def test_the_number_of_tasks_follows_the_rows_up_to_a_bound(spark):
-    assert [task_count(spark, size) for size in (0, 100, 10**6, 10**8, 10**13)] == [1, 1, 4, 50, MAX_TASKS]
+    sizes = (0, 100, 10**6, 10**8, 10**13)
+    assert [task_count(spark, size) for size in sizes] == [1, 1, cores(spark), 50, MAX_TASKS]

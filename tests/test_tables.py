@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import LocationInUseError, MissingInputError, VerificationError
 from tallyhouse.jobs.checks import has_row_count, has_unique
+from tallyhouse.sources import files
 from tallyhouse.sources.inputs import read_if_present, read_location, stream_location
 from tallyhouse.sources.jdbc import JdbcTable
 from tallyhouse.sources.tables import Table
@@ -95,6 +96,15 @@ def test_a_keyed_table_shows_the_latest_version_of_each_key(spark, tmp_path, com
     assert values(table.read_matching(owners((0, "a")).select("owner")), "id") == [1, 3]
 
 
+def test_names_are_listed_whatever_they_contain(spark, tmp_path):
+    folder, names = tmp_path / "a, {b}", [",", "a b", "x,y}", "é%20"]
+    folder.mkdir()
+    for name in [*names, ".hidden"]:
+        (folder / name).touch()
+    assert files.list_names(spark, str(folder)) == names
+    assert files.list_names(spark, str(folder), "z*") == files.list_names(spark, str(folder / "missing")) == []
+
+
 def test_a_database_table_is_split_over_a_bounded_number_of_connections():
     # The address and the password are made up for the test.
     table = JdbcTable("jdbc:example://host/db", "transactions", {"password": "made-up"}, connections=4)
