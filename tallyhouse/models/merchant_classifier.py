@@ -1,57 +1,80 @@
-"""Categories for transactions whose code matches no rule, learned from those whose code does."""
+"""Categories for transactions whose code matches no rule, learned from those whose code does.
+
+A weight for every merchant would grow with the table. So a merchant is described by the shares of the
+categories among the rows with a name like its own, and the model has the same few weights at any size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.categories import CURATION_RULES
-from tallyhouse.session import measure
+from tallyhouse.plans.lookups import attach
+from tallyhouse.session import materialize, measure
 
-# Merchants are hashed into slots instead of being listed, which bounds the size of the model.
-MAX_SLOTS = 2**20
-MIN_SLOTS = 2**12
-SLOTS_PER_MERCHANT = 8
-ITERATIONS = 15
+ITERATIONS = 10
 REGULARIZATION = 1e-4
 
 
 def with_learned_category(transactions: DataFrame) -> DataFrame:
     """Add ``rule_category``, and ``category``, in which a logistic regression replaces the catch-all.
 
-    The model sees the size of the amount and ``normalized_merchant``: whole, without its branch number,
-    and its first and last word, which usually name the brand and the trade.
+    The model sees ``normalized_merchant`` and the size of the amount on a log scale. Rows that agree in both
+    are one case, which is learned from with their number as its weight, or is judged once for all of them.
     """
-    rows = transactions.withColumn("rule_category", CURATION_RULES.category())
-    is_open = F.col("rule_category") == CURATION_RULES.fallback
-    # Steps of amount on a log scale let equal examples be counted instead of repeated.
-    sized = rows.withColumn("size", F.signum("amount") * F.round(F.log1p(F.abs("amount"))))
-    known = sized.where(~is_open)
-    examples, labels, merchants = measure(
-        known.groupBy("normalized_merchant", "size", "rule_category").count(),
-        F.sort_array(F.collect_set("rule_category")),
-        F.approx_count_distinct("normalized_merchant"),
+    rows = transactions.withColumns(
+        {
+            "rule_category": CURATION_RULES.category(),
+            "name": F.coalesce("normalized_merchant", F.lit("?")),
+            "size": (F.signum("amount") * F.round(F.log1p(F.abs("amount")))).cast("int"),
+        }
     )
+    case, is_open = ["rule_category", "name", "size"], F.col("rule_category") == CURATION_RULES.fallback
+    known_labels = F.sort_array(F.collect_set(F.when(~is_open, F.col("rule_category"))))
+    cases, labels = measure(rows.groupBy(*case).count(), known_labels)
+
     if len(labels) < 2:
-        return rows.withColumn("category", F.lit(labels[0] if labels else CURATION_RULES.fallback))
-
-    slots = min(MAX_SLOTS, max(MIN_SLOTS, merchants * SLOTS_PER_MERCHANT))
-    label = F.array_position(F.lit(labels), F.col("rule_category")) - 1
-    regression = LogisticRegression(weightCol="count", maxIter=ITERATIONS, regParam=REGULARIZATION)
-    model = regression.fit(_with_features(examples, slots).withColumn("label", label))
-    predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    return model.transform(_with_features(sized, slots)).select(
-        *rows.columns, F.when(is_open, predicted).otherwise(F.col("rule_category")).alias("category")
-    )
+        judged = rows.withColumn("predicted", F.lit(labels[0] if labels else CURATION_RULES.fallback))
+    else:
+        cases = materialize(_with_features(cases, labels))
+        label_no = F.array_position(F.lit(labels), F.col("rule_category")) - 1
+        regression = LogisticRegression(weightCol="count", maxIter=ITERATIONS, regParam=REGULARIZATION)
+        model = regression.fit(cases.where(~is_open).withColumn("label", label_no))
+        predicted = F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted")
+        judged = attach(rows, model.transform(cases.where(is_open)).select(*case, predicted), case, "tx_id")
+    category = F.coalesce("predicted", "rule_category").alias("category")
+    return judged.select(*transactions.columns, "rule_category", category)
 
 
-def _with_features(rows: DataFrame, slots: int) -> DataFrame:
-    chain = F.trim(F.translate("normalized_merchant", "0123456789", ""))
-    parts = {
-        "shop": F.coalesce("normalized_merchant", F.lit("?")),
-        "chain": chain,
-        "brand": F.substring_index(chain, " ", 1),
+def _name_parts() -> dict[str, Column]:
+    """From the most general to the most telling: last word, first word, name without branch number, name."""
+    chain = F.trim(F.translate("name", "0123456789", ""))
+    return {
         "trade": F.substring_index(chain, " ", -1),
+        "brand": F.substring_index(chain, " ", 1),
+        "chain": chain,
+        "shop": F.col("name"),
     }
-    hasher = FeatureHasher(numFeatures=slots, inputCols=[*parts, "size"], outputCol="features")
-    return hasher.transform(rows.withColumns(parts))
+
+
+def _with_features(cases: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Add ``features``: the size, and each label's share among the other rows that share parts of the name.
+
+    The shares by a more general part count as one row of the next, so they matter only for rare names.
+    """
+    has_label = [(F.col("rule_category") == label).cast("int") for label in labels]
+    tally = F.array(*[F.sum(has * F.col("count")) for has in has_label]).alias("tally")
+    others = [F.col("tally")[index] - has for index, has in enumerate(has_label)]
+    refined = F.array(*[(other + F.col("shares")[index]) / (sum(others) + 1) for index, other in enumerate(others)])
+
+    described = cases.withColumn("shares", F.lit([1 / len(labels)] * len(labels)))
+    for part in _name_parts().values():
+        tallies = cases.groupBy(part.alias("part")).agg(tally)
+        described = attach(described.withColumn("part", part), tallies, ["part"], "name")
+        described = described.select(*cases.columns, refined.alias("shares"))
+    return described.withColumn("features", array_to_vector(F.array_append("shares", F.col("size").cast("double"))))

@@ -17,6 +17,9 @@ BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
 _BYTES_PER_ROW = 56
 _BYTES_PER_FIELD = 16
 
+# Salted parts reach the tasks by their hash, so they must be much smaller than a task to spread evenly.
+_ROWS_PER_SALT = 50_000
+
 
 def attach(
     rows: DataFrame,
@@ -37,15 +40,15 @@ def attach(
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     frequent = F.broadcast(_frequent_keys(rows if skewed_like is None else skewed_like, keys))
-    tasks = F.coalesce("_tasks", F.lit(1))
+    salts = F.coalesce("_salts", F.lit(1))
     # Rows with a null key match nothing, so they may go anywhere; unsalted they would share one task.
     keyless = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    salt = F.when(keyless, F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), tasks))
+    salt = F.when(keyless, F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), salts))
     rows = rows.join(frequent, list(keys), "left").withColumn("_salt", salt)
     lookup = lookup.join(frequent, list(keys), "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), tasks - 1))
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return rows.drop("_tasks").join(lookup.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
+    return rows.drop("_salts").join(lookup.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def outer_join(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -72,10 +75,10 @@ def weigh(table: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that need more than one task, and how many. Frozen, as both sides of the join must agree.
+    """The keys that need more than one salt, and how many. Frozen, as both sides of the join must agree.
 
     A key beyond the ``MAX_TASKS`` largest holds a negligible share of the rows, and is joined without salt.
     """
-    task_size = rows_per_task(rows.sparkSession)
-    largest = large_groups(rows, keys, task_size).orderBy(F.desc("estimated_rows")).limit(MAX_TASKS)
-    return materialize(largest.select(*keys, F.ceil(F.col("estimated_rows") / task_size).alias("_tasks")))
+    size = min(_ROWS_PER_SALT, rows_per_task(rows.sparkSession))
+    largest = large_groups(rows, keys, size).orderBy(F.desc("estimated_rows")).limit(MAX_TASKS)
+    return materialize(largest.select(*keys, F.ceil(F.col("estimated_rows") / size).alias("_salts")))

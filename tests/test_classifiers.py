@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.curate import curate_transactions
 from tallyhouse.jobs.training import train_category_classifier
 from tallyhouse.models.memo_classifier import MemoClassifier, labelled_examples
+from tallyhouse.models.merchant_classifier import with_learned_category
 from tallyhouse.queries import etl, model_runs
 from tallyhouse.queries.support import sql_definition
 from tests.support.comparison import assert_same_rows, run_duckdb
@@ -81,6 +82,19 @@ def test_rows_without_a_known_code_get_their_merchants_category(spark, tmp_path)
     assert list(tmp_path.glob("*/tx_year=2025/tx_month=3/*.parquet"))
 
 
+def test_a_well_known_shop_outweighs_its_look_alikes_and_a_misleading_amount(spark):
+    """Each of 3000 shops has twenty rows with a code, and one without whose amount suits another category."""
+    shops = spark.range(63_000).selectExpr("id", "id DIV 21 AS shop", "id % 21 = 0 AS is_open", "shop % 3 AS kind")
+    rows = shops.selectExpr(
+        "string(id) AS tx_id",
+        "concat('shop ', shop) AS normalized_merchant",
+        "if(is_open, NULL, array('5411', '5812', '4121')[kind]) AS mcc",
+        "pow(20, if(is_open OR id % 10 = 0, 2 - kind, kind)) AS amount",
+        "array('Groceries', 'Dining', 'Transportation')[kind] AS truth",
+    )
+    assert with_learned_category(rows).where("category = truth").count() == 63_000
+
+
 @pytest.mark.parametrize("code, category", [("5812", "Dining"), (None, "Other")])
 def test_there_is_nothing_to_learn_from_one_category_or_none(spark, tmp_path, code, category):
     curated = curate_transactions(feed(spark, [delivery("a", mcc=code), delivery("b")]), str(tmp_path))

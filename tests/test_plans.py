@@ -184,6 +184,14 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, hot_key):
         assert largest_task(joined, "entry") < 10_000
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_is_salted_even_if_it_would_fit_one_task(spark):
+    settings = {ROWS_PER_TASK: "2000000", "spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"}
+    lookup = spark.range(-1, 5000).selectExpr("id AS key", "id * 2 AS entry")
+    with configured(spark, settings):
+        assert largest_task(attach(skewed_range(spark, 1_200_000), lookup, ["key"], "tx_id"), "entry") < 200_000
+
+
 def test_large_groups_are_found_from_a_sample(spark):
     (group,) = large_groups(skewed_range(spark, 90_000), ["key"], 2000).collect()
     assert group.key == -1
