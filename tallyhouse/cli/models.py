@@ -28,6 +28,7 @@ from tallyhouse.models.backtest import forecast_backtest
 from tallyhouse.models.store import ModelStore
 from tallyhouse.operators.features import FEATURE_SETS
 from tallyhouse.operators.reports import KEEP_DAYS
+from tallyhouse.operators.selection import TransactionFilter
 from tallyhouse.operators.trends import HORIZON_DAYS
 from tallyhouse.sources.inputs import read_feed, read_location, read_transactions
 from tallyhouse.sources.tables import Table
@@ -135,10 +136,11 @@ def backtest(spark: SparkSession, transactions: Transactions, horizon: Horizon =
 
 
 def daily_models(
-    spark: SparkSession, transactions: Transactions, models: Models, run_time: RunTime
+    spark: SparkSession, transactions: Transactions, models: Models, run_time: RunTime, filters: TransactionFilter
 ) -> DataFrame:
     """Train the detector and two forecasters, write the day's report and clear old reports."""
-    return daily_model_run(read_transactions(spark, transactions), ModelStore(spark, models), run_time)
+    rows = filters.apply(read_transactions(spark, transactions))
+    return daily_model_run(rows, ModelStore(spark, models), run_time)
 
 
 def experiments(spark: SparkSession, transactions: Transactions, models: Models) -> DataFrame:
