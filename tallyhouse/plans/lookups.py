@@ -38,7 +38,18 @@ def attach(
     lookup, is_small = weigh(lookup)
     if is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how, skewed_like)
 
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`attach` for a lookup that is known to be large, and so is neither stored nor measured."""
     frequent = F.broadcast(_frequent_keys(rows if skewed_like is None else skewed_like, keys))
     salts = F.coalesce("_salts", F.lit(1))
     # Rows with a null key match nothing, so they may go anywhere; unsalted they would share one task.
