@@ -8,7 +8,9 @@ block then tells each block how many documents lie before it, and where its firs
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 from pyarrow import fs
@@ -61,7 +63,7 @@ def count_tokens(files: DataFrame, separator: int, token_bytes: int = 2, block_t
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system by which a task reaches a URI of Spark's, and the path in it."""
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation))
 
 
 def _stitch(blocks: DataFrame) -> DataFrame:
