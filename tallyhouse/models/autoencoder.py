@@ -1,4 +1,4 @@
-"""A linear autoencoder: rows that their main components restore badly are unusual."""
+"""A denoising linear autoencoder: rows that their main components restore badly are unusual."""
 
 from __future__ import annotations
 
@@ -16,22 +16,23 @@ from tallyhouse.models.scaling import FeatureScaling
 
 ENCODING_DIM = 10
 CONTAMINATION = 0.05
-NEGLIGIBLE_VARIANCE = 1e-10
+
+# The variance of the noise that the model learns to remove, as a share of the features' mean variance.
+NOISE = 0.05
 
 
 @dataclass(frozen=True)
 class LinearAutoencoder(Detector):
-    """Encodes the min-max scaled features as their first ``encoding_dim`` principal components.
-
-    No linear encoder and decoder have a lower squared error, and the components come from one covariance
-    matrix instead of many epochs. All of them are kept, so other sizes need no new fit.
+    """The linear autoencoder of ``encoding_dim`` numbers that best restores the min-max scaled features from noise.
 
-    The training rows vary in ``rank`` directions. An encoding that wide would restore every row and find
-    nothing, so the weakest of several directions is always left out.
+    It follows from one covariance matrix instead of many epochs: keep the leading principal components, and shrink
+    each by its variance over its variance plus the noise's. So no encoding, however wide, restores a row that lies
+    far out in a direction in which the training rows hardly vary. All components are kept, with their ``shares``
+    of the variance, so other sizes need no new fit.
     """
 
     components: list[list[float]]
-    rank: int
+    shares: list[float]
     encoding_dim: int
 
     @classmethod
@@ -39,22 +40,27 @@ class LinearAutoencoder(Detector):
         cls, rows: DataFrame, scaling: FeatureScaling, encoding_dim: int = ENCODING_DIM
     ) -> LinearAutoencoder:
         width = len(scaling.features)
-        if scaling.lows == scaling.highs:
-            return cls(scaling, np.eye(width).tolist(), 0, encoding_dim)
+        if scaling.lows == scaling.highs or scaling.row_count < 2:
+            return cls(scaling, np.eye(width).tolist(), [0.0] * width, encoding_dim)
         vectors = rows.select(array_to_vector(F.array(*scaling.min_max())).alias("features"))
         analysis = PCA(k=width, inputCol="features").fit(vectors)
-        rank = int(np.sum(analysis.explainedVariance.toArray() > NEGLIGIBLE_VARIANCE))
         # The last digits depend on the order in which tasks finish; without them the model is repeatable.
-        return cls(scaling, analysis.pc.toArray().T.round(6).tolist(), rank, encoding_dim)
+        shares = np.nan_to_num(analysis.explainedVariance.toArray()).round(9)
+        components = analysis.pc.toArray().T.round(6)
+        # Directions without any variance come in an arbitrary rotation, so they are derived from the others.
+        components[shares == 0] = np.linalg.qr(components[shares > 0].T, mode="complete").Q.T[shares == 0]
+        return cls(scaling, components.tolist(), shares.tolist(), encoding_dim)
 
     def anomaly_score(self) -> Column:
         """The mean squared difference between the scaled features and their restored values."""
         width = len(self.scaling.features)
-        discarded = np.array(self.components)[min(self.encoding_dim, max(self.rank - 1, 1)) :]
+        unrestored = NOISE / (NOISE + width * np.array(self.shares))
+        unrestored[self.encoding_dim :] = 1
+        losses = np.array(self.components) * unrestored[:, None]
 
         def reconstruction_error(*features: pd.Series) -> pd.Series:
             # Summed feature by feature: a matrix product may treat equal rows differently in the last bit.
-            lost = sum(np.outer(weights, feature) for weights, feature in zip(discarded.T, features))
-            return pd.Series(sum(lost**2, np.zeros(len(features[0]))) / width)
+            lost = sum(np.outer(weights, feature) for weights, feature in zip(losses.T, features))
+            return pd.Series(sum(lost**2) / width)
 
         return F.pandas_udf(reconstruction_error, "double")(*self.scaling.min_max_centered())

@@ -1,16 +1,19 @@
-"""Comparing a query with SQL that DuckDB runs on the same files, and looking at its plan."""
+"""Comparing results with DuckDB's and NumPy's, and looking at plans and at the rows that they read."""
 
 from __future__ import annotations
 
 import io
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.models.autoencoder import NOISE
 from tallyhouse.schemas import TABLES
 from tallyhouse.session import configured
 
@@ -22,6 +25,28 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the stages that ``work`` starts read from files and caches."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counting rows")
+    work()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+def denoising_errors(matrix: np.ndarray, size: int, training: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """Each row's error under the best map of rank ``size`` from noisy, min-max scaled training rows to clean ones."""
+    ranges = np.ptp(matrix, axis=0)
+    centered = (matrix - matrix[training].mean(axis=0)) / np.where(ranges > 0, ranges, 1)
+    covariance = np.cov(centered[training].T)
+    best = np.linalg.solve(covariance + NOISE * covariance.diagonal().mean() * np.eye(len(covariance)), covariance)
+    left, gains, right = np.linalg.svd(best)
+    return np.mean((centered - centered @ (left[:, :size] * gains[:size]) @ right[:size]) ** 2, axis=1)
+
+
 def run_duckdb(sql: str, data_dir: Path | str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
