@@ -23,15 +23,21 @@ SWEPT_CONTAMINATIONS = (0.05, 0.1, 0.15, 0.2)
 
 
 def train_category_classifier(
-    rows: DataFrame, store: ModelStore, id_column: str = "row_id", name: str = "category_classifier"
+    rows: DataFrame,
+    store: ModelStore,
+    id_column: str = "row_id",
+    name: str = "category_classifier",
+    forest_rows: int = memo_classifier.FOREST_ROWS,
+    max_depth: int = memo_classifier.MAX_DEPTH,
 ) -> DataFrame:
     """Learn labels from memos on four fifths of the distinct rows, and test on the rest.
 
-    Returns each row's ``label``, ``data_split`` and ``predicted`` label, and the test ``accuracy``.
+    The trees grow to ``max_depth`` on at most ``forest_rows`` of the training rows. Returns every row's ``label``,
+    ``data_split`` and ``predicted`` label, and the test ``accuracy``.
     """
     distinct = materialize(rows.select(id_column, "description", "mcc").distinct())
     examples = labelled_examples(distinct, id_column)
-    classifier = MemoClassifier.fit(examples.where("data_split = 'train'"))
+    classifier = MemoClassifier.fit(examples.where("data_split = 'train'"), forest_rows, max_depth)
     is_right = F.when(F.col("data_split") == "test", F.col("predicted") == F.col("label"))
     (results, accuracy), version = concurrently(
         store.spark,
@@ -41,7 +47,8 @@ def train_category_classifier(
     parameters = {
         "version": version,
         "trees": memo_classifier.TREES,
-        "max_depth": memo_classifier.MAX_DEPTH,
+        "max_depth": max_depth,
+        "forest_rows": forest_rows,
         "vocabulary_size": len(classifier.vocabulary),
     }
     store.record_run(name, parameters, {"accuracy": accuracy})

@@ -50,7 +50,7 @@ MODEL_SCHEMA = """
 
 @dataclass(frozen=True)
 class Orders:
-    """The orders to choose from, by AIC. With both 0 and 1 as ``d``, a stationarity test decides.
+    """The orders to choose from, by AIC. Of several ``d``, the least that passes a stationarity test is taken.
 
     A seasonal model has one more AR term, for the same weekday a week earlier.
     """
@@ -61,8 +61,8 @@ class Orders:
     seasonal: tuple[bool, ...] = (False,)
 
     def __post_init__(self) -> None:
-        if not set(self.d) <= {0, 1}:
-            raise ValueError("A series is differenced once or not at all")
+        if not set(self.d) <= {0, 1, 2}:
+            raise ValueError("A series is differenced at most twice")
 
     @classmethod
     def fixed(cls, p: int, d: int, q: int) -> Orders:
@@ -70,7 +70,7 @@ class Orders:
 
 
 DEFAULT_ORDERS = Orders.fixed(1, 1, 1)
-SEARCHED_ORDERS = Orders(p=(0, 1, 2, 3), d=(0, 1), q=(0, 1, 2, 3), seasonal=(False, True))
+SEARCHED_ORDERS = Orders(p=(0, 1, 2, 3), d=(0, 1, 2), q=(0, 1, 2, 3), seasonal=(False, True))
 
 
 def fit_account_models(transactions: DataFrame, orders: Orders = DEFAULT_ORDERS) -> DataFrame:
@@ -109,8 +109,9 @@ def _wanders(totals: np.ndarray) -> bool:
 
 def _fit_batch(batch: pd.DataFrame, orders: Orders) -> pd.DataFrame:
     """Make each series stationary, estimate them all together, and describe each one's model."""
-    differences = [int(_wanders(totals)) if len(orders.d) > 1 else orders.d[0] for totals in batch["totals"]]
-    stationary = [np.diff(totals) if d else totals - totals.mean() for totals, d in zip(batch["totals"], differences)]
+    *lower, highest = sorted(orders.d)
+    differences = [next((d for d in lower if not _wanders(np.diff(totals, d))), highest) for totals in batch["totals"]]
+    stationary = [np.diff(totals, d) if d else totals - totals.mean() for totals, d in zip(batch["totals"], differences)]
     lengths = np.array([len(values) for values in stationary])
     padded = np.column_stack([np.pad(values, (lengths.max() - len(values), 0)) for values in stationary])
 
@@ -131,7 +132,7 @@ def _fit_batch(batch: pd.DataFrame, orders: Orders) -> pd.DataFrame:
 def _state(totals: np.ndarray, d: int, ar: np.ndarray, ma: np.ndarray, errors: np.ndarray) -> dict[str, Any]:
     """The coefficients, the fit, and what :func:`forecast_series` needs to go on from the last day."""
     level = 0.0 if d else totals.mean()
-    weights = -np.convolve([1.0, *-ar], [1, -1] if d else [1])[1:]
+    weights = -np.convolve([1.0, *-ar], np.poly([1] * d))[1:]
     newest_errors = np.pad(errors[::-1], (0, len(ma)))
     return {
         "ar": ar,
@@ -179,9 +180,9 @@ class ArimaModel(SavedModel):
         as_one_row = series.agg(
             F.lit("all").alias("account_id"), F.min("ds").alias("first_date"), days["total"].alias("totals")
         )
-        fitted = fit_series(as_one_row.where(F.size("totals") > 1), orders).collect()
+        fitted = fit_series(as_one_row.where(F.size("totals") > max(1, *orders.d)), orders).collect()
         if not fitted:
-            raise NotEnoughDataError("An ARIMA model needs at least two days")
+            raise NotEnoughDataError("An ARIMA model needs at least two days, and three to difference twice")
         return cls({**fitted[0].asDict(), "last_date": fitted[0].last_date.isoformat()})
 
     def forecast(self, spark: SparkSession, horizon: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """Conditional least squares for ARMA models, on the batch of series that one task holds.
 
 For given MA coefficients the errors are linear in the AR coefficients, which therefore have a closed form.
-Only the MA coefficients are searched: the first on a grid, then all of them by Gauss-Newton steps.
+Only the MA coefficients are searched: the first on a grid, then all of them by Gauss-Newton steps, which
+each series takes until it has converged.
 
 The last axis of every array runs over the series, and the first over time or lags. Shorter series are
 padded with zeros in front, which is what the model assumes there anyway.
@@ -25,7 +26,10 @@ BOUND = 0.99
 
 # The starting points lie densest near the bound, where the errors change fastest.
 FIRST_MA_GRID = BOUND * np.sin(np.linspace(-np.pi / 2, np.pi / 2, 25))
-NEWTON_STEPS = 6
+
+# A series has converged when a step gains less AIC than this, or when even so short a step gains nothing.
+TOLERANCE = 0.01
+SHORTEST_STRIDE = 0.01
 
 
 class ArmaFit(NamedTuple):
@@ -46,30 +50,36 @@ def fit_arma(
     lags = np.array(sorted(set().union(*ar_choices)), dtype=int)
     offered = np.array([np.isin(lags, choice) for choice in ar_choices])
 
-    def with_best_ar(ma: np.ndarray, order: int) -> ArmaFit:
-        filtered = _undo_ma(series, ma[:order])
+    def with_best_ar(ma: np.ndarray, order: int, chosen: np.ndarray | slice = slice(None)) -> ArmaFit:
+        filtered, days = _undo_ma(series[:, chosen], ma[:order]), lengths[chosen]
         earlier = _lagged(filtered, lags)
         weights, sse = _regress(earlier, filtered, offered[:, None])
-        choice = _aic(sse, lengths, offered.sum(axis=1)[:, None]).argmin(axis=0)
-        ar = np.zeros((lags.max(initial=0), len(lengths)))
-        ar[lags - 1] = weights[choice, np.arange(len(lengths))].T
+        choice = _aic(sse, days, offered.sum(axis=1)[:, None]).argmin(axis=0)
+        ar = np.zeros((lags.max(initial=0), len(days)))
+        ar[lags - 1] = weights[choice, np.arange(len(days))].T
         ar = _fading(ar)
         errors = filtered - np.einsum("ks,kts->ts", ar[lags - 1], earlier)
-        aic = _aic(np.sum(errors**2, axis=0), lengths, offered[choice].sum(axis=1) + order)
-        return ArmaFit(ar, ma, errors, choice, np.full(len(lengths), order), aic)
-
-    def refined(fit: ArmaFit, order: int) -> ArmaFit:
-        stride = np.ones(len(lengths))
-        for _ in range(NEWTON_STEPS):
+        aic = _aic(np.sum(errors**2, axis=0), days, offered[choice].sum(axis=1) + order)
+        return ArmaFit(ar, ma, errors, choice, np.full(len(days), order), aic)
+
+    def refined(start: ArmaFit, order: int) -> ArmaFit:
+        result = ArmaFit(*map(np.copy, start))
+        moving, stride = np.arange(len(lengths)), np.ones(len(lengths))
+        while len(moving):
+            fit = ArmaFit(*(values[..., moving] for values in result))
             by_ma = _lagged(_undo_ma(fit.errors, fit.ma[:order]), range(1, order + 1))
-            slopes = np.concatenate([by_ma, _lagged(_undo_ma(series, fit.ma[:order]), lags)])
-            is_free = np.hstack([np.ones((len(lengths), order), dtype=bool), offered[fit.choice]])
+            slopes = np.concatenate([by_ma, _lagged(_undo_ma(series[:, moving], fit.ma[:order]), lags)])
+            is_free = np.hstack([np.ones((len(moving), order), dtype=bool), offered[fit.choice]])
             ma = fit.ma.copy()
             ma[:order] += stride * _regress(slopes, fit.errors, is_free)[0].T[:order]
-            trial = with_best_ar(-_fading(-ma), order)
-            stride = np.where(trial.aic < fit.aic, stride, stride / 4)
-            fit = _better(fit, trial)
-        return fit
+            trial = with_best_ar(-_fading(-ma), order, moving)
+            for values, better in zip(result, _better(fit, trial)):
+                values[..., moving] = better
+            gain = fit.aic - trial.aic
+            stride = np.where(gain > 0, stride, stride / 4)
+            goes_on = np.where(gain > 0, gain >= TOLERANCE, stride >= SHORTEST_STRIDE)
+            moving, stride = moving[goes_on], stride[goes_on]
+        return result
 
     no_ma = np.zeros((max(ma_orders), len(lengths)))
     fits = [with_best_ar(no_ma, 0)]

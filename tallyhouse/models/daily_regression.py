@@ -26,7 +26,9 @@ TRAIN_PERCENT = 80
 
 ENSEMBLE_MIN_DAYS = 14
 ENSEMBLE_BAND_ABOVE_DAYS = 20
-ENSEMBLE_FOREST = {"numTrees": 100, "maxDepth": 8, "maxBins": 64, "featureSubsetStrategy": "all", "seed": 42}
+
+# Thirty is the greatest depth that MLlib allows.
+ENSEMBLE_FOREST = {"numTrees": 100, "maxDepth": 30, "featureSubsetStrategy": "all", "seed": 42}
 
 
 def training_days(transactions: DataFrame) -> DataFrame:
@@ -82,7 +84,8 @@ def ensemble_forecast(transactions: DataFrame, horizon: int = HORIZON_DAYS) -> D
     history = _with_calendar_terms(days, "tx_date", first)
 
     def fit_forest(rows: DataFrame) -> RandomForestRegressionModel:
-        return RandomForestRegressor(labelCol="total_amount", **ENSEMBLE_FOREST).fit(rows)
+        # With a bin for every day, a tree can split between any two.
+        return RandomForestRegressor(labelCol="total_amount", maxBins=count, **ENSEMBLE_FOREST).fit(rows)
 
     def held_out_error() -> float | None:
         if count <= ENSEMBLE_BAND_ABOVE_DAYS:

@@ -21,6 +21,7 @@ from tallyhouse.session import fixed_partitions, materialize, measure
 
 TREES = 100
 MAX_DEPTH = 16
+FOREST_ROWS = 25_000
 VOCABULARY_SIZE = 100
 TEST_SHARE = 0.2
 SEED = 42
@@ -56,28 +57,27 @@ class MemoClassifier(SavedModel):
     forest: RandomForestClassificationModel
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> MemoClassifier:
+    def fit(cls, examples: DataFrame, forest_rows: int = FOREST_ROWS, max_depth: int = MAX_DEPTH) -> MemoClassifier:
         """Learn from rows with a ``description`` and a ``label``.
 
-        Memos repeat a lot, and more so once they are reduced to the vocabulary. Each distinct example is
-        therefore given to the forest once, weighted by how often it occurs.
+        Vocabulary and weights come from all rows. The trees bootstrap a sample of at most ``forest_rows`` of them,
+        chosen by their hash, which bounds the cost of growing them.
         """
-        memos, documents = measure(examples.groupBy("description", "label").count(), F.sum("count"))
+        memos, documents = measure(examples.groupBy("description").count(), F.sum("count"))
         if not documents:
             raise NotEnoughDataError("There are no memos to learn from")
         vocabulary, idf = _frequent_words(memos, documents)
-        weighted = memos.groupBy(_known_words(vocabulary), "label").agg(F.sum("count").alias("weight"))
-        weighted, size = measure(weighted, F.count("*"))
+        drawn = examples.select(F.xxhash64(*examples.columns).alias("draw"), "description", "label")
+        # This first cut leaves ample rows for the sample, and keeps every task from sending its own best.
+        likely = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= (2 * forest_rows + 100) / documents)
         # Every tree visits every example. They sample by position, so a fixed order makes them repeatable.
-        tasks = task_count(examples.sparkSession, size * TREES)
-        ordered = weighted.repartition(tasks, "words", "label").sortWithinPartitions("words", "label")
+        tasks = task_count(examples.sparkSession, min(documents, forest_rows) * TREES)
+        sample = likely.orderBy("draw").limit(forest_rows).repartition(tasks, "draw").sortWithinPartitions("draw")
         label_no = (F.array_position(F.lit(LABELS), F.col("label")) - 1).cast("double")
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
-        training = _with_features(ordered, vocabulary, idf).select(
-            "features", "weight", label_no.alias("label", metadata=nominal)
-        )
-        forest = RandomForestClassifier(numTrees=TREES, maxDepth=MAX_DEPTH, weightCol="weight", seed=SEED)
-        return cls(vocabulary, idf, forest.fit(materialize(training)))
+        training = _with_features(sample.select("label", _known_words(vocabulary)), vocabulary, idf)
+        training = materialize(training.select("features", label_no.alias("label", metadata=nominal)))
+        return cls(vocabulary, idf, RandomForestClassifier(numTrees=TREES, maxDepth=max_depth, seed=SEED).fit(training))
 
     def predict(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The rows with the ``predicted`` label in place of their ``description``.

@@ -14,67 +14,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.categories import CURATION_RULES
+from tallyhouse.plans.balance import task_count
 from tallyhouse.plans.lookups import attach
 from tallyhouse.session import materialize, measure
 
-ITERATIONS = 10
+MAX_ITERATIONS = 100
+TOLERANCE = 1e-6
 REGULARIZATION = 1e-4
 
+_SHOP = ["rule_category", "name"]
+
 
 def with_learned_category(transactions: DataFrame) -> DataFrame:
     """Add ``rule_category``, and ``category``, in which a logistic regression replaces the catch-all.
 
-    The model sees ``normalized_merchant`` and the size of the amount on a log scale. Rows that agree in both
-    are one case, which is learned from with their number as its weight, or is judged once for all of them.
+    The model sees ``normalized_merchant`` and the amount on a log scale, and is fitted until it converges.
     """
-    rows = transactions.withColumns(
-        {
-            "rule_category": CURATION_RULES.category(),
-            "name": F.coalesce("normalized_merchant", F.lit("?")),
-            "size": (F.signum("amount") * F.round(F.log1p(F.abs("amount")))).cast("int"),
-        }
-    )
-    case, is_open = ["rule_category", "name", "size"], F.col("rule_category") == CURATION_RULES.fallback
+    name = F.coalesce("normalized_merchant", F.lit("?"))
+    rows = transactions.withColumns({"rule_category": CURATION_RULES.category(), "name": name})
+    is_open = F.col("rule_category") == CURATION_RULES.fallback
     known_labels = F.sort_array(F.collect_set(F.when(~is_open, F.col("rule_category"))))
-    cases, labels = measure(rows.groupBy(*case).count(), known_labels)
+    shops, labels, examples = measure(rows.groupBy(*_SHOP).count(), known_labels, F.sum(F.when(~is_open, F.col("count"))))
 
     if len(labels) < 2:
-        judged = rows.withColumn("predicted", F.lit(labels[0] if labels else CURATION_RULES.fallback))
+        predicted = F.lit(labels[0] if labels else CURATION_RULES.fallback)
     else:
-        cases = materialize(_with_features(cases, labels))
-        label_no = F.array_position(F.lit(labels), F.col("rule_category")) - 1
-        regression = LogisticRegression(weightCol="count", maxIter=ITERATIONS, regParam=REGULARIZATION)
-        model = regression.fit(cases.where(~is_open).withColumn("label", label_no))
-        predicted = F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted")
-        judged = attach(rows, model.transform(cases.where(is_open)).select(*case, predicted), case, "tx_id")
-    category = F.coalesce("predicted", "rule_category").alias("category")
-    return judged.select(*transactions.columns, "rule_category", category)
-
-
-def _name_parts() -> dict[str, Column]:
+        size = F.signum("amount") * F.log1p(F.abs("amount"))
+        rows = attach(rows, _label_shares(shops, labels), _SHOP, "tx_id")
+        rows = rows.withColumn("features", array_to_vector(F.array_append("shares", size)))
+        label = (F.array_position(F.lit(labels), F.col("rule_category")) - 1).alias("label")
+        training = rows.where(~is_open).select("features", label).coalesce(task_count(rows.sparkSession, examples))
+        regression = LogisticRegression(maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=REGULARIZATION)
+        rows = regression.fit(materialize(training)).transform(rows)
+        predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
+    category = F.when(is_open, predicted).otherwise(F.col("rule_category"))
+    return rows.select(*transactions.columns, "rule_category", category.alias("category"))
+
+
+def _name_parts() -> Column:
     """From the most general to the most telling: last word, first word, name without branch number, name."""
     chain = F.trim(F.translate("name", "0123456789", ""))
-    return {
-        "trade": F.substring_index(chain, " ", -1),
-        "brand": F.substring_index(chain, " ", 1),
-        "chain": chain,
-        "shop": F.col("name"),
-    }
+    return F.array(F.substring_index(chain, " ", -1), F.substring_index(chain, " ", 1), chain, "name")
 
 
-def _with_features(cases: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Add ``features``: the size, and each label's share among the other rows that share parts of the name.
+def _label_shares(shops: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """For the rows of each counted shop, each label's ``shares`` among the other rows that share parts of its name.
 
     The shares by a more general part count as one row of the next, so they matter only for rare names.
     """
+
+    def refined(shares: Column, others: Column) -> Column:
+        rows = sum(others[index] for index in range(len(labels)))
+        return F.zip_with(shares, others, lambda share, other: (other + share) / (rows + 1))
+
     has_label = [(F.col("rule_category") == label).cast("int") for label in labels]
-    tally = F.array(*[F.sum(has * F.col("count")) for has in has_label]).alias("tally")
-    others = [F.col("tally")[index] - has for index, has in enumerate(has_label)]
-    refined = F.array(*[(other + F.col("shares")[index]) / (sum(others) + 1) for index, other in enumerate(others)])
-
-    described = cases.withColumn("shares", F.lit([1 / len(labels)] * len(labels)))
-    for part in _name_parts().values():
-        tallies = cases.groupBy(part.alias("part")).agg(tally)
-        described = attach(described.withColumn("part", part), tallies, ["part"], "name")
-        described = described.select(*cases.columns, refined.alias("shares"))
-    return described.withColumn("features", array_to_vector(F.array_append("shares", F.col("size").cast("double"))))
+    parts = shops.select("*", F.posexplode(_name_parts()).alias("level", "part"))
+    tallies = parts.groupBy("level", "part").agg(F.array(*[F.sum(has * F.col("count")) for has in has_label]).alias("tally"))
+    others = F.array(*[F.col("tally")[index] - has for index, has in enumerate(has_label)]).alias("others")
+    by_level = F.sort_array(F.collect_list(F.struct("level", others)))["others"]
+    shares = F.aggregate(by_level, F.lit([1 / len(labels)] * len(labels)), refined).alias("shares")
+    return attach(parts, tallies, ["level", "part"], "name").groupBy(*_SHOP).agg(shares)

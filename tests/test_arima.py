@@ -83,6 +83,13 @@ def test_the_search_tells_wandering_from_steady_and_weekly_series(spark):
     assert models["steady"].sse / 400 == pytest.approx(100, rel=0.2)
 
 
+def test_an_accelerating_series_is_differenced_twice_and_keeps_its_slope(spark, store):
+    totals = (1 + simulate(9, 310) / 10).cumsum().cumsum() + 100
+    forecasts = train_account_arima(accounts(spark, {"a": totals[:300]}), store, horizon=10, orders=SEARCHED_ORDERS)
+    assert set(values(forecasts, "d")) == {2}
+    assert values(forecasts, "predicted_amount") == pytest.approx(totals[300:], rel=0.002)
+
+
 def test_the_intervals_hold_most_held_out_days(spark, store):
     series = {f"a{seed:02d}": 500 + simulate(seed, 330, [0.5], [0.3]) for seed in range(20)}
     seen = accounts(spark, {name: totals[:300] for name, totals in series.items()})

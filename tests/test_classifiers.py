@@ -95,6 +95,25 @@ def test_a_well_known_shop_outweighs_its_look_alikes_and_a_misleading_amount(spa
     assert with_learned_category(rows).where("category = truth").count() == 63_000
 
 
+def test_amounts_of_the_same_magnitude_are_told_apart(spark):
+    rows = spark.range(400).selectExpr(
+        "string(id) AS tx_id",
+        "concat('shop ', id) AS normalized_merchant",
+        "if(id < 20, NULL, array('5411', '5812')[id % 2]) AS mcc",
+        "if(id % 2 = 0, 15, 25) AS amount",
+        "array('Groceries', 'Dining')[id % 2] AS truth",
+    )
+    assert with_learned_category(rows).where("category = truth").count() == 400
+
+
+def test_a_frequent_memo_is_in_every_tree_and_the_sample_is_bounded(spark):
+    examples = spark.range(3000).selectExpr("id", "if(id % 2 = 0, 'taxi', 'milk') AS description")
+    examples = examples.withColumn("label", F.expr("if(id % 2 = 0, 'transport', 'grocery')"))
+    trees = MemoClassifier.fit(examples, forest_rows=200).forest.trees
+    assert all(tree.numNodes == 3 for tree in trees)
+    assert 120 < trees[0]._java_obj.rootNode().impurityStats().count() < 280
+
+
 @pytest.mark.parametrize("code, category", [("5812", "Dining"), (None, "Other")])
 def test_there_is_nothing_to_learn_from_one_category_or_none(spark, tmp_path, code, category):
     curated = curate_transactions(feed(spark, [delivery("a", mcc=code), delivery("b")]), str(tmp_path))
