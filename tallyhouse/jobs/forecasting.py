@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import UnknownModelError
-from tallyhouse.functions.stats import mean, sample_std
 from tallyhouse.models import arima, daily_regression
+from tallyhouse.models.account_seasonal import account_season_paths, fit_account_seasons
 from tallyhouse.models.daily_regression import DailyRegression, training_days
 from tallyhouse.models.seasonal import SeasonalModel
 from tallyhouse.models.sequence import SequenceModel
@@ -51,22 +51,45 @@ def train_seasonal_model(
     name: str = "seasonal",
     horizon: int = HORIZON_DAYS,
     mode: str = "additive",
+    holidays: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """Fit the seasonal model to the daily totals. Returns it over their history and ``horizon`` more days.
 
-    The future rows are also written as CSV, to ``forecasts/NAME/VERSION`` in the store.
+    The future rows are also written as CSV, to ``forecasts/NAME/VERSION`` in the store. With the dates of
+    ``holidays``, each gets an effect of its own, and the result shows them.
     """
     series = materialize(daily_series(transactions))
-    model = SeasonalModel.fit(series, mode)
-    history, future = model.predict(series), model.forecast(store.spark, horizon)
+    model = SeasonalModel.fit(series, mode, holidays)
+    future = model.forecast(store.spark, horizon)
+    path = model.predict(series).unionByName(future, allowMissingColumns=True)
     version = store.save(name, model)
     parameters = {"version": version, "mode": mode, "horizon": horizon, "first_date": model.first_date}
     concurrently(
         store.spark,
         lambda: write_csv(future, f"{store.root}/forecasts/{name}/{version}"),
-        lambda: store.record_run(name, parameters, _history_metrics(history)),
+        lambda: store.record_run(name, parameters, path.agg(*_path_figures()).first().asDict()),
     )
-    return history.unionByName(future, allowMissingColumns=True)
+    return path if holidays is None else model.holiday_effects(path)
+
+
+def train_account_seasons(
+    transactions: DataFrame, store: ModelStore, name: str = "account_seasonal", horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """Fit the seasonal model to every account. Returns each over its history and ``horizon`` more days.
+
+    The models go to the store's table ``NAME``, each account's statistics and errors to ``NAME_metrics``, and
+    the future rows as CSV to ``forecasts/NAME/RUN``.
+    """
+    models = store.table(name)
+    models.replace(fit_account_seasons(transactions))
+    paths = account_season_paths(models.read(), horizon)
+    run_id = store.record_run(name, {"horizon": horizon}, {})
+    concurrently(
+        store.spark,
+        lambda: write_csv(_forecast_accounts(models, horizon), f"{store.root}/forecasts/{name}/{run_id}"),
+        lambda: store.table(f"{name}_metrics").replace(paths.groupBy("account_id").agg(*_path_figures())),
+    )
+    return paths
 
 
 def train_sequence_model(
@@ -75,23 +98,21 @@ def train_sequence_model(
     """Fit the sequence model to the daily totals. Returns it over their history and ``horizon`` more days."""
     series = materialize(daily_series(transactions))
     model = SequenceModel.fit(series)
-    history, future = model.predict(series), model.forecast(store.spark, horizon)
+    path = model.predict(series).unionByName(model.forecast(store.spark, horizon), allowMissingColumns=True)
     parameters = {"version": store.save(name, model), "lookback": len(model.weights), "horizon": horizon}
-    store.record_run(name, parameters, _history_metrics(history))
-    return history.unionByName(future, allowMissingColumns=True).withColumnRenamed("yhat", "predicted_amount")
-
-
-def _history_metrics(history: DataFrame) -> dict[str, float | None]:
-    """Statistics of the series that a model was fitted to, and its errors on that series."""
-    errors = accuracy_figures("actual", "yhat")
-    figures = history.agg(
-        mean("actual").alias("series_mean"),
-        sample_std("actual").alias("series_std"),
-        F.min("actual").cast("double").alias("series_min"),
-        F.max("actual").cast("double").alias("series_max"),
-        *[figure.alias(f"train_{name}") for name, figure in errors.items()],
-    )
-    return figures.first().asDict()
+    store.record_run(name, parameters, path.agg(*_path_figures()).first().asDict())
+    return path.withColumnRenamed("yhat", "predicted_amount")
+
+
+def _path_figures() -> list[Column]:
+    """Aggregates: statistics of the series that a model was fitted to, its errors there, and of its forecast."""
+    forecast = F.when(F.col("actual").isNull(), F.col("yhat"))
+    statistics = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    return [
+        *[figure(F.col("actual").cast("double")).alias(f"series_{name}") for name, figure in statistics.items()],
+        *[figure.alias(f"train_{name}") for name, figure in accuracy_figures("actual", "yhat").items()],
+        *[figure(forecast).alias(f"forecast_{name}") for name, figure in statistics.items()],
+    ]
 
 
 def train_account_arima(
@@ -108,7 +129,10 @@ def train_account_arima(
 
 
 def _forecast_accounts(models: Table, horizon: int) -> DataFrame:
-    return arima.forecast_series(models.read(), horizon).withColumnsRenamed(
+    stored = models.read()
+    if "margin" in stored.columns:
+        return account_season_paths(stored, horizon).where("actual IS NULL").drop("actual")
+    return arima.forecast_series(stored, horizon).withColumnsRenamed(
         {"ds": "forecast_date", "yhat": "predicted_amount", "yhat_lower": "lower_bound", "yhat_upper": "upper_bound"}
     )
 

@@ -1,4 +1,4 @@
-"""A daily series as a trend that may bend, plus yearly, monthly and weekly waves.
+"""A daily series as a trend that may bend, plus yearly, monthly and weekly waves and the effects of holidays.
 
 This is the decomposition of Taylor and Letham (2018), fitted as one penalized regression.
 """
@@ -6,9 +6,11 @@ This is the decomposition of Taylor and Letham (2018), fitted as one penalized r
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+import sys
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,22 +21,59 @@ from tallyhouse.models.base import SavedModel
 from tallyhouse.models.least_squares import fit_least_squares
 from tallyhouse.operators.series import dates_after
 
+# Tasks get this module's functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The period in days and the number of harmonics of each wave.
 WAVES = {"yearly": (365.25, 10), "monthly": (30.5, 5), "weekly": (7.0, 3)}
 MODES = ("additive", "multiplicative")
 INTERVAL_WIDTH = 0.8
+Z_80_PERCENT = 1.2816
 
 # The trend may bend at evenly spaced points, but not near the end, where a bend would only chase noise.
 BENDS = 25
 BENDS_WITHIN = 0.8
 BEND_PENALTY = 2.0
 WAVE_PENALTY = 0.1
+HOLIDAY_PENALTY = 0.001
 MULTIPLICATIVE_STEPS = 2
 
+# Each harmonic's wave and radians per day. It has a sine and a cosine term, in that order.
+HARMONICS = [
+    (name, 2 * math.pi * harmonic / period)
+    for name, (period, harmonics) in WAVES.items()
+    for harmonic in range(1, harmonics + 1)
+]
+
+
+def penalties(days: int, wave_unit: float = 1.0) -> list[float]:
+    """The ridge penalty of each trend and wave term, for a history of ``days``.
+
+    A wave that has not yet repeated would pass for trend, so its penalty grows smoothly as the history shortens.
+    Taken alone, a wave is shrunk by 3% after one period, by a third after three quarters, and by 97% after half of one.
+    """
+    unproven = [days / 64 * (WAVES[name][0] / days) ** 10 for name, _ in HARMONICS for _ in ("sine", "cosine")]
+    return [0.0, 0.0, *[BEND_PENALTY] * BENDS, *(wave_unit * (WAVE_PENALTY + penalty) for penalty in unproven)]
+
+
+def with_interval(rows: DataFrame, margin: Column, trend_weights: Column, days: Column, days_ahead: Column) -> DataFrame:
+    """Add ``yhat_lower`` and ``yhat_upper``, which lie ``margin`` from ``yhat`` in the history and widen after it.
+
+    The fitted slope is uncertain, and the trend may go on to bend as often and as much as it has done.
+    """
+    ahead, bends = F.greatest(days_ahead, F.lit(0)) / days, F.slice(trend_weights, 3, BENDS)
+    by_slope = margin**2 * 12 * ahead * (1 + ahead) / days
+    by_bends = Z_80_PERCENT**2 * dot(bends, bends) * ahead**3 / 3
+    reach = F.when(ahead > 0, F.sqrt(margin**2 + by_slope + by_bends)).otherwise(margin)
+    return rows.withColumns({"yhat_lower": F.col("yhat") - reach, "yhat_upper": F.col("yhat") + reach})
+
 
 @dataclass(frozen=True)
 class SeasonalModel(SavedModel):
-    """In ``additive`` mode the waves are amounts; in ``multiplicative`` mode they are shares of the trend."""
+    """In ``additive`` mode waves and holidays are amounts; in ``multiplicative`` mode they are shares of the trend.
+
+    ``holidays`` has the past and future dates of each holiday, and ``holiday_weights`` their effects in that order.
+    """
 
     first_date: str
     days: int
@@ -42,43 +81,44 @@ class SeasonalModel(SavedModel):
     trend_weights: list[float]
     wave_weights: list[float]
     margin: float
+    holidays: dict[str, list[str]] = field(default_factory=dict)
+    holiday_weights: list[float] = field(default_factory=list)
 
     @classmethod
-    def fit(cls, series: DataFrame, mode: str = "additive") -> SeasonalModel:
-        """Fit a series of ``ds`` and ``actual`` that has a row for every date."""
+    def fit(cls, series: DataFrame, mode: str = "additive", holidays: dict[str, list[str]] | None = None) -> SeasonalModel:
+        """Fit a series of ``ds`` and ``actual`` that has a row for every date.
+
+        A holiday that does not occur in the series has no effect.
+        """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
         actual = F.col("actual").cast("double")
         first, days, mean_square = series.agg(F.min("ds"), F.count("*"), F.avg(actual**2)).first()
         if not days:
             raise NotEnoughDataError("The series is empty")
-        model = cls(first.isoformat(), days, "additive", [], [], 0.0)
-        model = model._refit(series, model._trend_terms(), model._wave_terms(), actual, WAVE_PENALTY)
+        model = cls(first.isoformat(), days, "additive", [], [], 0.0, dict(sorted((holidays or {}).items())))
+        model = model._refit(series, model._trend_terms(), model._calendar_terms(), actual, 1.0)
         if mode == "multiplicative":
-            model = replace(model, mode=mode, wave_weights=[])
+            model = replace(model, mode=mode, wave_weights=[], holiday_weights=[])
             for _ in range(MULTIPLICATIVE_STEPS):
-                model = model._closer_product(series, WAVE_PENALTY * mean_square)
+                model = model._closer_product(series, mean_square)
 
         # Spending has spikes, so the interval is a quantile of the errors and not a multiple of their spread.
-        miss = F.abs(actual - F.col("yhat"))
-        return replace(model, margin=model.predict(series).agg(F.percentile(miss, INTERVAL_WIDTH)).first()[0])
+        miss = F.abs(actual - model._value())
+        return replace(model, margin=series.agg(F.percentile(miss, INTERVAL_WIDTH)).first()[0])
 
     def predict(self, dates: DataFrame) -> DataFrame:
         """Add ``yhat``, ``yhat_lower`` and ``yhat_upper`` for each date ``ds``."""
-        trend, waves = self._trend(), self._waves()
-        value = trend + waves if self.mode == "additive" else trend * (1 + waves)
-        return dates.withColumn("yhat", value).withColumns(
-            {"yhat_lower": F.col("yhat") - self.margin, "yhat_upper": F.col("yhat") + self.margin}
-        )
+        figures = F.lit(self.margin), literal(self.trend_weights), F.lit(self.days), self._day_no() - (self.days - 1)
+        return with_interval(dates.withColumn("yhat", self._value()), *figures)
 
     def forecast(self, spark: SparkSession, horizon: int) -> DataFrame:
         """:meth:`predict` for the ``horizon`` dates after the training series."""
-        last = date.fromisoformat(self.first_date) + timedelta(days=self.days - 1)
-        return self.predict(dates_after(spark, last, horizon))
+        return self.predict(dates_after(spark, self._last_date(), horizon))
 
     def components(self, dates: DataFrame) -> DataFrame:
         """Add the ``trend`` and each of the ``WAVES`` on its own, for each date ``ds``."""
-        owners = [name for name, _ in self._harmonics() for _ in ("sine", "cosine")]
+        owners = [name for name, _ in HARMONICS for _ in ("sine", "cosine")]
 
         def wave(name: str) -> Column:
             weights = [weight * (owner == name) for weight, owner in zip(self.wave_weights, owners)]
@@ -86,32 +126,51 @@ class SeasonalModel(SavedModel):
 
         return dates.withColumns({"trend": self._trend(), **{name: wave(name) for name in WAVES}})
 
+    def holiday_effects(self, dates: DataFrame) -> DataFrame:
+        """Add the sorted names of the ``holidays`` on each date ``ds``, null if none, and their ``holiday_effect``."""
+        names = F.filter(literal(list(self.holidays), "array<string>"), lambda _, at: self._holiday_terms()[at] > 0)
+        effect = dot(self._holiday_terms(), literal(self.holiday_weights))
+        return dates.withColumns({"holidays": F.when(F.size(names) > 0, F.array_join(names, ", ")), "holiday_effect": effect})
+
     def _refit(
-        self, series: DataFrame, trend_terms: Column, wave_terms: Column, target: Column, wave_penalty: float
+        self, series: DataFrame, trend_terms: Column, calendar_terms: Column, target: Column, wave_unit: float
     ) -> SeasonalModel:
-        penalties = [0.0, 0.0] + [BEND_PENALTY] * BENDS + [wave_penalty] * 2 * len(self._harmonics())
-        weights = fit_least_squares(series, F.concat(trend_terms, wave_terms), target, penalties)
-        return replace(self, trend_weights=weights[: 2 + BENDS], wave_weights=weights[2 + BENDS :])
+        usual, last = penalties(self.days, wave_unit), self._last_date().isoformat()
+        all_penalties = usual + [HOLIDAY_PENALTY * wave_unit] * len(self.holidays)
+        weights = fit_least_squares(series, F.concat(trend_terms, calendar_terms), target, all_penalties)
+        effects = [
+            weight if any(self.first_date <= day <= last for day in dates) else 0.0
+            for weight, dates in zip(weights[len(usual) :], self.holidays.values())
+        ]
+        trend, waves = weights[: 2 + BENDS], weights[2 + BENDS : len(usual)]
+        return replace(self, trend_weights=trend, wave_weights=waves, holiday_weights=effects)
 
-    def _closer_product(self, series: DataFrame, wave_penalty: float) -> SeasonalModel:
+    def _closer_product(self, series: DataFrame, wave_unit: float) -> SeasonalModel:
         """A Gauss-Newton step: trend times waves is linearized around their present values and fitted."""
         trend, waves = F.col("trend"), F.col("waves")
         return self._refit(
-            series.withColumns({"trend": self._trend(), "waves": self._waves()}),
+            series.withColumns({"trend": self._trend(), "waves": self._calendar()}),
             F.transform(self._trend_terms(), lambda term: term * (1 + waves)),
-            F.transform(self._wave_terms(), lambda term: term * trend),
+            F.transform(self._calendar_terms(), lambda term: term * trend),
             F.col("actual") + trend * waves,
-            wave_penalty,
+            wave_unit,
         )
 
+    def _last_date(self) -> date:
+        return date.fromisoformat(self.first_date) + timedelta(days=self.days - 1)
+
+    def _value(self) -> Column:
+        trend, calendar = self._trend(), self._calendar()
+        return trend + calendar if self.mode == "additive" else trend * (1 + calendar)
+
     def _day_no(self) -> Column:
         return F.datediff("ds", F.lit(self.first_date).cast("date"))
 
     def _trend(self) -> Column:
         return dot(self._trend_terms(), literal(self.trend_weights))
 
-    def _waves(self) -> Column:
-        return dot(self._wave_terms(), literal(self.wave_weights))
+    def _calendar(self) -> Column:
+        return dot(self._calendar_terms(), literal(self.wave_weights + self.holiday_weights))
 
     def _trend_terms(self) -> Column:
         time = self._day_no() / self.days
@@ -121,17 +180,15 @@ class SeasonalModel(SavedModel):
         )
         return F.concat(F.array(F.lit(1.0), time), bends)
 
-    def _harmonics(self) -> list[tuple[str, float]]:
-        """Each harmonic's wave and radians per day. A wave longer than the history would pass for trend."""
-        return [
-            (name, 2 * math.pi * harmonic / period)
-            for name, (period, harmonics) in WAVES.items()
-            if period <= self.days
-            for harmonic in range(1, harmonics + 1)
-        ]
+    def _calendar_terms(self) -> Column:
+        return F.concat(self._wave_terms(), self._holiday_terms()) if self.holidays else self._wave_terms()
+
+    def _holiday_terms(self) -> Column:
+        holidays = literal(list(self.holidays.values()), "array<array<date>>")
+        return F.transform(holidays, lambda dates: F.array_contains(dates, F.col("ds")).cast("double"))
 
     def _wave_terms(self) -> Column:
-        frequencies = literal([frequency for _, frequency in self._harmonics()])
+        frequencies = literal([frequency for _, frequency in HARMONICS])
         angles = F.transform(frequencies, lambda frequency: frequency * self._day_no())
         return F.flatten(F.transform(angles, lambda angle: F.array(F.sin(angle), F.cos(angle))))
 

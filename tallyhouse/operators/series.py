@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import GRAINS, MICROS_PER_DAY, each_period, period_start
 from tallyhouse.functions.stats import mean, or_zero, population_std, ratio, total
-from tallyhouse.operators.selection import usable
+from tallyhouse.operators.selection import having, usable
 from tallyhouse.operators.spending import daily_totals
 from tallyhouse.schemas import TOTAL
 from tallyhouse.session import fixed_partitions
@@ -40,15 +40,22 @@ def dates_after(spark: SparkSession, last: date, days: int) -> DataFrame:
     return ahead.select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("ds"))
 
 
-def account_series(transactions: DataFrame) -> DataFrame:
+def holiday_dates(calendar: DataFrame, country: str) -> dict[str, list[str]]:
+    """The distinct dates, as ISO text, of each named holiday of one country in a hand-kept calendar."""
+    named = having(calendar, "holiday_name", "holiday_date").where(F.col("country") == country)
+    dates = F.sort_array(F.collect_set(F.col("holiday_date").cast("string")))
+    return dict(named.groupBy("holiday_name").agg(dates).collect())
+
+
+def account_series(transactions: DataFrame, total_type: str = "double") -> DataFrame:
     """One row per account: ``first_date`` and ``totals``, an array of its daily totals up to its last date."""
     days = F.col("days")
 
     def with_zeros_before(day, index):
         skipped = F.datediff(day.tx_date, F.get(days, index - 1).tx_date) - 1
-        return F.array_append(F.array_repeat(F.lit(0.0), or_zero(skipped)), day.amount)
+        return F.array_append(F.array_repeat(F.lit(0).cast(total_type), or_zero(skipped)), day.amount)
 
-    day = F.struct("tx_date", F.col("total_amount").cast("double").alias("amount"))
+    day = F.struct("tx_date", F.col("total_amount").cast(total_type).alias("amount"))
     return (
         _account_days(transactions)
         .groupBy("account_id")

@@ -7,12 +7,13 @@ from tallyhouse.jobs import forecasting
 from tallyhouse.models import backtest, daily_regression, seasonal
 from tallyhouse.models.arima import SEARCHED_ORDERS
 from tallyhouse.operators import scores, trends
-from tallyhouse.operators.series import daily_series
+from tallyhouse.operators.series import daily_series, holiday_dates
 from tallyhouse.queries.support import ledger, model_result, scratch_models
 from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import read_table
 
 RESIDUAL_BINS = 30
+HOLIDAY_COUNTRY = "US"
 
 
 def linear_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,21 @@ def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.train_seasonal_model(ledger(spark, data_dir), scratch_models(spark))
 
 
+@model_result(
+    "ds date, actual decimal(25,2), holidays string, holiday_effect double, yhat double, yhat_lower double, "
+    "yhat_upper double"
+)
+def holiday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total daily spending and thirty more days from trend, waves and US holidays, with an 80% interval."""
+    holidays = holiday_dates(read_table(spark, data_dir, "public_holidays"), HOLIDAY_COUNTRY)
+    return forecasting.train_seasonal_model(ledger(spark, data_dir), scratch_models(spark), holidays=holidays)
+
+
+def account_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's daily spending and thirty more days by its own seasonal model, with an 80% interval."""
+    return forecasting.train_account_seasons(ledger(spark, data_dir), scratch_models(spark))
+
+
 @model_result(
     "ds date, actual decimal(25,2), trend double, yearly double, monthly double, weekly double, "
     "residual double"

@@ -53,6 +53,8 @@ FORECAST_POINTS = "run_id string, ds date, actual double, predicted double"
 
 EVALUATION_REPORTS = "file_path string, body string"
 
+PUBLIC_HOLIDAYS = "holiday_date date, country string, holiday_name string"
+
 TABLES = {
     "ledger": LEDGER,
     "ledger_replica": LEDGER_REPLICA,
@@ -65,6 +67,7 @@ TABLES = {
     "model_versions": MODEL_VERSIONS,
     "forecast_points": FORECAST_POINTS,
     "evaluation_reports": EVALUATION_REPORTS,
+    "public_holidays": PUBLIC_HOLIDAYS,
 }
 
 

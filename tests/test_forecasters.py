@@ -14,10 +14,11 @@ from tallyhouse.jobs import forecasting
 from tallyhouse.models.backtest import forecast_backtest
 from tallyhouse.models.daily_regression import ensemble_forecast
 from tallyhouse.models.least_squares import fit_least_squares
-from tallyhouse.models.seasonal import decompose
-from tallyhouse.operators.series import daily_series
+from tallyhouse.models.seasonal import SeasonalModel, decompose
+from tallyhouse.operators.series import daily_series, holiday_dates
 from tallyhouse.queries import forecasts
-from tests.support.rows import FIRST_DAY, ledger, one_per_day, transaction, values
+from tallyhouse.schemas import PUBLIC_HOLIDAYS
+from tests.support.rows import FIRST_DAY, frame, ledger, one_per_day, transaction, values
 
 
 def spending(spark, totals):
@@ -99,6 +100,47 @@ def test_the_seasonal_model_continues_a_line_with_waves(spark, store, mode):
     assert len(later) == 45 and list(later.yhat[:30]) == list(found.yhat[730:])
 
 
+def test_one_more_day_of_history_hardly_moves_a_one_year_forecast(spark):
+    totals = noisy(366) + 200 * wave(np.arange(366), 365.25)
+    models = [SeasonalModel.fit(daily_series(spending(spark, totals[:days]))) for days in (365, 366)]
+    shorter, longer = (table(model.forecast(spark, 30), "ds") for model in models)
+    assert np.hypot(*models[0].wave_weights[:2]) > 100
+    assert list(shorter.yhat[1:]) == pytest.approx(list(longer.yhat[:-1]), rel=0.02)
+    assert (np.diff(shorter.yhat_upper - shorter.yhat_lower) > 0).all()
+
+
+def test_a_recurring_holiday_is_continued_and_a_new_one_has_no_effect(spark, store):
+    days = np.arange(760)
+    totals = 1000 + days + 200 * wave(days, 7) + 3000 * (days % 365 == 10)
+    listed = [("US", "Feast", day) for day in (10, 375, 740, 740)] + [("US", "Debut", 740), ("us", "Feast", 745), ("US", None, 746)]
+    calendar = [{"country": c, "holiday_name": name, "holiday_date": FIRST_DAY + timedelta(day)} for c, name, day in listed]
+    holidays = holiday_dates(frame(spark, PUBLIC_HOLIDAYS, calendar), "US")
+    found = table(forecasting.train_seasonal_model(spending(spark, totals[:730]), store, holidays=holidays), "ds")
+
+    assert found.holidays.dropna().to_dict() == {10: "Feast", 375: "Feast", 740: "Debut, Feast"}
+    assert list(found.holiday_effect) == pytest.approx(3000 * (days % 365 == 10), rel=0.01)
+    assert list(found.yhat[730:]) == pytest.approx(totals[730:], rel=0.01)
+    assert list(table(forecasting.forecast_with_saved_model(store, "seasonal"), "ds").yhat) == list(found.yhat[730:])
+
+
+def test_each_account_gets_the_seasonal_model_of_its_own_series(spark, store):
+    series = {"long": noisy(400), "twin": noisy(400)[::-1], "two days": [5, 7], "one day": [3]}
+    rows = [row for name, totals in series.items() for row in one_per_day(totals, account_id=name)]
+    found = table(forecasting.train_account_seasons(ledger(spark, rows), store), "ds")
+
+    assert found.groupby("account_id").size().to_dict() == {"long": 430, "twin": 430, "two days": 32}
+    for name in ("twin", "two days"):
+        alone = table(forecasting.train_seasonal_model(spending(spark, series[name]), store), "ds")
+        pd.testing.assert_frame_equal(found[found.account_id == name][alone.columns].reset_index(drop=True), alone)
+    assert forecasting.forecast_with_saved_model(store, "account_seasonal", horizon=45).count() == 3 * 45
+    assert values(store.table("account_seasonal_metrics").read(), "series_max")[0] == 7
+
+
+def test_the_forest_can_tell_the_last_days_from_all_before(spark):
+    found = table(ensemble_forecast(spending(spark, [100] * 796 + [900] * 4)), "forecast_date")
+    assert found.rf_pred.min() > 800
+
+
 def test_a_series_is_split_into_the_parts_it_was_made_of(spark):
     days = np.arange(1100)
     parts = {"trend": 900 + days, "yearly": 80 * wave(days, 365.25), "monthly": 0 * days, "weekly": 50 * wave(days, 7)}
