@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -66,6 +67,12 @@ def in_months(first: date | None, last: date | None) -> Column:
     return month.between((first or date.min).replace(day=1), last or date.max)
 
 
+def in_partitions(months: Iterable[tuple[int | None, int | None]]) -> Column:
+    """Whether ``MONTH_PARTITIONS`` name one of these (year, month) pairs. Rows without a time have two nulls."""
+    year, month = map(F.col, MONTH_PARTITIONS)
+    return F.coalesce(year * 12 + month, F.lit(0)).isin([(pair[0] or 0) * 12 + (pair[1] or 0) for pair in months])
+
+
 def whole_days(first: Column, last: Column) -> Column:
     """The number of complete 24-hour periods between two times."""
     return F.timestamp_diff("DAY", first, last).cast("int")

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.dates import MONTH_PARTITIONS, partition_columns
+from tallyhouse.functions.dates import MONTH_PARTITIONS, in_partitions, partition_columns
 from tallyhouse.models.merchant_classifier import with_learned_category
 from tallyhouse.operators.cleaning import clean_transactions
-from tallyhouse.operators.recurring import with_recurrence
+from tallyhouse.operators.recurring import RECURS_WITHIN_DAYS, with_recurrence
+from tallyhouse.operators.selection import months_of
+from tallyhouse.plans.lookups import attach
 from tallyhouse.session import materialize
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, monthly_table
+
+_LONGEST_MONTH_DAYS = 31
 
 
 def curate_transactions(feed: DataFrame, output: str, keep: tuple[str, ...] = ()) -> Table:
@@ -15,8 +19,36 @@ def curate_transactions(feed: DataFrame, output: str, keep: tuple[str, ...] = ()
 
     The table is partitioned by year and month. ``keep`` names further feed columns to carry along.
     """
-    cleaned = materialize(clean_transactions(feed, keep))
-    curated = with_recurrence(with_learned_category(cleaned))
-    table = Table(feed.sparkSession, output, MONTH_PARTITIONS)
-    table.replace(curated.withColumns(partition_columns(MONTH_PARTITIONS)))
+    table = monthly_table(feed.sparkSession, output)
+    table.replace(_finished(with_learned_category(materialize(clean_transactions(feed, keep)))))
     return table
+
+
+def curate_new_rows(feed: DataFrame, output: str, keep: tuple[str, ...] = ()) -> Table:
+    """Add further feed rows to the curated table at ``output``, and rewrite only the months near them.
+
+    The table also keeps ``row_id``, and ends up as if all rows had been curated at once, except that a category
+    is learned only once, from the months around its row. Rows that were added before change nothing.
+    """
+    table, keep = monthly_table(feed.sparkSession, output), ("row_id", *keep)
+    if not table.is_laid_out():
+        return curate_transactions(feed, output, keep)
+
+    stored, arrived = table.read(), materialize(clean_transactions(feed, keep))
+    rivals = attach(stored, arrived.select("tx_id"), ["tx_id"], "tx_id", "semi")
+    contested = arrived.join(rivals.selectExpr("tx_id", "(tx_time, row_id) AS rival"), "tx_id", "left")
+    new = materialize(contested.where("rival IS NULL OR (tx_time, row_id) < rival"))
+    # A charge that comes or goes changes the counts of its neighbours, whose months need their own neighbours.
+    times = new.selectExpr("explode(array_compact(array(tx_time, rival.tx_time))) AS tx_time")
+    if months := months_of(times, RECURS_WITHIN_DAYS):
+        around = stored.where(in_partitions(months_of(times, 2 * RECURS_WITHIN_DAYS + _LONGEST_MONTH_DAYS)))
+        around = attach(around, new.select("tx_id"), ["tx_id"], "tx_id", "anti")
+        rows = around.selectExpr(*arrived.columns, "category AS known").unionByName(new.drop("rival"), allowMissingColumns=True)
+        learned = with_learned_category(materialize(rows))
+        categorized = learned.selectExpr(*arrived.columns, "rule_category", "coalesce(known, category) AS category")
+        table.replace_partitions(_finished(categorized).where(in_partitions(months)), months)
+    return table
+
+
+def _finished(categorized: DataFrame) -> DataFrame:
+    return with_recurrence(categorized).withColumns(partition_columns(MONTH_PARTITIONS))

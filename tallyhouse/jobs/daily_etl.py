@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import NotEnoughDataError
 from tallyhouse.functions.literals import literal_rows
 from tallyhouse.jobs import analytics_store, forecasting, predictions, training
-from tallyhouse.jobs.curate import curate_transactions
+from tallyhouse.jobs.curate import curate_new_rows
 from tallyhouse.jobs.warehouse import merge_into_warehouse
 from tallyhouse.models.store import ModelStore
 from tallyhouse.operators.cleaning import as_processed
 from tallyhouse.operators.features import FEATURE_SETS
+from tallyhouse.plans.lookups import attach
 from tallyhouse.session import concurrently
 from tallyhouse.sources import files
 from tallyhouse.sources.tables import Table, processed_zone
@@ -29,15 +30,18 @@ CLASSIFIER = "category_classifier"
 DETECTOR = "anomaly_detector"
 REGRESSION = "daily_regression"
 
+# What tells one delivery from another: in a bank feed the first two, in ingested uploads the last.
+DELIVERY_COLUMNS = ("source_file", "landed_at", "file_name")
+
 Stage = Callable[[], None]
 
 
 class DailyEtl:
-    """One day's run over the newly landed rows ``feed``, with all outputs under ``root``.
+    """One day's run over ``feed``, with all outputs under ``root``. A new warehouse starts as ``seed``, or empty.
 
-    The whole processed zone is curated, because repeats and recurring charges span the deliveries.
-    ``run_time`` identifies the run. Starting it again skips the stages that have finished, and any stage
-    can be repeated without doubling its output. A new warehouse starts as ``seed``, or empty.
+    The deliveries that have not been landed before become the next numbered batch. Each later stage notes the last
+    batch that it has finished, and works only on the rows of newer ones; the models alone are trained on all rows.
+    So a run can be repeated or resumed under any ``run_time``, which only stamps the predictions.
     """
 
     def __init__(self, feed: DataFrame, root: str, run_time: datetime, seed: DataFrame | None = None):
@@ -45,17 +49,17 @@ class DailyEtl:
         self._feed = feed
         self._seed = seed
         self._run_time = run_time
-        self._run = f"run-{run_time:%Y%m%dT%H%M%S}"
-        self._finished = f"{root}/finished_stages/{self._run}"
+        self._finished = f"{root}/finished_stages"
+        self._deliveries = Table(self.spark, f"{root}/deliveries")
         self.processed = processed_zone(self.spark, f"{root}/processed")
         self.curated = Table(self.spark, f"{root}/curated")
         self.warehouse = Table(self.spark, f"{root}/warehouse")
-        self.predictions = Table(self.spark, f"{root}/predictions")
+        self.predictions = Table(self.spark, f"{root}/predictions", keys=["transaction_id"])
         self.models = ModelStore(self.spark, f"{root}/model_store")
 
     def run(self) -> DataFrame:
         """Run the stages in order, side by side where they are independent, and return the outputs' sizes."""
-        self._stages(self.land)
+        self._with_one_retry(self.land)
         self._stages(self.curate)
         # Views live in the session, so every start publishes them.
         self._with_one_retry(self.publish_views)
@@ -64,13 +68,23 @@ class DailyEtl:
         return self.output_counts()
 
     def land(self) -> None:
-        self.processed.append(as_processed(self._feed), self._run)
+        """Append the rows of new deliveries. The very first batch is written even if it is empty."""
+        delivery = F.to_json(F.struct(*[name for name in DELIVERY_COLUMNS if name in self._feed.columns])).alias("delivery")
+        new, landed = self._feed, self._last_batch()
+        if landed:
+            # Each landing first lists the deliveries of the one before, so no stop can leave any unlisted.
+            self._deliveries.add_batch(self.processed.read_label(landed).select(delivery).distinct(), landed)
+            new = attach(new.select("*", delivery), self._deliveries.read(), ["delivery"], "row_id", "anti").drop("delivery")
+        if not landed or not new.isEmpty():
+            self.processed.append(as_processed(new).withColumn("batch_no", F.lit(landed + 1)), landed + 1)
 
     def curate(self) -> None:
-        curate_transactions(self.processed.read(), self.curated.path, keep=("description",))
+        batches = range(self._last_finished(self.curate) + 1, self._last_batch() + 1)
+        new = reduce(DataFrame.unionByName, map(self.processed.read_label, batches))
+        curate_new_rows(new, self.curated.path, keep=("description", "batch_no"))
 
     def load_warehouse(self) -> None:
-        merge_into_warehouse(self.curated.read(), self.warehouse, self._seed)
+        merge_into_warehouse(self._curated_since(self.load_warehouse), self.warehouse, self._seed)
 
     def publish_views(self) -> None:
         analytics_store.publish_views(self.curated.read())
@@ -86,12 +100,12 @@ class DailyEtl:
 
     def predict(self) -> None:
         """Apply the saved classifier and detector, or the plain rules until both could be trained."""
-        curated = self.curated.read()
+        curated = self._curated_since(self.predict)
         if {CLASSIFIER, DETECTOR} <= set(self.models.names()):
             predicted = predictions.model_predictions(curated, *map(self.models.load, (CLASSIFIER, DETECTOR)))
         else:
             predicted = predictions.rule_predictions(curated)
-        predictions.store_predictions(predicted, self.predictions, self._run_time)
+        predictions.store_predictions(predicted, self.predictions, self._run_time, self._last_batch())
 
     def output_counts(self) -> DataFrame:
         """The ``row_count`` of each ``output_name``, read back from the outputs."""
@@ -101,7 +115,7 @@ class DailyEtl:
             "curated": self.curated.read(),
             "warehouse": self.warehouse.read(),
             **{name: self.spark.table(name) for name in analytics_store.VIEWS},
-            "predictions": predictions.predictions_of_run(self.predictions, self._run_time),
+            "predictions": self.predictions.read(),
             "models": literal_rows(self.spark, saved_models, "name string"),
         }
         counts = [
@@ -115,23 +129,32 @@ class DailyEtl:
         try:
             job(self.curated.read(), self.models, name=name, **settings)
         except NotEnoughDataError as error:
-            log.warning("The model %s is not trained in %s: %s", name, self._run, error)
+            log.warning("The model %s is not trained: %s", name, error)
             self.models.record_run(name, {}, {}, error=str(error))
 
     def _stages(self, *stages: Stage) -> None:
         concurrently(self.spark, *[partial(self._once, stage) for stage in stages])
 
     def _once(self, stage: Stage) -> None:
-        marker = f"{self._finished}/{stage.__name__}"
-        if files.exists(self.spark, marker):
-            log.info("The stage %s of %s has finished before", stage.__name__, self._run)
+        batch = self._last_batch()
+        if self._last_finished(stage) == batch:
+            log.info("The stage %s has finished batch %d before", stage.__name__, batch)
             return
         self._with_one_retry(stage)
-        files.write_text(self.spark, marker, "")
+        files.write_text(self.spark, f"{self._finished}/{stage.__name__}/{batch}", "")
+
+    def _last_batch(self) -> int:
+        return len(self.processed.labels())
+
+    def _last_finished(self, stage: Stage) -> int:
+        return max(map(int, files.list_names(self.spark, f"{self._finished}/{stage.__name__}")), default=0)
+
+    def _curated_since(self, stage: Stage) -> DataFrame:
+        return self.curated.read().where(F.col("batch_no") > self._last_finished(stage))
 
     def _with_one_retry(self, stage: Stage) -> None:
         try:
             stage()
         except Exception:
-            log.exception("The stage %s of %s failed and is tried once more", stage.__name__, self._run)
+            log.exception("The stage %s failed and is tried once more", stage.__name__)
             stage()

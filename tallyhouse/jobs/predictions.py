@@ -13,7 +13,7 @@ from tallyhouse.models.detector import Detector
 from tallyhouse.models.memo_classifier import MemoClassifier
 from tallyhouse.operators.anomalies import Z_LIMIT, with_z_scores
 from tallyhouse.operators.features import basic_features
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Label, Table
 
 
 def rule_predictions(transactions: DataFrame) -> DataFrame:
@@ -33,14 +33,16 @@ def model_predictions(transactions: DataFrame, classifier: MemoClassifier, detec
     return detector.flag(scores).withColumnRenamed("predicted", "predicted_category").drop("threshold")
 
 
-def store_predictions(predictions: DataFrame, table: Table, run_time: datetime) -> DataFrame:
+def store_predictions(predictions: DataFrame, table: Table, run_time: datetime, label: Label | None = None) -> DataFrame:
     """Append one run's predictions, unless that run is stored already, and return its rows from the table.
 
-    Ids continue above the highest stored one. Each task numbers its own rows, so they have gaps.
+    A run is known by its time, unless it has a ``label``. Ids continue above the highest stored one. Each task
+    numbers its own rows, so they have gaps.
     """
+    label = f"run-{run_time:%Y%m%dT%H%M%S.%f}" if label is None else label
     table.create(schemas.STORED_PREDICTIONS)
-    if not table.has_label(_label(run_time)):
-        highest = table.read().agg(F.max("id")).first()[0] or 0
+    if not table.has_label(label):
+        highest = table.versions().agg(F.max("id")).first()[0] or 0
         rows = predictions.select(
             (F.monotonically_increasing_id() + highest + 1).alias("id"),
             F.col("tx_id").alias("transaction_id"),
@@ -49,14 +51,5 @@ def store_predictions(predictions: DataFrame, table: Table, run_time: datetime)
             "is_anomaly",
             F.lit(run_time.isoformat()).cast("timestamp").alias("prediction_timestamp"),
         )
-        table.append(rows, _label(run_time))
-    return predictions_of_run(table, run_time)
-
-
-def predictions_of_run(table: Table, run_time: datetime) -> DataFrame:
-    """The stored rows of one run, read without scanning those of the others."""
-    return table.read_label(_label(run_time))
-
-
-def _label(run_time: datetime) -> str:
-    return f"run-{run_time:%Y%m%dT%H%M%S.%f}"
+        table.append(rows, label)
+    return table.read_label(label)

@@ -5,15 +5,20 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.functions.dates import MONTH_PARTITIONS, in_partitions, partition_columns
+from tallyhouse.functions.literals import literal_rows
 from tallyhouse.jobs.checks import has_row_count, has_unique
 from tallyhouse.operators import conform
 from tallyhouse.operators.cleaning import clean_transactions, latest_versions
 from tallyhouse.operators.quality import Rule, split_by_reasons, with_reasons
+from tallyhouse.operators.selection import months_of
 from tallyhouse.operators.stores import newest_rows
+from tallyhouse.plans.lookups import attach
 from tallyhouse.session import concurrently, materialize
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, monthly_table
 
 log = logging.getLogger(__name__)
 
@@ -56,11 +61,29 @@ def upsert_warehouse(feed: DataFrame, warehouse: Table, seed: DataFrame | None =
 
 
 def merge_into_warehouse(updates: DataFrame, warehouse: Table, seed: DataFrame | None = None) -> None:
-    """Merge typed rows, one per ``tx_id``, and store the result in the standard schema.
+    """Merge typed rows, one per ``tx_id``, and store the result in the standard schema, partitioned by month.
 
-    A warehouse that does not exist starts as ``seed``, or empty.
+    A warehouse that does not exist starts as ``seed``, or empty. The first merge writes all of it. A later one
+    rewrites only the months that a changed row leaves or enters, so ``change_type`` tells what the last merge into
+    a row's month did to it.
     """
-    if seed is None:
-        warehouse.create(schemas.LEDGER)
-    stored = schemas.as_ledger(warehouse.read()) if warehouse.exists() else seed
-    warehouse.replace(conform.merge_transactions(stored, updates), check=has_unique("tx_id"))
+    monthly, partitions = monthly_table(warehouse.spark, warehouse.path), partition_columns(MONTH_PARTITIONS)
+    if not monthly.is_laid_out():
+        if warehouse.exists():
+            seed = schemas.as_ledger(warehouse.read())
+        stored = literal_rows(warehouse.spark, [], schemas.LEDGER) if seed is None else seed
+        monthly.replace(conform.merge_transactions(stored, updates).withColumns(partitions), check=has_unique("tx_id"))
+        return
+
+    stored, updates = monthly.read(), materialize(updates)
+    known = materialize(attach(stored, updates.select("tx_id"), ["tx_id"], "tx_id", "semi"))
+    merged = conform.merge_transactions(known, updates).withColumns(partitions)
+    before = known.drop("change_type")
+    as_before = before.select("tx_id", F.struct(*before.columns).alias("values"))
+    changed = merged.withColumn("values", F.struct(*before.columns)).join(as_before, ["tx_id", "values"], "anti")
+    changed = materialize(changed.drop("values"))
+    # Any stored row with one of these ids is about to be replaced, so only they could repeat an id.
+    has_unique("tx_id")(changed)
+    if months := months_of(changed.unionByName(known.join(changed, "tx_id", "semi"), allowMissingColumns=True)):
+        others = attach(stored.where(in_partitions(months)), changed.select("tx_id"), ["tx_id"], "tx_id", "anti")
+        monthly.replace_partitions(others.withColumn("change_type", F.lit("unchanged")).unionByName(changed), months)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -47,7 +47,7 @@ def clean_transactions(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Invalid rows go first, so that a broken delivery cannot displace a good one of the same transaction.
     """
-    rows = valid_rows(feed).select("tx_id", "row_id", *FEED_VALUES, *keep)
+    rows = valid_rows(feed).select(*dict.fromkeys(["tx_id", "row_id", *FEED_VALUES, *keep]))
     return first_row(rows, ["tx_id"], ["tx_time", "row_id"]).select(
         "tx_id",
         "tx_time",

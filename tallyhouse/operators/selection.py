@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import MONTH_PARTITIONS, in_months, on_dates
+from tallyhouse.functions.dates import MONTH_PARTITIONS, in_months, on_dates, partition_columns
 from tallyhouse.plans.ranking import with_ranks
 
 ALL_CATEGORIES = "All"
@@ -32,6 +32,14 @@ def as_one_account(transactions: DataFrame, account_id: str = "all") -> DataFram
     return transactions.withColumn("account_id", F.when(F.col("amount").isNotNull(), account_id))
 
 
+def months_of(transactions: DataFrame, within_days: int = 0) -> list[tuple[int | None, int | None]]:
+    """The (year, month) of every day at most ``within_days`` from a transaction. The calendar bounds their number."""
+    days = transactions.select(F.to_date("tx_time").alias("day")).distinct()
+    days = days.withColumn("away", F.explode(F.sequence(F.lit(-within_days), F.lit(within_days))))
+    days = days.select(F.date_add("day", "away").alias("tx_time"))
+    return [tuple(month) for month in days.select(*partition_columns(MONTH_PARTITIONS).values()).distinct().collect()]
+
+
 @dataclass(frozen=True)
 class TransactionFilter:
     """The dashboard's filters. Bounds are inclusive, a missing bound is open, and nulls fail a bound."""

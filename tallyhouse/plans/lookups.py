@@ -20,6 +20,10 @@ _BYTES_PER_FIELD = 16
 # Salted parts reach the tasks by their hash, so they must be much smaller than a task to spread evenly.
 _ROWS_PER_SALT = 50_000
 
+# Beyond this many values, a filter costs more to plan than it saves.
+_MOST_SOUGHT_VALUES = 5000
+_SHORT_LIST = 10
+
 
 def attach(
     rows: DataFrame,
@@ -62,6 +66,21 @@ def salted_join(
     return rows.drop("_salts").join(lookup.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def skip_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` with a value of ``column`` that the stored rows ``wanted`` have; or all, if these have many.
+
+    The values become a filter by which Parquet skips files and pages. It checks a long list only by its range, so
+    they go in as short lists.
+    """
+    values = [value for (value,) in wanted.select(column).limit(_MOST_SOUGHT_VALUES + 1).collect()]
+    if len(values) > _MOST_SOUGHT_VALUES:
+        return rows
+    conditions = [F.col(column).isin(values[at : at + _SHORT_LIST]) for at in range(0, len(values), _SHORT_LIST)]
+    while len(conditions) > 1:
+        conditions.append(conditions.pop(0) | conditions.pop(0))
+    return rows.where(conditions[0] if conditions else F.lit(False))
+
+
 def outer_join(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The full outer join of two tables that each have one row per ``key``.
 

@@ -67,3 +67,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     if not file_system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself, with all that is in it."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

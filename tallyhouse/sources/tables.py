@@ -2,31 +2,38 @@
 
 Each write goes to a new folder, ``commit=N``, with Spark's ordinary file writer. It becomes part of the
 table when a small entry for it appears in ``_log``. A job that stops in between leaves the table as it
-was, and a table can be rebuilt from its own rows. Nothing is overwritten or deleted: ``superseded``
-names the folders that a storage lifecycle rule may expire. A table has one writer at a time.
+was, and a table can be rebuilt from its own rows. Nothing is overwritten, and nothing of an earlier run is
+deleted: ``superseded`` names the folders that a storage lifecycle rule may expire. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any, NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import LocationInUseError, MissingInputError
-from tallyhouse.functions.dates import DAY_PARTITIONS
-from tallyhouse.plans.lookups import attach
+from tallyhouse.functions.dates import DAY_PARTITIONS, MONTH_PARTITIONS
+from tallyhouse.functions.literals import literal
+from tallyhouse.plans.lookups import attach, skip_to
 from tallyhouse.plans.ranking import first_row
 from tallyhouse.session import use_utc
 from tallyhouse.sources import files
 
 COMMIT = "commit"
 
+# How Spark names the folder of a null partition value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+# The writer's settings for a clustered table. Pages are the unit that a reader can skip.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 Check = Callable[[DataFrame], None]
 Label = str | int
 
@@ -42,6 +49,13 @@ class _Entry(NamedTuple):
     def name(self) -> str:
         return f"{self.number:010d}@{self.mode}@{self.quoted_label}"
 
+    @property
+    def covers_from(self) -> int:
+        """The number of the first commit whose rows this one holds."""
+        if self.mode == "merge":
+            return int(unquote(self.quoted_label).removeprefix("from "))
+        return 0 if self.mode == "replace" else self.number
+
 
 @dataclass
 class Table:
@@ -53,6 +67,7 @@ class Table:
 
     With ``gather``, a write shuffles each partition into few files; adaptive execution splits large ones.
     With ``keys``, an appended row takes the place of any earlier one with the same keys.
+    With ``cluster_by``, files are sorted by that column, so that looking up a few of its values reads few rows.
     """
 
     spark: SparkSession
@@ -61,6 +76,8 @@ class Table:
     gather: bool = False
     keys: Sequence[str] = ()
     file_format: str = "parquet"
+    cluster_by: str | None = None
+    _own_folders: set[str] = field(default_factory=set, init=False, repr=False)
 
     def __post_init__(self) -> None:
         use_utc(self.spark)
@@ -97,20 +114,42 @@ class Table:
         """Make ``rows`` the whole content."""
         self._write(rows, "replace", "", check)
 
-    def upsert(self, rows: DataFrame, label: Label, compact_after: int = 24) -> None:
-        """Insert or replace ``rows``, which hold each of the ``keys`` at most once.
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[Sequence[int | None]], check: Check | None = None) -> None:
+        """Make ``rows`` the whole content of the partitions with these values. The others' files stay as they are."""
+        self._write(rows, "patch", "", check, [self._partition_path(values) for values in partitions])
+
+    def add_batch(self, rows: DataFrame, label: Label, merge_every: int = 8) -> None:
+        """:meth:`append` one of the many batches of a stream, and keep the number of folders low.
 
-        Only these rows are written. Now and then all current rows are, so that reads stay cheap.
+        Every ``merge_every`` appends are merged into one commit, as many of those into one, and so on. A row is
+        thus rewritten, and a read opens folders, only as often as the logarithm of the number of batches.
         """
         self.append(rows, label)
-        if len(self._live()) > compact_after:
-            self.replace(self.read())
+        log, span = self._log(), 1
+        appends = [entry.number for entry in log if entry.mode == "append"]
+        while len(appends) % (span * merge_every) == 0:
+            span *= merge_every
+        if span > 1 and log[-1].mode == "append":
+            recent = self._current([entry for entry in self._live() if entry.number >= appends[-span]])
+            if self.cluster_by:
+                recent = recent.repartitionByRange(*self.partition_by, self.cluster_by)
+            self._write(recent, "merge", f"from {appends[-span]}", None)
+
+    def labels(self) -> list[str]:
+        """The labels of all appends so far, oldest first."""
+        return [unquote(entry.quoted_label) for entry in self._log() if entry.mode == "append"]
+
+    def is_laid_out(self) -> bool:
+        """Whether the table exists and was written with this ``partition_by``."""
+        return self.exists() and self._published_layout(self._live()).get("partition_by") == list(self.partition_by)
 
     def read(self) -> DataFrame:
+        return self._current(self._live())
+
+    def versions(self) -> DataFrame:
+        """All stored rows with their ``commit``, also those whose keys were written again."""
         entries = self._live()
-        layout = self._published_layout(entries)
-        versions = self._read(entries, layout)
-        return _latest(versions, layout["keys"]) if layout["keys"] and len(entries) > 1 else versions.drop(COMMIT)
+        return self._read(entries, self._published_layout(entries))
 
     def read_label(self, label: Label) -> DataFrame:
         """The rows that the write with this label stored."""
@@ -118,41 +157,61 @@ class Table:
         return self._read(entries, self._published_layout(entries)).drop(COMMIT)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """Of a table with ``keys``, the rows that equal one of the distinct rows ``wanted`` in its columns.
+        """The rows that equal one of the distinct, stored rows ``wanted`` in its columns, which must be among any keys.
 
-        The table is scanned, but while ``wanted`` is small only the matching versions are shuffled.
+        While ``wanted`` is small only the matching rows are shuffled, and of a clustered table few others are read.
         """
-
-        def among(rows: DataFrame, choice: DataFrame) -> DataFrame:
-            return attach(rows, choice, choice.columns, self.keys[0], "semi")
-
-        entries = self._live()
-        versions = self._read(entries, self._published_layout(entries))
-        if entries[0].mode == "create":
+        versions = self.versions()
+        if self._live()[0].mode == "create":
             return versions.drop(COMMIT)
-        if set(wanted.columns) <= set(self.keys):
-            return _latest(among(versions, wanted), self.keys)
-        # An earlier version may match where the current one no longer does.
-        candidates = among(versions, wanted).select(*self.keys).distinct()
-        return among(_latest(among(versions, candidates), self.keys), wanted)
+        if self.cluster_by:
+            versions = skip_to(versions, wanted, self.cluster_by)
+        spread_by = next(name for name in versions.columns if name not in wanted.columns)
+        matching = attach(versions, wanted, wanted.columns, spread_by, "semi")
+        return _latest(matching, self.keys) if self.keys else matching.drop(COMMIT)
 
     def superseded(self) -> list[str]:
-        """Folders of replaced commits and of abandoned writes, which the table no longer reads."""
-        live = {entry.number for entry in self._live()}
-        newest = max(live, default=0)
-        return [self._folder(number) for number in self._numbers() if number not in live and number < newest]
-
-    def _write(self, rows: DataFrame, mode: str, label: Label, check: Check | None) -> None:
+        """Folders of replaced commits and partitions, and of abandoned writes, which the table no longer reads."""
+        entries = self._live()
+        live = [entry.number for entry in entries]
+        commits = [self._folder(number) for number in self._numbers() if number not in live and number < max(live, default=0)]
+        replaced = self._published_layout(entries).get("replaced", {}) if entries else {}
+        parts = [f"{self._folder(number)}/{part}" for part, since in replaced.items() for number in live if number < since]
+        return commits + [folder for folder in parts if files.exists(self.spark, folder)]
+
+    def purge(self) -> list[str]:
+        """Delete the superseded commits that this very object wrote, and return the superseded folders that remain."""
+        for folder in self._own_folders.intersection(self.superseded()):
+            files.remove_folder(self.spark, folder)
+        return self.superseded()
+
+    def _write(self, rows: DataFrame, mode: str, label: Label, check: Check | None, replaced: Sequence[str] = ()) -> None:
         entry, layout = _Entry(self._next_number(), mode, _quoted(label)), self._layout(rows.schema)
+        if mode != "replace" and self.partition_by and self.exists():
+            earlier = self._published_layout(self._live()).get("replaced", {})
+            layout["replaced"] = earlier | dict.fromkeys(replaced, entry.number)
         if self.gather:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.format(self.file_format).partitionBy(*self.partition_by).save(self._folder(entry.number))
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, self.cluster_by)
+        writer = rows.write.format(self.file_format).options(**(_SMALL_PAGES if self.cluster_by else {}))
+        self._own_folders.add(self._folder(entry.number))
+        writer.partitionBy(*self.partition_by).save(self._folder(entry.number))
         if check is not None:
             check(self._read([entry], layout).drop(COMMIT))
         self._publish(entry, layout)
 
     def _layout(self, schema: StructType) -> dict[str, Any]:
-        return {"format": self.file_format, "keys": list(self.keys), "schema": schema.jsonValue()}
+        columns = {"keys": list(self.keys), "partition_by": list(self.partition_by)}
+        return {"format": self.file_format, **columns, "schema": schema.jsonValue()}
+
+    def _partition_path(self, values: Sequence[int | None]) -> str:
+        return "/".join(f"{name}={_NO_VALUE if value is None else value}" for name, value in zip(self.partition_by, values))
+
+    def _current(self, entries: list[_Entry]) -> DataFrame:
+        layout = self._published_layout(entries)
+        versions = self._read(entries, layout)
+        return _latest(versions, layout["keys"]) if layout["keys"] and len(entries) > 1 else versions.drop(COMMIT)
 
     def _publish(self, entry: _Entry, layout: dict[str, Any]) -> None:
         files.write_text(self.spark, f"{self.path}/_log/{entry.name}", json.dumps(layout))
@@ -165,7 +224,8 @@ class Table:
     def _read(self, entries: list[_Entry], layout: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(layout["schema"]).add(COMMIT, "long")
         reader = self.spark.read.format(layout["format"]).schema(schema).option("basePath", self.path)
-        return reader.load([self._folder(entry.number) for entry in entries]).select(*schema.names)
+        rows = reader.load([self._folder(entry.number) for entry in entries]).select(*schema.names)
+        return rows.where(_is_not_replaced(layout)) if layout.get("replaced") else rows
 
     def _log(self, label: Label | None = None) -> list[_Entry]:
         pattern = "[0-9]*" if label is None else f"[0-9]*@{_quoted(label)}"
@@ -173,9 +233,12 @@ class Table:
         return [_Entry(int(number), mode, quoted_label) for number, mode, quoted_label in names]
 
     def _live(self) -> list[_Entry]:
-        log = self._log()
-        start = max((entry.number for entry in log if entry.mode == "replace"), default=0)
-        return [entry for entry in log if entry.number >= start and entry.mode != "create"] or log
+        live: list[_Entry] = []
+        for entry in self._log():
+            while live and (live[-1].number >= entry.covers_from or live[-1].mode == "create"):
+                live.pop()
+            live.append(entry)
+        return live
 
     def _numbers(self) -> list[int]:
         names = files.list_names(self.spark, self.path, f"{COMMIT}=*")
@@ -196,6 +259,18 @@ def processed_zone(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, DAY_PARTITIONS, gather=True)
 
 
+def monthly_table(spark: SparkSession, path: str) -> Table:
+    """A table partitioned by month. It is gathered, or every task would write a file to every month."""
+    return Table(spark, path, MONTH_PARTITIONS, gather=True)
+
+
+def _is_not_replaced(layout: dict[str, Any]) -> Column:
+    """A condition on partition columns alone, so that Spark never opens the files that fail it."""
+    values = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NO_VALUE)) for name in layout["partition_by"]}
+    path = F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value) for name, value in values.items()])
+    return F.col(COMMIT) >= F.coalesce(literal(layout["replaced"], "map<string, long>")[path], F.lit(0))
+
+
 def _quoted(label: Label) -> str:
     return quote(str(label), safe="")
 

@@ -26,16 +26,20 @@ class AccountTotals:
 
     A batch writes only the transactions and accounts that it changes. Every stored version remembers the
     one it replaced, so the change to the totals can be derived again if a batch is replayed.
+
+    The tables are clustered by what a batch looks up in them, so a small batch reads a few pages for each of its
+    ids and accounts, however long the history. A tally of each account's times stands in for its transactions.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
-        self.transactions = Table(spark, f"{output}/transactions", keys=["tx_id"])
-        self._totals = Table(spark, result_location(output), keys=["account_id"])
-
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        self.transactions = Table(spark, f"{output}/transactions", keys=["tx_id"], cluster_by="tx_id")
+        self._times = Table(spark, f"{output}/times", cluster_by="account_id")
+        self._totals = Table(spark, result_location(output), keys=["account_id"], cluster_by="account_id")
         self.transactions.create(TRANSACTIONS_SCHEMA)
         self._totals.create(TOTALS_SCHEMA)
+
+    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         return each_batch(feed, self.apply, self._output, interval)
 
     def read(self) -> DataFrame:
@@ -44,9 +48,11 @@ class AccountTotals:
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         if not self.transactions.has_label(batch_no):
-            self.transactions.upsert(self._newer_versions(batch), batch_no)
+            self.transactions.add_batch(self._newer_versions(batch), batch_no)
         if not self._totals.has_label(batch_no):
-            self._totals.upsert(self._changed_totals(self.transactions.read_label(batch_no)), batch_no)
+            entries = _entries(self.transactions.read_label(batch_no))
+            self._times.add_batch(_time_tally(entries), batch_no)
+            self._totals.add_batch(self._changed_totals(entries), batch_no)
 
     def _newer_versions(self, batch: DataFrame) -> DataFrame:
         arrived = materialize(latest_versions(batch, _VALUES))
@@ -54,36 +60,42 @@ class AccountTotals:
         stored = self.transactions.read_matching(arrived.select("tx_id")).select("tx_id", replaced)
         return arrived.join(stored, "tx_id", "left").where("replaced IS NULL OR row_id > replaced.row_id")
 
-    def _changed_totals(self, versions: DataFrame) -> DataFrame:
-        added = versions.selectExpr(
-            "account_id", "1L AS transaction_count", "amount AS total_amount", "tx_time AS last_time"
-        )
-        withdrawn = versions.select("replaced.*").selectExpr(
-            "account_id", "-1L AS transaction_count", "-amount AS total_amount", "tx_time AS withdrawn_time"
-        )
-        changes = materialize(_combine(added, withdrawn))
+    def _changed_totals(self, entries: DataFrame) -> DataFrame:
+        times = {"last_time": F.expr("if(transaction_count > 0, tx_time, NULL)")}
+        times["withdrawn_time"] = F.expr("if(transaction_count < 0, tx_time, NULL)")
+        changes = materialize(_combine(entries.withColumns(times)))
         stored = self._totals.read_matching(changes.select("account_id"))
 
         # Counts and sums can be corrected by a difference. The latest time must be looked up again, but only
         # for the accounts from which the version that held it was withdrawn.
         is_stale = F.col("withdrawn_time") == F.col("last_time")
-        totals, stale = measure(_combine(changes, stored), F.count_if(is_stale))
+        totals, stale = measure(_combine(changes.unionByName(stored, allowMissingColumns=True)), F.count_if(is_stale))
         if stale:
-            remaining = self.transactions.read_matching(totals.where(is_stale).select("account_id"))
+            remaining = _time_tally(self._times.read_matching(totals.where(is_stale).select("account_id")))
             latest = remaining.groupBy("account_id").agg(F.max("tx_time").alias("latest"))
             last_time = F.when(is_stale, F.col("latest")).otherwise(F.col("last_time"))
             totals = totals.join(latest, "account_id", "left").withColumn("last_time", last_time)
         return totals.select(*column_names(TOTALS_SCHEMA))
 
 
-def _combine(some: DataFrame, more: DataFrame) -> DataFrame:
-    return (
-        having(some.unionByName(more, allowMissingColumns=True), "account_id")
-        .groupBy("account_id")
-        .agg(
-            F.sum("transaction_count").alias("transaction_count"),
-            total("total_amount").alias("total_amount"),
-            F.max("last_time").alias("last_time"),
-            F.max("withdrawn_time").alias("withdrawn_time"),
-        )
+def _entries(versions: DataFrame) -> DataFrame:
+    """An entry for each new version that has an account, and a negative one for the version that it replaced."""
+    added, withdrawn = (
+        rows.selectExpr("account_id", "tx_time", f"{sign}1L AS transaction_count", f"{sign}amount AS total_amount")
+        for rows, sign in ((versions, "+"), (versions.select("replaced.*"), "-"))
+    )
+    return having(added.unionByName(withdrawn), "account_id")
+
+
+def _time_tally(entries: DataFrame) -> DataFrame:
+    tally = entries.groupBy("account_id", "tx_time").agg(F.sum("transaction_count").alias("transaction_count"))
+    return tally.where("transaction_count != 0")
+
+
+def _combine(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("account_id").agg(
+        F.sum("transaction_count").alias("transaction_count"),
+        total("total_amount").alias("total_amount"),
+        F.max("last_time").alias("last_time"),
+        F.max("withdrawn_time").alias("withdrawn_time"),
     )

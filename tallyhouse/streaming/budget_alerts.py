@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.budgets import budget_crossings, monthly_charges
-from tallyhouse.plans.lookups import weigh
+from tallyhouse.plans.lookups import skip_to, weigh
 from tallyhouse.session import materialize
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.runner import each_batch, result_location
@@ -23,15 +23,16 @@ ALERTS_SCHEMA = """
 class BudgetAlerts:
     """Keeps, for each account and month, the transaction that first took it over its alert limit.
 
-    A late refund can move or withdraw an alert, so the charges are stored, partitioned by month. A batch
-    reads only the months that it touches, and rewrites only the accounts that it touches in them.
+    A late refund can move or withdraw an alert, so the charges are stored, partitioned by month and clustered by
+    account. A batch reads only the months that it touches, a small one only the pages of its accounts in them, and
+    it rewrites only those accounts' alerts.
     """
 
     def __init__(self, budgets: DataFrame, output: str):
         spark = budgets.sparkSession
         self._budgets = budgets
         self._output = output
-        self._charges = Table(spark, f"{output}/charges", ["month_start"])
+        self._charges = Table(spark, f"{output}/charges", ["month_start"], cluster_by="account_id")
         self._alerts = Table(spark, result_location(output), keys=_ACCOUNT_MONTH)
 
     def start(self, transactions: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -43,13 +44,14 @@ class BudgetAlerts:
         return self._alerts.read().where("spend_at_alert IS NOT NULL")
 
     def apply(self, charges: DataFrame, batch_no: int) -> None:
-        self._charges.append(charges, batch_no)
+        self._charges.add_batch(charges, batch_no)
         touched, are_few = weigh(charges.select(*_ACCOUNT_MONTH).distinct())
         (months,) = touched.agg(F.collect_set("month_start")).first()
         affected = self._charges.read().where(F.col("month_start").isin(months))
         # Picking out many accounts would take a shuffle of its own, which costs as much as recomputing all.
         if are_few:
+            affected = skip_to(affected, touched, "account_id")
             affected = materialize(affected.join(F.broadcast(touched), _ACCOUNT_MONTH, "semi"))
         # A month without a crossing is stored as a row of nulls, which withdraws any earlier alert.
         verdicts = touched.join(budget_crossings(affected, self._budgets), _ACCOUNT_MONTH, "left")
-        self._alerts.upsert(verdicts, batch_no)
+        self._alerts.add_batch(verdicts, batch_no)

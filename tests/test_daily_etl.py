@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from tallyhouse.jobs.curate import curate_transactions
 from tallyhouse.jobs.daily_etl import CLASSIFIER, DETECTOR, REGRESSION, DailyEtl
 from tests.support.faults import Stopped, failing_publication
 from tests.support.rows import delivery, feed, ledger, transaction, values
@@ -51,3 +52,25 @@ def test_a_day_without_valid_rows_trains_nothing_and_the_next_day_goes_on(spark,
     tuesday = DailyEtl(feed(spark, [delivery("a"), delivery("b")]), str(tmp_path), TUESDAY)
     counts = dict(tuesday.run().collect())
     assert [counts[name] for name in ("processed", "curated", "predictions", "models")] == [3, 2, 2, 2]
+
+
+def test_a_later_delivery_touches_only_nearby_months_and_a_repeated_one_nothing(spark, tmp_path):
+    def charge(name: str, day: str, file: str) -> dict:
+        return delivery(name, day, merchant="Gym", source_file=file)
+
+    days = {"far": "2024-06-01", "before": "2024-12-20", "edge": "2025-01-10", "near": "2025-02-25", "moves": "2025-03-20"}
+    first = [charge(name, day, "monday.csv") for name, day in days.items()]
+    second = [charge("moves", "2025-02-20", "tuesday.csv"), charge("new", "2025-03-01", "tuesday.csv")]
+    second.append(charge("far", "2024-06-02", "tuesday.csv"))
+    DailyEtl(feed(spark, first), str(tmp_path), MONDAY).run()
+    for run_time in (MONDAY, TUESDAY):
+        job = DailyEtl(feed(spark, first + second), str(tmp_path), run_time)
+        counts = dict(job.run().collect())
+        assert [counts[name] for name in ("processed", "curated", "warehouse", "predictions")] == [8, 6, 6, 6]
+
+    shown = ["tx_id", "tx_time", "transaction_count", "is_recurring"]
+    at_once = curate_transactions(feed(spark, first + second), str(tmp_path / "at once"))
+    assert values(job.curated.read(), *shown) == values(at_once.read(), *shown)
+    assert values(job.curated.versions().where("commit = 1"), "tx_id") == ["before", "far"]
+    assert values(job.warehouse.versions().where("commit = 1"), "tx_id") == ["before", "edge", "far"]
+    assert job.predictions.versions().count() == 7

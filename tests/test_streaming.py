@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.budgets import monthly_charges
 from tallyhouse.schemas import BUDGETS, LEDGER, RAW_TRANSACTIONS
 from tallyhouse.sources.inputs import stream_location
 from tallyhouse.sources.tables import Table
@@ -17,9 +18,12 @@ from tallyhouse.streaming import feed, monitors
 from tallyhouse.streaming.account_totals import AccountTotals
 from tallyhouse.streaming.budget_alerts import BudgetAlerts
 from tallyhouse.streaming.runner import result_location
+from tests.support.comparison import rows_read
 from tests.support.faults import failing_publication
 from tests.support.rows import Record, delivery, frame, ledger, money, transaction, values, write_parquet
 
+HISTORY_ROWS = 200_000
+
 
 @dataclass
 class Job:
@@ -163,6 +167,27 @@ def test_a_late_row_moves_or_withdraws_a_budget_alert(spark, job, output):
     assert shown() == [("april", 51, 51)]
 
 
+def test_a_small_batch_reads_little_of_a_long_history(spark, output):
+    history = spark.range(HISTORY_ROWS).selectExpr(
+        "id AS row_id",
+        "string(id) AS tx_id",
+        "timestamp_seconds(1740787200 + id) AS tx_time",
+        "CAST(100 AS DECIMAL(15, 2)) AS amount",
+        "string(id % 10000) AS account_id",
+    )
+    totals, alerts = AccountTotals(spark, f"{output}/totals"), BudgetAlerts(frame(spark, BUDGETS, []), f"{output}/alerts")
+    totals.apply(history, 0)
+    alerts.apply(monthly_charges(history), 0)
+
+    # The account's latest transaction moves to another, so its last time has to be looked up again.
+    correction = frame(spark, RAW_TRANSACTIONS, [delivery(str(HISTORY_ROWS - 1), row_id=HISTORY_ROWS, account_id="1")])
+    refund = monthly_charges(ledger(spark, [transaction("2025-03-01", -1000, account_id="1")]))
+    assert 0 < rows_read(spark, lambda: totals.apply(correction, 1)) < HISTORY_ROWS / 10
+    assert 0 < rows_read(spark, lambda: alerts.apply(refund, 1)) < HISTORY_ROWS / 10
+    assert totals.read().where("account_id = '9999'").first()[1:] == (19, 1900, datetime(2025, 3, 3, 4, 46, 39))
+    assert alerts.read().count() == 9999
+
+
 def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path, output):
     for number in range(3):
         write_parquet(tmp_path / f"backlog/{number}.parquet", RAW_TRANSACTIONS, [delivery("a")])

@@ -81,19 +81,45 @@ def test_a_published_table_is_not_streamed_with_its_superseded_files(spark, tabl
         stream_location(spark, table.path, "id long")
 
 
-@pytest.mark.parametrize("compact_after", [1, 24])
-def test_a_keyed_table_shows_the_latest_version_of_each_key(spark, tmp_path, compact_after):
+@pytest.mark.parametrize("merge_every", [2, 8])
+def test_a_keyed_table_shows_the_latest_version_of_each_key(spark, tmp_path, merge_every):
     def owners(*pairs):
         return frame(spark, "id int, owner string", [{"id": key, "owner": owner} for key, owner in pairs])
 
-    table = Table(spark, str(tmp_path), keys=["id"])
-    table.upsert(owners((1, "a"), (2, "a"), (3, "b")), "first", compact_after)
-    table.upsert(owners((2, "b"), (3, "a"), (4, "c")), "second", compact_after)
-    table.upsert(owners((1, "a"), (2, "a"), (3, "b")), "first", compact_after)
+    table = Table(spark, str(tmp_path), keys=["id"], cluster_by="id")
+    table.add_batch(owners((1, "a"), (2, "a"), (3, "b")), "first", merge_every)
+    table.add_batch(owners((2, "b"), (3, "a"), (4, "c")), "second", merge_every)
+    table.add_batch(owners((1, "a"), (2, "a"), (3, "b")), "first", merge_every)
 
     assert values(Table(spark, table.path).read(), "id", "owner") == [(1, "a"), (2, "b"), (3, "a"), (4, "c")]
     assert values(table.read_matching(owners((2, "")).select("id")), "owner") == ["b"]
-    assert values(table.read_matching(owners((0, "a")).select("owner")), "id") == [1, 3]
+
+
+def test_batches_are_merged_in_tiers_and_older_tiers_stay_untouched(spark, table):
+    for batch in range(7):
+        table.add_batch(spark.range(batch, batch + 1), batch, merge_every=2)
+    assert values(table.read(), "id") == list(range(7))
+    assert [size for _, size in values(table.versions().groupBy("commit").count(), "commit", "count")] == [4, 2, 1]
+
+
+def test_replacing_partitions_leaves_the_others_as_they_are(spark, tmp_path):
+    def rows(*pairs):
+        return frame(spark, "part int, id int", [{"part": part, "id": key} for part, key in pairs])
+
+    table = Table(spark, str(tmp_path), ["part"])
+    table.replace(rows((1, 1), (2, 2), (3, 3), (None, 4)))
+    table.replace_partitions(rows((2, 5)), [(2,), (3,)])
+    table.replace_partitions(rows((None, 6)), [(None,)])
+    assert values(Table(spark, table.path).versions(), "id", "part", "commit") == [(1, 1, 1), (5, 2, 2), (6, None, 3)]
+    assert len(table.superseded()) == 3 and f"{table.path}/commit=1/part=3" in table.superseded()
+
+
+def test_only_commits_of_the_same_run_are_purged(spark, table):
+    Table(spark, table.path).replace(spark.range(1))
+    for size in (2, 3):
+        table.replace(spark.range(size))
+    assert table.purge() == [f"{table.path}/commit=1"]
+    assert files.list_names(spark, table.path, "commit=*") == ["commit=1", "commit=3"]
 
 
 def test_names_are_listed_whatever_they_contain(spark, tmp_path):

@@ -89,6 +89,22 @@ def test_an_upsert_applies_the_last_valid_delivery_and_survives_a_stop(spark, wa
     assert values(warehouse.read(), *columns) == values(merged, *columns)
 
 
+def test_a_later_merge_rewrites_only_the_months_that_a_row_leaves_or_enters(spark, warehouse):
+    times = {"quiet": "2025-01-05", "resent": "2024-12-01", "moved": "2025-02-05", "beside": "2025-03-05", "timeless": None}
+    seed = ledger(spark, [transaction(time, 10, tx_id=name) for name, time in times.items()])
+    upsert_warehouse(feed(spark, []), warehouse, seed)
+    upsert_warehouse(feed(spark, [delivery("moved"), delivery("timeless"), delivery("resent", "2024-12-01", account_id="a")]), warehouse)
+    assert values(warehouse.versions(), "tx_id", "tx_month", "commit") == [
+        ("beside", 3, 2),
+        ("moved", 3, 2),
+        ("quiet", 1, 1),
+        ("resent", 12, 1),
+        ("timeless", 3, 2),
+    ]
+    with pytest.raises(VerificationError, match="twin"):
+        merge_into_warehouse(ledger(spark, [transaction(f"2025-0{n}-01", 1, tx_id="twin") for n in (1, 2)]), warehouse)
+
+
 def test_a_strict_warehouse_is_read_and_updated_in_the_standard_schema(spark, warehouse, aside):
     rows = [delivery("a", merchant="x", mcc="0742"), delivery("b", merchant="x")]
     reload_warehouse(feed(spark, rows), warehouse, aside)
