@@ -23,6 +23,7 @@ from tallyhouse.operators.reports import REPORT_NAME_FORMAT, SUSPICIOUS_ANOMALY_
 from tallyhouse.operators.series import daily_series
 from tallyhouse.operators.trends import HORIZON_DAYS
 from tallyhouse.session import concurrently, materialize
+from tallyhouse.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +40,8 @@ Outcome = dict[str, Any]
 def daily_model_run(transactions: DataFrame, store: ModelStore, run_time: datetime) -> DataFrame:
     """Train and save the three models, and return one row on each. One that fails does not stop the others.
 
-    The outcome is added as a dated JSON report to the store's ``evaluation_reports`` table, from which
-    the reports older than a week are then removed.
+    The outcome is written as a dated JSON file to the store's folder ``reports``. It is also added to the store's
+    ``evaluation_reports`` table, from which the reports older than a week are then removed.
     """
     spark = store.spark
     series = materialize(daily_series(transactions))
@@ -65,6 +66,8 @@ def daily_model_run(transactions: DataFrame, store: ModelStore, run_time: dateti
 
     name = run_time.strftime(REPORT_NAME_FORMAT)
     report = {"file_path": name, "body": json.dumps(_report(run_time, detection, forecasts), indent=2)}
+    if not files.exists(spark, path := f"{store.root}/reports/{name}"):
+        files.write_text(spark, path, report["body"])
     reports = store.table(REPORTS_TABLE)
     reports.append(literal_rows(spark, [report], schemas.EVALUATION_REPORTS), label=name)
     expire_old_reports(reports, run_time.date())

@@ -29,8 +29,12 @@ def register_winners(winners: DataFrame, registry: Table) -> None:
     registry.replace(promote(registry.read().drop("promoted"), winners))
 
 
-def expire_old_reports(reports: Table, run_date: date, keep_days: int = KEEP_DAYS) -> None:
-    """Remove the dated reports from more than ``keep_days`` before ``run_date``, and keep all other files."""
+def expire_old_reports(reports: Table, run_date: date, keep_days: int = KEEP_DAYS) -> list[str]:
+    """Remove the dated reports from more than ``keep_days`` before ``run_date``, and keep all other files.
+
+    Returns the folders of earlier runs that still hold removed reports, for the storage's lifecycle rules.
+    """
     stored, expired = reports.read(), is_expired(run_date, keep_days)
     if not stored.where(expired).isEmpty():
         reports.replace(stored.where(~expired))
+    return reports.purge()

@@ -14,37 +14,52 @@ KEEP_DAYS = 7
 REPORT_NAME_FORMAT = "ml_evaluation_%Y%m%d_%H%M%S.json"
 DATED_REPORT_PATH = r"(?:\A|/)ml_evaluation_([0-9]{8})_[0-9]{6}\.json\z"
 
-# Sections are taken as JSON text and read one by one, so an odd member cannot spoil the others.
-REPORT_SCHEMA = "struct<anomaly_detection: string, forecasting: string, _is_end: boolean>"
-ANOMALY_SCHEMA = "anomalies_found bigint, total_records bigint, anomaly_rate double"
+# Sections are taken as JSON text and read one by one, so an odd member cannot spoil the others. Spark hands out
+# a string's content in the same way, so every string, keys included, first gets an underscore in front of it. Then
+# none can pass for an object or a number.
+REPORT_SCHEMA = "struct<_anomaly_detection: string, _forecasting: string, end: string>"
+ANOMALY_SCHEMA = "_anomalies_found string, _total_records string, _anomaly_rate string"
 FORECASTING_SCHEMA = "map<string, string>"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false"}
 
 
 def evaluate_model_reports(reports: DataFrame) -> DataFrame:
-    """The results in each report and what they suggest. A broken report is marked and does not stop the job."""
-    # Spark stops after the first JSON value and salvages cut-off ones. A marker placed after the body is
-    # reached as the second element only if the body is exactly one complete value.
-    framed = F.concat(F.lit("["), "body", F.lit(',{"_is_end":true}]'))
-    values = F.col("values")
-    is_complete = (F.size(values) == 2) & F.get(values, 1)["_is_end"]
-
-    def succeeded(_name: Column, result: Column) -> Column:
-        return F.from_json(result, "status string", _STRICT).status == "success"
-
-    rate, models = F.col("anomalies.anomaly_rate"), F.col("models")
-    trained = F.array_join(F.sort_array(F.map_keys(F.map_filter(models, succeeded))), ", ")
+    """The results in each report and what they suggest. A broken report is marked and does not stop the job.
+
+    Of members with the same name, the last counts.
+    """
+    # Spark stops after the first JSON value and salvages cut-off ones. A marker placed after the body is reached
+    # as the second element only if the body is exactly one complete value. No body can contain its own digest.
+    marker, values = F.sha2("body", 256), F.col("values")
+    framed = F.concat(F.lit("["), F.regexp_replace("body", _JSON_STRING, '"_$1'), F.lit(',{"end":"'), marker, F.lit('"}]'))
+    is_complete = (F.size(values) == 2) & (F.get(values, 1)["end"] == marker)
+
+    def whole_number(name: str) -> Column:
+        number = F.col("anomalies")[f"_{name}"].try_cast("decimal(38,18)")
+        return F.when(number % 1 == 0, number.try_cast("bigint")).alias(name)
+
+    names, results = F.reverse(F.map_keys("models")), F.reverse(F.map_values("models"))
+
+    def succeeded(name: Column) -> Column:
+        result = F.get(results, F.array_position(names, name).cast("int") - 1)
+        return F.from_json(result, "_status string", _STRICT)["_status"] == "_success"
+
+    rate = F.col("anomalies._anomaly_rate").try_cast("double")
+    trained = F.transform(F.filter(F.array_distinct(names), succeeded), lambda name: F.substr(name, F.lit(2)))
     return (
         reports.withColumn("values", F.from_json(framed, f"array<{REPORT_SCHEMA}>", _STRICT))
         .withColumn("report", F.when(is_complete, F.get(values, 0)))
-        .withColumn("anomalies", F.from_json("report.anomaly_detection", ANOMALY_SCHEMA, _STRICT))
-        .withColumn("models", F.from_json("report.forecasting", FORECASTING_SCHEMA, _STRICT))
+        .withColumn("anomalies", F.from_json("report._anomaly_detection", ANOMALY_SCHEMA, _STRICT))
+        .withColumn("models", F.from_json("report._forecasting", FORECASTING_SCHEMA, _STRICT))
         .select(
             "file_path",
             F.col("report").isNotNull().alias("readable"),
-            "anomalies.*",
+            whole_number("anomalies_found"),
+            whole_number("total_records"),
+            rate.alias("anomaly_rate"),
             ((rate > SUSPICIOUS_ANOMALY_RATE) & ~F.isnan(rate)).eqNullSafe(True).alias("check_data_quality"),
-            F.when(F.size(models) > 0, trained).alias("trained_models"),
+            F.when(F.size("models") > 0, F.array_join(F.sort_array(trained), ", ")).alias("trained_models"),
         )
     )
 

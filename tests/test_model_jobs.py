@@ -16,7 +16,9 @@ from tallyhouse.jobs.experiments import REGISTRY_TABLE, run_experiments
 from tallyhouse.models.arima import ArimaModel
 from tallyhouse.models.autoencoder import LinearAutoencoder
 from tallyhouse.models.daily_regression import DailyRegression
+from tallyhouse.operators.features import anomaly_features
 from tallyhouse.operators.reports import evaluate_model_reports
+from tests.support.comparison import denoising_errors
 from tests.support.faults import Stopped, failing_publication
 from tests.support.rows import by_key, frame, ledger, one_per_day, values
 
@@ -38,6 +40,8 @@ def test_a_failing_forecaster_stops_nothing_else_and_is_reported(spark, transact
     assert 50 < results["seasonal"].forecast_mean < 150
     assert set(results["arima"][1:]) == {"failed", None}
     assert store.names() == ["isolation_forest", "seasonal"]
+    written = json.loads(Path(store.root, "reports/ml_evaluation_20250320_040000.json").read_text())
+    assert written["forecasting"]["arima"]["error"] == "diverged"
     assert values(evaluate_model_reports(reports.read()), "file_path", "anomaly_rate", "trained_models") == [
         ("ml_evaluation_20250313_040000.json", None, None),
         ("ml_evaluation_20250320_040000.json", 0.1, "seasonal"),
@@ -54,6 +58,10 @@ def test_a_sweep_records_every_run_and_promotes_models_that_work(transactions, s
         assert best.is_best and best.promoted == (family != "arima")
         assert not any(run.is_best or run.promoted for run in others)
 
+    matrix = np.array(anomaly_features(transactions).drop("tx_id").collect(), dtype=float)
+    criteria = {run.config: run.criterion for run in runs if run.model_family == "autoencoder"}
+    assert criteria == pytest.approx({f"encoding_dim={n}": denoising_errors(matrix, n).mean() for n in (8, 16, 32)}, rel=1e-4)
+
     assert values(store.table(REGISTRY_TABLE).read(), "model_name") == store.names()
     for name, flagged in (("isolation_forest_production", 20), ("autoencoder_production", 10)):
         assert sum(values(training.score_transactions(transactions, store, name), "is_anomaly")) == flagged
@@ -94,7 +102,23 @@ def test_retention_removes_only_dated_reports_that_are_too_old(spark, store):
     reports.replace(frame(spark, schemas.EVALUATION_REPORTS, [{"file_path": p, "body": p} for p in paths]))
     for _ in range(2):
         registry.expire_old_reports(reports, date(2025, 3, 20), keep_days=2)
-    assert values(reports.read(), "body") == sorted(kept)
+    assert values(reports.read(), "body") == values(spark.read.parquet(reports.path), "body") == sorted(kept)
+
+
+def test_odd_report_bodies_are_read_for_what_they_are(spark):
+    # These bodies are made up, some to mislead the reader.
+    success = '{"status": "success"}'
+    expected = {
+        '{"a":1},{"end":"x","_is_end":true}] junk': (False, None, None),
+        '{"anomaly_detection": {"anomalies_found": 3.0}}': (True, 3, None),
+        '{"anomaly_detection": {"anomalies_found": 3.5}}': (True, None, None),
+        json.dumps({"anomaly_detection": '{"anomalies_found": 3}', "note": '\\"' * 50_000}): (True, None, None),
+        f'{{"forecasting": {{"a": {success}, "a": {success}, "b": {success}, "b": null}}}}': (True, None, "a"),
+        json.dumps({"forecasting": {"a": success}}): (True, None, ""),
+    }
+    reports = frame(spark, schemas.EVALUATION_REPORTS, [{"file_path": body, "body": body} for body in expected])
+    found = values(evaluate_model_reports(reports), "file_path", "readable", "anomalies_found", "trained_models")
+    assert {body: tuple(figures) for body, *figures in found} == expected
 
 
 def test_the_store_numbers_versions_and_ignores_unfinished_ones(store):
