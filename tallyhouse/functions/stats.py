@@ -52,13 +52,13 @@ def _varies(value: str | Column) -> Column:
 
 
 def highest(label: str | Column, value: str) -> Column:
-    """Aggregate: the label with the highest value; ties go to the smallest label."""
-    return F.min_by(label, F.struct(-F.col(value), label))
+    """Aggregate: the non-null label with the highest value; ties go to the smallest label."""
+    return F.min_by(label, F.when(F.isnotnull(label), F.struct(-F.col(value), label)))
 
 
 def lowest(label: str | Column, value: str) -> Column:
-    """Aggregate: the label with the lowest value; ties go to the smallest label."""
-    return F.min_by(label, F.struct(value, label))
+    """Aggregate: the non-null label with the lowest value; ties go to the smallest label."""
+    return F.min_by(label, F.when(F.isnotnull(label), F.struct(value, label)))
 
 
 def is_finite(value: str) -> Column:

@@ -7,17 +7,19 @@ a large share of all transactions costs no more than its share.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import is_weekend
+from tallyhouse.functions.dates import is_weekend, period_start
 from tallyhouse.functions.stats import clamp, highest, lowest, mean, or_zero, percent, ratio, sample_std, total
 from tallyhouse.operators.anomalies import Z_LIMIT, daily_z_score, z_score
 from tallyhouse.operators.selection import having, usable
-from tallyhouse.operators.spending import daily_totals
 from tallyhouse.plans.lookups import attach
 from tallyhouse.plans.quantiles import exact_quantiles
 from tallyhouse.plans.ranking import top_rows
+from tallyhouse.session import materialize
 
 HEALTH_COMPONENTS = ("consistency", "diversification", "weekend_control", "transaction_balance")
 
@@ -63,36 +65,34 @@ def _volatility(amount: str) -> Column:
     return or_zero(F.when(F.sum(amount) > 0, sample_std(amount) / mean(amount)))
 
 
-def _day_profile(transactions: DataFrame) -> DataFrame:
-    return (
-        daily_totals(transactions, ["account_id"])
-        .withColumn("z_score", daily_z_score(Window.partitionBy("account_id")))
-        .groupBy("account_id")
-        .agg(
-            F.count("*").cast("int").alias("active_days"),
-            F.min("tx_date").alias("first_date"),
-            F.max("tx_date").alias("last_date"),
-            highest("tx_date", "total_amount").alias("max_day"),
-            F.max("total_amount").alias("max_day_amount"),
-            lowest("tx_date", "total_amount").alias("min_day"),
-            F.min("total_amount").alias("min_day_amount"),
-            _volatility("total_amount").alias("daily_volatility"),
-            F.count_if(F.abs("z_score") > Z_LIMIT).cast("int").alias("anomalous_days"),
-        )
-    )
+def _leader_figures(column: str) -> list[Column]:
+    """Aggregates of totals: ``top_<column>``, its ``top_<column>_amount`` and the ``<column>_squares``."""
+    amount = F.when(F.isnotnull(column), F.col("amount"))
+    return [
+        highest(column, "amount").alias(f"top_{column}"),
+        F.max(amount).alias(f"top_{column}_amount"),
+        F.sum(amount**2).alias(f"{column}_squares"),
+    ]
 
 
-def leader_profile(transactions: DataFrame, column: str) -> DataFrame:
-    """Each account's ``top_<column>`` by total, its ``top_<column>_amount`` and the ``<column>_squares``."""
+def _breakdowns(rows: DataFrame, leaders: Sequence[str]) -> DataFrame:
+    """Each account's days and the :func:`_leader_figures` of the columns ``leaders``, from one pass over the rows."""
+    parts = ["tx_date", *leaders]
+    day_amount = F.when(F.isnotnull("tx_date"), F.col("amount"))
     return (
-        usable(transactions, "account_id", column)
-        .groupBy("account_id", column)
+        rows.withColumn("tx_date", period_start("day"))
+        .groupingSets([["account_id", part] for part in parts], "account_id", *parts)
         .agg(F.sum("amount").alias("amount"))
         .groupBy("account_id")
         .agg(
-            highest(column, "amount").alias(f"top_{column}"),
-            F.max("amount").alias(f"top_{column}_amount"),
-            F.sum(F.col("amount") ** 2).alias(f"{column}_squares"),
+            F.count("tx_date").cast("int").alias("active_days"),
+            F.min("tx_date").alias("first_date"),
+            F.max("tx_date").alias("last_date"),
+            highest("tx_date", "amount").alias("max_day"),
+            F.max(day_amount).alias("max_day_amount"),
+            lowest("tx_date", "amount").alias("min_day"),
+            F.min(day_amount).alias("min_day_amount"),
+            *[figure for column in leaders for figure in _leader_figures(column)],
         )
     )
 
@@ -102,14 +102,13 @@ def _concentration() -> Column:
     return F.try_divide("category_squares", F.col("total_amount") ** 2)
 
 
-def account_profile(transactions: DataFrame) -> DataFrame:
-    """All indicators of each account and its health score. Spark skips the joins whose columns go unused."""
+def account_profile(transactions: DataFrame, leaders: Sequence[str] = ("category",)) -> DataFrame:
+    """All indicators of each account, its health score, and its top value of each of the columns ``leaders``."""
     rows = account_rows(transactions)
     spent, days = F.col("total_amount"), F.col("active_days")
     indicators = (
         exact_quantiles(rows, ["account_id"], "amount", {"median_transaction": 0.5}, *amount_figures())
-        .join(leader_profile(transactions, "category"), "account_id", "left")
-        .join(_day_profile(transactions), "account_id", "left")
+        .join(_breakdowns(rows, leaders), "account_id", "left")
         .withColumns(
             {
                 "avg_daily": ratio(spent, days),
@@ -161,25 +160,36 @@ def health_score(transactions: DataFrame) -> DataFrame:
     return account_profile(transactions).select("account_id", *HEALTH_COMPONENTS, "health_score")
 
 
-def risk_profile(transactions: DataFrame) -> DataFrame:
-    """Each account's risk figures. They need a second pass, which holds every row against its account."""
+def risk_profile(transactions: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """Each account's risk figures. They need a second pass, which holds every row against its account.
+
+    A caller that has the :func:`account_months` at hand saves a third.
+    """
     rows = account_rows(transactions)
-    standards = rows.groupBy("account_id").agg(*amount_figures()).drop("volatility")
+    standards = materialize(rows.groupBy("account_id").agg(*amount_figures()).drop("volatility"))
     amount, count = F.col("amount"), F.col("transaction_count")
     is_large = amount * count > F.col("total_amount") * LARGE_MULTIPLE
     is_unusual = F.abs(z_score(amount, F.col("avg_transaction"), F.col("std_dev"))) > Z_LIMIT
     outliers = (
-        attach(rows.select("account_id", "tx_id", "amount"), standards, ["account_id"], "tx_id")
+        attach(rows.select("account_id", "tx_id", "tx_time", "amount"), standards, ["account_id"], "tx_id")
+        .groupBy("account_id", period_start("day"))
+        .agg(F.sum(amount).alias("day_total"), F.count_if(is_large).alias("large"), F.count_if(is_unusual).alias("unusual"))
+        .withColumnRenamed("day_total", "total_amount")
+        .withColumn("z_score", daily_z_score(Window.partitionBy("account_id")))
         .groupBy("account_id")
         .agg(
-            *[F.first(name).alias(name) for name in standards.columns if name != "account_id"],
-            F.count_if(is_large).alias("large_count"),
-            F.count_if(is_unusual).alias("anomaly_count"),
+            F.sum("large").alias("large_count"),
+            F.sum("unusual").alias("anomaly_count"),
+            F.count("*").cast("int").alias("active_days"),
+            _volatility("total_amount").alias("daily_volatility"),
+            F.count_if(F.abs("z_score") > Z_LIMIT).cast("int").alias("anomalous_days"),
         )
     )
+    categories = having(rows if months is None else months, "category").groupBy("account_id", "category")
+    leaders = categories.agg(F.sum(amount).alias("amount")).groupBy("account_id").agg(*_leader_figures("category"))
     figures = (
-        outliers.join(_day_profile(transactions), "account_id", "left")
-        .join(leader_profile(transactions, "category"), "account_id", "left")
+        standards.join(outliers, "account_id")
+        .join(leaders, "account_id", "left")
         .withColumns(
             {
                 "anomaly_rate_pct": percent(F.col("anomaly_count"), count),
@@ -208,13 +218,26 @@ def account_anomaly_rates(transactions: DataFrame) -> DataFrame:
     )
 
 
+def account_months(transactions: DataFrame) -> DataFrame:
+    """Each account's ``amount`` and ``transaction_count`` by category and month, booked at the month's first time."""
+    return (
+        usable(transactions, "account_id")
+        .groupBy("account_id", "category", period_start("month").cast("timestamp").alias("tx_time"))
+        .agg(F.sum("amount").alias("amount"), F.count("*").alias("transaction_count"))
+    )
+
+
 def account_seasonality(transactions: DataFrame) -> DataFrame:
     """The months of the year with each account's highest and lowest mean amount, and their distance."""
+    return seasonality_of_totals(usable(transactions, "account_id").withColumn("transaction_count", F.lit(1)))
+
+
+def seasonality_of_totals(totals: DataFrame) -> DataFrame:
+    """:func:`account_seasonality` of rows that each stand for a ``transaction_count`` of transactions."""
     level = F.avg("month_mean")
     return (
-        usable(transactions, "account_id")
-        .groupBy("account_id", F.month("tx_time").alias("month"))
-        .agg(mean().alias("month_mean"))
+        totals.groupBy("account_id", F.month("tx_time").alias("month"))
+        .agg(ratio(F.sum("amount"), F.sum("transaction_count")).alias("month_mean"))
         .groupBy("account_id")
         .agg(
             F.count("*").cast("int").alias("months_seen"),

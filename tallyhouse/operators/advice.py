@@ -11,6 +11,7 @@ from tallyhouse.functions.formatting import dollars, or_not_available, whole_num
 from tallyhouse.operators import accounts
 from tallyhouse.operators.budgets import spent_this_month, with_budget_usage
 from tallyhouse.operators.categories import category_growth
+from tallyhouse.session import materialize
 
 # The values that a figure must exceed to be worth a message.
 PROJECTED_BUDGET_PCT = 100
@@ -52,8 +53,9 @@ def spending_alerts(transactions: DataFrame, budgets: DataFrame, today: date) ->
 
 def account_recommendations(transactions: DataFrame) -> DataFrame:
     """Prioritized advice from each account's risk, anomalies, seasonality and category growth."""
+    months = materialize(accounts.account_months(transactions))
     growing = (
-        category_growth(transactions)
+        category_growth(months)
         .where((F.col("growth") > CATEGORY_GROWTH) | (F.col("is_new") & (F.col("last_total") > 0)))
         .groupBy("account_id")
         .agg(
@@ -62,8 +64,8 @@ def account_recommendations(transactions: DataFrame) -> DataFrame:
         )
     )
     figures = (
-        accounts.risk_profile(transactions)
-        .join(accounts.account_seasonality(transactions), "account_id", "left")
+        accounts.risk_profile(transactions, months)
+        .join(accounts.seasonality_of_totals(months), "account_id", "left")
         .join(growing, "account_id", "left")
     )
 
@@ -124,18 +126,14 @@ def spending_report(transactions: DataFrame) -> DataFrame:
         *[line("  " + name.replace("_", " ").title(), points(name)) for name in accounts.HEALTH_COMPONENTS],
         *[F.when(applies, f"Recommendation: {text}") for applies, text in recommendations.values()],
     )
-    return (
-        accounts.account_profile(transactions)
-        .join(accounts.leader_profile(transactions, "merchant"), "account_id", "left")
-        .select(
-            "account_id",
-            "total_amount",
-            "transaction_count",
-            "top_category",
-            "top_merchant",
-            "first_date",
-            "last_date",
-            *[applies.eqNullSafe(True).alias(name) for name, (applies, _) in recommendations.items()],
-            report.alias("report"),
-        )
+    return accounts.account_profile(transactions, ("category", "merchant")).select(
+        "account_id",
+        "total_amount",
+        "transaction_count",
+        "top_category",
+        "top_merchant",
+        "first_date",
+        "last_date",
+        *[applies.eqNullSafe(True).alias(name) for name, (applies, _) in recommendations.items()],
+        report.alias("report"),
     )

@@ -11,7 +11,7 @@ from tallyhouse.operators.selection import TransactionFilter
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.tables import Table
-from tests.support.comparison import physical_plan
+from tests.support.comparison import physical_plan, rows_read
 from tests.support.rows import ledger, transaction, values
 
 
@@ -43,6 +43,13 @@ def test_account_series_take_one_shuffle_to_combine_and_one_to_gather(plan_of, n
     assert plan_of(name).count("Exchange") == 2
 
 
+@pytest.mark.parametrize("name", ["spending_insights", "spending_report", "account_recommendations", "risk_score"])
+def test_account_profiles_scan_the_ledger_at_most_three_times(spark, data_root, name):
+    data_dir = str(data_root / "sf0.01")
+    read = rows_read(spark, lambda: QUERIES[name](spark, data_dir).collect())
+    assert 0 < read <= 3 * read_table(spark, data_dir, "ledger").count()
+
+
 def test_a_small_lookup_needs_no_shuffle(plan_of):
     assert "Exchange hashpartitioning" not in plan_of("categorize_transactions")
 
