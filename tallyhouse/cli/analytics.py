@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+from decimal import Decimal
 from typing import Annotated
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +15,12 @@ from tallyhouse.jobs import analytics_store, exports
 from tallyhouse.jobs.ingest import load_first_available
 from tallyhouse.operators import stores
 from tallyhouse.operators.advice import spending_report
+from tallyhouse.operators.budgets import DEFAULT_ALERT_THRESHOLD_PCT, DEFAULT_MONTHLY_BUDGET
 from tallyhouse.operators.dashboard import dashboard_overview
+from tallyhouse.operators.insights import dashboard_insights
 from tallyhouse.operators.selection import TransactionFilter, as_one_account
 from tallyhouse.queries.catalog import QUERIES
+from tallyhouse.queries.support import Scope
 from tallyhouse.sources.inputs import read_if_present, read_location, read_tables, read_transactions
 from tallyhouse.sources.tables import Table
 
@@ -71,7 +76,7 @@ def sql(
     tables = read_tables(spark, data_dir) if data_dir else {}
     if transactions:
         tables["transactions"] = read_transactions(spark, transactions)
-        analytics_store.publish_views(tables["transactions"])
+        analytics_store.publish_views(tables["transactions"], [view for view in analytics_store.VIEWS if view in text.lower()])
     return analytics_store.run_sql(spark, text, tables)
 
 
@@ -85,11 +90,14 @@ def query(
     spark: SparkSession,
     name: Annotated[str, "one of those that list-queries shows"],
     data_dir: Annotated[str, "folder that holds the standard tables as NAME.parquet"],
+    filters: TransactionFilter,
+    as_of: Annotated[date | None, "the day that budgets, alerts and comparisons call today"] = None,
+    whole_book: Annotated[bool, "take all transactions as one account"] = False,
 ) -> DataFrame:
-    """Run a ready-made query."""
+    """Run a ready-made query. The filters choose the ledger's rows for any query but a stream."""
     if name not in QUERIES:
         raise QueryError(f"There is no query {name!r}; list-queries shows them")
-    return QUERIES[name](spark, data_dir)
+    return Scope(filters, whole_book, as_of).run(QUERIES[name], spark, data_dir)
 
 
 def load(
@@ -101,7 +109,8 @@ def load(
 ) -> DataFrame:
     """Load transactions from the first source that has any: store, warehouse or uploads."""
     lookup = read_location(spark, merchant_categories, schemas.MERCHANT_CATEGORIES)
-    return load_first_available(spark, store, warehouse, landing, lookup)
+    loaded = schemas.as_ledger(load_first_available(spark, store, warehouse, landing, lookup))
+    return loaded.select(*schemas.column_names(schemas.LEDGER), "source_name")
 
 
 def overview(spark: SparkSession, transactions: Transactions, filters: TransactionFilter) -> DataFrame:
@@ -109,6 +118,19 @@ def overview(spark: SparkSession, transactions: Transactions, filters: Transacti
     return dashboard_overview(read_transactions(spark, transactions), filters).orderBy("panel", "label")
 
 
+def insights(
+    spark: SparkSession,
+    transactions: Transactions,
+    filters: TransactionFilter,
+    today: Annotated[date, "the day up to which the current month counts"],
+    budget: Annotated[Decimal, "the monthly budget of the whole book"] = Decimal(DEFAULT_MONTHLY_BUDGET),
+    alert_threshold: Annotated[int, "percent of the budget that raises an alert"] = DEFAULT_ALERT_THRESHOLD_PCT,
+) -> DataFrame:
+    """Compute the dashboard's insight pages for all that passes the filters, taken as one book."""
+    rows = read_transactions(spark, transactions)
+    return dashboard_insights(rows, filters, today, budget, alert_threshold).orderBy("panel", "label", "metric")
+
+
 def report(spark: SparkSession, transactions: Transactions, filters: TransactionFilter) -> None:
     """Print one spending report, with health score and advice, on all that passes the filters."""
     portfolio = as_one_account(filters.apply(read_transactions(spark, transactions)))
@@ -140,6 +162,7 @@ COMMANDS = (
     query,
     load,
     overview,
+    insights,
     report,
     export,
     export_summary,

@@ -20,7 +20,7 @@ from tallyhouse.cli.options import (
     Warehouse,
 )
 from tallyhouse.errors import MissingInputError, VerificationError
-from tallyhouse.jobs import quality
+from tallyhouse.jobs import erasure, quality
 from tallyhouse.jobs import warehouse as warehouse_jobs
 from tallyhouse.jobs.curate import curate_transactions
 from tallyhouse.jobs.daily_etl import DailyEtl
@@ -114,6 +114,16 @@ def daily_etl(
     return DailyEtl(read_feed(spark, feed), output, run_time, start).run()
 
 
+def erase(
+    spark: SparkSession,
+    lake: Annotated[str, "folder that holds the published tables under their standard names"],
+    accounts: Annotated[str, "location of text files with one account id on each line"],
+) -> DataFrame:
+    """Remove accounts from the feed, both stores and the tables derived from them."""
+    tables = {name: Table(spark, f"{lake}/{name}") for name in erasure.ERASED_TABLES}
+    return erasure.erase_accounts(tables, spark.read.text(accounts).toDF("account_id"))
+
+
 def import_table(
     spark: SparkSession,
     kind: Annotated[Literal[*schemas.TABLES], "which of the standard tables the files hold"],
@@ -161,6 +171,7 @@ COMMANDS = (
     upsert_warehouse,
     predict,
     daily_etl,
+    erase,
     import_table,
     pull_database,
     push_database,

@@ -20,25 +20,33 @@ from tallyhouse.cli.options import (
     RunTime,
     Transactions,
 )
-from tallyhouse.jobs import forecasting, registry, training
+from tallyhouse.jobs import evaluation, forecasting, registry, training
 from tallyhouse.jobs.daily_models import daily_model_run
 from tallyhouse.jobs.experiments import run_experiments
-from tallyhouse.models import arima, autoencoder, isolation_forest, seasonal
+from tallyhouse.models import arima, autoencoder, isolation_forest, memo_classifier, seasonal
 from tallyhouse.models.backtest import forecast_backtest
 from tallyhouse.models.store import ModelStore
 from tallyhouse.operators.features import FEATURE_SETS
 from tallyhouse.operators.reports import KEEP_DAYS
 from tallyhouse.operators.selection import TransactionFilter
+from tallyhouse.operators.series import holiday_dates
 from tallyhouse.operators.trends import HORIZON_DAYS
+from tallyhouse.plans.lookups import attach
 from tallyhouse.sources.inputs import read_feed, read_location, read_transactions
 from tallyhouse.sources.tables import Table
 
 
 def train_classifier(
-    spark: SparkSession, feed: Feed, models: Models, name: ModelName = "category_classifier"
+    spark: SparkSession,
+    feed: Feed,
+    models: Models,
+    name: ModelName = "category_classifier",
+    forest_rows: Annotated[int, "most rows that the trees are grown on"] = memo_classifier.FOREST_ROWS,
+    max_depth: Annotated[int, "greatest depth of a tree"] = memo_classifier.MAX_DEPTH,
 ) -> DataFrame:
     """Train the classifier that tells a category from the memo."""
-    return training.train_category_classifier(read_feed(spark, feed), ModelStore(spark, models), name=name)
+    rows, store = read_feed(spark, feed), ModelStore(spark, models)
+    return training.train_category_classifier(rows, store, name=name, forest_rows=forest_rows, max_depth=max_depth)
 
 
 def train_forest(
@@ -82,10 +90,25 @@ def train_seasonal(
     name: ModelName = "seasonal",
     horizon: Horizon = HORIZON_DAYS,
     mode: Annotated[Literal[*seasonal.MODES], "how the waves combine with the trend"] = "additive",
+    holidays: Annotated[str | None, "location of a calendar of public holidays"] = None,
+    country: Annotated[str, "whose holidays in that calendar count"] = "US",
 ) -> DataFrame:
     """Fit a trend with yearly, monthly and weekly waves to the daily totals."""
     rows, store = read_transactions(spark, transactions), ModelStore(spark, models)
-    return forecasting.train_seasonal_model(rows, store, name, horizon, mode)
+    dates = holiday_dates(read_location(spark, holidays, schemas.PUBLIC_HOLIDAYS), country) if holidays else None
+    return forecasting.train_seasonal_model(rows, store, name, horizon, mode, dates)
+
+
+def train_account_seasons(
+    spark: SparkSession,
+    transactions: Transactions,
+    models: Models,
+    name: ModelName = "account_seasonal",
+    horizon: Horizon = HORIZON_DAYS,
+) -> DataFrame:
+    """Fit the seasonal model to every account and forecast with it."""
+    rows, store = read_transactions(spark, transactions), ModelStore(spark, models)
+    return forecasting.train_account_seasons(rows, store, name, horizon)
 
 
 def train_sequence(
@@ -107,7 +130,7 @@ def train_arima(
     name: ModelName = "account_arima",
     horizon: Horizon = HORIZON_DAYS,
     ar_terms: Annotated[int, "the order p"] = 1,
-    differences: Annotated[Literal[0, 1], "the order d"] = 1,
+    differences: Annotated[Literal[0, 1, 2], "the order d"] = 1,
     ma_terms: Annotated[int, "the order q"] = 1,
     search: Annotated[bool, "search each account's orders instead"] = False,
 ) -> DataFrame:
@@ -135,6 +158,28 @@ def backtest(spark: SparkSession, transactions: Transactions, horizon: Horizon =
     return forecast_backtest(read_transactions(spark, transactions), horizon)
 
 
+def diagnose_detectors(spark: SparkSession, transactions: Transactions, models: Models) -> DataFrame:
+    """Train both detectors and store the histograms of their scores."""
+    return evaluation.detector_diagnostics(read_transactions(spark, transactions), ModelStore(spark, models))
+
+
+def evaluate_detectors(
+    spark: SparkSession,
+    transactions: Transactions,
+    models: Models,
+    known: Annotated[str, "location of text files with the id of one true anomaly on each line"],
+) -> DataFrame:
+    """Train both detectors and measure their precision, recall and F1 on known anomalies."""
+    anomalies = spark.read.text(known).selectExpr("value AS tx_id", "true AS is_known").distinct()
+    rows = attach(read_transactions(spark, transactions), anomalies, ["tx_id"], "tx_id").fillna({"is_known": False})
+    return evaluation.evaluate_detectors(rows, ModelStore(spark, models), "is_known")
+
+
+def validate_models(spark: SparkSession, transactions: Transactions, models: Models) -> DataFrame:
+    """Measure the loss of the autoencoder and the sequence model on their latest fifth of examples."""
+    return evaluation.validate_models(read_transactions(spark, transactions), ModelStore(spark, models))
+
+
 def daily_models(
     spark: SparkSession, transactions: Transactions, models: Models, run_time: RunTime, filters: TransactionFilter
 ) -> DataFrame:
@@ -169,8 +214,9 @@ def expire_reports(
     run_date: Annotated[date, "the day from which ages are counted"],
     keep_days: Annotated[int, "days for which a report is kept"] = KEEP_DAYS,
 ) -> None:
-    """Remove the dated evaluation reports that are too old."""
-    registry.expire_old_reports(Table(spark, reports), run_date, keep_days)
+    """Remove the dated evaluation reports that are too old, and name the folders that can now be deleted."""
+    for folder in registry.expire_old_reports(Table(spark, reports), run_date, keep_days):
+        print(folder)
 
 
 COMMANDS = (
@@ -179,11 +225,15 @@ COMMANDS = (
     train_autoencoder,
     train_regression,
     train_seasonal,
+    train_account_seasons,
     train_sequence,
     train_arima,
     score,
     forecast,
     backtest,
+    diagnose_detectors,
+    evaluate_detectors,
+    validate_models,
     daily_models,
     experiments,
     list_runs,

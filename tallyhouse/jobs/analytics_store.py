@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ from tallyhouse.functions.stats import or_zero, total
 from tallyhouse.jobs.checks import has_row_count
 from tallyhouse.operators import categories, features, spending
 from tallyhouse.operators.selection import usable
+from tallyhouse.session import materialize
 from tallyhouse.sources.tables import Table
 
 ANALYTICS_TABLE = "transactions_analytics"
@@ -53,11 +54,11 @@ def build_analytics_views(transactions: DataFrame, table: Table) -> None:
     publish_views(table.read())
 
 
-def publish_views(transactions: DataFrame) -> None:
-    """Make ``transactions`` and the ``VIEWS`` on them available to this session's SQL."""
+def publish_views(transactions: DataFrame, names: Iterable[str] = tuple(VIEWS)) -> None:
+    """Make ``transactions`` and the named ``VIEWS`` on them available to this session's SQL."""
     transactions.createOrReplaceTempView(ANALYTICS_TABLE)
-    for name, view in VIEWS.items():
-        view.define(transactions).createOrReplaceTempView(name)
+    for name in names:
+        VIEWS[name].define(transactions).createOrReplaceTempView(name)
 
 
 def view_coverage(spark: SparkSession) -> DataFrame:
@@ -74,11 +75,15 @@ def view_coverage(spark: SparkSession) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
-def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of an analyst's SQL, in which ``tables`` and any published views go by their names."""
+def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame], eager: bool = False) -> DataFrame:
+    """The rows of an analyst's SQL, in which ``tables`` and any published views go by their names.
+
+    If ``eager``, they are computed and stored at once, so that a bad value is a :class:`QueryError` too.
+    """
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     try:
-        return spark.sql(text)
+        rows = spark.sql(text)
+        return materialize(rows) if eager else rows
     except PySparkException as error:
         raise QueryError(f"The query cannot be run: {str(error).strip().splitlines()[0]}") from error

@@ -66,7 +66,7 @@ def load_first_available(
     for name, location, schema in stores:
         rows = read_if_present(spark, location, schema)
         if rows is not None and not rows.isEmpty():
-            return rows.withColumn("source_name", F.lit(name))
+            return schemas.as_ledger(rows).withColumn("source_name", F.lit(name))
         log.info("Passing over the %s store, which is %s", name, "missing" if rows is None else "empty")
     records = uploads.read_records(spark, landing, UPLOADED_FIELDS)
     return conform_records(records, merchant_categories).withColumn("source_name", F.lit("files"))

@@ -31,8 +31,8 @@ class SequenceModel(SavedModel):
     weights: list[float]
 
     @classmethod
-    def fit(cls, series: DataFrame, lookback: int = LOOKBACK_DAYS) -> SequenceModel:
-        """Fit a series of ``ds`` and ``actual`` that has a row for every date."""
+    def fit(cls, series: DataFrame, lookback: int = LOOKBACK_DAYS, examples: int | None = None) -> SequenceModel:
+        """Fit a series of ``ds`` and ``actual`` that has a row for every date, or only its first ``examples`` windows."""
         actual = F.col("actual").cast("double")
         days, low, high = series.agg(F.count("*"), F.min(actual), F.max(actual)).first()
         if days < 2 * lookback:
@@ -41,7 +41,7 @@ class SequenceModel(SavedModel):
         latest = series.orderBy(F.desc("ds")).select("ds", (actual - low) / unit).take(lookback)
         model = cls(low, unit, latest[0].ds.isoformat(), [scaled for _, scaled in latest], 0.0, [])
         intercept, *weights = fit_least_squares(
-            model._with_lookback(series),
+            model._with_lookback(series).orderBy("ds").limit(examples or days),
             F.array_prepend("lookback", 1.0),
             model._scaled(),
             [0.0] + [LAG_PENALTY] * lookback,

@@ -77,14 +77,13 @@ def transaction_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_features(transactions: DataFrame) -> DataFrame:
-    """``ANOMALY_FEATURES``, none of them null.
+def anomaly_features(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``ANOMALY_FEATURES``, none of them null, and the ``keep`` columns.
 
     The ``amount_7d`` figures cover a transaction and the six before it in the whole table's time order.
     """
-    rows = usable(transactions).select(
-        "tx_time", "tx_id", "amount", "merchant", MODEL_LABELS.category().alias("label")
-    )
+    needed = dict.fromkeys(["tx_time", "tx_id", "amount", "merchant", *keep])
+    rows = usable(transactions).select(*needed, MODEL_LABELS.category().alias("label"))
     slices = Slices(rows, [], ["tx_time", "tx_id"], lookback=ROLLING_ROWS - 1)
     recent = slices.window().rowsBetween(1 - ROLLING_ROWS, 0)
     cents = (F.col("amount") * 100).cast("double")
@@ -111,7 +110,7 @@ def anomaly_features(transactions: DataFrame) -> DataFrame:
                 **indicators,
             }
         )
-        .select("tx_id", *ANOMALY_FEATURES)
+        .select("tx_id", *ANOMALY_FEATURES, *keep)
     )
 
 

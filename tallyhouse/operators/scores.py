@@ -1,11 +1,15 @@
-"""Distributions of anomaly scores and of forecast errors."""
+"""Distributions of anomaly scores and of forecast errors, and the drift of stored predictions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.categories import MODEL_LABELS
+from tallyhouse.functions.dates import MICROS_PER_DAY
 from tallyhouse.functions.stats import is_finite, or_zero, population_std
+from tallyhouse.operators.selection import having
 from tallyhouse.plans.lookups import attach
 from tallyhouse.plans.quantiles import exact_quantiles
+from tallyhouse.plans.ranking import first_row
 
 
 def score_summary(predictions: DataFrame) -> DataFrame:
@@ -29,6 +33,31 @@ def score_summary(predictions: DataFrame) -> DataFrame:
     )
 
 
+def prediction_drift(predictions: DataFrame, transactions: DataFrame) -> DataFrame:
+    """For each run date: how often its categories are right, how that changed, and how fresh its transactions were.
+
+    Only a date's last prediction for a transaction counts, so no id brings more rows to the join than there are dates.
+    """
+    dated = having(predictions, "transaction_id", "prediction_timestamp").withColumn("run_date", F.to_date("prediction_timestamp"))
+    last = first_row(dated, ["run_date", "transaction_id"], [F.desc("prediction_timestamp"), F.desc("id")])
+    truth = transactions.select(F.col("tx_id").alias("transaction_id"), "tx_time", MODEL_LABELS.category().alias("label"))
+    age = F.unix_micros(F.max("prediction_timestamp")) - F.unix_micros(F.max("tx_time"))
+    earlier = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        last.join(truth, "transaction_id", "left")
+        .groupBy("run_date")
+        .agg(
+            F.count("*").alias("prediction_count"),
+            F.count("label").alias("matched_count"),
+            F.try_divide(F.count_if(F.col("predicted_category") == F.col("label")), F.count("label")).alias("accuracy"),
+            age.alias("age"),
+        )
+        .withColumn("accuracy_drift", F.col("accuracy") - F.last("accuracy", ignorenulls=True).over(earlier))
+        .withColumn("data_age_hours", F.col("age") / (MICROS_PER_DAY // 24))
+        .drop("age")
+    )
+
+
 def score_histogram(predictions: DataFrame, bins_overall: int = 50, bins_per_class: int = 30) -> DataFrame:
     """Histograms of ``all`` finite scores and of the ``normal`` and ``anomaly`` ones."""
     flag = F.col("is_anomaly")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import accounts, advice, budgets, categories, merchants, recurring
-from tallyhouse.queries.support import TODAY, ledger
-from tallyhouse.sources.inputs import read_table
+from tallyhouse.queries.support import budget_settings, ledger, today
 
 
 def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's spending per category in the current month against the previous one."""
-    return categories.period_comparison(ledger(spark, data_dir), TODAY)
+    return categories.period_comparison(ledger(spark, data_dir), today())
 
 
 def spending_insights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +58,12 @@ def account_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-date spending and its projection against each account's budget."""
-    return budgets.budget_status(ledger(spark, data_dir), read_table(spark, data_dir, "budgets"), TODAY)
+    return budgets.budget_status(ledger(spark, data_dir), budget_settings(spark, data_dir), today())
 
 
 def spending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget and spending pattern alerts of each account."""
-    return advice.spending_alerts(ledger(spark, data_dir), read_table(spark, data_dir, "budgets"), TODAY)
+    return advice.spending_alerts(ledger(spark, data_dir), budget_settings(spark, data_dir), today())
 
 
 def account_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

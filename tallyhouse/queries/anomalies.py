@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import on_dates
-from tallyhouse.jobs import training
+from tallyhouse.jobs import evaluation, training
 from tallyhouse.operators import anomalies, scores
 from tallyhouse.operators.features import CONTEXT_FEATURES, FEATURE_SETS
 from tallyhouse.queries.support import ledger, model_result, scratch_models
@@ -37,6 +37,20 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.score_histogram(read_table(spark, data_dir, "stored_predictions"))
 
 
+def prediction_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category accuracy of each daily prediction run, its drift, and the age of the data that it scored."""
+    return scores.prediction_drift(read_table(spark, data_dir, "stored_predictions"), ledger(spark, data_dir))
+
+
+@model_result(
+    "model_name string, score_group string, bin_no int, bin_low double, bin_high double, score_count bigint, "
+    "threshold double"
+)
+def detector_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the scores of both freshly trained detectors, overall and for normal and flagged rows."""
+    return evaluation.detector_diagnostics(ledger(spark, data_dir), scratch_models(spark))
+
+
 @model_result("tx_id string, standardized array<double>, min_max array<double>")
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly features standardized for the forest and min-max scaled for the autoencoder."""

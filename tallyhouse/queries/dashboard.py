@@ -1,20 +1,22 @@
 """Requests of the dashboard and of analysts, each with a typical choice of filters."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import analytics_store, exports
-from tallyhouse.operators import dashboard, selection
+from tallyhouse.operators import dashboard, insights, selection
 from tallyhouse.operators.selection import ALL_CATEGORIES, TransactionFilter
-from tallyhouse.queries.support import ledger
+from tallyhouse.queries.support import ledger, today
 from tallyhouse.session import scratch_folder
 
 EVERYDAY_PURCHASES_2024 = TransactionFilter(
     date(2024, 1, 1), date(2024, 12, 31), ALL_CATEGORIES, Decimal(5), Decimal(500)
 )
 A_YEAR_OF_GROCERIES = TransactionFilter(date(2024, 3, 1), date(2025, 2, 28), "grocery", Decimal(10), Decimal(1000))
+INSIGHTS_DAY = date(2024, 11, 28)
 
 MONTHLY_SPENDING_BY_CATEGORY = """
     SELECT category,
@@ -38,6 +40,12 @@ def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.dashboard_overview(ledger(spark, data_dir), EVERYDAY_PURCHASES_2024)
 
 
+def dashboard_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All insight pages, as of 28 November 2024, for that year's purchases from 5 to 500 taken as one book."""
+    day = today(INSIGHTS_DAY)
+    return insights.dashboard_insights(ledger(spark, data_dir), replace(EVERYDAY_PURCHASES_2024, last_date=day), day)
+
+
 def export_filtered_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """A year of grocery purchases, exported as CSV and read back."""
     folder = scratch_folder(spark, "export")

@@ -1,14 +1,19 @@
 """Cleaning the feed and loading the stores."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import analytics_store, curate, predictions, warehouse
+from tallyhouse.functions.literals import literal_rows
+from tallyhouse.jobs import analytics_store, curate, erasure, predictions, warehouse
 from tallyhouse.jobs.daily_etl import DailyEtl
 from tallyhouse.operators import categorize, cleaning, stores
 from tallyhouse.queries.support import RUN_TIME, feed, ledger, scratch_table
-from tallyhouse.session import scratch_folder
+from tallyhouse.session import concurrently, scratch_folder
 from tallyhouse.sources.inputs import read_table
 
+FORGOTTEN_ACCOUNTS = ("acc_pool_01", "acc_00000002", "acc_00000007")
+
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed typed, standardized and reduced to one row per transaction."""
@@ -83,3 +88,10 @@ def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every output of the daily chain from the feed to stored predictions."""
     root = scratch_folder(spark, "daily-etl")
     return DailyEtl(feed(spark, data_dir), root, RUN_TIME, seed=ledger(spark, data_dir)).run()
+
+
+def erase_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows a copy of each table loses when three accounts ask to be forgotten."""
+    copying = [partial(scratch_table, spark, name, read_table(spark, data_dir, name)) for name in erasure.ERASED_TABLES]
+    accounts = literal_rows(spark, [{"account_id": account} for account in FORGOTTEN_ACCOUNTS], "account_id string")
+    return erasure.erase_accounts(dict(zip(erasure.ERASED_TABLES, concurrently(spark, *copying))), accounts)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs import daily_models, experiments, registry, training
+from tallyhouse.jobs import daily_models, evaluation, experiments, registry, training
 from tallyhouse.operators import reports
-from tallyhouse.queries.support import RUN_TIME, TODAY, feed, ledger, model_result, scratch_models, scratch_table
+from tallyhouse.queries.support import RUN_TIME, feed, ledger, model_result, scratch_models, scratch_table, today
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.inputs import read_table
 
@@ -27,6 +27,12 @@ def model_experiments_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.run_experiments(ledger(spark, data_dir), scratch_models(spark))
 
 
+@model_result("model_name string, example_id string, data_split string, squared_error double, loss double")
+def validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the autoencoder and the sequence model on their training examples and on later ones."""
+    return evaluation.validate_models(ledger(spark, data_dir), scratch_models(spark))
+
+
 def compare_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best logged run of each model family in every sweep."""
     runs = read_table(spark, data_dir, "model_runs")
@@ -49,7 +55,7 @@ def expire_old_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files are gone from a copy of the report store after the seven-day retention rule was applied."""
     before = read_table(spark, data_dir, "evaluation_reports")
     store = scratch_table(spark, "reports", before)
-    registry.expire_old_reports(store, TODAY)
+    registry.expire_old_reports(store, today())
     kept = store.read().select("file_path", F.lit(True).alias("kept"))
     return before.join(kept, "file_path", "left").select(
         "file_path", reports.report_day().alias("report_day"), F.col("kept").isNull().alias("removed")

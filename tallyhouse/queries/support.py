@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from contextvars import ContextVar
+from dataclasses import dataclass
 from datetime import date, datetime
 from functools import wraps
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import NotEnoughDataError
 from tallyhouse.functions.literals import literal_rows
 from tallyhouse.models.store import ModelStore
+from tallyhouse.operators.selection import TransactionFilter, as_one_account
 from tallyhouse.schemas import column_names
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.inputs import read_table
@@ -26,8 +30,38 @@ TODAY = date(2025, 3, 20)
 RUN_TIME = datetime(2025, 3, 22, 4)
 
 
+@dataclass(frozen=True)
+class Scope:
+    """Which of the ledger's rows a batch query sees, whether as one book, and as of which day."""
+
+    filters: TransactionFilter = TransactionFilter()
+    whole_book: bool = False
+    as_of: date | None = None
+
+    def run(self, query: Query, spark: SparkSession, data_dir: str) -> DataFrame:
+        earlier = _SCOPE.set(self)
+        try:
+            return query(spark, data_dir)
+        finally:
+            _SCOPE.reset(earlier)
+
+
+_SCOPE = ContextVar("scope", default=Scope())
+
+
+def today(default: date = TODAY) -> date:
+    return _SCOPE.get().as_of or default
+
+
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ledger")
+    scope = _SCOPE.get()
+    rows = scope.filters.apply(read_table(spark, data_dir, "ledger"))
+    return as_one_account(rows) if scope.whole_book else rows
+
+
+def budget_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts' budgets. The whole book has none of its own, and so gets the default."""
+    return read_table(spark, data_dir, "budgets").where(F.lit(not _SCOPE.get().whole_book))
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 
 from tallyhouse.errors import UnknownModelError
-from tallyhouse.jobs import training
+from tallyhouse.jobs import evaluation, training
 from tallyhouse.models.isolation_forest import DEPTH
 from tallyhouse.models.store import ModelStore
 from tallyhouse.operators.features import ANOMALY_FEATURES, FEATURE_SETS, anomaly_features
 from tallyhouse.queries import anomalies
+from tests.support.comparison import denoising_errors
 from tests.support.rows import by_key, ledger, transaction, values
 
 PLANTED = [f"planted{n}" for n in range(5)]
@@ -99,14 +100,48 @@ def test_rows_that_are_all_alike_are_scored_but_not_flagged(spark, store, train,
     assert 0 <= score <= 1 and not is_anomaly
 
 
-def test_the_autoencoder_loses_what_the_best_linear_compression_loses(spark, records, matrix, store):
-    flagged = training.train_autoencoder(ledger(spark, records), store)
+@pytest.mark.parametrize("size", [10, 32])
+def test_the_autoencoder_loses_what_the_best_linear_denoiser_loses(spark, records, matrix, store, size):
+    flagged = training.train_autoencoder(ledger(spark, records), store, encoding_dim=size)
 
-    centered = scaled(matrix, matrix.mean(axis=0), np.ptp(matrix, axis=0))
-    encoder = np.linalg.svd(centered, full_matrices=False).Vh[:10]
-    errors = np.mean((centered - centered @ encoder.T @ encoder) ** 2, axis=1)
+    errors = denoising_errors(matrix, size)
     assert in_order_of_id(flagged, "anomaly_score") == pytest.approx(errors, abs=1e-6)
     assert list(in_order_of_id(flagged, "is_anomaly")) == list(errors > np.percentile(errors, 95))
+    assert store.load("autoencoder").encoding_dim == size
+    assert set(PLANTED) <= set(values(flagged.where("is_anomaly"), "tx_id"))
+
+
+def test_fresh_histograms_count_every_score_and_are_stored_with_their_runs(spark, records, matrix, store):
+    found = evaluation.detector_diagnostics(ledger(spark, records), store)
+    overall = values(found.where("model_name = 'autoencoder' AND score_group = 'all'"), "bin_no", "score_count")
+    assert [count for _, count in overall] == list(np.histogram(denoising_errors(matrix, 10), 50)[0])
+    sizes = found.groupBy("model_name", "score_group").sum("score_count")
+    assert [size for *_, size in values(sizes, *sizes.columns)] == [1000, 50, 950, 1000, 100, 900]
+    assert set(values(store.table(evaluation.HISTOGRAMS_TABLE).read(), "run_id")) == set(values(store.runs(), "run_id"))
+
+
+def test_detectors_are_measured_against_known_anomalies(spark, records, store):
+    known = ledger(spark, records).selectExpr("*", "tx_id LIKE 'planted%' AS known")
+    found = evaluation.evaluate_detectors(known, store, "known")
+    assert set(values(found, "model_name", "precision_score", "recall_score", "f1_score")) == {
+        ("autoencoder", 5 / 50, 1, 10 / 55),
+        ("isolation_forest", 5 / 100, 1, 10 / 105),
+    }
+
+
+def test_the_validated_autoencoder_has_seen_only_the_earlier_rows(spark, records, matrix, store):
+    found = evaluation.validate_models(ledger(spark, records), store)
+    by_id = sorted(records[:1000], key=lambda row: row["tx_id"])
+    earlier = np.argsort([row["tx_time"] for row in by_id], kind="stable").argsort() < 800
+    errors = denoising_errors(matrix, 10, earlier)
+
+    rows = values(found.where("model_name = 'autoencoder'"), "example_id", "data_split", "squared_error", "loss")
+    _, splits, squared, losses = zip(*rows)
+    assert list(splits) == list(np.where(earlier, "train", "validation"))
+    assert squared == pytest.approx(errors, abs=1e-6)
+    assert losses == pytest.approx(np.where(earlier, errors[earlier].mean(), errors[~earlier].mean()), abs=1e-6)
+    days = values(found.where("model_name = 'sequence'"), "example_id", "data_split")
+    assert days[0][0] == "2024-01-31" and [split for _, split in days] == ["train"] * 87 + ["validation"] * 22
 
 
 def test_more_contamination_lowers_the_threshold(spark, records):
