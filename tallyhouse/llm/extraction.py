@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import compress, pairwise
 
 import numpy as np
@@ -29,6 +29,8 @@ TRAINING_PAGES = 512
 TRAINING_BLOCKS = 128
 TRAINING_STEPS = 300
 
+# How much more the prose of a container counts if it follows the title.
+_TITLED_WEIGHT = 4
 _PAGES_PER_STEP = 16
 _TAG_SLOTS, _WORD_SLOTS, _MEASURES = 32, 64, 4
 
@@ -94,17 +96,29 @@ def extract_main_text(pages: DataFrame, labeller: BidirectionalLstm) -> DataFram
 def markup_labels(blocks: Sequence[Block]) -> list[bool]:
     """What the page's own markup calls main text: its article without furniture.
 
-    On a page that marks no article, that is all but the furniture and the blocks that are mostly links.
+    On a page that marks no article, it is taken to be the container with the most prose, along with a title just
+    before it, and without the blocks that are mostly links.
     """
-    mark = _article_mark(blocks)
-    return [
-        not block.path & FURNITURE and bool(block.path & mark if mark else 2 * block.link_chars <= len(block.text))
-        for block in blocks
-    ]
+    if mark := _article_mark(blocks):
+        return [bool(block.path & mark) and not block.path & FURNITURE for block in blocks]
+    plain = [at for at, block in enumerate(blocks) if not block.path & FURNITURE and 2 * block.link_chars <= len(block.text)]
+    prose = _prose_by_container(blocks[at] for at in plain)
+    titles = {blocks[after].container: at for at, after in pairwise(plain) if blocks[at].tag == "h1"}
+    best = max(prose, key=lambda container: prose[container] * (_TITLED_WEIGHT if container in titles else 1), default=None)
+    own = [at for at in plain if blocks[at].container == best or at == titles.get(best)]
+    chosen = {at for at in plain if own[0] <= at <= own[-1]}
+    return [at in chosen for at in range(len(blocks))]
+
+
+def _prose_by_container(blocks: Iterable[Block]) -> Counter[int]:
+    prose: Counter[int] = Counter()
+    for block in blocks:
+        prose[block.container] += len(block.text) - block.link_chars
+    return prose
 
 
 def _article_mark(blocks: Sequence[Block]) -> int:
-    """How the page marks its article: by an element, or else by a class or id, or else not at all."""
+    """How the page marks its article: by that element, or else by a vaguer name, or else not at all."""
     paths = [block.path for block in blocks if not block.path & FURNITURE]
     return next((mark for mark in (ARTICLE, ARTICLE_NAME) if any(path & mark for path in paths)), 0)
 
@@ -125,9 +139,7 @@ def _vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
 
     figures = []
     for page in pages:
-        mark, prose = _article_mark(page), Counter()
-        for block in page:
-            prose[block.container] += len(block.text) - block.link_chars
+        mark, prose = _article_mark(page), _prose_by_container(page)
         most = max([1, *prose.values()])
         for block in page:
             in_article = (1 if block.path & mark else -1) if mark else 0

@@ -20,7 +20,6 @@ _ENDS_OPEN |= {"tr": {"tr", "td", "th"}, "option": {"option"}, "a": {"a"}}
 _WHOLE_PAGE = frozenset(["html", "head", "body"])
 
 # Elements, and words in a class, id or role, by which authors mark a page's article and the furniture around it.
-_ARTICLE_TAGS = frozenset(["article", "main"])
 _ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
@@ -116,6 +115,9 @@ class _Reader:
         if path & ARTICLE and tag == "header":
             # An article's own header holds its title.
             bits &= ~FURNITURE
+        elif tag == "main":
+            # Whatever holds the main element is a wrapper of the whole page, even if it is a form or named for a sidebar.
+            path &= ~FURNITURE
         place = (tag, number, block_number) if is_block else (block, block_number, container)
         self._stack.append((tag, path | bits, *place))
         self._open[tag] += 1
@@ -149,7 +151,8 @@ def _name_bit(name: str) -> int:
 
 
 def _element_bits(tag: str, attributes: str) -> int:
-    bits = _name_bit(tag) | FURNITURE * (tag in _FURNITURE_TAGS) | ARTICLE * (tag in _ARTICLE_TAGS)
+    bits = _name_bit(tag) | FURNITURE * (tag in _FURNITURE_TAGS)
+    bits |= ARTICLE * (tag == "article") | ARTICLE_NAME * (tag == "main")
     for key, *spellings in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(spellings)
         if key == "href" and tag == "a":

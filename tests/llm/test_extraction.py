@@ -67,8 +67,15 @@ def test_pages_are_cut_into_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
 
 
-def test_the_markup_tells_an_articles_own_header_from_the_pages():
-    html = "<header>site</header><article class='has-comments'><header>title</header><p>a<button>like</button>b</article>c"
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<header>site</header><article class='has-comments'><header>title</header><p>a<button>like</button>b</article>c",
+        "<form><p>notice<main><article><h1>title</h1>a<hr>b</article><p>a reader's remark</main></form>",
+        "<div><p>notice</div><h1>title</h1><div><p>a<p><a href=/>more</a><p>b</div><div><div><p>remark</div></div>",
+    ],
+)
+def test_the_markup_or_the_layout_tells_the_article(html):
     blocks = leaf_blocks(html)
     assert [block.text for block, is_main in zip(blocks, markup_labels(blocks)) if is_main] == ["title", "a", "b"]
 
