@@ -19,7 +19,9 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 SLICE_BYTES = 2**19
 
 
-def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
+def map_batches(
+    rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType
+) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns, which are converted to the types of ``schema``."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema.toNullable())

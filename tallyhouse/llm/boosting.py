@@ -66,7 +66,9 @@ def fit_boosted_trees(
     shares = [step / bins for step in range(bins + 1)]
     quantiles = rows.agg(*(F.percentile_approx(name, shares) for name in features)).first()
     rounded = [_rounded_up(name, sorted(set(edges))).alias(name) for name, edges in zip(features, quantiles)]
-    cells, size = measure(rows.groupBy(*rounded).agg(F.count("*").alias("_rows"), F.sum("_yes").alias("_yes")), F.count("*"))
+    cells, size = measure(
+        rows.groupBy(*rounded).agg(F.count("*").alias("_rows"), F.sum("_yes").alias("_yes")), F.count("*")
+    )
     cells = cells.coalesce(task_count(rows.sparkSession, size * len(features)))
     for _ in range(trees):
         tree = _grow_tree(cells.withColumn("_chance", model.probability()), features, depth)
@@ -107,8 +109,9 @@ def _best_splits(cells: DataFrame, features: Sequence[str]) -> DataFrame:
         .coalesce(1)
     )
     ordered = Window.partitionBy("_node", "feature").orderBy("value")
-    frames = (Window.unboundedPreceding, 0), (1, Window.unboundedFollowing), (Window.unboundedPreceding, Window.unboundedFollowing)
-    slopes, curvatures = ([F.sum(name).over(ordered.rowsBetween(*frame)) for frame in frames] for name in ("slope", "curvature"))
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    sides = [ordered.rowsBetween(*frame) for frame in ((first, 0), (1, last), (first, last))]
+    slopes, curvatures = ([F.sum(name).over(side) for side in sides] for name in ("slope", "curvature"))
     left, right, whole = (total / (weight + _RIDGE) for total, weight in zip(slopes, curvatures))
     # Rounding lets splits that are equally good tie, in whatever order their sums were taken.
     gain = (left * slopes[0] + right * slopes[1] - whole * slopes[2]).cast("float").alias("gain")

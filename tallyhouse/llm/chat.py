@@ -53,7 +53,9 @@ class TokenCosts:
     tokens_per_page: int = 768
 
 
-def format_conversations(turns: DataFrame, costs: TokenCosts = TokenCosts(), section_turns: int = SECTION_TURNS) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, costs: TokenCosts = TokenCosts(), section_turns: int = SECTION_TURNS
+) -> DataFrame:
     """Format rows of ``conv_id, turn, role`` with a ``text``, a list of ``parts`` (see ``PARTS``) after it, or both.
 
     A result row is a ``section`` of a conversation, which spans ``section_turns`` turn numbers. Most

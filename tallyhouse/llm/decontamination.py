@@ -97,14 +97,17 @@ def _outermost(matches: Column) -> Column:
 
     def add(kept: Column, match: Column) -> Column:
         earlier = F.filter(kept, lambda other: other["start"] < match["start"])
-        return F.when(_end(F.try_element_at(kept, F.lit(-1))) >= _end(match), kept).otherwise(F.array_append(earlier, match))
+        is_inside = _end(F.try_element_at(kept, F.lit(-1))) >= _end(match)
+        return F.when(is_inside, kept).otherwise(F.array_append(earlier, match))
 
     return F.aggregate(matches, F.array().cast(_MATCHES), add)
 
 
 def _covered_words(matches: str) -> Column:
     """Outermost matches ascend in both start and end, so each adds what lies beyond the one before it."""
-    added = F.transform(matches, lambda match, at: _end(match) - F.greatest(match["start"], _end(F.get(matches, at - 1))))
+    added = F.transform(
+        matches, lambda match, at: _end(match) - F.greatest(match["start"], _end(F.get(matches, at - 1)))
+    )
     return F.aggregate(added, F.lit(0).cast("long"), lambda total, words: total + words)
 
 

@@ -87,7 +87,9 @@ def extract_main_text(pages: DataFrame, labeller: BidirectionalLstm) -> DataFram
         blocks = [leaf_blocks(html) for html in htmls.to_pylist()]
         lengths = np.array([len(page) for page in blocks])
         is_kept = labeller.predict(_vectors(blocks), lengths) >= 0.5
-        kept = [list(compress(page, is_kept[low:high])) for page, (low, high) in zip(blocks, pairwise(offsets(lengths)))]
+        kept = [
+            list(compress(page, is_kept[low:high])) for page, (low, high) in zip(blocks, pairwise(offsets(lengths)))
+        ]
         return [[" ".join(block.text for block in page) for page in kept], lengths, [len(page) for page in kept]]
 
     return annotate(pages, "html", extract, "text string, n_blocks long, n_kept long", keep_input=False)
@@ -101,10 +103,14 @@ def markup_labels(blocks: Sequence[Block]) -> list[bool]:
     """
     if mark := _article_mark(blocks):
         return [bool(block.path & mark) and not block.path & FURNITURE for block in blocks]
-    plain = [at for at, block in enumerate(blocks) if not block.path & FURNITURE and 2 * block.link_chars <= len(block.text)]
+    plain = [
+        at for at, block in enumerate(blocks) if not block.path & FURNITURE and 2 * block.link_chars <= len(block.text)
+    ]
     prose = _prose_by_container(blocks[at] for at in plain)
     titles = {blocks[after].container: at for at, after in pairwise(plain) if blocks[at].tag == "h1"}
-    best = max(prose, key=lambda container: prose[container] * (_TITLED_WEIGHT if container in titles else 1), default=None)
+    best = max(
+        prose, key=lambda container: prose[container] * (_TITLED_WEIGHT if container in titles else 1), default=None
+    )
     own = [at for at in plain if blocks[at].container == best or at == titles.get(best)]
     chosen = {at for at in plain if own[0] <= at <= own[-1]}
     return [at in chosen for at in range(len(blocks))]
@@ -143,7 +149,8 @@ def _vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
         most = max([1, *prose.values()])
         for block in page:
             in_article = (1 if block.path & mark else -1) if mark else 0
-            figures.append((in_article, block.link_chars / len(block.text), block.text[-1] in ".!?", prose[block.container] / most))
+            link_share, ends_sentence = block.link_chars / len(block.text), block.text[-1] in ".!?"
+            figures.append((in_article, link_share, ends_sentence, prose[block.container] / most))
     vectors[:, [_IN_ARTICLE, *range(_MEASURE + 1, _WIDTH)]] = np.reshape(figures, (-1, _MEASURES))
     return vectors
 
@@ -152,7 +159,8 @@ def _training_batches(stretches: list[np.ndarray]) -> Iterator[tuple[np.ndarray,
     """Endless batches of varied stretches. Those of a batch are alike in length, so that few steps run half empty."""
     random, stretches = np.random.default_rng(0), sorted(stretches, key=len)
     while True:
-        near = random.integers(len(stretches)) + random.integers(-2 * _PAGES_PER_STEP, 2 * _PAGES_PER_STEP, _PAGES_PER_STEP)
+        middle = random.integers(len(stretches))
+        near = middle + random.integers(-2 * _PAGES_PER_STEP, 2 * _PAGES_PER_STEP, _PAGES_PER_STEP)
         varied = [_vary(stretches[place].astype(np.float32), random) for place in near % len(stretches)]
         rows = np.vstack(varied)
         yield rows[:, :-1], np.array([len(stretch) for stretch in varied]), rows[:, -1]

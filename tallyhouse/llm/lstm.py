@@ -24,7 +24,9 @@ class BidirectionalLstm:
 
     def __init__(self, inputs: int, hidden: int = HIDDEN_UNITS, seed: int = 0, dtype: type = np.float32) -> None:
         random = np.random.default_rng(seed)
-        shapes = {"embed": (inputs, hidden), **dict.fromkeys(_DIRECTIONS, (2 * hidden, 4 * hidden)), "judge": (2 * hidden, 1)}
+        shapes = {
+            "embed": (inputs, hidden), **dict.fromkeys(_DIRECTIONS, (2 * hidden, 4 * hidden)), "judge": (2 * hidden, 1)
+        }
         self.hidden = hidden
         self.weights = {name: random.normal(0, shape[0] ** -0.5, shape).astype(dtype) for name, shape in shapes.items()}
         self.weights |= {f"{name}_bias": np.zeros(shape[1], dtype) for name, shape in shapes.items()}

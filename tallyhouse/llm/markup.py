@@ -37,8 +37,12 @@ FURNITURE, ARTICLE, ARTICLE_NAME, LINK = 1, 2, 4, 8
 MARK_BITS, PATH_BITS = 4, 128
 
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)""",
-    re.DOTALL,
+    r"""<(?:
+        (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?+ )*+) >?  # a tag and its attributes
+        | !-- (?: -?> | .*? (?:--!?>|\Z) )  # a comment
+        | [!?/] [^>]*+ >?  # a declaration, or something like one
+    )""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -116,7 +120,7 @@ class _Reader:
             # An article's own header holds its title.
             bits &= ~FURNITURE
         elif tag == "main":
-            # Whatever holds the main element is a wrapper of the whole page, even if it is a form or named for a sidebar.
+            # Whatever holds the main element wraps the whole page, even if it is a form or named for a sidebar.
             path &= ~FURNITURE
         place = (tag, number, block_number) if is_block else (block, block_number, container)
         self._stack.append((tag, path | bits, *place))
@@ -163,5 +167,6 @@ def _element_bits(tag: str, attributes: str) -> int:
             for name in value.split():
                 words = {word.lower() for word in _NAME_WORD.findall(name)}
                 for word in words if words.isdisjoint(_DESCRIBING_WORDS) else ():
-                    bits |= _name_bit(word) | FURNITURE * (word in _FURNITURE_WORDS) | ARTICLE_NAME * (word in _ARTICLE_WORDS)
+                    bits |= _name_bit(word) | FURNITURE * (word in _FURNITURE_WORDS)
+                    bits |= ARTICLE_NAME * (word in _ARTICLE_WORDS)
     return bits

@@ -64,7 +64,9 @@ def near_duplicate_classes(
     members, most_parts = measure(_bucket_members(distinct, cell_texts), F.max("parts"))
 
     link = partial(_link_cells, texts, hasher, threshold)
-    cells = members.select("doc_id", F.col("doc_id").alias("class_id"), F.xxhash64("bucket", _part("parts")).alias("cell"))
+    cells = members.select(
+        "doc_id", F.col("doc_id").alias("class_id"), F.xxhash64("bucket", _part("parts")).alias("cell")
+    )
     roots = component_roots(link(cells))
     if (most_parts or 1) > 1:
         crowded = _with_class(members.where("parts > 1").withColumn("node", F.col("doc_id")), roots)
@@ -79,7 +81,9 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) ->
     Of rows that share that id, the one with the least text stays.
     """
     classes = near_duplicate_classes(documents, threshold).dropna()
-    verdicts = classes.groupBy("doc_id").agg(F.max(F.expr("class_id = doc_id")).alias("stays"), F.count("*").alias("rows"))
+    verdicts = classes.groupBy("doc_id").agg(
+        F.max(F.expr("class_id = doc_id")).alias("stays"), F.count("*").alias("rows")
+    )
     unusual, repeats_stay = measure(verdicts.where("not stays or rows > 1"), F.max("stays"))
     rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
     kept = attach(rows, unusual.select("doc_id"), ["doc_id"], "text", "anti")
@@ -108,7 +112,8 @@ def _bucket_members(sketched: DataFrame, cell_texts: int) -> DataFrame:
         F.ceil(F.sum("room") / cell_texts).alias("parts"),
     )
     # Near copies agree in many sketches, and one bucket does for all whole ones with the same members.
-    alike = buckets.where("members > 1").groupBy("first", "roster", "parts", F.when(F.col("parts") > 1, F.col("bucket")))
+    if_split = F.when(F.col("parts") > 1, F.col("bucket"))
+    alike = buckets.where("members > 1").groupBy("first", "roster", "parts", if_split)
     needed = alike.agg(F.min("bucket").alias("bucket")).select("bucket", "parts")
     return attach(members, needed, ["bucket"], "doc_id", "inner")
 
@@ -167,7 +172,8 @@ def _link_cells(texts: DataFrame, hasher: OrderMinHash, threshold: float, cells:
             yield list(zip(*some))
 
     addresses = cells.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.collect_set("cell").alias("cells"))
-    sent = attach(texts, addresses, ["doc_id"], "text", "inner").select(F.explode("cells").alias("cell"), "class_id", "text")
+    addressed = attach(texts, addresses, ["doc_id"], "text", "inner")
+    sent = addressed.select(F.explode("cells").alias("cell"), "class_id", "text")
     ordered = sent.repartition("cell").sortWithinPartitions("cell", "class_id")
     return materialize(map_batches(ordered, link, "node long, parent long"))
 

@@ -77,7 +77,9 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = rows.select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector")
+    )
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     is_not_zero = F.exists("vector", lambda value: value != 0)
     return rows.dropna().where(is_finite & is_not_zero).withColumn("dimensions", F.size("vector"))

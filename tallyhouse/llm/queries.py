@@ -24,7 +24,8 @@ REPEATED_PASSAGES_SQL = r"""
 WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
 windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 48)) AS start,
-           unnest([md5(array_to_string(words[first:first + 49], ' ')) FOR first IN range(1, len(words) - 48)]) AS passage
+           unnest([md5(array_to_string(words[first:first + 49], ' '))
+                   FOR first IN range(1, len(words) - 48)]) AS passage
     FROM texts
 ),
 repeats AS (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),

@@ -33,4 +33,4 @@ def maximal_segments(gains: Iterable[tuple[int, float, float]]) -> list[tuple[in
             del found[lower:]
             start, before, lower = absorbed.start, absorbed.total_before, absorbed.lower
         found.append(_Segment(start, position + 1, before, after, lower))
-    return [(segment.start, segment.end - segment.start, segment.total_after - segment.total_before) for segment in found]
+    return [(start, end - start, after - before) for start, end, before, after, _ in found]

@@ -40,7 +40,9 @@ _BLOCK_SCHEMA = "doc_id long, version int, block int"
 _FACTORS = "array<struct<start: long, length: long, source_id: long, source_start: long>>"
 
 
-def remove_duplicate_spans(documents: DataFrame, min_words: int = MIN_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
+def remove_duplicate_spans(
+    documents: DataFrame, min_words: int = MIN_WORDS, block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """Cut every passage of ``min_words`` or more words that a document with a smaller ``doc_id`` also holds.
 
     Words lie between ASCII white space and are compared exactly. Passages are judged on the input, and a
@@ -85,7 +87,9 @@ def _factor_corpus(documents: DataFrame, width: int, block_words: int) -> DataFr
 
     # Only blocks that take part in a link are ever stored or shuffled.
     linked = links.select(F.inline(F.array(F.struct(*_BLOCK), "source")))
-    wanted = attach(texts, linked.groupBy(*_TEXT).agg(F.collect_set("block").alias("blocks")), _TEXT, "version", "inner")
+    wanted = attach(
+        texts, linked.groupBy(*_TEXT).agg(F.collect_set("block").alias("blocks")), _TEXT, "version", "inner"
+    )
     blocks = map_batches(wanted, partial(_cut_blocks, width, block_words), f"{_BLOCK_SCHEMA}, start long, text string")
     blocks = materialize(blocks)
 
@@ -146,7 +150,9 @@ def _cut_blocks(width: int, block_words: int, batches: Batches) -> Iterator[Colu
         places, sought, bases = (texts << 32) + blocks, (rows << 32) + wanted, np.searchsorted(texts, rows)
         starts, ends = np.searchsorted(places, sought) - bases, np.searchsorted(places, sought + 1) - bases + width - 1
         excerpts = list(map(words.excerpt, rows, starts, ends))
-        yield [*batch.select(_TEXT).take(rows).columns, wanted, starts, pa.array(excerpts, pa.binary()).view(pa.string())]
+        yield [
+            *batch.select(_TEXT).take(rows).columns, wanted, starts, pa.array(excerpts, pa.binary()).view(pa.string())
+        ]
 
 
 def _parse(width: int, batches: Batches) -> Iterator[Columns]:

@@ -76,7 +76,9 @@ def _stitch(blocks: DataFrame) -> DataFrame:
         F.coalesce(F.max("last_end").over(before), F.lit(-1)).alias("end_before"),
     )
     extents = F.transform(
-        "ends", lambda end, at: F.struct((F.coalesce(F.get("ends", at - 1), "end_before") + 1).alias("start"), end.alias("end"))
+        "ends", lambda end, at: F.struct(
+            (F.coalesce(F.get("ends", at - 1), "end_before") + 1).alias("start"), end.alias("end")
+        )
     )
     documents = blocks.join(carried, ["path", "first"]).select("*", F.posexplode(extents).alias("number", "extent"))
     return documents.select(

@@ -44,7 +44,9 @@ class BytePairEncoder:
         self._plain_text = plain_text
         # A worker keeps its copy of a broadcast value from task to task, and with it the words that it has met.
         words, ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-        self._shared = spark.sparkContext.broadcast(SimpleNamespace(tokenizer=tokenizer, sizes=sizes, words=words, ids=ids))
+        self._shared = spark.sparkContext.broadcast(
+            SimpleNamespace(tokenizer=tokenizer, sizes=sizes, words=words, ids=ids)
+        )
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the number for each text. Null counts as empty."""
@@ -84,11 +86,11 @@ def _require_independent_words(definition: dict) -> None:
     splitter = definition["pre_tokenizer"] or {}
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     added_are_plain = all(
-        re.fullmatch(r"[!-+\-/-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+        re.fullmatch(r"[!-+\-/-~]+", token["content"]) and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
         for token in definition["added_tokens"]
     )
     if definition["normalizer"] or not is_byte_level or splitter["add_prefix_space"] or not added_are_plain:
-        raise ValueError("The tokenizer must be a byte-level BPE that neither normalizes text nor adds or strips spaces")
+        raise ValueError("The tokenizer must be a byte-level BPE that leaves the text and its spaces as they are")
 
 
 def _split(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:

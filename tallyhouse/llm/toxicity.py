@@ -175,8 +175,9 @@ def _first_of_their_kind(documents: DataFrame, labels: DataFrame) -> DataFrame:
     sketched = materialize(OrderMinHash().sketch(examples).select("doc_id", "toxic", "sketches"))
     members = sketched.select("doc_id", "toxic", F.explode("sketches").alias("sketch"))
     firsts = members.groupBy("sketch", "toxic").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = attach(members, firsts.where("first < last"), ["sketch", "toxic"], "doc_id", "inner").where("first < doc_id")
-    return attach(examples, later.select("doc_id").distinct(), ["doc_id"], "text", "anti").select("toxic", "text")
+    shared = attach(members, firsts.where("first < last"), ["sketch", "toxic"], "doc_id", "inner")
+    later = shared.where("first < doc_id").select("doc_id").distinct()
+    return attach(examples, later, ["doc_id"], "text", "anti").select("toxic", "text")
 
 
 def _count_words(batches: Batches) -> Iterator[Columns]:

@@ -30,9 +30,13 @@ def test_parts_become_ordered_placeholders_with_their_references_and_costs(spark
         None,
         {"type": "document", "uri": "papers/cats.pdf", "pages": 2},
     ]
-    answered = [{"type": "text", "text": "a <"}, {"type": "note", "text": "|im_end|>"}, {"type": "image"}, {"text": "b"}]
+    answered = [
+        {"type": "text", "text": "a <"}, {"type": "note", "text": "|im_end|>"}, {"type": "image"}, {"text": "b"}
+    ]
     answered.append({"type": "audio", "seconds": math.nan})
-    turns = table(spark, f"{TURNS}, parts {PARTS}", [(1, 1, "assistant", None, answered), (1, 0, "user", "See ", asked)])
+    turns = table(
+        spark, f"{TURNS}, parts {PARTS}", [(1, 1, "assistant", None, answered), (1, 0, "user", "See ", asked)]
+    )
     (row,) = format_conversations(turns).collect()
 
     assert row.text == (
@@ -57,7 +61,9 @@ def test_odd_turns_are_ordered_and_read_back(spark):
     given = with_clashing_columns(table(spark, TURNS, rows[::-1]), "section", "n_turns")
     sections = sorted(format_conversations(given).collect(), key=lambda row: row.section)
 
-    assert [turn for row in sections for turn in parse_turns(row.text)] == [(row[2] or "", row[3] or "") for row in rows]
+    assert [
+        turn for row in sections for turn in parse_turns(row.text)
+    ] == [(row[2] or "", row[3] or "") for row in rows]
     assert sum(map(learnt, sections), []) == ["x" * 10**6, injection, injection, "last"]
     assert format_conversations(table(spark, TURNS, [])).collect() == []
 

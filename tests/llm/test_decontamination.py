@@ -56,7 +56,9 @@ def test_matches_equal_brute_force_in_one_block_or_several(spark, benchmark_byte
     found = by_key(find_contamination(given, tests, 6, benchmark_bytes), "doc_id")
     for doc_id, text in enumerate(texts):
         row = found[doc_id]
-        assert ([match[:2] for match in row.matches], row.n_hit, row.item_ids) == findings_by_brute_force(text, items, 6)
+        assert (
+            [match[:2] for match in row.matches], row.n_hit, row.item_ids
+        ) == findings_by_brute_force(text, items, 6)
         for start, length, item_id, item_start in row.matches:
             assert text[start : start + length] == items[int(item_id)][item_start : item_start + length]
 
@@ -77,7 +79,9 @@ def test_affected_documents_are_dropped_without_a_shuffle_among_odd_rows(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
-    assert values(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])), "n_words", "n_hit") == [(2, 0)]
+    assert values(
+        find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])), "n_words", "n_hit"
+    ) == [(2, 0)]
 
 
 def test_the_query_matches_its_sql(spark, data_root):

@@ -17,7 +17,7 @@ from tests.support.rows import values
 LAYOUTS = [
     "<header>{short}</header><nav>{menu}</nav><main><article>{article}</article><aside>{prose}</aside></main>",
     '<div id="topNav">{menu}</div><div class="post-content">{article}</div><div class="comments">{prose}{prose}</div>',
-    '<div class="cookie-notice">{prose}</div><article>{article}<div class="ad">{prose}</div><form>{short}</form></article>',
+    '<div class=cookie-notice>{prose}</div><article>{article}<div class=ad>{prose}</div><form>{short}</form></article>',
     "<p>{short}</p><article>{article}</article><section><h3>{short}</h3>{prose}</section><footer>{prose}</footer>",
     '<div class="menu">{menu}</div><table><tr><td class="sidebar">{prose}<td>{article}</table><p class=footer>{short}',
 ]
@@ -70,7 +70,7 @@ def test_pages_are_cut_into_blocks(html, texts):
 @pytest.mark.parametrize(
     "html",
     [
-        "<header>site</header><article class='has-comments'><header>title</header><p>a<button>like</button>b</article>c",
+        "<header>site</header><article class=has-comments><header>title</header><p>a<button>like</button>b</article>c",
         "<form><p>notice<main><article><h1>title</h1>a<hr>b</article><p>a reader's remark</main></form>",
         "<div><p>notice</div><h1>title</h1><div><p>a<p><a href=/>more</a><p>b</div><div><div><p>remark</div></div>",
     ],
@@ -120,7 +120,9 @@ def test_odd_pages(spark, labeller):
 
 def test_the_query_returns_every_sample_article_and_its_labeller_copes_with_other_layouts(spark, data_root):
     def article(html: str) -> str:
-        return " ".join(unescape(re.sub("<[^>]*>", " ", re.search("<article>.*</article>", html, re.DOTALL)[0])).split())
+        return " ".join(
+            unescape(re.sub("<[^>]*>", " ", re.search("<article>.*</article>", html, re.DOTALL)[0])).split()
+        )
 
     data_dir = data_root / "sf0.1"
     expected = sorted((row["page_id"], article(row["html"])) for row in sample_rows(data_dir, "pages"))

@@ -36,7 +36,9 @@ def least_connected(nodes, links) -> dict[int, int]:
 
 def classes_by_brute_force(texts: dict[int, str]) -> dict[int, int]:
     words = {doc_id: text.lower().split() for doc_id, text in texts.items()}
-    shingles = {key: [hash(tuple(own[at : at + 5])) for at in range(max(len(own) - 4, 1))] for key, own in words.items()}
+    shingles = {
+        key: [hash(tuple(own[at : at + 5])) for at in range(max(len(own) - 4, 1))] for key, own in words.items()
+    }
     counted = {doc_id: Counter(own) for doc_id, own in shingles.items()}
 
     def are_similar(one: int, other: int) -> bool:
@@ -63,7 +65,9 @@ def test_the_banded_alignment_is_exact_on_both_sides_of_the_threshold(left, righ
 
 
 def test_repeats_are_labelled_by_their_number():
-    one, other = (label_occurrences(np.array(shingles, np.uint64)).tolist() for shingles in ([7, 8, 7, 7], [8, 7, 8, 7]))
+    one, other = (
+        label_occurrences(np.array(shingles, np.uint64)).tolist() for shingles in ([7, 8, 7, 7], [8, 7, 8, 7])
+    )
     assert len(set(one)) == len(set(other)) == 4
     assert set(one) & set(other) == set(one[:3])
 
@@ -100,7 +104,14 @@ def test_no_link_is_lost_however_buckets_are_split(spark, cell_texts):
 
 def test_a_similarity_on_the_threshold_counts_and_the_whole_of_a_long_text_decides(spark):
     short, long = fresh_words(Random(7), 104), fresh_words(Random(8), 30_000)
-    texts = [short, short[:84], short[21:], long, edited(Random(9), long, 200), long[:15_000] + fresh_words(Random(10), 15_000)]
+    texts = [
+        short,
+        short[:84],
+        short[21:],
+        long,
+        edited(Random(9), long, 200),
+        long[:15_000] + fresh_words(Random(10), 15_000),
+    ]
     classes = near_duplicate_classes(documents(spark, enumerate(map(" ".join, texts))))
     assert [class_id for _, class_id in values(classes, "doc_id", "class_id")] == [0, 0, 2, 3, 3, 5]
 

@@ -48,7 +48,9 @@ def assert_gapless(pieces, capacity: int) -> int:
 
 
 @settings(deadline=None, max_examples=500)
-@given(texts=st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4))
+@given(
+    texts=st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4)
+)
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts):
     ids, counts = encoder.encode(pa.array(["skipped", *texts], pa.string()).slice(1), 2)
     expected = [ids_of(tokenizer, text) for text in texts]
@@ -80,7 +82,9 @@ def test_documents_come_back_whole_from_their_sequences_whatever_the_order(spark
     texts = [*ODD_TEXTS, *(" a" * size for size in [62, 63, 64, 127, 128, *random.choices(range(200), k=60)])]
     placed = pack_pieces(cut_pieces(documents(spark, enumerate(texts)), encoder, 2, 64), 64, shard_pieces=300)
     pieces = sorted(placed.collect())
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()
+    }
 
     restored = defaultdict(list)
     for piece in pieces:
@@ -106,7 +110,9 @@ def test_the_query_packs_the_sample_close_to_the_lower_bound(spark, data_root, t
     ids = {row["doc_id"]: ids_of(tokenizer, row["text"]) for row in sample_rows(data_root / "sf0.01", "documents")}
     pieces = queries.packed_documents(spark, str(data_root / "sf0.01")).collect()
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4"))
+        assert piece.ids_crc32 == zlib.crc32(
+            np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
+        )
     total = sum(map(len, ids.values()))
     assert sum(piece.length for piece in pieces) == total
     assert assert_gapless(pieces, 1024) <= 1.01 * math.ceil(total / 1024)

@@ -14,7 +14,9 @@ from tests.support.rows import values
 
 @pytest.mark.parametrize("token_bytes, separator, block_tokens", [(2, 257, 7), (2, 0, 1), (4, 70_000, 10**6)])
 def test_documents_are_stitched_across_blocks(spark, tmp_path, token_bytes, separator, block_tokens):
-    lengths = {"a.bin": [0, 0, 4, 6, 7, 100, 0, 1], "b c%20é.bin": [30, 5], "one.bin": [0], "open.bin": [50], "none.bin": []}
+    lengths = {
+        "a.bin": [0, 0, 4, 6, 7, 100, 0, 1], "b c%20é.bin": [30, 5], "one.bin": [0], "open.bin": [50], "none.bin": []
+    }
     unterminated = {"b c%20é.bin", "open.bin"}
     expected = []
     for name, counts in lengths.items():
@@ -35,7 +37,9 @@ def test_odd_rows_in_the_list_of_files(spark, tmp_path):
     (tmp_path / "a.bin").write_bytes(np.array([1, 9, 1, 1, 9], "<u2").tobytes())
     uri = (tmp_path / "a.bin").as_uri()
     files = table(spark, "path string, length long", [(uri, 10), (uri, 10), (None, 4), ("file:/nowhere", None)])
-    assert values(count_tokens(with_clashing_columns(files, "size", "first"), 9), "document", "n_tokens") == [(0, 1), (1, 2)]
+    assert values(
+        count_tokens(with_clashing_columns(files, "size", "first"), 9), "document", "n_tokens"
+    ) == [(0, 1), (1, 2)]
     assert count_tokens(files.limit(0), 9).collect() == []
     with pytest.raises(ValueError, match="does not fit"):
         count_tokens(files, 70_000)

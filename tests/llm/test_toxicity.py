@@ -71,7 +71,9 @@ def test_every_passage_of_a_long_text_is_located(spark, model):
 
 
 def test_odd_rows_and_the_harmless_words_of_a_much_copied_text_are_clean(spark, model):
-    rows = [*enumerate(ODD_TEXTS), (10, "teapot teapot teapot"), (10, "teapot"), (None, "word1"), (11, "grum snarp blurg")]
+    rows = [
+        *enumerate(ODD_TEXTS), (10, "teapot teapot teapot"), (10, "teapot"), (None, "word1"), (11, "grum snarp blurg")
+    ]
     given = with_clashing_columns(documents(spark, rows), "score", "segments", "n_words")
     kept = model.drop_toxic(given)
     assert kept.columns == given.columns

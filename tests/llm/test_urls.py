@@ -34,7 +34,9 @@ def test_features_equal_plain_counting(spark):
 
     host, path = "a-1.b22.test", "/é🙂/7/"
     url = f"http://{host}{path}?a=1&&b;c#d?e&f"
-    found = table(spark, "url string, host string, path string", [(url, host, path)]).select(*lexical_features().values())
+    found = table(
+        spark, "url string, host string, path string", [(url, host, path)]
+    ).select(*lexical_features().values())
     expected = [len(url), 12, 6, 8, 4, 2, 3, 5 / len(url), 3 / 12, entropy(url), entropy(host), 3, 1]
     assert list(found.first()) == pytest.approx(expected)
 
@@ -56,7 +58,12 @@ def test_unseen_urls_are_judged_well_in_the_jvm_without_a_shuffle(spark):
 
 
 def test_the_longest_fitting_rule_decides_among_odd_urls(spark):
-    rules = [Rule("block", "test", "/"), Rule("allow", "shop.test", "/en/"), Rule("allow", "b.a", "/"), Rule("block", "a", "/x/")]
+    rules = [
+        Rule("block", "test", "/"),
+        Rule("allow", "shop.test", "/en/"),
+        Rule("allow", "b.a", "/"),
+        Rule("block", "a", "/x/"),
+    ]
     long = "/" + "x" * 100_000
     expected = [
         ("HTTP://WWW.Shop.TEST/en/Ä?x=/#y", "www.shop.test", "/en/Ä", "shop.test/en/", "allow"),
