@@ -76,7 +76,9 @@ def sql(
     tables = read_tables(spark, data_dir) if data_dir else {}
     if transactions:
         tables["transactions"] = read_transactions(spark, transactions)
-        analytics_store.publish_views(tables["transactions"], [view for view in analytics_store.VIEWS if view in text.lower()])
+        analytics_store.publish_views(
+            tables["transactions"], [view for view in analytics_store.VIEWS if view in text.lower()]
+        )
     return analytics_store.run_sql(spark, text, tables)
 
 

@@ -43,8 +43,8 @@ def curate_new_rows(feed: DataFrame, output: str, keep: tuple[str, ...] = ()) ->
     if months := months_of(times, RECURS_WITHIN_DAYS):
         around = stored.where(in_partitions(months_of(times, 2 * RECURS_WITHIN_DAYS + _LONGEST_MONTH_DAYS)))
         around = attach(around, new.select("tx_id"), ["tx_id"], "tx_id", "anti")
-        rows = around.selectExpr(*arrived.columns, "category AS known").unionByName(new.drop("rival"), allowMissingColumns=True)
-        learned = with_learned_category(materialize(rows))
+        around = around.selectExpr(*arrived.columns, "category AS known")
+        learned = with_learned_category(materialize(around.unionByName(new.drop("rival"), allowMissingColumns=True)))
         categorized = learned.selectExpr(*arrived.columns, "rule_category", "coalesce(known, category) AS category")
         table.replace_partitions(_finished(categorized).where(in_partitions(months)), months)
     return table

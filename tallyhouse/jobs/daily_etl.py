@@ -69,14 +69,16 @@ class DailyEtl:
 
     def land(self) -> None:
         """Append the rows of new deliveries. The very first batch is written even if it is empty."""
-        delivery = F.to_json(F.struct(*[name for name in DELIVERY_COLUMNS if name in self._feed.columns])).alias("delivery")
+        telling = [name for name in DELIVERY_COLUMNS if name in self._feed.columns]
+        delivery = F.to_json(F.struct(*telling)).alias("delivery")
         new, landed = self._feed, self._last_batch()
         if landed:
             # Each landing first lists the deliveries of the one before, so no stop can leave any unlisted.
             self._deliveries.add_batch(self.processed.read_label(landed).select(delivery).distinct(), landed)
-            new = attach(new.select("*", delivery), self._deliveries.read(), ["delivery"], "row_id", "anti").drop("delivery")
+            new = attach(new.select("*", delivery), self._deliveries.read(), ["delivery"], "row_id", "anti")
         if not landed or not new.isEmpty():
-            self.processed.append(as_processed(new).withColumn("batch_no", F.lit(landed + 1)), landed + 1)
+            rows = as_processed(new.drop("delivery")).withColumn("batch_no", F.lit(landed + 1))
+            self.processed.append(rows, landed + 1)
 
     def curate(self) -> None:
         batches = range(self._last_finished(self.curate) + 1, self._last_batch() + 1)

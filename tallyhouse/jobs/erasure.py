@@ -24,6 +24,8 @@ ERASED_TABLES = (*NAMING_TABLES, *DEPENDENT_TABLES)
 
 RESULT_SCHEMA = "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint"
 
+_FOLDERS = "transform(regexp_extract_all(file_path, '/', 0), (_, at) -> substring_index(file_path, '/', at + 1))"
+
 
 def erase_accounts(tables: Mapping[str, Table], accounts: DataFrame) -> DataFrame:
     """Rewrite the ``ERASED_TABLES`` without the rows of any ``account_id`` in ``accounts``, and count what went.
@@ -41,12 +43,12 @@ def erase_accounts(tables: Mapping[str, Table], accounts: DataFrame) -> DataFram
     def condemned(name: str, rows: DataFrame) -> DataFrame:
         """The values of one column by which the table's rows to erase are known."""
         if name == "stored_predictions":
-            return reduce(DataFrame.union, (owned(source, "tx_id") for source in TRANSACTION_TABLES)).toDF("transaction_id")
+            ids = (owned(source, "tx_id") for source in TRANSACTION_TABLES)
+            return reduce(DataFrame.union, ids).toDF("transaction_id")
         if name == "forecast_points":
             return owned("model_runs", "run_id")
         if name == "evaluation_reports":
-            folders = "transform(regexp_extract_all(file_path, '/', 0), (_, at) -> substring_index(file_path, '/', at + 1))"
-            return naming(rows, "file_path", folders)
+            return naming(rows, "file_path", _FOLDERS)
         if name == "incoming_lines":
             return naming(rows, "line_text", """split(replace(line_text, '"'), ',')""")
         return accounts
@@ -63,7 +65,9 @@ def erase_accounts(tables: Mapping[str, Table], accounts: DataFrame) -> DataFram
         if kept.count() < before:
             table.replace(kept)
         if remaining := table.purge():
-            log.warning("These folders are no longer read, but may hold erased rows until they are deleted: %s", remaining)
+            log.warning(
+                "These folders are no longer read, but may hold erased rows until they are deleted: %s", remaining
+            )
         after = table.read().count()
         return {"table_name": name, "rows_before": before, "rows_erased": before - after, "rows_after": after}
 

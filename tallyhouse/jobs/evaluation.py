@@ -56,11 +56,13 @@ def evaluate_detectors(transactions: DataFrame, store: ModelStore, truth: str) -
     """
     hits, marked, known = (F.count_if(flag) for flag in (F.col("is_anomaly") & F.col(truth), "is_anomaly", truth))
     ratios = {"precision_score": (hits, marked), "recall_score": (hits, known), "f1_score": (2 * hits, marked + known)}
-    verdicts = []
+    figures, verdicts = [or_zero(F.try_divide(*pair)).alias(key) for key, pair in ratios.items()], []
     for name, (settings, flagged) in _train_detectors(transactions, store, truth).items():
-        metrics = flagged.agg(*[or_zero(F.try_divide(*pair)).alias(key) for key, pair in ratios.items()]).first().asDict()
+        metrics = flagged.agg(*figures).first().asDict()
         store.record_run(name, settings, metrics)
-        verdicts.append(flagged.withColumns({key: F.lit(value) for key, value in {"model_name": name, **metrics}.items()}))
+        verdicts.append(
+            flagged.withColumns({key: F.lit(value) for key, value in {"model_name": name, **metrics}.items()})
+        )
     return reduce(DataFrame.unionByName, verdicts)
 
 
@@ -79,7 +81,9 @@ def validate_models(transactions: DataFrame, store: ModelStore) -> DataFrame:
             return None
         split = F.when(F.col("is_train"), SPLITS[0]).otherwise(SPLITS[1]).alias("data_split")
         errors = errors.select(F.lit(name).alias("model_name"), "example_id", split, "squared_error")
-        errors, *losses = measure(errors, *[F.avg(F.when(F.col("data_split") == s, F.col("squared_error"))) for s in SPLITS])
+        errors, *losses = measure(
+            errors, *[F.avg(F.when(F.col("data_split") == s, F.col("squared_error"))) for s in SPLITS]
+        )
         metrics = {f"{split}_loss": loss for split, loss in zip(SPLITS, losses)}
         store.record_run(name, {"version": store.save(name, model), **settings}, metrics)
         return errors.withColumn("loss", F.when(F.col("data_split") == SPLITS[0], losses[0]).otherwise(losses[1]))
@@ -102,7 +106,8 @@ def _train_detectors(transactions: DataFrame, store: ModelStore, *keep: str) ->
     def train(name: str) -> tuple[dict, DataFrame]:
         kind, contamination = _DETECTORS[name]
         detector, flagged = kind.fit(rows, scaling).calibrate(rows, contamination, ["tx_id", "amount", *keep])
-        return {"version": store.save(name, detector), "contamination": contamination, "threshold": detector.threshold}, flagged
+        version = store.save(name, detector)
+        return {"version": version, "contamination": contamination, "threshold": detector.threshold}, flagged
 
     return dict(zip(_DETECTORS, concurrently(store.spark, *[partial(train, name) for name in _DETECTORS])))
 

@@ -33,7 +33,9 @@ def model_predictions(transactions: DataFrame, classifier: MemoClassifier, detec
     return detector.flag(scores).withColumnRenamed("predicted", "predicted_category").drop("threshold")
 
 
-def store_predictions(predictions: DataFrame, table: Table, run_time: datetime, label: Label | None = None) -> DataFrame:
+def store_predictions(
+    predictions: DataFrame, table: Table, run_time: datetime, label: Label | None = None
+) -> DataFrame:
     """Append one run's predictions, unless that run is stored already, and return its rows from the table.
 
     A run is known by its time, unless it has a ``label``. Ids continue above the highest stored one. Each task

@@ -111,7 +111,9 @@ def _fit_batch(batch: pd.DataFrame, orders: Orders) -> pd.DataFrame:
     """Make each series stationary, estimate them all together, and describe each one's model."""
     *lower, highest = sorted(orders.d)
     differences = [next((d for d in lower if not _wanders(np.diff(totals, d))), highest) for totals in batch["totals"]]
-    stationary = [np.diff(totals, d) if d else totals - totals.mean() for totals, d in zip(batch["totals"], differences)]
+    stationary = [
+        np.diff(totals, d) if d else totals - totals.mean() for totals, d in zip(batch["totals"], differences)
+    ]
     lengths = np.array([len(values) for values in stationary])
     padded = np.column_stack([np.pad(values, (lengths.max() - len(values), 0)) for values in stationary])
 

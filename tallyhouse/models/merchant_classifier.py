@@ -34,7 +34,9 @@ def with_learned_category(transactions: DataFrame) -> DataFrame:
     rows = transactions.withColumns({"rule_category": CURATION_RULES.category(), "name": name})
     is_open = F.col("rule_category") == CURATION_RULES.fallback
     known_labels = F.sort_array(F.collect_set(F.when(~is_open, F.col("rule_category"))))
-    shops, labels, examples = measure(rows.groupBy(*_SHOP).count(), known_labels, F.sum(F.when(~is_open, F.col("count"))))
+    shops, labels, examples = measure(
+        rows.groupBy(*_SHOP).count(), known_labels, F.sum(F.when(~is_open, F.col("count")))
+    )
 
     if len(labels) < 2:
         predicted = F.lit(labels[0] if labels else CURATION_RULES.fallback)
@@ -69,7 +71,9 @@ def _label_shares(shops: DataFrame, labels: Sequence[str]) -> DataFrame:
 
     has_label = [(F.col("rule_category") == label).cast("int") for label in labels]
     parts = shops.select("*", F.posexplode(_name_parts()).alias("level", "part"))
-    tallies = parts.groupBy("level", "part").agg(F.array(*[F.sum(has * F.col("count")) for has in has_label]).alias("tally"))
+    tallies = parts.groupBy("level", "part").agg(
+        F.array(*[F.sum(has * F.col("count")) for has in has_label]).alias("tally")
+    )
     others = F.array(*[F.col("tally")[index] - has for index, has in enumerate(has_label)]).alias("others")
     by_level = F.sort_array(F.collect_list(F.struct("level", others)))["others"]
     shares = F.aggregate(by_level, F.lit([1 / len(labels)] * len(labels)), refined).alias("shares")

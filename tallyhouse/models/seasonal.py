@@ -56,7 +56,9 @@ def penalties(days: int, wave_unit: float = 1.0) -> list[float]:
     return [0.0, 0.0, *[BEND_PENALTY] * BENDS, *(wave_unit * (WAVE_PENALTY + penalty) for penalty in unproven)]
 
 
-def with_interval(rows: DataFrame, margin: Column, trend_weights: Column, days: Column, days_ahead: Column) -> DataFrame:
+def with_interval(
+    rows: DataFrame, margin: Column, trend_weights: Column, days: Column, days_ahead: Column
+) -> DataFrame:
     """Add ``yhat_lower`` and ``yhat_upper``, which lie ``margin`` from ``yhat`` in the history and widen after it.
 
     The fitted slope is uncertain, and the trend may go on to bend as often and as much as it has done.
@@ -85,7 +87,9 @@ class SeasonalModel(SavedModel):
     holiday_weights: list[float] = field(default_factory=list)
 
     @classmethod
-    def fit(cls, series: DataFrame, mode: str = "additive", holidays: dict[str, list[str]] | None = None) -> SeasonalModel:
+    def fit(
+        cls, series: DataFrame, mode: str = "additive", holidays: dict[str, list[str]] | None = None
+    ) -> SeasonalModel:
         """Fit a series of ``ds`` and ``actual`` that has a row for every date.
 
         A holiday that does not occur in the series has no effect.
@@ -130,7 +134,9 @@ class SeasonalModel(SavedModel):
         """Add the sorted names of the ``holidays`` on each date ``ds``, null if none, and their ``holiday_effect``."""
         names = F.filter(literal(list(self.holidays), "array<string>"), lambda _, at: self._holiday_terms()[at] > 0)
         effect = dot(self._holiday_terms(), literal(self.holiday_weights))
-        return dates.withColumns({"holidays": F.when(F.size(names) > 0, F.array_join(names, ", ")), "holiday_effect": effect})
+        return dates.withColumns(
+            {"holidays": F.when(F.size(names) > 0, F.array_join(names, ", ")), "holiday_effect": effect}
+        )
 
     def _refit(
         self, series: DataFrame, trend_terms: Column, calendar_terms: Column, target: Column, wave_unit: float

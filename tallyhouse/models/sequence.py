@@ -32,7 +32,7 @@ class SequenceModel(SavedModel):
 
     @classmethod
     def fit(cls, series: DataFrame, lookback: int = LOOKBACK_DAYS, examples: int | None = None) -> SequenceModel:
-        """Fit a series of ``ds`` and ``actual`` that has a row for every date, or only its first ``examples`` windows."""
+        """Fit a series of ``ds`` and ``actual`` with a row for every date, or only its first ``examples`` windows."""
         actual = F.col("actual").cast("double")
         days, low, high = series.agg(F.count("*"), F.min(actual), F.max(actual)).first()
         if days < 2 * lookback:

@@ -173,8 +173,11 @@ def risk_profile(transactions: DataFrame, months: DataFrame | None = None) -> Da
     outliers = (
         attach(rows.select("account_id", "tx_id", "tx_time", "amount"), standards, ["account_id"], "tx_id")
         .groupBy("account_id", period_start("day"))
-        .agg(F.sum(amount).alias("day_total"), F.count_if(is_large).alias("large"), F.count_if(is_unusual).alias("unusual"))
-        .withColumnRenamed("day_total", "total_amount")
+        .agg(
+            F.sum(amount).alias("total_amount"),
+            F.count_if(is_large).alias("large"),
+            F.count_if(is_unusual).alias("unusual"),
+        )
         .withColumn("z_score", daily_z_score(Window.partitionBy("account_id")))
         .groupBy("account_id")
         .agg(

@@ -52,8 +52,18 @@ def dashboard_insights(
 
     status = budgets.budget_status(book, settings, today)
     panels = [
-        panel("account_anomaly_rates", rates, "account_id", "transaction_count anomaly_count anomaly_rate_pct anomalous_days"),
-        panel("account_seasonality", accounts.account_seasonality(book), "account_id", "peak_month low_month seasonal_variation"),
+        panel(
+            "account_anomaly_rates",
+            rates,
+            "account_id",
+            "transaction_count anomaly_count anomaly_rate_pct anomalous_days",
+        ),
+        panel(
+            "account_seasonality",
+            accounts.account_seasonality(book),
+            "account_id",
+            "peak_month low_month seasonal_variation",
+        ),
         panel("budget_status", status, "account_id", "monthly_spend projected_monthly used_pct remaining"),
         panel("period_comparison", categories.period_comparison(book, today), "category", _COMPARED),
         panel("category_growth", categories.category_growth(book), "category", "growth"),

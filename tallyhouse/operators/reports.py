@@ -32,7 +32,9 @@ def evaluate_model_reports(reports: DataFrame) -> DataFrame:
     # Spark stops after the first JSON value and salvages cut-off ones. A marker placed after the body is reached
     # as the second element only if the body is exactly one complete value. No body can contain its own digest.
     marker, values = F.sha2("body", 256), F.col("values")
-    framed = F.concat(F.lit("["), F.regexp_replace("body", _JSON_STRING, '"_$1'), F.lit(',{"end":"'), marker, F.lit('"}]'))
+    framed = F.concat(
+        F.lit("["), F.regexp_replace("body", _JSON_STRING, '"_$1'), F.lit(',{"end":"'), marker, F.lit('"}]')
+    )
     is_complete = (F.size(values) == 2) & (F.get(values, 1)["end"] == marker)
 
     def whole_number(name: str) -> Column:

@@ -38,9 +38,13 @@ def prediction_drift(predictions: DataFrame, transactions: DataFrame) -> DataFra
 
     Only a date's last prediction for a transaction counts, so no id brings more rows to the join than there are dates.
     """
-    dated = having(predictions, "transaction_id", "prediction_timestamp").withColumn("run_date", F.to_date("prediction_timestamp"))
+    dated = having(
+        predictions, "transaction_id", "prediction_timestamp"
+    ).withColumn("run_date", F.to_date("prediction_timestamp"))
     last = first_row(dated, ["run_date", "transaction_id"], [F.desc("prediction_timestamp"), F.desc("id")])
-    truth = transactions.select(F.col("tx_id").alias("transaction_id"), "tx_time", MODEL_LABELS.category().alias("label"))
+    truth = transactions.select(
+        F.col("tx_id").alias("transaction_id"), "tx_time", MODEL_LABELS.category().alias("label")
+    )
     age = F.unix_micros(F.max("prediction_timestamp")) - F.unix_micros(F.max("tx_time"))
     earlier = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     return (

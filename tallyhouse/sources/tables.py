@@ -114,9 +114,9 @@ class Table:
         """Make ``rows`` the whole content."""
         self._write(rows, "replace", "", check)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[Sequence[int | None]], check: Check | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[Sequence[int | None]]) -> None:
         """Make ``rows`` the whole content of the partitions with these values. The others' files stay as they are."""
-        self._write(rows, "patch", "", check, [self._partition_path(values) for values in partitions])
+        self._write(rows, "patch", "", None, [self._partition_path(values) for values in partitions])
 
     def add_batch(self, rows: DataFrame, label: Label, merge_every: int = 8) -> None:
         """:meth:`append` one of the many batches of a stream, and keep the number of folders low.
@@ -174,9 +174,13 @@ class Table:
         """Folders of replaced commits and partitions, and of abandoned writes, which the table no longer reads."""
         entries = self._live()
         live = [entry.number for entry in entries]
-        commits = [self._folder(number) for number in self._numbers() if number not in live and number < max(live, default=0)]
+        commits = [
+            self._folder(number) for number in self._numbers() if number not in live and number < max(live, default=0)
+        ]
         replaced = self._published_layout(entries).get("replaced", {}) if entries else {}
-        parts = [f"{self._folder(number)}/{part}" for part, since in replaced.items() for number in live if number < since]
+        parts = [
+            f"{self._folder(number)}/{part}" for part, since in replaced.items() for number in live if number < since
+        ]
         return commits + [folder for folder in parts if files.exists(self.spark, folder)]
 
     def purge(self) -> list[str]:
@@ -185,7 +189,9 @@ class Table:
             files.remove_folder(self.spark, folder)
         return self.superseded()
 
-    def _write(self, rows: DataFrame, mode: str, label: Label, check: Check | None, replaced: Sequence[str] = ()) -> None:
+    def _write(
+        self, rows: DataFrame, mode: str, label: Label, check: Check | None, replaced: Sequence[str] = ()
+    ) -> None:
         entry, layout = _Entry(self._next_number(), mode, _quoted(label)), self._layout(rows.schema)
         if mode != "replace" and self.partition_by and self.exists():
             earlier = self._published_layout(self._live()).get("replaced", {})
@@ -206,7 +212,9 @@ class Table:
         return {"format": self.file_format, **columns, "schema": schema.jsonValue()}
 
     def _partition_path(self, values: Sequence[int | None]) -> str:
-        return "/".join(f"{name}={_NO_VALUE if value is None else value}" for name, value in zip(self.partition_by, values))
+        return "/".join(
+            f"{name}={_NO_VALUE if value is None else value}" for name, value in zip(self.partition_by, values)
+        )
 
     def _current(self, entries: list[_Entry]) -> DataFrame:
         layout = self._published_layout(entries)

@@ -40,7 +40,9 @@ def write_tables(folder: Path, seed: int = 7) -> None:
         "model_versions": _model_versions(random, runs),
         "forecast_points": _forecast_points(random),
         "evaluation_reports": _reports(),
-        "incoming_lines": [{"line_text": text} for text in (None, "", 't,"acc_pool_01"', "t,acc_pool_012", "acc_00000002")],
+        "incoming_lines": [
+            {"line_text": text} for text in (None, "", 't,"acc_pool_01"', "t,acc_pool_012", "acc_00000002")
+        ],
     }
     for name, rows in tables.items():
         write_parquet(folder / f"{name}.parquet", TABLES[name], random.sample(rows, len(rows)))

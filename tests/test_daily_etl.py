@@ -58,7 +58,9 @@ def test_a_later_delivery_touches_only_nearby_months_and_a_repeated_one_nothing(
     def charge(name: str, day: str, file: str) -> dict:
         return delivery(name, day, merchant="Gym", source_file=file)
 
-    days = {"far": "2024-06-01", "before": "2024-12-20", "edge": "2025-01-10", "near": "2025-02-25", "moves": "2025-03-20"}
+    days = {
+        "far": "2024-06-01", "before": "2024-12-20", "edge": "2025-01-10", "near": "2025-02-25", "moves": "2025-03-20"
+    }
     first = [charge(name, day, "monday.csv") for name, day in days.items()]
     second = [charge("moves", "2025-02-20", "tuesday.csv"), charge("new", "2025-03-01", "tuesday.csv")]
     second.append(charge("far", "2024-06-02", "tuesday.csv"))

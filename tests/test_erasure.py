@@ -20,8 +20,12 @@ def test_a_retry_after_a_stop_leaves_no_trace_and_spares_all_others(spark, tmp_p
         "model_versions": ([], kept),
         "stored_predictions": ([{"transaction_id": f"t{n}"} for n in (1, 2, 3)], [{"transaction_id": "t4"}, {}]),
         "forecast_points": ([{"run_id": "r1"}] * 2, [{"run_id": "r2"}]),
-        "evaluation_reports": ([{"file_path": p} for p in ("x/a/b", "y/z/c")], [{"file_path": p} for p in ("x", "a/x/b")]),
-        "incoming_lines": ([{"line_text": t} for t in ('1,"x"', "x")], [{"line_text": t} for t in ("1, x", "xx", None)]),
+        "evaluation_reports": (
+            [{"file_path": p} for p in ("x/a/b", "y/z/c")], [{"file_path": p} for p in ("x", "a/x/b")]
+        ),
+        "incoming_lines": (
+            [{"line_text": t} for t in ('1,"x"', "x")], [{"line_text": t} for t in ("1, x", "xx", None)]
+        ),
     }
     tables = {name: Table(spark, str(tmp_path / name)) for name in ERASED_TABLES}
     for name, (erased, others) in content.items():
@@ -33,7 +37,9 @@ def test_a_retry_after_a_stop_leaves_no_trace_and_spares_all_others(spark, tmp_p
     counts = {name: tuple(figures) for name, *figures in erase_accounts(tables, accounts).collect()}
 
     content["forecast_points"][0].clear()
-    assert counts == {name: (len(erased + others), len(erased), len(others)) for name, (erased, others) in content.items()}
+    assert counts == {
+        name: (len(erased + others), len(erased), len(others)) for name, (erased, others) in content.items()
+    }
     for name, (_, others) in content.items():
         expected = frame(spark, TABLES[name], others)
         assert values(spark.read.parquet(tables[name].path), *expected.columns) == values(expected, *expected.columns)

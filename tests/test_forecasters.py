@@ -112,8 +112,12 @@ def test_one_more_day_of_history_hardly_moves_a_one_year_forecast(spark):
 def test_a_recurring_holiday_is_continued_and_a_new_one_has_no_effect(spark, store):
     days = np.arange(760)
     totals = 1000 + days + 200 * wave(days, 7) + 3000 * (days % 365 == 10)
-    listed = [("US", "Feast", day) for day in (10, 375, 740, 740)] + [("US", "Debut", 740), ("us", "Feast", 745), ("US", None, 746)]
-    calendar = [{"country": c, "holiday_name": name, "holiday_date": FIRST_DAY + timedelta(day)} for c, name, day in listed]
+    listed = [("US", "Feast", day) for day in (10, 375, 740, 740)] + [
+        ("US", "Debut", 740), ("us", "Feast", 745), ("US", None, 746)
+    ]
+    calendar = [
+        {"country": c, "holiday_name": name, "holiday_date": FIRST_DAY + timedelta(day)} for c, name, day in listed
+    ]
     holidays = holiday_dates(frame(spark, PUBLIC_HOLIDAYS, calendar), "US")
     found = table(forecasting.train_seasonal_model(spending(spark, totals[:730]), store, holidays=holidays), "ds")
 

@@ -60,7 +60,9 @@ def test_a_sweep_records_every_run_and_promotes_models_that_work(transactions, s
 
     matrix = np.array(anomaly_features(transactions).drop("tx_id").collect(), dtype=float)
     criteria = {run.config: run.criterion for run in runs if run.model_family == "autoencoder"}
-    assert criteria == pytest.approx({f"encoding_dim={n}": denoising_errors(matrix, n).mean() for n in (8, 16, 32)}, rel=1e-4)
+    assert criteria == pytest.approx(
+        {f"encoding_dim={n}": denoising_errors(matrix, n).mean() for n in (8, 16, 32)}, rel=1e-4
+    )
 
     assert values(store.table(REGISTRY_TABLE).read(), "model_name") == store.names()
     for name, flagged in (("isolation_forest_production", 20), ("autoencoder_production", 10)):

@@ -175,7 +175,9 @@ def test_a_small_batch_reads_little_of_a_long_history(spark, output):
         "CAST(100 AS DECIMAL(15, 2)) AS amount",
         "string(id % 10000) AS account_id",
     )
-    totals, alerts = AccountTotals(spark, f"{output}/totals"), BudgetAlerts(frame(spark, BUDGETS, []), f"{output}/alerts")
+    totals, alerts = AccountTotals(spark, f"{output}/totals"), BudgetAlerts(
+        frame(spark, BUDGETS, []), f"{output}/alerts"
+    )
     totals.apply(history, 0)
     alerts.apply(monthly_charges(history), 0)
 

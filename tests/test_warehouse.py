@@ -90,10 +90,15 @@ def test_an_upsert_applies_the_last_valid_delivery_and_survives_a_stop(spark, wa
 
 
 def test_a_later_merge_rewrites_only_the_months_that_a_row_leaves_or_enters(spark, warehouse):
-    times = {"quiet": "2025-01-05", "resent": "2024-12-01", "moved": "2025-02-05", "beside": "2025-03-05", "timeless": None}
+    times = {
+        "quiet": "2025-01-05", "resent": "2024-12-01", "moved": "2025-02-05", "beside": "2025-03-05", "timeless": None
+    }
     seed = ledger(spark, [transaction(time, 10, tx_id=name) for name, time in times.items()])
     upsert_warehouse(feed(spark, []), warehouse, seed)
-    upsert_warehouse(feed(spark, [delivery("moved"), delivery("timeless"), delivery("resent", "2024-12-01", account_id="a")]), warehouse)
+    upsert_warehouse(
+        feed(spark, [delivery("moved"), delivery("timeless"), delivery("resent", "2024-12-01", account_id="a")]),
+        warehouse,
+    )
     assert values(warehouse.versions(), "tx_id", "tx_month", "commit") == [
         ("beside", 3, 2),
         ("moved", 3, 2),

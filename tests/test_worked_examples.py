@@ -57,12 +57,17 @@ def week(spark):
 
 def test_growth_and_the_advice_that_follows_from_it(spark):
     earlier = [("2024-11-30", 100, name) for name in ("exact", "over", "gone")] + [("2024-10-01", 100, "old")]
-    later = [("2025-01-02", amount, name) for name, amount in {"exact": 120, "over": 120.01, "New": 90, "zero": 0}.items()]
+    later = [
+        ("2025-01-02", amount, name) for name, amount in {"exact": 120, "over": 120.01, "New": 90, "zero": 0}.items()
+    ]
     rows = book(spark, "category", *earlier, *later, ("2025-02-03", 100, None))
     assert_rows(
         categories.category_growth(rows),
         "category previous_month growth is_new",
-        *[(name, date(2024, 11, 1), growth, growth is None) for name, growth in (("New", None), ("exact", 0.2), ("gone", -1.0), ("over", 0.2001))],
+        *[
+            (name, date(2024, 11, 1), growth, growth is None)
+            for name, growth in (("New", None), ("exact", 0.2), ("gone", -1.0), ("over", 0.2001))
+        ],
     )
     # The amount of 0 lies 2.56 deviations below the mean of the nine.
     expected = ("rapid_growth", 2, "New, over"), ("unusual_spending", 100 / 9, None)
@@ -70,7 +75,9 @@ def test_growth_and_the_advice_that_follows_from_it(spark):
 
 
 def test_one_outlier_in_twenty_is_on_the_limit_and_one_in_ten_is_beyond_it(spark):
-    rows = ledger(spark, [*one_per_day([1] * 19 + [2], account_id="a"), *one_per_day([1] * 9 + [2], account_id="b"), *UNUSABLE])
+    rows = ledger(
+        spark, [*one_per_day([1] * 19 + [2], account_id="a"), *one_per_day([1] * 9 + [2], account_id="b"), *UNUSABLE]
+    )
     rates = accounts.account_anomaly_rates(rows)
     assert_rows(rates, "account_id anomaly_rate_pct active_days anomalous_days", ("a", 5, 20, 1), ("b", 10, 10, 1))
     assert_rows(advice.account_recommendations(rows), "account_id advice priority", ("b", "unusual_spending", "medium"))
@@ -92,7 +99,9 @@ def test_the_replica_is_judged_by_the_first_status_that_applies(spark):
 
 def test_tied_runs_go_to_the_earliest_and_then_the_smallest_id(spark):
     logged = [("a", 2, 1.0), ("c", 1, 1.0), ("b", 1, 1.0), ("d", 1, math.nan), ("e", 1, None)]
-    logged = [(run_id, datetime(2025, 1, day), figure, "arima") for run_id, day, figure in logged] + [("f", None, 0.0, "ARIMA")]
+    logged = [
+        (run_id, datetime(2025, 1, day), figure, "arima") for run_id, day, figure in logged
+    ] + [("f", None, 0.0, "ARIMA")]
     best = runs.best_runs(listed(spark, schemas.MODEL_RUNS, "run_id started_at forecast_std model_family", *logged))
     assert_rows(best, "run_id runs_tested runs_usable", ("b", 5, 3))
 
@@ -128,7 +137,13 @@ def test_equal_totals_rank_by_code_point(week):
 
 def test_a_share_on_the_limit_gets_the_milder_band(spark):
     rows = book(spark, "category", *[(None, *row) for row in ((31, "r"), (30, "a"), (20, "h"), (20, "g"), (-1, None))])
-    assert_rows(categories.top_categories(rows, limit=3), "spend_rank category band", (1, "r", "red"), (2, "a", "amber"), (3, "g", "green"))
+    assert_rows(
+        categories.top_categories(rows, limit=3),
+        "spend_rank category band",
+        (1, "r", "red"),
+        (2, "a", "amber"),
+        (3, "g", "green"),
+    )
 
 
 def test_rules_lookup_and_predictions_each_give_their_category(spark, week):
@@ -143,11 +158,23 @@ def test_rules_lookup_and_predictions_each_give_their_category(spark, week):
         ("t4", "Other", "other", "blank"),
     )
     noon = datetime(2025, 3, 3, 12)
-    stored = [(1, "t1", "grocery", noon), (2, "t2", "a", noon), (3, "t2", "b", noon), (4, "t2", "c", None), (5, "t4", None, noon)]
-    stored = listed(spark, schemas.STORED_PREDICTIONS, "id transaction_id predicted_category prediction_timestamp", *stored)
+    stored = [
+        (1, "t1", "grocery", noon),
+        (2, "t2", "a", noon),
+        (3, "t2", "b", noon),
+        (4, "t2", "c", None),
+        (5, "t4", None, noon),
+    ]
+    stored = listed(
+        spark, schemas.STORED_PREDICTIONS, "id transaction_id predicted_category prediction_timestamp", *stored
+    )
     overlaid = categorize.overlay_predicted_categories(rows, stored)
     assert_rows(overlaid, "tx_id prediction_id", ("t1", None), ("t2", 3), ("t3", None), ("t4", None))
-    assert_rows(scores.prediction_drift(stored, rows), "matched_count accuracy accuracy_drift data_age_hours", (3, 1 / 3, None, 12))
+    assert_rows(
+        scores.prediction_drift(stored, rows),
+        "matched_count accuracy accuracy_drift data_age_hours",
+        (3, 1 / 3, None, 12),
+    )
 
 
 def test_a_row_exactly_a_week_older_is_outside_the_rolling_window(week):
@@ -163,12 +190,22 @@ def test_a_row_exactly_a_week_older_is_outside_the_rolling_window(week):
 
 def test_days_weeks_and_months_end_at_midnight(week):
     daily = features.daily_features(week)
-    assert_rows(daily, "amount_sum amount_abs_sum amount_std unique_merchants", (10, 10, 0, 1), (16, 24, 288**0.5, 1), (30, 30, 0, 1))
+    assert_rows(
+        daily,
+        "amount_sum amount_abs_sum amount_std unique_merchants",
+        (10, 10, 0, 1),
+        (16, 24, 288**0.5, 1),
+        (30, 30, 0, 1),
+    )
     resampled = values(series.resample_spending(week), "grain", "period_start", "amount_sum")
     assert [total for *_, total in resampled] == [10, 16, *[0] * 6, 30, *[26, 30], *[10, 16, 30]]
-    slots = [("hour", 0, 46), ("hour", 23, 10), ("month", 2, 26), ("month", 3, 30), ("weekday", 0, 46), ("weekday", 6, 10)]
+    slots = [
+        ("hour", 0, 46), ("hour", 23, 10), ("month", 2, 26), ("month", 3, 30), ("weekday", 0, 46), ("weekday", 6, 10)
+    ]
     assert_rows(spending.time_patterns(week), "pattern slot total_amount", *slots)
-    cells = [("mean", "Monday", 46 / 3, 0), ("mean", "Sunday", 0, 10), ("sum", "Monday", 46, 0), ("sum", "Sunday", 0, 10)]
+    cells = [
+        ("mean", "Monday", 46 / 3, 0), ("mean", "Sunday", 0, 10), ("sum", "Monday", 46, 0), ("sum", "Sunday", 0, 10)
+    ]
     assert_rows(spending.weekday_hour_heatmap(week), "statistic day_name h00 h23", *cells)
     grid = values(categories.month_category_matrix(week), "month_start", "category", "total_amount")
     assert [total for *_, total in grid] == [0, 30, 30, 0]
@@ -177,10 +214,14 @@ def test_days_weeks_and_months_end_at_midnight(week):
 
 def test_periods_series_and_seasons_of_an_account(spark, week):
     compared = categories.period_comparison(week, date(2025, 3, 3))
-    assert_rows(compared, "category current_avg previous_avg amount_change_pct", ("Food", 30, 0, None), ("food", 0, 15, -100))
+    assert_rows(
+        compared, "category current_avg previous_avg amount_change_pct", ("Food", 30, 0, None), ("food", 0, 15, -100)
+    )
     rows = book(spark, "", ("2025-01-31", 4), ("2025-01-30 23:59:59", 4), ("2025-02-14", 4))
     statistics = series.series_statistics(rows)
-    assert_rows(statistics, "data_points mean_value std_value min_value total_14d total_30d", (16, 0.75, 2.6**0.5, 0, 8, 12))
+    assert_rows(
+        statistics, "data_points mean_value std_value min_value total_14d total_30d", (16, 0.75, 2.6**0.5, 0, 8, 12)
+    )
     assert_rows(accounts.account_seasonality(rows), "peak_month low_month seasonal_variation", (1, 1, 0))
     assert_rows(accounts.account_seasonality(week), "peak_month low_month seasonal_variation", (3, 2, 100 * 64 / 58))
     windows = values(series.sequence_windows(week, lookback=7), "target_date", "lookback", "target_value")
@@ -191,7 +232,12 @@ def test_equally_unusual_rows_and_days_rank_by_time(spark):
     rows = ledger(spark, [*one_per_day([4, *[10] * 17, 16]), *UNUSABLE])
     assert_rows(anomalies.zscore_anomalies(rows), "recency_rank z_score", (1, 3.0), (2, -3.0))
     days = anomalies.daily_anomaly_monitor(rows).where("is_anomaly")
-    assert_rows(days, "anomaly_rank z_score anomaly_rate_pct mean_score", (1, -3.0, 200 / 19, 6 / 19), (2, 3.0, 200 / 19, 6 / 19))
+    assert_rows(
+        days,
+        "anomaly_rank z_score anomaly_rate_pct mean_score",
+        (1, -3.0, 200 / 19, 6 / 19),
+        (2, 3.0, 200 / 19, 6 / 19),
+    )
 
 
 def test_only_finite_scores_are_summarized_and_binned(spark):
@@ -199,7 +245,9 @@ def test_only_finite_scores_are_summarized_and_binned(spark):
     stored = listed(spark, schemas.STORED_PREDICTIONS, "anomaly_score is_anomaly", *rows)
     summary = [(day, 1 / 3, 6**-0.5, 0.95) for day in ("all", "unknown")]
     assert_rows(scores.score_summary(stored), "run_day anomaly_ratio std_score p95_score", *summary)
-    bins = [("all", 0, 1), ("all", 0.5, 2), ("anomaly", 0.5, 0), ("anomaly", 1, 1), ("normal", -0.5, 0), ("normal", 0, 1)]
+    bins = [
+        ("all", 0, 1), ("all", 0.5, 2), ("anomaly", 0.5, 0), ("anomaly", 1, 1), ("normal", -0.5, 0), ("normal", 0, 1)
+    ]
     assert_rows(scores.score_histogram(stored, 2, 2), "score_group bin_low score_count", *bins)
 
 
@@ -217,7 +265,9 @@ def test_a_falling_line_stops_at_zero_but_a_cash_flow_does_not(spark):
 def test_forecast_errors_skip_unusable_points(spark):
     points = [("a", 2.0, 1.0), ("a", 4.0, 7.0), ("a", math.nan, 1.0), ("flat", 0.0, 0.0), ("none", None, 1.0)]
     assert_rows(
-        trends.forecast_accuracy(listed(spark, schemas.FORECAST_POINTS, "run_id actual predicted", *points), ["run_id"]),
+        trends.forecast_accuracy(
+            listed(spark, schemas.FORECAST_POINTS, "run_id actual predicted", *points), ["run_id"]
+        ),
         "run_id skipped_count mape rmse mae r2",
         ("a", 1, 62.5, 5**0.5, 2, -4.0),
         ("flat", 0, 0, 0, 0, None),
