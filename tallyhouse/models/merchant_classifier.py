@@ -41,18 +41,31 @@ def with_learned_category(transactions: DataFrame) -> DataFrame:
     if len(labels) < 2:
         predicted = F.lit(labels[0] if labels else CURATION_RULES.fallback)
     else:
-        size = F.signum("amount") * F.log1p(F.abs("amount"))
         rows = attach(rows, _label_shares(shops, labels), _SHOP, "tx_id")
-        rows = rows.withColumn("features", array_to_vector(F.array_append("shares", size)))
-        label = (F.array_position(F.lit(labels), F.col("rule_category")) - 1).alias("label")
-        training = rows.where(~is_open).select("features", label).coalesce(task_count(rows.sparkSession, examples))
-        regression = LogisticRegression(maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=REGULARIZATION)
-        rows = regression.fit(materialize(training)).transform(rows)
-        predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
+        predicted = _fit(rows.where(~is_open).coalesce(task_count(rows.sparkSession, examples)), labels)
     category = F.when(is_open, predicted).otherwise(F.col("rule_category"))
     return rows.select(*transactions.columns, "rule_category", category.alias("category"))
 
 
+def _fit(examples: DataFrame, labels: Sequence[str]) -> Column:
+    """The label with the highest score under the regression on these examples, as a plain expression."""
+    features = [
+        *(F.col("shares")[index] for index in range(len(labels))), F.signum("amount") * F.log1p(F.abs("amount"))
+    ]
+    label = F.array_position(F.lit(labels), F.col("rule_category")) - 1
+    training = materialize(examples.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label")))
+    regression = LogisticRegression(
+        family="multinomial", maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=REGULARIZATION
+    )
+    model = regression.fit(training)
+    scores = [
+        sum(feature * weight for feature, weight in zip(features, weights)) + intercept
+        for weights, intercept in zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector.tolist())
+    ]
+    rivals = [F.struct(score.alias("score"), F.lit(name).alias("label")) for score, name in zip(scores, labels)]
+    return F.greatest(*rivals)["label"]
+
+
 def _name_parts() -> Column:
     """From the most general to the most telling: last word, first word, name without branch number, name."""
     chain = F.trim(F.translate("name", "0123456789", ""))
