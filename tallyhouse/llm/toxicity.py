@@ -105,7 +105,10 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, prior_documents: float = PRIOR_DOCUMENTS, lexicon_words: int = LEXICON_WORDS
+    documents: DataFrame,
+    labels: DataFrame,
+    prior_documents: float = PRIOR_DOCUMENTS,
+    lexicon_words: int = LEXICON_WORDS,
 ) -> ToxicityModel:
     """Learn from all documents whose ``doc_id`` has a ``toxic`` label of 0 or 1; toxic wins if it has both.
 
