@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import literal_rows
 from tallyhouse.operators.selection import having
