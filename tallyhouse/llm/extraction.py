@@ -172,18 +172,18 @@ def _vary(rows: np.ndarray, random: np.random.Generator) -> np.ndarray:
     if kind < 0.25:
         # No telling markup: only the text and its context are left.
         rows[:, :_WORDS] = 0
-    elif kind < 0.85 and rows[0, _IN_ARTICLE]:
+    elif kind < 0.35:
+        # Marked furniture, but no marked article.
+        rows[:, _FURNITURE + 1 : _WORDS] = 0
+    elif kind < 0.95 and rows[0, _IN_ARTICLE]:
         # Any text under any names and in any order, furniture inside the article, and unmarked blocks outside it.
         for first, end in ((_FURNITURE + 1, _IN_ARTICLE), (_WORDS, _WIDTH)):
             rows[:, first:end] = random.permutation(rows[:, first:end])
         rows[random.random(len(rows)) < 0.15, _FURNITURE] = 1
         rows[(random.random(len(rows)) < 0.3) & (rows[:, _IN_ARTICLE] < 0), _FURNITURE] = 0
         rows[:, -1] *= 1 - rows[:, _FURNITURE]
-        rows = random.permutation(rows) if kind < 0.55 else np.roll(rows, random.integers(len(rows)), axis=0)
+        rows = random.permutation(rows) if kind < 0.65 else np.roll(rows, random.integers(len(rows)), axis=0)
         rows = rows[: random.integers(len(rows)) + 1]
-    elif kind < 0.95:
-        # Marked furniture, but no marked article.
-        rows[:, _FURNITURE + 1 : _WORDS] = 0
     # Names that the network has never met, on the whole page and on single blocks.
     names = rows[:, MARK_BITS:_IN_ARTICLE]
     names[(random.random(names.shape[1]) < 0.1 * random.random()) | (random.random(names.shape, np.float32) < 0.02)] = 1

@@ -22,7 +22,8 @@ from tallyhouse.session import fixed_partitions
 RELAXATION = 1.5
 SHARD_BYTES = 8 * 1024**2
 
-_QUERIES_PER_SEARCH = 4096
+# Bounds a search's candidates even if all of a shard's vectors tie.
+_QUERIES_PER_SEARCH = 512
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm.batches import Columns, annotate, run_heads
 from tallyhouse.llm.words import Words, mix, window_hashes
 
+# Bounds the memory that a very long text takes.
+_RANKS_AT_ONCE = 2**20
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -48,12 +51,13 @@ class OrderMinHash:
         sampled = np.zeros((len(texts), self.sketches, self.samples), np.uint64)
         digests, sizes = [], []
         for row, shingles in enumerate(self.shingles(texts)):
-            ranks = np.multiply.outer(permutations, label_occurrences(shingles))
-            least = []
-            for _ in range(min(self.samples, len(shingles))):
-                least.append(ranks.argmin(axis=1))
-                ranks[np.arange(self.sketches), least[-1]] = 2**64 - 1
-            sampled[row, :, : len(least)] = shingles[np.sort(least, axis=0)].T
+            together = max(_RANKS_AT_ONCE // len(shingles), 1)
+            labelled = label_occurrences(shingles)
+            for first in range(0, self.sketches, together):
+                places = _least_places(
+                    np.multiply.outer(permutations[first : first + together], labelled), self.samples
+                )
+                sampled[row, first : first + together, : len(places)] = shingles[places].T
             digests.append(hashlib.blake2b(shingles, digest_size=16).digest())
             sizes.append(len(shingles))
 
@@ -63,6 +67,15 @@ class OrderMinHash:
         return [digests, sizes, list(sketches.view(np.int64))]
 
 
+def _least_places(ranks: np.ndarray, count: int) -> np.ndarray:
+    """A column for each row of ``ranks``, with the places of its ``count`` least in ascending order."""
+    places = []
+    for _ in range(min(count, ranks.shape[1])):
+        places.append(ranks.argmin(axis=1))
+        ranks[np.arange(len(ranks)), places[-1]] = 2**64 - 1
+    return np.sort(places, axis=0)
+
+
 def label_occurrences(shingles: np.ndarray) -> np.ndarray:
     """Give each repeat of a shingle a hash of its own, by the number of times that it occurred before."""
     if run_heads(np.sort(shingles)).all():

@@ -16,6 +16,7 @@ from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.queries import corpus_table, packing_plan, toxicity_model
 from tallyhouse.llm.substrings import remove_duplicate_spans
 from tallyhouse.session import scratch_folder
+from tallyhouse.sources.files import remove_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -54,10 +55,12 @@ def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def run_stages(spark: SparkSession, stages: Iterable[tuple[str, Stage]], data_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written to the shared folder and read from there."""
-    docs = corpus_table(spark, data_dir, "documents")
+    """Apply the stages to the documents. Each result is kept in the shared folder until the next is written."""
+    docs, earlier = corpus_table(spark, data_dir, "documents"), None
     for name, stage in stages:
         result, location = stage(spark, docs, data_dir), scratch_folder(spark, name)
         result.write.parquet(location)
-        docs = spark.read.schema(result.schema).parquet(location)
+        if earlier:
+            remove_folder(spark, earlier)
+        docs, earlier = spark.read.schema(result.schema).parquet(location), location
     return docs
