@@ -65,7 +65,8 @@ def format_conversations(
 
     Turns are ordered by ``turn``, nulls last, then by role and content; repeated rows are all kept. A null role or
     text is empty, and texts may be of any length. Rows without a ``conv_id`` form one conversation. A part of an
-    unknown type counts as its text, and a null part is skipped. Other columns are not read.
+    unknown type counts as its text, and a null part is skipped. Other columns, and ``parts`` of another type, are
+    not read.
     """
 
     def render(batches: Batches) -> Iterator[Columns]:
@@ -83,13 +84,14 @@ def format_conversations(
         if sections:
             yield list(zip(*sections))
 
+    has_parts = dict(turns.dtypes).get("parts", "").startswith("array<struct<")
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(2**63 - 1)).alias("section"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         (F.coalesce("text", F.lit("")) if "text" in turns.columns else F.lit("")).alias("text"),
-        (F.col("parts") if "parts" in turns.columns else F.lit(None).cast(PARTS)).alias("parts"),
+        (F.col("parts") if has_parts else F.lit(None).cast(PARTS)).alias("parts"),
     )
     order = ["conv_id", "section", F.asc_nulls_last("turn"), "role", "text", "parts"]
     return map_batches(rows.repartition("conv_id", "section").sortWithinPartitions(*order), render, _FORMATTED)

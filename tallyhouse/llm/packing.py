@@ -62,10 +62,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int =
     pieces, size = measure(pieces.drop("sequence_id", "offset"), F.count("*"))
     shards = max(math.ceil(size / shard_pieces), 1)
     rows = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
-    ordered = rows.repartition(shards, "shard").sortWithinPartitions(
-        "shard", F.desc("length"), "doc_id", "piece", F.xxhash64("row")
-    )
+    # Spark cannot hash maps.
+    draw = F.xxhash64(*(F.col("row")[name] for name, kind in pieces.dtypes if "map<" not in kind))
+    dealt = rows.withColumn("shard", F.pmod(draw, F.lit(shards))).repartition(shards, "shard")
+    ordered = dealt.sortWithinPartitions("shard", F.desc("length"), "doc_id", "piece", draw)
 
     def place(batches: Batches) -> Iterator[Columns]:
         packer, current = None, None

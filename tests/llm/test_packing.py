@@ -100,7 +100,7 @@ def test_documents_come_back_whole_from_their_sequences_whatever_the_order(spark
 def test_odd_pieces(spark, encoder):
     rows = [(1, 0, 4), (1, 0, 4), (None, None, 2), (2, 0, None), (3, 0, 0), (4, 0, 11)]
     given = with_clashing_columns(table(spark, "doc_id long, piece int, length long", rows), "shard", "row", "offset")
-    found = values(pack_pieces(given, 10), "doc_id", "offset", "shard")
+    found = values(pack_pieces(given.selectExpr("*", "map(1, 2) AS tags"), 10), "doc_id", "offset", "shard")
     assert [row[:2] for row in found] == [(None, 8), (1, 0), (1, 4), (2, None), (3, None), (4, None)]
     assert {row[2] for row in found} == {"shard"}
     assert pack_pieces(cut_pieces(documents(spark, []), encoder, 2)).collect() == []
