@@ -59,8 +59,8 @@ def prepare_features(
     transactions: DataFrame, features: FeatureSet = FEATURE_SETS["full"]
 ) -> tuple[DataFrame, FeatureScaling]:
     """The features, computed once for the several passes of training, and their statistics."""
-    rows = materialize(features.compute(transactions))
-    return rows, FeatureScaling.fit(rows, features.columns)
+    rows, *figures = measure(features.compute(transactions), *FeatureScaling.aggregates(features.columns))
+    return rows, FeatureScaling.of(features.columns, *figures)
 
 
 def scale_features(transactions: DataFrame, store: ModelStore, name: str = "feature_scaling") -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.functions.stats import population_std
 from tallyhouse.models.base import SavedModel
 from tallyhouse.models.scaling import FeatureScaling
 from tallyhouse.plans.quantiles import exact_quantiles
-from tallyhouse.session import materialize
+from tallyhouse.session import measure
 
 
 @dataclass(frozen=True)
@@ -44,19 +44,19 @@ class Detector(SavedModel, ABC):
 
         Returns the finished detector and the flagged rows, which are scored only once.
         """
-        scores = materialize(self.scores(features, keep))
-        (threshold,) = score_thresholds(scores, [contamination])
+        scores, size = measure(self.scores(features, keep), F.count("*"))
+        (threshold,) = score_thresholds(scores, size, [contamination])
         detector = replace(self, threshold=threshold)
         return detector, detector.flag(scores)
 
 
-def score_thresholds(scores: DataFrame, contaminations: Sequence[float]) -> list[float]:
-    """For each contamination, the score that this share of the rows exceeds.
+def score_thresholds(scores: DataFrame, size: int, contaminations: Sequence[float]) -> list[float]:
+    """For each contamination, the score that this share of the ``size`` rows exceeds.
 
     The quantiles are exact. A sketch would depend on the order of merging and change between runs.
     """
     quantiles = {f"threshold_{index}": 1 - share for index, share in enumerate(contaminations)}
-    return list(exact_quantiles(scores, [], "anomaly_score", quantiles).first())
+    return list(exact_quantiles(scores, [], "anomaly_score", quantiles, row_count=size).first())
 
 
 def detection_metrics(flagged: DataFrame) -> dict[str, float]:
@@ -77,14 +77,14 @@ def contamination_outcomes(
     detector: Detector, features: DataFrame, contaminations: Sequence[float]
 ) -> DataFrame:
     """The threshold and the number of flagged rows for each contamination, from scoring the rows once."""
-    scores, score = materialize(detector.scores(features)), F.col("anomaly_score")
+    (scores, size), score = measure(detector.scores(features), F.count("*")), F.col("anomaly_score")
     outcomes = [
         F.struct(
             F.lit(contamination).alias("contamination"),
             F.lit(threshold).alias("threshold"),
             F.count_if(score > threshold).alias("anomalies_detected"),
         )
-        for contamination, threshold in zip(contaminations, score_thresholds(scores, contaminations))
+        for contamination, threshold in zip(contaminations, score_thresholds(scores, size, contaminations))
     ]
     return (
         scores.agg(

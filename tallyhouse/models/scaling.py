@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import NotEnoughDataError
 from tallyhouse.models.base import SavedModel
 
+_STATISTICS = ("avg", "stddev_pop", "min", "max")
+
 
 @dataclass(frozen=True)
 class FeatureScaling(SavedModel):
@@ -25,14 +27,19 @@ class FeatureScaling(SavedModel):
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> FeatureScaling:
-        # One group per feature keeps the aggregate narrow enough for whole-stage code generation.
-        cells = rows.select(F.posexplode(F.array(*[F.col(name).cast("double") for name in features])))
-        statistics = [statistic("col") for statistic in (F.count, F.avg, F.stddev_pop, F.min, F.max)]
-        by_feature = sorted(cells.groupBy("pos").agg(*statistics).collect())
-        if not by_feature:
+        return cls.of(features, *rows.agg(*cls.aggregates(features)).first())
+
+    @staticmethod
+    def aggregates(features: Sequence[str]) -> list[Column]:
+        """What :meth:`of` needs. They can be observed while the rows are stored, which saves a pass."""
+        statistics = [", ".join(f"{statistic}(double({name}))" for name in features) for statistic in _STATISTICS]
+        return [F.count("*"), *(F.expr(f"array({each_feature})") for each_feature in statistics)]
+
+    @classmethod
+    def of(cls, features: Sequence[str], row_count: int, *figures: Sequence[float]) -> FeatureScaling:
+        if not row_count:
             raise NotEnoughDataError("There are no transactions with a time and an amount")
-        _, counts, *figures = map(list, zip(*by_feature))
-        return cls(list(features), counts[0], *figures)
+        return cls(list(features), row_count, *map(list, figures))
 
     def standardized(self) -> list[Column]:
         """Each feature less its mean, in population standard deviations."""

@@ -16,10 +16,9 @@ from tallyhouse.functions.dates import is_weekend, period_start
 from tallyhouse.functions.stats import clamp, highest, lowest, mean, or_zero, percent, ratio, sample_std, total
 from tallyhouse.operators.anomalies import Z_LIMIT, daily_z_score, z_score
 from tallyhouse.operators.selection import having, usable
-from tallyhouse.plans.lookups import attach
+from tallyhouse.plans.lookups import attach, weigh
 from tallyhouse.plans.quantiles import exact_quantiles
 from tallyhouse.plans.ranking import top_rows
-from tallyhouse.session import materialize
 
 HEALTH_COMPONENTS = ("consistency", "diversification", "weekend_control", "transaction_balance")
 
@@ -166,12 +165,12 @@ def risk_profile(transactions: DataFrame, months: DataFrame | None = None) -> Da
     A caller that has the :func:`account_months` at hand saves a third.
     """
     rows = account_rows(transactions)
-    standards = materialize(rows.groupBy("account_id").agg(*amount_figures()).drop("volatility"))
+    standards, are_few = weigh(rows.groupBy("account_id").agg(*amount_figures()).drop("volatility"))
     amount, count = F.col("amount"), F.col("transaction_count")
     is_large = amount * count > F.col("total_amount") * LARGE_MULTIPLE
     is_unusual = F.abs(z_score(amount, F.col("avg_transaction"), F.col("std_dev"))) > Z_LIMIT
     outliers = (
-        attach(rows.select("account_id", "tx_id", "tx_time", "amount"), standards, ["account_id"], "tx_id")
+        attach(rows, standards, ["account_id"], "tx_id", is_small=are_few)
         .groupBy("account_id", period_start("day"))
         .agg(
             F.sum(amount).alias("total_amount"),

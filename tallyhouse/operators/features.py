@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.categories import MODEL_LABELS
 from tallyhouse.functions.dates import is_weekend, period_start
 from tallyhouse.functions.stats import mean, or_zero, ratio, sample_std
-from tallyhouse.operators.selection import having, usable
-from tallyhouse.plans.lookups import attach
+from tallyhouse.operators.selection import usable
+from tallyhouse.plans.lookups import attach, weigh
 from tallyhouse.plans.slices import Slices
 from tallyhouse.plans.time_windows import MICROSECOND, with_sums_nearby
 
@@ -84,7 +84,8 @@ def anomaly_features(transactions: DataFrame, keep: Sequence[str] = ()) -> DataF
     """
     needed = dict.fromkeys(["tx_time", "tx_id", "amount", "merchant", *keep])
     rows = usable(transactions).select(*needed, MODEL_LABELS.category().alias("label"))
-    slices = Slices(rows, [], ["tx_time", "tx_id"], lookback=ROLLING_ROWS - 1)
+    merchants, are_few, size = weigh(_frequencies(rows, "merchant"), F.sum("merchant_frequency"))
+    slices = Slices(rows, [], ["tx_time", "tx_id"], lookback=ROLLING_ROWS - 1, size=size or 0)
     recent = slices.window().rowsBetween(1 - ROLLING_ROWS, 0)
     cents = (F.col("amount") * 100).cast("double")
     rolled = slices.sliding(
@@ -97,7 +98,8 @@ def anomaly_features(transactions: DataFrame, keep: Sequence[str] = ()) -> DataF
     )
     indicators = {f"category_{name}": (F.col("label") == name).cast("int") for name in MODEL_LABELS.categories}
     return (
-        _with_frequency(rolled, rows, "merchant")
+        attach(rolled, merchants, ["merchant"], "tx_id", skewed_like=rows, is_small=are_few)
+        .fillna({"merchant_frequency": 0})
         .withColumns(
             {
                 "amount_abs": F.abs("amount"),
@@ -136,14 +138,13 @@ def _with_context(transactions: DataFrame) -> DataFrame:
         after=timedelta(0),
     )
     average = ratio(F.col("amount_7d"), F.col("rows_7d"))
-    return _with_frequency(rolled, rows, "category").withColumn("rolling_avg_7d", average)
+    counted = attach(rolled, _frequencies(rows, "category"), ["category"], "tx_id", skewed_like=rows)
+    return counted.fillna({"category_frequency": 0}).withColumn("rolling_avg_7d", average)
 
 
-def _with_frequency(rows: DataFrame, population: DataFrame, column: str) -> DataFrame:
-    """Add ``<column>_frequency``: how often the row's value occurs in ``population``; 0 for null."""
-    name = f"{column}_frequency"
-    counts = having(population, column).groupBy(column).agg(F.count("*").alias(name))
-    return attach(rows, counts, [column], "tx_id", skewed_like=population).fillna({name: 0})
+def _frequencies(rows: DataFrame, column: str) -> DataFrame:
+    """How often each value occurs, as ``<column>_frequency``. The count of nulls joins to no row."""
+    return rows.groupBy(column).agg(F.count("*").alias(f"{column}_frequency"))
 
 
 def daily_features(transactions: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampType
 
@@ -32,14 +33,17 @@ def attach(
     spread_by: str,
     how: str = "left",
     skewed_like: DataFrame | None = None,
+    is_small: bool | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has one row per key. ``how`` is left, inner, semi or anti.
 
     The lookup is computed once and measured. A small one is broadcast, and the rows are not shuffled at
     all. A large one is joined with salt: the rows of a frequent key are spread over several tasks by the
     column ``spread_by``. A stream cannot be sampled, so it names a table that is ``skewed_like`` it.
+    A caller that got the lookup from :func:`weigh` passes on whether it ``is_small``.
     """
-    lookup, is_small = weigh(lookup)
+    if is_small is None:
+        lookup, is_small = weigh(lookup)
     if is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how, skewed_like)
@@ -95,13 +99,13 @@ def outer_join(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(changes), key, "left").unionByName(unknown, allowMissingColumns=True)
 
 
-def weigh(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize ``table``, and tell whether it is small enough to broadcast."""
+def weigh(table: DataFrame, *aggregates: Column) -> tuple[DataFrame, bool, *tuple[Any, ...]]:
+    """Materialize ``table``, and tell whether it is small enough to broadcast, and any further ``aggregates``."""
     fixed_width = (NumericType, DateType, TimestampType)
     texts = [F.col(field.name).cast("string") for field in table.schema if not isinstance(field.dataType, fixed_width)]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + (_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
-    table, size = measure(table, F.sum(row_bytes))
-    return table, (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))
+    table, size, *figures = measure(table, F.sum(row_bytes), *aggregates)
+    return table, (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_BYTES, str(64 * 1024**2))), *figures
 
 
 def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

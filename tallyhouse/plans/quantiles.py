@@ -25,14 +25,23 @@ _NARROWING = _STEPS / (2 * _SAFETY_STEPS + 2)
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], *others: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    *others: Column,
+    row_count: int | None = None,
 ) -> DataFrame:
     """One row per group with the aggregates ``others`` and the linearly interpolated ``quantiles``.
 
-    The values must be finite or null, and nulls are skipped.
+    The values must be finite or null, and nulls are skipped. Without keys, a known ``row_count`` saves a pass.
     """
     rows, limit = rows.withColumn("_number", F.col(value).cast("double")), few_rows(rows.sparkSession)
-    large, size = measure(large_groups(rows, keys, limit), F.max("estimated_rows"))
+    if keys or row_count is None:
+        large, size = measure(large_groups(rows, keys, limit), F.max("estimated_rows"))
+    else:
+        # All rows are one group, which needs a row but has no key to put in it.
+        large, size = rows.sparkSession.sql("VALUES (0)"), row_count if row_count > limit else None
 
     def with_brackets(brackets: DataFrame, how: str) -> DataFrame:
         if keys:

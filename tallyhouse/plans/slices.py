@@ -21,19 +21,22 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 class Slices:
-    """The groups of ``keys`` in ``rows``, each sorted by ``order``. Creating it counts and samples the rows.
+    """The groups of ``keys`` in ``rows``, each sorted by ``order``. Creating it samples the rows.
 
+    They are also counted, unless their ``size`` is given.
     Rows that are equal in ``order`` stay together, so it should end in a column that tells rows apart.
     The rows are read more than once: materialize them first if they are costly to compute.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0, size: int | None = None
+    ):
         self._rows = rows
         self._keys = list(keys)
         self._order = list(order)
         self._position = F.struct(*keys, *order)
         self._position_type = rows.select(*keys, *order).schema.toNullable()
-        size = rows.count()
+        size = rows.count() if size is None else size
         self._tasks = task_count(rows.sparkSession, size)
         self._cuts = self._sample_cuts(size / self._tasks, lookback) if self._tasks > 1 else []
 
