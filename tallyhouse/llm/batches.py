@@ -18,17 +18,29 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 # Arrays over the words of this much text stay in the processor's cache.
 SLICE_BYTES = 2**19
 
+# Spark sizes batches for narrow rows. Several copies of each stay outside the heap, in the JVM and in Python.
+BATCH_BYTES = 4 * 1024**2
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields plain columns, which are converted to the types of ``schema``."""
+    """``mapInArrow`` for a function that yields plain columns, which are converted to the types of ``schema``.
+
+    Unless the session has a limit of its own on the bytes of an Arrow batch, it is given ``BATCH_BYTES``.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema.toNullable())
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch([_as_array(*pair) for pair in zip(columns, fields.types, strict=True)], schema=fields)
+        # A worker outlives its task, and both allocators would keep what it has freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema.toNullable())
 

@@ -24,7 +24,7 @@ from tallyhouse.plans.lookups import attach
 from tallyhouse.session import materialize
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 8 * 1024**2
+SHARD_BYTES = 2 * 1024**2
 BENCHMARK_BYTES = 8 * 1024**2
 
 _MATCHES = "array<struct<start: long, length: long, item_id: string, item_start: long>>"
