@@ -68,17 +68,11 @@ class DailyEtl:
         return self.output_counts()
 
     def land(self) -> None:
-        """Append the rows of new deliveries. The very first batch is written even if it is empty."""
-        telling = [name for name in DELIVERY_COLUMNS if name in self._feed.columns]
-        delivery = F.to_json(F.struct(*telling)).alias("delivery")
-        new, landed = self._feed, self._last_batch()
-        if landed:
-            # Each landing first lists the deliveries of the one before, so no stop can leave any unlisted.
-            self._deliveries.add_batch(self.processed.read_label(landed).select(delivery).distinct(), landed)
-            new = attach(new.select("*", delivery), self._deliveries.read(), ["delivery"], "row_id", "anti")
+        """Append the rows that have not been landed. The very first batch is written even if it is empty."""
+        landed = self._last_batch()
+        new = self._not_landed(landed) if landed else self._feed
         if not landed or not new.isEmpty():
-            rows = as_processed(new.drop("delivery")).withColumn("batch_no", F.lit(landed + 1))
-            self.processed.append(rows, landed + 1)
+            self.processed.append(as_processed(new).withColumn("batch_no", F.lit(landed + 1)), landed + 1)
 
     def curate(self) -> None:
         batches = range(self._last_finished(self.curate) + 1, self._last_batch() + 1)
@@ -126,6 +120,20 @@ class DailyEtl:
         ]
         return reduce(DataFrame.unionByName, counts)
 
+    def _not_landed(self, last_batch: int) -> DataFrame:
+        """The feed's rows of unknown deliveries, and those outside the range of row ids that a known one had."""
+        telling = [name for name in DELIVERY_COLUMNS if name in self._feed.columns]
+        delivery = F.to_json(F.struct(*telling)).alias("delivery")
+        span = F.min("first_row").alias("first_row"), F.max("last_row").alias("last_row")
+        # Each landing first lists the deliveries of the one before, so no stop can leave any unlisted.
+        latest = self.processed.read_label(last_batch).withColumns(
+            dict.fromkeys(["first_row", "last_row"], F.col("row_id"))
+        )
+        self._deliveries.add_batch(latest.groupBy(delivery).agg(*span), last_batch)
+        known = self._deliveries.read().groupBy("delivery").agg(*span)
+        rows = attach(self._feed.select("*", delivery), known, ["delivery"], "row_id")
+        return rows.where("(row_id BETWEEN first_row AND last_row) IS NOT TRUE").select(*self._feed.columns)
+
     def _train(self, job: Callable[..., DataFrame], name: str, **settings: Any) -> None:
         """Too little data, as on the first day, is recorded as a failed run and does not stop the chain."""
         try:

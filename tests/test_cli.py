@@ -82,6 +82,16 @@ def test_ready_made_queries_are_listed_and_run_by_name(run):
     assert "no query 'other'" in run("query --name other --data-dir @", exit_code=1)
 
 
+def test_a_query_takes_filters_a_date_and_the_whole_book(spark, run, tmp_path):
+    scope = "--category food --max-amount 41 --as-of 2023-02-01 --whole-book"
+    run(f"query --name period_comparison --data-dir @ {scope} --save-to @compared")
+    compared = Table(spark, str(tmp_path / "compared")).read()
+    assert values(
+        compared, "account_id", "category", "current_amount", "previous_transactions"
+    ) == [("all", "food", 40, 30)]
+    assert "|remaining" in run("insights --transactions @ledger.parquet --today 2023-02-01 --budget 50")
+
+
 def test_a_model_trained_by_one_command_is_used_by_another(run):
     run("train-seasonal --transactions @ledger.parquet --models @models")
     assert "2023-02-12" in run("forecast --models @models --name seasonal --horizon 2")

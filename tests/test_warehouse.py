@@ -186,6 +186,11 @@ def test_faulty_sql_is_a_clear_error(spark, text):
         analytics_store.run_sql(spark, text, {"numbers": spark.range(1)})
 
 
+def test_a_bad_value_is_a_clear_error_too_if_the_rows_are_computed_at_once(spark):
+    with pytest.raises(QueryError, match="DIVIDE_BY_ZERO"):
+        analytics_store.run_sql(spark, "SELECT 1 / id FROM numbers", {"numbers": spark.range(1)}, eager=True)
+
+
 def test_a_run_appends_its_predictions_once_above_all_earlier_ids(spark, aside):
     rows = [transaction("2025-03-01", 1, mcc="4121") for _ in range(9)] + [transaction(None, 1)]
     predictions = rule_predictions(ledger(spark, [*rows, transaction("2025-03-01", 11, tx_id="odd")]))
