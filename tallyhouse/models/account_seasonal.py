@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.seasonal import BENDS, BENDS_WITHIN, HARMONICS, INTERVAL_WIDTH, penalties, with_interval
+from tallyhouse.models.seasonal import BENDS, BENDS_WITHIN, HARMONICS, INTERVAL_WIDTH, bending, penalties, with_interval
 from tallyhouse.operators.series import account_series
 from tallyhouse.schemas import TOTAL
 
@@ -50,17 +50,22 @@ def account_season_paths(models: DataFrame, horizon: int) -> DataFrame:
 
         return pd.concat(of_each_length()).sort_index()
 
-    days, day = F.size("totals"), F.col("day")
-    dated = models.withColumn("path", F.pandas_udf(paths, "array<double>")(days, "weights"))
-    dated = dated.select("*", F.posexplode("path").alias("day", "yhat"))
-    return with_interval(dated, F.col("margin"), F.col("weights"), days, day - (days - 1)).select(
-        "account_id",
-        F.date_add("first_date", day).alias("ds"),
-        F.get("totals", day).alias("actual"),
-        "yhat",
-        "yhat_lower",
-        "yhat_upper",
+    # What all days share is reduced to single numbers first, or every row would carry its account's arrays.
+    days, day = F.col("days"), F.col("day")
+    shared = {"days": F.size("totals"), "bent": bending(F.col("weights"))}
+    dated = (
+        models.withColumns({**shared, "yhat": F.pandas_udf(paths, "array<double>")(shared["days"], "weights")})
+        .select(
+            "account_id",
+            "first_date",
+            "margin",
+            *shared,
+            F.posexplode(F.arrays_zip("totals", "yhat")).alias("day", "on"),
+        )
+        .withColumns({"ds": F.date_add("first_date", day), "actual": F.col("on.totals"), "yhat": F.col("on.yhat")})
     )
+    bounded = with_interval(dated, F.col("margin"), F.col("bent"), days, day - (days - 1))
+    return bounded.select("account_id", "ds", "actual", "yhat", "yhat_lower", "yhat_upper")
 
 
 def _terms(history_days: int, days: int) -> np.ndarray:

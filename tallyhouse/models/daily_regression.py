@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import combinations_with_replacement
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from tallyhouse.functions.stats import ratio
 from tallyhouse.functions.vectors import dot
 from tallyhouse.models.base import SavedModel
 from tallyhouse.models.least_squares import fit_least_squares
+from tallyhouse.models.regression_forest import forest_predictions
 from tallyhouse.operators.series import dates_after
 from tallyhouse.operators.spending import daily_totals
 from tallyhouse.operators.trends import HORIZON_DAYS
@@ -27,9 +26,6 @@ TRAIN_PERCENT = 80
 ENSEMBLE_MIN_DAYS = 14
 ENSEMBLE_BAND_ABOVE_DAYS = 20
 
-# Thirty is the greatest depth that MLlib allows.
-ENSEMBLE_FOREST = {"numTrees": 100, "maxDepth": 30, "featureSubsetStrategy": "all", "seed": 42}
-
 
 def training_days(transactions: DataFrame) -> DataFrame:
     """The dates that have transactions, with ``FEATURES``. The latest fifth has ``data_split`` test."""
@@ -81,29 +77,24 @@ def ensemble_forecast(transactions: DataFrame, horizon: int = HORIZON_DAYS) -> D
     days, count, first, last = measure(days, F.count("*"), F.min("tx_date"), F.max("tx_date"))
     if count < ENSEMBLE_MIN_DAYS:
         raise NotEnoughDataError(f"There are {count} days with spending, but {ENSEMBLE_MIN_DAYS} are needed")
-    history = _with_calendar_terms(days, "tx_date", first)
-
-    def fit_forest(rows: DataFrame) -> RandomForestRegressionModel:
-        # With a bin for every day, a tree can split between any two.
-        return RandomForestRegressor(labelCol="total_amount", maxBins=count, **ENSEMBLE_FOREST).fit(rows)
+    history = _with_calendar_terms(days.withColumnRenamed("tx_date", "ds"), first)
+    future = _with_calendar_terms(dates_after(spark, last, horizon), first)
+    total = F.col("total_amount")
 
     def held_out_error() -> float | None:
         if count <= ENSEMBLE_BAND_ABOVE_DAYS:
             return None
-        earlier_forest = fit_forest(history.where("data_split = 'train'"))
-        tested = earlier_forest.transform(history.where("data_split = 'test'"))
-        return tested.agg(F.avg(F.abs(F.col("total_amount") - F.col("prediction")))).first()[0]
-
-    weights, forest, error = concurrently(
-        spark,
-        lambda: fit_least_squares(history, F.col("quadratic_terms"), F.col("total_amount")),
-        lambda: fit_forest(history),
-        held_out_error,
+        tested = forest_predictions(history.withColumn("target", F.when(F.col("data_split") == "train", total)))
+        return history.join(tested, "ds").agg(F.avg(F.abs(total - F.col("prediction")))).first()[0]
+
+    weights, error = concurrently(
+        spark, lambda: fit_least_squares(history, F.col("quadratic_terms"), total), held_out_error
     )
+    votes = forest_predictions(history.withColumn("target", total).unionByName(future, allowMissingColumns=True))
     quadratic, by_forest = dot(F.col("quadratic_terms"), F.lit(weights)), F.col("prediction")
     zero, margin = F.lit(0.0), F.lit(error).cast("double")
     predicted = F.greatest((quadratic + by_forest) / 2, zero)
-    return forest.transform(_with_calendar_terms(dates_after(spark, last, horizon), "ds", first)).select(
+    return future.join(votes, "ds").select(
         F.col("ds").alias("forecast_date"),
         F.greatest(quadratic, zero).alias("polynomial_pred"),
         F.greatest(by_forest, zero).alias("rf_pred"),
@@ -113,10 +104,8 @@ def ensemble_forecast(transactions: DataFrame, horizon: int = HORIZON_DAYS) -> D
     )
 
 
-def _with_calendar_terms(days: DataFrame, day: str, first: date) -> DataFrame:
-    calendar = (F.datediff(day, F.lit(first)), F.weekday(day), F.dayofmonth(day), F.month(day))
+def _with_calendar_terms(days: DataFrame, first: date) -> DataFrame:
+    calendar = (F.datediff("ds", F.lit(first)), F.weekday("ds"), F.dayofmonth("ds"), F.month("ds"))
     predictors = [predictor.cast("double") for predictor in calendar]
     products = [a * b for a, b in combinations_with_replacement([F.lit(1.0), *predictors], 2)]
-    return days.withColumns(
-        {"features": array_to_vector(F.array(*predictors)), "quadratic_terms": F.array(*products)}
-    )
+    return days.withColumns({"features": F.array(*predictors), "quadratic_terms": F.array(*products)})

@@ -56,16 +56,20 @@ def penalties(days: int, wave_unit: float = 1.0) -> list[float]:
     return [0.0, 0.0, *[BEND_PENALTY] * BENDS, *(wave_unit * (WAVE_PENALTY + penalty) for penalty in unproven)]
 
 
-def with_interval(
-    rows: DataFrame, margin: Column, trend_weights: Column, days: Column, days_ahead: Column
-) -> DataFrame:
+def bending(trend_weights: Column) -> Column:
+    """The sum of the squared changes of slope, from weights that begin with those of the trend."""
+    bends = F.slice(trend_weights, 3, BENDS)
+    return dot(bends, bends)
+
+
+def with_interval(rows: DataFrame, margin: Column, bent: Column, days: Column, days_ahead: Column) -> DataFrame:
     """Add ``yhat_lower`` and ``yhat_upper``, which lie ``margin`` from ``yhat`` in the history and widen after it.
 
-    The fitted slope is uncertain, and the trend may go on to bend as often and as much as it has done.
+    The fitted slope is uncertain, and the trend may go on to bend as often and as much as it has ``bent``.
     """
-    ahead, bends = F.greatest(days_ahead, F.lit(0)) / days, F.slice(trend_weights, 3, BENDS)
+    ahead = F.greatest(days_ahead, F.lit(0)) / days
     by_slope = margin**2 * 12 * ahead * (1 + ahead) / days
-    by_bends = Z_80_PERCENT**2 * dot(bends, bends) * ahead**3 / 3
+    by_bends = Z_80_PERCENT**2 * bent * ahead**3 / 3
     reach = F.when(ahead > 0, F.sqrt(margin**2 + by_slope + by_bends)).otherwise(margin)
     return rows.withColumns({"yhat_lower": F.col("yhat") - reach, "yhat_upper": F.col("yhat") + reach})
 
@@ -113,8 +117,8 @@ class SeasonalModel(SavedModel):
 
     def predict(self, dates: DataFrame) -> DataFrame:
         """Add ``yhat``, ``yhat_lower`` and ``yhat_upper`` for each date ``ds``."""
-        figures = F.lit(self.margin), literal(self.trend_weights), F.lit(self.days), self._day_no() - (self.days - 1)
-        return with_interval(dates.withColumn("yhat", self._value()), *figures)
+        figures = F.lit(self.margin), bending(literal(self.trend_weights)), F.lit(self.days)
+        return with_interval(dates.withColumn("yhat", self._value()), *figures, self._day_no() - (self.days - 1))
 
     def forecast(self, spark: SparkSession, horizon: int) -> DataFrame:
         """:meth:`predict` for the ``horizon`` dates after the training series."""
