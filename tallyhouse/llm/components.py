@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.lookups import salted_join, weigh
+from tallyhouse.plans.balance import task_count
+from tallyhouse.plans.lookups import attach, weigh
 from tallyhouse.session import measure
 
 
@@ -16,21 +17,20 @@ def component_roots(links: DataFrame) -> DataFrame:
     leaps to its least parent's least parent, and hands its other parents over to that parent. No step adds a
     link, and paths halve in length, until the links are stars.
     """
+    # Links are far fewer than the rows that the session's shuffles are sized for.
+    tasks = task_count(links.sparkSession, links.count())
     while True:
-        least, is_small = weigh(links.groupBy("node").agg(F.min("parent")))
+        links = links.coalesce(tasks)
+        least, is_small = weigh(links.groupBy("node").agg(F.min("parent")).coalesce(tasks))
         joined = links
-        for key, name in (("node", "least"), ("parent", "grandparent")):
-            if is_small:
-                joined = joined.join(F.broadcast(least.toDF(key, name)), key, "left")
-            else:
-                spread_by = "parent" if key == "node" else "node"
-                joined = salted_join(joined, least.toDF(key, name), [key], spread_by, skewed_like=links)
+        for key, other, name in (("node", "parent", "least"), ("parent", "node", "grandparent")):
+            joined = attach(joined, least.toDF(key, name), [key], other, skewed_like=links, is_small=is_small)
 
         is_least = F.col("parent") == F.col("least")
         ends = F.when(is_least, F.col("node")).otherwise(F.col("least")), F.coalesce("grandparent", "parent")
         moved = F.max(~is_least | F.col("grandparent").isNotNull()).alias("moved")
         stepped = joined.groupBy(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).agg(moved)
-        stepped, any_moved = measure(stepped, F.max("moved"))
+        stepped, any_moved = measure(stepped.coalesce(tasks), F.max("moved"))
         links = stepped.where("node != parent").drop("moved")
         if not any_moved:
             return links

@@ -63,12 +63,17 @@ def near_duplicate_classes(
     distinct = copied.where("doc_id = node").dropDuplicates(["doc_id", "digest"])
     members, most_parts = measure(_bucket_members(distinct, cell_texts), F.max("parts"))
 
+    is_crowded = (most_parts or 1) > 1
+    if is_crowded:
+        # The members' texts will be needed three times, so they are picked out of the corpus once.
+        texts = materialize(attach(texts, members.select("doc_id").distinct(), ["doc_id"], "text", "semi"))
+
     link = partial(_link_cells, texts, hasher, threshold)
     cells = members.select(
         "doc_id", F.col("doc_id").alias("class_id"), F.xxhash64("bucket", _part("parts")).alias("cell")
     )
     roots = component_roots(link(cells))
-    if (most_parts or 1) > 1:
+    if is_crowded:
         crowded = _with_class(members.where("parts > 1").withColumn("node", F.col("doc_id")), roots)
         contenders = _contenders(crowded, texts, hasher, threshold)
         roots = component_roots(roots.unionByName(link(_pair_blocks(contenders, cell_texts))))
@@ -104,24 +109,26 @@ def _part(parts: str) -> Column:
 def _bucket_members(sketched: DataFrame, cell_texts: int) -> DataFrame:
     """The members of the buckets with several texts, and into how many ``parts`` each bucket must be split."""
     room = F.ceil(F.col("size") / _SHINGLES_PER_TEXT).alias("room")
-    members = sketched.select("doc_id", room, F.explode("sketches").alias("bucket"))
+    members = sketched.select("doc_id", "size", room, F.explode("sketches").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("members"),
         F.min("doc_id").alias("first"),
+        F.min("size").alias("shortest"),
         F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
         F.ceil(F.sum("room") / cell_texts).alias("parts"),
     )
     # Near copies agree in many sketches, and one bucket does for all whole ones with the same members.
     if_split = F.when(F.col("parts") > 1, F.col("bucket"))
-    alike = buckets.where("members > 1").groupBy("first", "roster", "parts", if_split)
-    needed = alike.agg(F.min("bucket").alias("bucket")).select("bucket", "parts")
+    alike = buckets.where("members > 1").groupBy("first", "roster", "parts", "shortest", if_split)
+    needed = alike.agg(F.min("bucket").alias("bucket")).select("bucket", "parts", "shortest")
     return attach(members, needed, ["bucket"], "doc_id", "inner")
 
 
 def _contenders(members: DataFrame, texts: DataFrame, hasher: OrderMinHash, threshold: float) -> DataFrame:
-    """The members with enough shingles that also occur in other classes. No other can have a further link.
+    """The members that share enough shingles with other classes to match even their bucket's shortest text.
 
-    This empties the buckets that are crowded only because their texts share some boilerplate.
+    No other can have a further link. This empties the buckets that are crowded only because their texts share some
+    boilerplate, and strips a large group of the copies that were edited too much to belong to it.
     """
 
     def labelled(batch: pa.Array) -> Columns:
@@ -129,12 +136,13 @@ def _contenders(members: DataFrame, texts: DataFrame, hasher: OrderMinHash, thre
 
     crowded = attach(texts, members.select("doc_id", "class_id").distinct(), ["doc_id"], "text", "inner")
     crowded = materialize(annotate(crowded, "text", labelled, "shingles array<long>", keep_input=False))
-    shingles = crowded.select("doc_id", "class_id", F.size("shingles").alias("size"), "shingles")
-    shingles = shingles.select("doc_id", "class_id", "size", F.explode("shingles").alias("shingle"))
+    shingles = crowded.select("doc_id", "class_id", F.explode("shingles").alias("shingle"))
     contested = shingles.groupBy("shingle").agg((F.min("class_id") < F.max("class_id")).alias("contested"))
     shared = attach(shingles, contested.where("contested").select("shingle"), ["shingle"], "doc_id", "semi")
-    enough = shared.groupBy("doc_id", "size").count().where(F.col("count") + _ROUNDING >= threshold * F.col("size"))
-    return materialize(attach(members, enough.select("doc_id").distinct(), ["doc_id"], "bucket", "semi"))
+    counted = attach(members, shared.groupBy("doc_id").count(), ["doc_id"], "bucket", "inner")
+    partner = F.greatest("shortest", threshold * F.col("size"))
+    needed = (F.col("size") + partner) * (threshold / (1 + threshold))
+    return materialize(counted.where(F.col("count") + _ROUNDING >= needed))
 
 
 def _pair_blocks(members: DataFrame, cell_texts: int) -> DataFrame:

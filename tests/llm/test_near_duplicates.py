@@ -89,7 +89,9 @@ def test_long_chains_and_stars_get_their_least_node(spark):
 
 
 @pytest.mark.parametrize("cell_texts", [1024, 3])
-def test_no_link_is_lost_however_buckets_are_split(spark, cell_texts):
+def test_no_link_is_lost_however_buckets_are_split(spark, request, cell_texts):
+    if cell_texts < 10:
+        request.getfixturevalue("as_if_large")
     random = Random(6)
     original, boilerplate, drifting = (fresh_words(random, 120) for _ in range(3))
     texts = [edited(random, original, random.randrange(7)) for _ in range(50)]
