@@ -174,7 +174,7 @@ def _first_of_their_kind(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled texts that share no sketch with an earlier text of the same label."""
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic in (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    examples = attach(documents.select("doc_id", "text"), labels, ["doc_id"], "text", "inner")
+    examples = materialize(attach(documents.select("doc_id", "text"), labels, ["doc_id"], "text", "inner"))
     sketched = materialize(OrderMinHash().sketch(examples).select("doc_id", "toxic", "sketches"))
     members = sketched.select("doc_id", "toxic", F.explode("sketches").alias("sketch"))
     firsts = members.groupBy("sketch", "toxic").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
