@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.jobs.forecasting import forecast_with_saved_model, train_account_arima
+from tallyhouse.models import arma_estimation
 from tallyhouse.models.arima import SEARCHED_ORDERS, Orders, fit_account_models
 from tests.support.rows import by_key, ledger, one_per_day, values
 
@@ -90,6 +91,14 @@ def test_an_accelerating_series_is_differenced_twice_and_keeps_its_slope(spark,
     assert values(forecasts, "predicted_amount") == pytest.approx(totals[300:], rel=0.002)
 
 
+def test_a_far_stricter_tolerance_finds_little_more(monkeypatch):
+    series = np.column_stack([simulate(seed, 400, [0.6], [-0.5, 0.4, 0.5]) for seed in range(20)])
+    usual = arma_estimation.fit_arma(series, np.full(20, 400), [[1]], [3])
+    monkeypatch.setattr(arma_estimation, "TOLERANCE", 1e-6)
+    strict = arma_estimation.fit_arma(series, np.full(20, 400), [[1]], [3])
+    assert np.median(usual.aic - strict.aic) < 0.01 and np.max(usual.aic - strict.aic) < 0.5
+
+
 def test_the_intervals_hold_most_held_out_days(spark, store):
     series = {f"a{seed:02d}": 500 + simulate(seed, 330, [0.5], [0.3]) for seed in range(20)}
     seen = accounts(spark, {name: totals[:300] for name, totals in series.items()})
