@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import ArithmeticException, DateTimeException, NumberFormatException
 
@@ -22,12 +22,12 @@ COMMANDS = (*etl.COMMANDS, *analytics.COMMANDS, *models.COMMANDS, *streams.COMMA
 EXPLAINED_ERRORS = (TallyhouseError, ArithmeticException, DateTimeException, NumberFormatException)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Transaction analytics on Spark.")
-    commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for command in COMMANDS:
+def build_parser(program: str, summary: str, commands: Sequence[Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=summary)
+    choices = parser.add_subparsers(metavar="COMMAND", required=True)
+    for command in commands:
         name, description = command.__name__.replace("_", "-"), inspect.getdoc(command)
-        options = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        options = choices.add_parser(name, help=description.splitlines()[0], description=description)
         options.set_defaults(command=command)
         add_options(options, command)
         if inspect.signature(command, eval_str=True).return_annotation is not None:
@@ -37,8 +37,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit code: 0, or 1 after a failure that is explained on stderr."""
-    arguments = build_parser().parse_args(argv)
+    return run_command(build_parser("tallyhouse", "Transaction analytics on Spark.", COMMANDS).parse_args(argv))
+
+
+def run_command(arguments: argparse.Namespace) -> int:
+    """Run the parsed command and return the exit code: 0, or 1 after a failure that is explained on stderr."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session(f"tallyhouse {arguments.command.__name__}")

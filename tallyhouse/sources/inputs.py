@@ -14,15 +14,15 @@ from tallyhouse.sources.tables import Table
 MAX_BYTES_PER_BATCH = 4 * 1024**3
 
 
-def read_location(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """The table that a job published at ``location``, or the plain Parquet there, read as ``schema``."""
+def read_location(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
+    """The table that a job published at ``location``, or the plain Parquet there, read as ``schema`` if given."""
     use_utc(spark)
     published = Table(spark, location)
     if published.exists():
         return published.read()
     if not files.exists(spark, location) or published.was_started():
         raise MissingInputError(f"No table at {location}")
-    return spark.read.schema(schema).parquet(location)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(location)
 
 
 def read_transactions(spark: SparkSession, location: str) -> DataFrame:
