@@ -60,13 +60,15 @@ def near_duplicate_classes(
     copied = sketched.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     copied = attach(sketched, copied.where("copies > 1").drop("copies"), ["digest"], "doc_id")
     copied = copied.withColumn("node", F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")))
-    distinct = copied.where("doc_id = node").dropDuplicates(["doc_id", "digest"])
-    members, most_parts = measure(_bucket_members(distinct, cell_texts), F.max("parts"))
+    distinct = copied.where("doc_id = node").groupBy(*sketched.columns).agg((F.count("*") > 1).alias("is_repeated"))
+    members = _bucket_members(distinct, cell_texts)
+    members, is_crowded, has_repeats = measure(members, F.max("parts") > 1, F.max("is_repeated"))
 
-    is_crowded = (most_parts or 1) > 1
-    if is_crowded:
-        # The members' texts will be needed three times, so they are picked out of the corpus once.
-        texts = materialize(attach(texts, members.select("doc_id").distinct(), ["doc_id"], "text", "semi"))
+    if is_crowded or has_repeats:
+        # The members' texts are picked out of the corpus once: crowded buckets need them three times, and the
+        # repeats of a row would overfill its cells.
+        texts = attach(texts, members.select("doc_id").distinct(), ["doc_id"], "text", "semi")
+        texts = materialize(texts.distinct() if has_repeats else texts)
 
     link = partial(_link_cells, texts, hasher, threshold)
     cells = members.select(
@@ -109,7 +111,7 @@ def _part(parts: str) -> Column:
 def _bucket_members(sketched: DataFrame, cell_texts: int) -> DataFrame:
     """The members of the buckets with several texts, and into how many ``parts`` each bucket must be split."""
     room = F.ceil(F.col("size") / _SHINGLES_PER_TEXT).alias("room")
-    members = sketched.select("doc_id", "size", room, F.explode("sketches").alias("bucket"))
+    members = sketched.select("doc_id", "size", "is_repeated", room, F.explode("sketches").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("members"),
         F.min("doc_id").alias("first"),

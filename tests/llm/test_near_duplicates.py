@@ -127,6 +127,13 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_a_row_that_is_repeated_very_often_takes_the_room_of_one(spark):
+    words = fresh_words(Random(11), 30)
+    rows = [(1, " ".join(words))] * 200_000 + [(2, " ".join(words[:-1])), (3, "other")]
+    classes = near_duplicate_classes(documents(spark, rows)).groupBy("doc_id", "class_id").count()
+    assert values(classes, "doc_id", "class_id", "count") == [(1, 1, 200_000), (2, 1, 1), (3, 3, 1)]
+
+
 def test_the_query_matches_brute_force(spark, data_root):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(data_root / "sf0.001", "documents")}
     found = queries.near_duplicate_documents(spark, str(data_root / "sf0.001"))
