@@ -114,8 +114,8 @@ def fit_toxicity(
 
     The prior gives each word ``prior_documents`` occurrences, shared between the classes by their sizes. At most
     the ``lexicon_words`` most significant words get their own score, which bounds the model. Of a group of near
-    copies only the first is learnt from, or all the words of a much copied toxic text would seem toxic.
-    Without examples of both classes, the model finds no passage in any text.
+    copies or repeated rows only the first is learnt from, or all the words of a much copied toxic text would seem
+    toxic. Without examples of both classes, the model finds no passage in any text.
     """
     examples = _first_of_their_kind(documents, labels)
     counts = map_batches(examples, _count_words, "word string, clean long, toxic long")
@@ -171,7 +171,7 @@ class _Odds:
 
 
 def _first_of_their_kind(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled texts that share no sketch with an earlier text of the same label."""
+    """The distinct labelled texts that share no sketch with an earlier text of the same label."""
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic in (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     examples = materialize(attach(documents.select("doc_id", "text"), labels, ["doc_id"], "text", "inner"))
@@ -180,7 +180,10 @@ def _first_of_their_kind(documents: DataFrame, labels: DataFrame) -> DataFrame:
     firsts = members.groupBy("sketch", "toxic").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = attach(members, firsts.where("first < last"), ["sketch", "toxic"], "doc_id", "inner")
     later = shared.where("first < doc_id").select("doc_id").distinct()
-    return attach(examples, later, ["doc_id"], "text", "anti").select("toxic", "text")
+    examples = attach(examples, later, ["doc_id"], "text", "anti").select("toxic", "text")
+    # The repeats of a row are not later than one another. Removing them shuffles the texts, so it waits for a need.
+    repeated = sketched.groupBy("doc_id").count().where("count > 1")
+    return examples if repeated.isEmpty() else materialize(examples.distinct())
 
 
 def _count_words(batches: Batches) -> Iterator[Columns]:

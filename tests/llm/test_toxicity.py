@@ -38,13 +38,14 @@ def prose(random: Random, length: int, insults: int = 0) -> list[str]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    """One text in five is toxic. Another toxic one, which alone speaks of teapots, was copied a hundred times."""
+    """One text in five is toxic. Another toxic one, which alone speaks of teapots, has many copies and repeats."""
     random = Random(1)
     texts = [prose(random, 100, 3 * (number % 5 == 0)) for number in range(400)]
     copied = [*prose(random, 100, 3), "teapot"]
     texts += [[*copied, f"copy{number}"] for number in range(100)]
     known = [(number, int(number % 5 == 0 or number >= 400)) for number in range(500)]
     rows = [*enumerate(map(" ".join, texts)), (600, None), (601, "grum"), (None, "grum")]
+    rows += [rows[400]] * 100
     return fit_toxicity(documents(spark, rows), labels(spark, [*known, (0, 0), (600, 1), (601, None), (None, 0)]))
 
 
