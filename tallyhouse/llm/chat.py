@@ -20,18 +20,22 @@ from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, Columns, map_batches
+from tallyhouse.plans.lookups import attach, weigh
+from tallyhouse.plans.ranking import with_ranks
 
 SECTION_TURNS = 1024
 PARTS = "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
+_ROW_KEY = ["conv_id", "section", "piece"]
 _FORMATTED = """
-    conv_id long, section long, n_turns long, text string, loss_spans array<struct<start: long, length: long>>,
+    conv_id long, section long, piece long, n_turns long, text string,
+    loss_spans array<struct<start: long, length: long>>,
     attachments array<struct<placeholder: string, type: string, uri: string, start: long, tokens: long>>,
     attachment_tokens long
 """
@@ -58,8 +62,9 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id, turn, role`` with a ``text``, a list of ``parts`` (see ``PARTS``) after it, or both.
 
-    A result row is a ``section`` of a conversation, which spans ``section_turns`` turn numbers. Most
-    conversations have one, and an endless one spreads over many tasks. The row has ``n_turns``, the formatted
+    A result row is a ``section`` of a conversation, which spans ``section_turns`` turn numbers. If numbers repeat
+    or are null, and a section has more turns than that, it is cut in order, and ``piece`` counts its rows from 0.
+    Most conversations are one row, and an endless one spreads over many tasks. A row has ``n_turns``, the formatted
     ``text``, the ``loss_spans`` that cover exactly what the assistant wrote, the ``attachments`` in their order,
     and their expanded ``attachment_tokens``. Positions count code points, and placeholders count from 1, per row.
 
@@ -72,7 +77,7 @@ def format_conversations(
     def render(batches: Batches) -> Iterator[Columns]:
         rows = (row for batch in batches for row in batch.to_pylist())
         sections, size = [], 0
-        for key, section in groupby(rows, itemgetter("conv_id", "section")):
+        for key, section in groupby(rows, itemgetter(*_ROW_KEY)):
             visitor = _Flattener(costs)
             for row in section:
                 visitor.visit_turn(row["role"], [{"text": row["text"]}, *filter(None, row["parts"] or ())])
@@ -93,8 +98,8 @@ def format_conversations(
         (F.coalesce("text", F.lit("")) if "text" in turns.columns else F.lit("")).alias("text"),
         (F.col("parts") if has_parts else F.lit(None).cast(PARTS)).alias("parts"),
     )
-    order = ["conv_id", "section", F.asc_nulls_last("turn"), "role", "text", "parts"]
-    return map_batches(rows.repartition("conv_id", "section").sortWithinPartitions(*order), render, _FORMATTED)
+    ordered = _with_pieces(rows, section_turns).repartition(*_ROW_KEY).sortWithinPartitions(*_ROW_KEY, *_turn_order())
+    return map_batches(ordered, render, _FORMATTED)
 
 
 def escape(text: str) -> str:
@@ -112,6 +117,28 @@ def parse_turns(formatted: str) -> Iterator[tuple[str, str]]:
         yield unquote(role), unescape(content)
 
 
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text", "parts"]
+
+
+def _with_pieces(rows: DataFrame, most_turns: int) -> DataFrame:
+    """Add each turn's ``piece``. Only the turns of overfull sections are ranked for it, by a range sort."""
+    # As fields of a struct, null ids match one another.
+    keyed = rows.withColumns({"key": F.struct("conv_id", "section"), "piece": F.lit(0).cast("long")})
+    overfull = keyed.groupBy("key").count().where(F.col("count") > most_turns).select("key")
+    overfull, are_few, count = weigh(overfull, F.count("*"))
+    if not count:
+        return keyed.drop("key")
+
+    whole, crowded = (attach(keyed, overfull, ["key"], "text", how, is_small=are_few) for how in ("anti", "semi"))
+    # Repeated rows may come in any order, and a serial number lets the sort spread them.
+    crowded = crowded.withColumn("serial", F.monotonically_increasing_id())
+    ranked = with_ranks(crowded, rank=["key", *_turn_order(), "serial"])
+    ranked = attach(ranked, ranked.groupBy("key").agg(F.min("rank").alias("first")), ["key"], "rank")
+    cut = ranked.withColumn("piece", F.expr(f"(rank - first) div {most_turns}"))
+    return whole.unionByName(cut.select(*whole.columns)).drop("key")
+
+
 class _Flattener:
     """Visits the turns of one section and their parts, by a method for each type of part."""
 

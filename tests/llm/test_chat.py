@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -61,9 +62,8 @@ def test_odd_turns_are_ordered_and_read_back(spark):
     given = with_clashing_columns(table(spark, TURNS, rows[::-1]), "section", "n_turns", "parts")
     sections = sorted(format_conversations(given).collect(), key=lambda row: row.section)
 
-    assert [
-        turn for row in sections for turn in parse_turns(row.text)
-    ] == [(row[2] or "", row[3] or "") for row in rows]
+    read_back = [turn for row in sections for turn in parse_turns(row.text)]
+    assert read_back == [(row[2] or "", row[3] or "") for row in rows]
     assert sum(map(learnt, sections), []) == ["x" * 10**6, injection, injection, "last"]
     assert format_conversations(table(spark, TURNS, [])).collect() == []
 
@@ -73,3 +73,16 @@ def test_an_endless_conversation_is_cut_into_sections_that_join_up(spark):
     sections = sorted(format_conversations(with_lost_tasks(table(spark, TURNS, rows)), section_turns=100).collect())
     assert [row.n_turns for row in sections] == [100, 100, 50]
     assert list(parse_turns("".join(row.text for row in sections))) == [row[2:] for row in rows]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_no_row_grows_beyond_a_section_if_turn_numbers_are_null_or_repeat(spark):
+    texts = ["again"] * 130 + [f"turn {number:03d}" for number in range(120)]
+    rows = [(conv_id, turn, "user", text) for conv_id, turn in [(7, None), (None, 3)] for text in reversed(texts)]
+    formatted = format_conversations(table(spark, TURNS, [*rows, (8, 0, "user", "other")]), section_turns=100).collect()
+
+    for conv_id in (7, None):
+        pieces = sorted((row for row in formatted if row.conv_id == conv_id), key=lambda row: row.piece)
+        assert [(row.piece, row.n_turns) for row in pieces] == [(0, 100), (1, 100), (2, 50)]
+        assert [text for row in pieces for _, text in parse_turns(row.text)] == texts
+    assert [(row.piece, row.n_turns) for row in formatted if row.conv_id == 8] == [(0, 1)]
