@@ -41,9 +41,8 @@ def cut_pieces(documents: DataFrame, encoder: BytePairEncoder, end_id: int, capa
             rows, pieces = np.repeat(np.arange(len(batch)), counts), ranges(0, counts)
             ends = totals[rows] - (counts[rows] - 1 - pieces) * capacity
             starts = np.maximum(ends - capacity, 0)
-            buffers = [
-                None, pa.py_buffer((4 * offsets(ends - starts)).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))
-            ]
+            byte_offsets = (4 * offsets(ends - starts)).astype(np.int32)
+            buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(ids.astype("<u4"))]
             packed = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
             yield [batch["doc_id"].take(rows), pieces, starts, ends - starts, packed]
 
@@ -87,9 +86,10 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     sequences = placed.dropna(subset="sequence_id").groupBy("sequence_id").agg(pieces)
     return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col(
-            "pieces.doc_id"
-        ).alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+        "sequence_id",
+        ids.alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
     )
 
 

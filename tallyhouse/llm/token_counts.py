@@ -14,7 +14,7 @@ from urllib.parse import quote
 
 import numpy as np
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, Columns, map_batches
@@ -67,6 +67,10 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _stitch(blocks: DataFrame) -> DataFrame:
+    def extent(end: Column, at: Column) -> Column:
+        previous_end = F.coalesce(F.get("ends", at - 1), "end_before")
+        return F.struct((previous_end + 1).alias("start"), end.alias("end"))
+
     before = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     summaries = blocks.select("path", "first", F.size("ends").alias("count"), F.array_max("ends").alias("last_end"))
     carried = summaries.select(
@@ -75,11 +79,7 @@ def _stitch(blocks: DataFrame) -> DataFrame:
         F.coalesce(F.sum("count").over(before), F.lit(0)).alias("documents_before"),
         F.coalesce(F.max("last_end").over(before), F.lit(-1)).alias("end_before"),
     )
-    extents = F.transform(
-        "ends", lambda end, at: F.struct(
-            (F.coalesce(F.get("ends", at - 1), "end_before") + 1).alias("start"), end.alias("end")
-        )
-    )
+    extents = F.transform("ends", extent)
     documents = blocks.join(carried, ["path", "first"]).select("*", F.posexplode(extents).alias("number", "extent"))
     return documents.select(
         "path",

@@ -135,10 +135,11 @@ def _entropy(text: Column) -> Column:
 
 
 def _longest_fit(rules: Iterable[Rule]) -> Column:
+    def precedence(rule: Rule) -> tuple[int, int, bool]:
+        return len(rule.host + rule.path), len(rule.host), rule.verdict == "block"
+
     fits = []
-    for rule in sorted(
-        rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True
-    ):
+    for rule in sorted(rules, key=precedence, reverse=True):
         if rule.verdict not in ("allow", "block"):
             raise ValueError(f"A rule must allow or block, not {rule.verdict!r}")
         on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
