@@ -16,10 +16,13 @@ from tallyhouse.models.sequence import SequenceModel
 from tallyhouse.models.store import ModelStore
 from tallyhouse.operators.series import daily_series
 from tallyhouse.operators.trends import HORIZON_DAYS, accuracy_figures
-from tallyhouse.session import concurrently, materialize
+from tallyhouse.session import concurrently, configured, materialize
 from tallyhouse.sources.exports import write_csv
 from tallyhouse.sources.tables import Table
 
+# Spark sizes the batches that it hands to Python for narrow rows, but here a row holds an account's whole history.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def train_daily_regression(
     transactions: DataFrame, store: ModelStore, name: str = "daily_regression"
@@ -81,7 +84,8 @@ def train_account_seasons(
     the future rows as CSV to ``forecasts/NAME/RUN``.
     """
     models = store.table(name)
-    models.replace(fit_account_seasons(transactions))
+    with configured(transactions.sparkSession, _SMALL_BATCHES):
+        models.replace(fit_account_seasons(transactions))
     paths = account_season_paths(models.read(), horizon)
     run_id = store.record_run(name, {"horizon": horizon}, {})
     concurrently(

@@ -1,7 +1,7 @@
 """The additive seasonal model, fitted to the daily series of every account.
 
 Spark reduces the transactions to one array of daily totals per account. The model's terms depend only on the
-length of a series, so a task solves all its series of one length together. The models are ordinary rows.
+length of a series, so a task solves series of one length together. The models are ordinary rows.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +22,13 @@ from tallyhouse.schemas import TOTAL
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Days times accounts that a task computes at once, which keeps its arrays at a few megabytes.
+CELLS_PER_SLICE = 200_000
+
 
 def fit_account_seasons(transactions: DataFrame) -> DataFrame:
     """For each account that spans several dates: ``first_date``, daily ``totals``, ``weights`` and ``margin``."""
-
-    def fit(totals: pd.Series) -> pd.DataFrame:
-        models = []
-        for days, alike in totals.groupby(totals.map(len)):
-            terms, series = _terms(days, days), np.column_stack(list(alike))
-            weights = np.linalg.solve(terms.T @ terms + np.diag(penalties(days)), terms.T @ series)
-            margins = np.quantile(np.abs(series - terms @ weights), INTERVAL_WIDTH, axis=0)
-            models.append(pd.DataFrame({"weights": list(weights.T), "margin": margins}, alike.index))
-        return pd.concat(models).sort_index()
-
-    model = F.pandas_udf(fit, "weights array<double>, margin double")(F.col("totals").cast("array<double>"))
+    model = F.arrow_udf(_fit, "weights array<double>, margin double")(F.col("totals").cast("array<double>"))
     series = account_series(transactions, TOTAL).where(F.size("totals") > 1)
     return series.withColumn("model", model).select(*series.columns, "model.*")
 
@@ -43,18 +36,19 @@ def fit_account_seasons(transactions: DataFrame) -> DataFrame:
 def account_season_paths(models: DataFrame, horizon: int) -> DataFrame:
     """``actual``, ``yhat`` and its interval for each account and date ``ds`` of its history and ``horizon`` more."""
 
-    def paths(days: pd.Series, weights: pd.Series) -> pd.Series:
-        def of_each_length() -> Iterator[pd.Series]:
-            for length, alike in weights.groupby(days):
-                yield pd.Series(list(np.vstack(list(alike)) @ _terms(length, length + horizon).T), alike.index)
-
-        return pd.concat(of_each_length()).sort_index()
+    def paths(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # Paths are far larger than their models, so a batch of models is answered slice by slice.
+        for days, weights in batches:
+            lengths, matrix = days.to_numpy(), _matrix(weights)
+            waves = _wave_terms(lengths.max() + horizon)
+            for accounts in _slices(np.arange(len(lengths)), len(waves)):
+                yield _predict(lengths[accounts], matrix[accounts], horizon, waves)
 
     # What all days share is reduced to single numbers first, or every row would carry its account's arrays.
     days, day = F.col("days"), F.col("day")
     shared = {"days": F.size("totals"), "bent": bending(F.col("weights"))}
     dated = (
-        models.withColumns({**shared, "yhat": F.pandas_udf(paths, "array<double>")(shared["days"], "weights")})
+        models.withColumns({**shared, "yhat": F.arrow_udf(paths, "array<double>")(shared["days"], "weights")})
         .select(
             "account_id",
             "first_date",
@@ -68,9 +62,50 @@ def account_season_paths(models: DataFrame, horizon: int) -> DataFrame:
     return bounded.select("account_id", "ds", "actual", "yhat", "yhat_lower", "yhat_upper")
 
 
-def _terms(history_days: int, days: int) -> np.ndarray:
-    """The trend and wave terms of :class:`SeasonalModel`, with one row for each of the first ``days``."""
-    day = np.arange(days)[:, None]
-    time, angles = day / history_days, day * np.array([frequency for _, frequency in HARMONICS])
+def _fit(totals: pa.Array) -> pa.Array:
+    """The ``weights`` and ``margin`` of each daily series."""
+    lengths = totals.value_lengths().to_numpy()
+    waves = _wave_terms(lengths.max())
+    weights, margins = np.empty((len(totals), 2 + BENDS + waves.shape[1])), np.empty(len(totals))
+    for days in np.unique(lengths).tolist():
+        terms = _terms(days, 0, waves)
+        penalized = terms.T @ terms + np.diag(penalties(days))
+        for alike in _slices(np.flatnonzero(lengths == days), days):
+            series = np.column_stack(_matrix(totals.take(alike)))
+            solved = np.linalg.solve(penalized, terms.T @ series)
+            weights[alike] = solved.T
+            margins[alike] = np.quantile(np.abs(series - terms @ solved), INTERVAL_WIDTH, axis=0)
+    return pa.StructArray.from_arrays([list(weights), margins], ["weights", "margin"])
+
+
+def _predict(lengths: np.ndarray, weights: np.ndarray, horizon: int, waves: np.ndarray) -> pa.Array:
+    """Each model's values over its history and ``horizon`` more days."""
+    paths = {}
+    for days in np.unique(lengths).tolist():
+        alike = np.flatnonzero(lengths == days)
+        paths.update(zip(alike, weights[alike] @ _terms(days, horizon, waves).T))
+    return pa.array([paths[at] for at in range(len(lengths))])
+
+
+def _slices(accounts: np.ndarray, days: int) -> list[np.ndarray]:
+    """Cut ``accounts`` of up to ``days`` each into runs of at most ``CELLS_PER_SLICE``, or of one account."""
+    size = max(1, CELLS_PER_SLICE // days)
+    return [accounts[first : first + size] for first in range(0, len(accounts), size)]
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _wave_terms(days: int) -> np.ndarray:
+    """The wave terms of the first ``days``, which are the same for histories of any length."""
+    angles = np.arange(days)[:, None] * np.array([frequency for _, frequency in HARMONICS])
+    return np.dstack([np.sin(angles), np.cos(angles)]).reshape(days, -1)
+
+
+def _terms(history_days: int, horizon: int, waves: np.ndarray) -> np.ndarray:
+    """The terms of :class:`SeasonalModel` for each day of a history and ``horizon`` more, which ``waves`` covers."""
+    time = np.arange(history_days + horizon)[:, None] / history_days
     bends = np.maximum(time - np.arange(1, BENDS + 1) * (BENDS_WITHIN / BENDS), 0)
-    return np.hstack([np.ones_like(time), time, bends, np.dstack([np.sin(angles), np.cos(angles)]).reshape(days, -1)])
+    return np.hstack([np.ones_like(time), time, bends, waves[: len(time)]])

@@ -1,5 +1,6 @@
 """Forecasters of the daily total continue known series, and agree with plain least squares."""
 
+import resource
 from datetime import timedelta
 from itertools import combinations_with_replacement
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import NotEnoughDataError
 from tallyhouse.jobs import forecasting
+from tallyhouse.models import account_seasonal
 from tallyhouse.models.backtest import forecast_backtest
 from tallyhouse.models.daily_regression import ensemble_forecast
 from tallyhouse.models.least_squares import fit_least_squares
@@ -18,6 +20,7 @@ from tallyhouse.models.seasonal import SeasonalModel, decompose
 from tallyhouse.operators.series import daily_series, holiday_dates
 from tallyhouse.queries import forecasts
 from tallyhouse.schemas import PUBLIC_HOLIDAYS
+from tallyhouse.session import configured
 from tests.support.rows import FIRST_DAY, frame, ledger, one_per_day, transaction, values
 
 
@@ -140,6 +143,34 @@ def test_each_account_gets_the_seasonal_model_of_its_own_series(spark, store):
     assert values(store.table("account_seasonal_metrics").read(), "series_max")[0] == 7
 
 
+def test_many_accounts_take_little_more_python_memory_than_a_few(spark, store, monkeypatch):
+    # Spark pools Python workers by their environment, so these have not served another test.
+    monkeypatch.setitem(spark.sparkContext.environment, "WORKER_POOL", store.root)
+    peak = F.pandas_udf(lambda ids: ids * 0 + resource.getrusage(resource.RUSAGE_SELF).ru_maxrss, "long")
+
+    def peak_after(accounts: int) -> int:
+        ends = ("2015-01-01", "2024-12-31")
+        rows = [transaction(day, 5, account_id=str(number)) for number in range(accounts) for day in ends]
+        with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+            paths = forecasting.train_account_seasons(ledger(spark, rows), store)
+        assert paths.agg(F.count("yhat")).first()[0] == accounts * (3653 + 30)
+        return spark.range(16, numPartitions=16).agg(F.max(peak("id"))).first()[0]
+
+    few = peak_after(50)
+    assert peak_after(500) < 1.3 * few
+
+
+@pytest.mark.parametrize("cells", [1, 150])
+def test_accounts_keep_their_own_paths_however_they_are_sliced(spark, store, monkeypatch, cells):
+    series = [noisy(days) * (number + 1) for number, days in enumerate([60, 2, 60, 45, 60, 60, 9, 60, 45])]
+    rows = [row for number, totals in enumerate(series) for row in one_per_day(totals, account_id=str(number))]
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        whole = table(forecasting.train_account_seasons(ledger(spark, rows), store, horizon=5), ["account_id", "ds"])
+        monkeypatch.setattr(account_seasonal, "CELLS_PER_SLICE", cells)
+        sliced = table(forecasting.train_account_seasons(ledger(spark, rows), store, horizon=5), ["account_id", "ds"])
+    pd.testing.assert_frame_equal(sliced, whole)
+
+
 def test_the_forest_can_tell_the_last_days_from_all_before(spark):
     found = table(ensemble_forecast(spending(spark, [100] * 796 + [900] * 4)), "forecast_date")
     assert found.rf_pred.min() > 800
